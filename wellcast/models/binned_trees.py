@@ -1,0 +1,121 @@
+"""The small regression trees of which boosted models consist, on binned features.
+
+Every bin of a number and every indicator has a *slot*, and a row is one slot per column. A tree's
+*shape* is a list of splits ``(leaf, slot)``: the n-th split moves those rows of ``leaf`` that pass
+the slot's test to the new leaf n. Slot 0 means "no category", and pads shapes to equal length.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+# Leaf numbers fit into a byte, which makes routing rows a matter of a few vector instructions.
+MAX_LEAVES = 256
+
+
+class Slots:
+    """The tests that a tree can make: a number lies in or below a bin, or an indicator is set."""
+
+    def __init__(self, edges: Sequence[Sequence[float]], category_sizes: Sequence[int]):
+        self.edges = [sorted(set(column)) for column in edges]
+        sizes = [1, *[len(column) + 1 for column in self.edges], *category_sizes]
+        self.starts = np.cumsum(sizes)
+        self.column = np.repeat(np.arange(-1, len(sizes) - 1), sizes)
+        self.is_bin = (self.column >= 0) & (self.column < len(edges))
+        self.lowest_passing = np.where(self.is_bin, self.starts[self.column], np.arange(len(self)))
+
+    def __len__(self) -> int:
+        return len(self.column)
+
+    def of(self, numbers: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The slots of some rows, as a matrix with one line per column."""
+        bins = [s + np.searchsorted(e, x) for s, e, x in zip(self.starts, self.edges, numbers.T)]
+        indicators = np.where(codes.T < 0, 0, self.starts[len(self.edges)] + codes.T)
+        return np.array([*bins, *indicators], dtype=np.min_scalar_type(len(self)))
+
+    def passing_sums(self, histograms: np.ndarray) -> np.ndarray:
+        """Turn sums per slot into sums over the rows that pass each slot's test."""
+        running = np.cumsum(histograms, axis=-1)
+        return running - (running - histograms)[..., self.lowest_passing]
+
+    def split(self, rows: np.ndarray, leaves: np.ndarray, leaf: int, slot: int, new: int) -> None:
+        values = rows[self.column[slot]]
+        moved = (leaves == leaf) & (values <= slot if self.is_bin[slot] else values == slot)
+        leaves += moved.view(np.uint8) * np.uint8(new - leaf)
+
+    def route(self, rows: np.ndarray, shape: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches."""
+        leaves = np.zeros(rows.shape[1], np.uint8)
+        for new, (leaf, slot) in enumerate(shape[shape[:, 1] > 0].tolist(), 1):
+            self.split(rows, leaves, leaf, slot, new)
+        return leaves.astype(np.intp)
+
+
+@dataclass(frozen=True)
+class Growth:
+    """How trees grow: level by level, by the second-order gain of Chen and Guestrin (2016)."""
+
+    max_depth: int
+    l2: float = 1.0
+    min_leaf_hessian: float = 1.0
+
+    @property
+    def max_leaves(self) -> int:
+        return min(2**self.max_depth, MAX_LEAVES)
+
+    def leaf_sums(self, leaves: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
+        """The sums of the rows' gradients and hessians in each leaf."""
+        return np.array([np.bincount(leaves, each, self.max_leaves) for each in derivatives])
+
+    def newton_steps(self, sums: np.ndarray) -> np.ndarray:
+        return -sums[..., 0, :] / (sums[..., 1, :] + self.l2)
+
+    def shape(
+        self, slots: Slots, rows: np.ndarray, columns: np.ndarray, derivatives: np.ndarray
+    ) -> np.ndarray:
+        """The shape that best fits the rows' gradients and hessians, testing only ``columns``."""
+        shape = np.zeros((self.max_leaves - 1, 2), np.int32)
+        leaves = np.zeros(rows.shape[1], np.uint8)
+        growing, n_leaves = [0], 1
+        for _ in range(self.max_depth):
+            gains = self._gains(slots, rows[columns], leaves, growing, derivatives)
+            best_gains, best_slots = gains.max(axis=1), gains.argmax(axis=1).tolist()
+            ranking = np.argsort(-best_gains, kind="stable")[: self.max_leaves - n_leaves]
+            splits = [(growing[i], best_slots[i]) for i in ranking if best_gains[i] > 1e-9]
+            growing = []
+            for leaf, slot in splits:
+                shape[n_leaves - 1] = leaf, slot
+                slots.split(rows, leaves, leaf, slot, n_leaves)
+                growing += [leaf, n_leaves]
+                n_leaves += 1
+            if not growing or n_leaves == self.max_leaves:
+                break
+        return shape
+
+    def _gains(
+        self,
+        slots: Slots,
+        rows: np.ndarray,
+        leaves: np.ndarray,
+        growing: list[int],
+        derivatives: np.ndarray,
+    ) -> np.ndarray:
+        """The gain of every test in every growing leaf; 0 where a side would be too light."""
+        # Finished leaves share one spare histogram.
+        place = np.full(MAX_LEAVES, len(growing))
+        place[growing] = np.arange(len(growing))
+        cells = (rows + (place * len(slots))[leaves]).ravel()
+        size = (len(growing) + 1) * len(slots)
+        histograms = np.array([np.bincount(cells, np.tile(d, len(rows)), size) for d in derivatives])
+        histograms = histograms.reshape(2, -1, len(slots))[:, :-1]
+
+        whole = histograms.sum(axis=2, keepdims=True) / len(rows)
+        histograms[:, :, 0] = 0
+        passing = slots.passing_sums(histograms)
+        failing = whole - passing
+        before, *after = (g * g / (h + self.l2) for g, h in (whole, passing, failing))
+        heavy_enough = np.minimum(passing[1], failing[1]) >= self.min_leaf_hessian
+        return np.where(heavy_enough, sum(after) - before, 0)

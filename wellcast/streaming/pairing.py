@@ -1,0 +1,54 @@
+"""An inner join of two streams that spreads frequent keys over many tasks.
+
+Adaptive execution cannot split the partitions of a stateful join. So the rows of a frequent key
+are dealt into lanes, and their partners on the other side are copied to each lane. A pair meets in
+exactly one combination of lanes. Rows in the state cannot move, which means the lanes are fixed
+when the stream first starts.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wellcast.functions.values import constant_array
+
+# Frequent keys, each with its number of lanes. Every other key has one lane.
+Lanes = Sequence[Sequence[int]]
+
+
+def plan_lanes(rows: DataFrame, key: str) -> Lanes:
+    """Lanes for the integer keys that would fill more than one shuffle partition.
+
+    There are fewer such keys than partitions.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = max(rows.count() / n_partitions, 1)
+    counts = rows.dropna(subset=[key]).groupBy(key).count()
+    frequent = counts.filter(F.col("count") > fair_share).collect()
+    return sorted((value, math.ceil(count / fair_share)) for value, count in frequent)
+
+
+def join_in_lanes(
+    left: DataFrame, right: DataFrame, key: str, left_lanes: Lanes, right_lanes: Lanes
+) -> DataFrame:
+    """Every pair of a left and a right row with the same key, however far apart they arrive."""
+
+    def deal(rows: DataFrame, own: str, own_lanes: Lanes, other: str, other_lanes: Lanes):
+        lane = F.pmod(F.hash(*rows.columns), _count_lanes(key, own_lanes))
+        every_lane = F.explode(F.sequence(F.lit(0), _count_lanes(key, other_lanes) - 1))
+        return rows.select("*", lane.alias(own), every_lane.alias(other))
+
+    return (
+        deal(left, "_left", left_lanes, "_right", right_lanes)
+        .join(deal(right, "_right", right_lanes, "_left", left_lanes), [key, "_left", "_right"])
+        .drop("_left", "_right")
+    )
+
+
+def _count_lanes(key: str, lanes: Lanes) -> Column:
+    place = F.array_position(constant_array([value for value, _ in lanes], "bigint"), F.col(key))
+    return constant_array([1, *[count for _, count in lanes]], "int")[place.cast("int")]
