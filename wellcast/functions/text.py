@@ -45,5 +45,7 @@ def tidied(text: Column) -> Column:
 def folded(text: Column) -> Column:
     """The words of a text in lower case, without accents, punctuation or symbols."""
     letters = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    unaccented = F.regexp_replace(letters, r"[\p{InCombiningDiacriticalMarks}️]+", "")
-    return F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{M}\p{N}]+", " "))
+    unaccented = F.regexp_replace(letters, r"[\p{InCombiningDiacriticalMarks}\x{FE0F}]+", "")
+    is_ascii = F.octet_length(text) == F.length(text)
+    plain = F.when(is_ascii, F.lower(text)).otherwise(unaccented)
+    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}]+", " "))

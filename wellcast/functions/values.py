@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -33,6 +33,21 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """A list as one literal. ``F.lit`` would build an expression for every element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def look_up(key: Column, table: Mapping, key_type: str, value_type: str) -> Column:
+    """The value for ``key`` in a table that travels as one literal; null if it has none."""
+    keys, values = constant_array(table, key_type), constant_array(table.values(), value_type)
+    return F.try_element_at(F.map_from_arrays(keys, values), key)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing the value only once however often the body uses it.
+
+    This also keeps a long body out of Spark's generated code, whose methods the JVM refuses to
+    compile beyond a certain size and then runs many times slower.
+    """
+    return F.transform(F.array(value), body)[0]

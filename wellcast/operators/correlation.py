@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellcast.functions.labels import class_counts, numbered, per_class
+from wellcast.functions.values import constant_array
 from wellcast.operators.distributions import class_balance_by_category
 from wellcast.operators.encoding import TooManyCategories, Vocabulary
-from wellcast.operators.reshape import rows_from
-from wellcast.session import concurrently
+from wellcast.session import concurrently, materialize
 
 MAX_MATRIX_WIDTH = 2048
 
@@ -37,7 +37,8 @@ def corr_matrix(
             f"A matrix of {len(names)} variables is too wide. Use category_correlations."
         )
     values = [value.cast("double").alias(f"value_{i}") for i, value in enumerate(numbers.values())]
-    coded = rows.select(*values, *numbered("code", vocabulary.codes()))
+    coded = materialize(rows.select(*values, *numbered("code", vocabulary.codes())))
+    coded = _centred(coded, coded.columns[: len(numbers)])
     (n_rows, means, numeric), (together, filled, sums) = concurrently(
         rows.sparkSession,
         [
@@ -98,22 +99,34 @@ def category_correlations(
     )
 
 
+def _centred(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Move columns to a mean of about 0, so that sums keep the digits in which values differ."""
+    means = rows.agg(*[F.zeroifnull(F.avg(name)) for name in columns]).first()
+    return rows.withColumns({name: F.col(name) - mean for name, mean in zip(columns, means)})
+
+
 def _binary_spread(n_set: np.ndarray, n_rows: np.ndarray | int) -> np.ndarray:
     return n_set * (n_rows - n_set) / np.maximum(n_rows, 1)
 
 
+def _column_pairs(rows: DataFrame, columns: Sequence[Column]) -> DataFrame:
+    """Repeat each row for every pair of column numbers ``a <= b``, with the values ``x``, ``y``."""
+    pairs = [{"a": a, "b": b} for a, b in combinations_with_replacement(range(len(columns)), 2)]
+    values = F.col("_values")
+    return (
+        rows.withColumn("_values", F.array(*columns))
+        .select("*", F.inline(constant_array(pairs, "struct<a: int, b: int>")))
+        .withColumns({"x": values[F.col("a")], "y": values[F.col("b")]})
+    )
+
+
 def _number_moments(coded: DataFrame, width: int) -> tuple[int, np.ndarray, np.ndarray]:
     """The row count, each number's mean, and per pair of numbers its rows, spread and co-moment."""
-    values = per_class("value", width)
-    pairs = rows_from(
-        {"a": F.lit(a), "b": F.lit(b), "x": values[a], "y": values[b]}
-        for a, b in combinations_with_replacement(range(width), 2)
-    )
     statistics = [F.regr_count, F.regr_avgx, F.regr_sxx, F.regr_syy, F.regr_sxy]
     aggregates = [F.count("*"), *[F.zeroifnull(statistic("y", "x")) for statistic in statistics]]
 
     n_rows, means, moments = 0, np.zeros(width), np.zeros((3, width, width))
-    for row in coded.select(pairs).groupBy("a", "b").agg(*aggregates).collect():
+    for row in _column_pairs(coded, per_class("value", width)).groupBy("a", "b").agg(*aggregates).collect():
         a, b, n_rows, n_both, mean, spread_a, spread_b, comoment = row
         moments[:, a, b] = n_both, spread_a, comoment
         moments[:, b, a] = n_both, spread_b, comoment
@@ -134,11 +147,10 @@ def _indicator_totals(
     codes, values = per_class("code", len(vocabulary.values)), per_class("value", width)
     totals = [F.count("*"), *map(F.count, values), *map(F.sum, values)]
     combinations = coded.groupBy(*codes).agg(*numbered("total", totals))
-    pairs = rows_from({"a": a, "b": b} for a, b in combinations_with_replacement(codes, 2))
     per_pair = (
-        combinations.select("*", pairs)
-        .filter((F.col("a") >= 0) & (F.col("b") >= 0))
-        .groupBy("a", "b")
+        _column_pairs(combinations, codes)
+        .filter((F.col("x") >= 0) & (F.col("y") >= 0))
+        .groupBy("x", "y")
         .agg(*[F.zeroifnull(F.sum(total)) for total in per_class("total", len(totals))])
     )
     for a, b, n_both, *of_numbers in per_pair.collect():

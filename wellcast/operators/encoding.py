@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellcast.functions.values import constant_array
+from wellcast.functions.values import constant_array, look_up
 from wellcast.operators.joins import lookup
 from wellcast.operators.ordering import number_rows
 from wellcast.operators.profile import value_counts
@@ -22,6 +22,8 @@ from wellcast.operators.reshape import category_cells, stack
 
 MAX_DENSE_INDICATORS = 65_536
 
+_MAX_VALUES_IN_PLACE = 64
+
 
 class TooManyCategories(ValueError):
     """The columns have more values than a dense encoding can hold."""
@@ -70,13 +72,12 @@ class Vocabulary:
 
     def indicators(self) -> Column:
         """An array with a 0 or 1 for every indicator. A null or unseen value sets none."""
-        parts = [constant_array([], "int")]
-        for column, known in self.values.items():
-            if known:
-                # A window that slides over one 1 among zeros, so the plan has one step per column.
-                strip = constant_array([0] * (len(known) - 1) + [1] + [0] * len(known), "int")
-                parts.append(F.slice(strip, len(known) + 1 - self._place(column), len(known)))
-        return F.concat(*parts)
+
+        def matches(column: str) -> Column:
+            known = constant_array(self.values[column], "string")
+            return F.transform(known, lambda value: value.eqNullSafe(F.col(column)).cast("int"))
+
+        return F.concat(constant_array([], "int"), *map(matches, self.values))
 
     def named_indicators(self) -> list[Column]:
         """The same indicators as one named column each."""
@@ -88,7 +89,7 @@ class Vocabulary:
 
     def codes(self) -> list[Column]:
         """Per column, the number of the indicator that is set, or -1 if none is."""
-        places = {offset_of: self._place(offset_of) for offset_of in self.values}
+        places = {column: self._place(column) for column in self.values}
         return [
             F.when(places[column] > 0, places[column] + (offset - 1)).otherwise(-1)
             for column, offset in self.offsets.items()
@@ -116,11 +117,28 @@ def vocabulary_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def sparse_indicators(
     rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str], keys: Sequence[str]
 ) -> DataFrame:
-    """Per row: its unique ``keys``, the vocabulary's ``width`` and the ``active`` indicators."""
-    cells = category_cells(rows, columns, *keys).filter(F.col("category").isNotNull())
-    found = lookup(cells, vocabulary, ["column_name", "category"], "inner")
-    # The bare keys keep a row that has no value at all. A list has at most one entry per column.
-    entries = stack([found.select(*keys, "indicator_no"), rows.select(*keys)])
-    active = F.sort_array(F.collect_list("indicator_no")).alias("active")
-    width = vocabulary.agg(F.count("*")).scalar().alias("width")
-    return entries.groupBy(*keys).agg(active).select(*keys, width, "active")
+    """Per row: its unique ``keys``, the vocabulary's ``width`` and the ``active`` indicators.
+
+    Columns with few values are looked up in place. Only the others go through the join.
+    """
+    sizes = dict(vocabulary.groupBy("column_name").count().collect())
+    narrow = [name for name in columns if sizes.get(name, 0) <= _MAX_VALUES_IN_PLACE]
+    wide = [name for name in columns if name not in narrow]
+    entries = vocabulary.filter(F.col("column_name").isin(*narrow)).collect()
+
+    def number_in_place(name: str) -> Column:
+        own = {row.category: row.indicator_no for row in entries if row.column_name == name}
+        return look_up(F.col(name), own, "string", "bigint")
+
+    encoded = rows.select(*keys, *[number_in_place(name).alias(name) for name in narrow])
+    if wide:
+        cells = category_cells(rows, wide, *keys).filter(F.col("category").isNotNull())
+        found = lookup(cells, vocabulary, ["column_name", "category"], "inner")
+        numbers = [F.when(F.col("column_name") == name, F.col("indicator_no")) for name in wide]
+        per_row = found.groupBy(*keys).agg(*[F.max(n).alias(name) for name, n in zip(wide, numbers)])
+        encoded = encoded.join(per_row, list(keys), "left")
+    return encoded.select(
+        *keys,
+        F.lit(sum(sizes.values())).cast("bigint").alias("width"),
+        F.sort_array(F.array_compact(F.array(*columns))).alias("active"),
+    )

@@ -18,6 +18,8 @@ from wellcast.session import MAX_PARTIAL_RESULTS, materialize
 
 Order = Sequence[Column | str]
 
+_START = Window.unboundedPreceding
+
 
 def number_rows(rows: DataFrame, order_by: Order, name: str, start: int = 1) -> DataFrame:
     """Add each row's place in the order, counted from ``start`` without gaps."""
@@ -37,7 +39,12 @@ def running_sums(
 ) -> DataFrame:
     """Add the named sums of each group's non-null amounts, up to and including the row."""
     return _running(
-        rows, groups, order_by, amounts, F.sum, lambda before, here: F.zeroifnull(before) + here
+        rows,
+        groups,
+        order_by,
+        amounts,
+        lambda amount, _: F.sum(amount),
+        lambda before, here: F.zeroifnull(before) + here,
     )
 
 
@@ -50,7 +57,7 @@ def carry_forward(
         groups,
         order_by,
         values,
-        lambda value: F.last(value, ignorenulls=True),
+        lambda value, place: F.max_by(value, F.when(value.isNotNull(), place)),
         lambda before, here: F.coalesce(here, before),
     )
 
@@ -86,29 +93,27 @@ def _running(
     groups: Sequence[str],
     order_by: Order,
     inputs: Mapping[str, Column],
-    aggregate: Callable[[Column], Column],
+    aggregate: Callable[[Column, Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """A running aggregate within each range, combined with that of all earlier ranges."""
-    pieces = [*groups, "_range"]
-    so_far = Window.partitionBy(*pieces).orderBy("_position")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = _sorted_ranges(rows, [*groups, *order_by]).withColumns(
-        {name: aggregate(value).over(so_far) for name, value in inputs.items()}
-    )
-
-    ends = local.groupBy(*pieces).agg(*[F.max_by(n, "_position").alias(n) for n in inputs])
-    earlier = Window.partitionBy(*groups).orderBy("_range")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select(
-        *pieces,
-        F.count("*").over(earlier).alias("_n_earlier"),
-        *[aggregate(F.col(name)).over(earlier).alias(f"_before_{name}") for name in inputs],
+    """``aggregate(value, place)`` so far in each range, combined with that of all earlier ones."""
+    ranged, pieces = _sorted_ranges(rows, [*groups, *order_by]), [*groups, "_range"]
+    in_range = {name: aggregate(value, F.col("_position")) for name, value in inputs.items()}
+
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(_START, -1)
+    before = {name: aggregate(F.col(name), F.col("_range")).over(earlier) for name in inputs}
+    carried = (
+        ranged.groupBy(*pieces)
+        .agg(*[total.alias(name) for name, total in in_range.items()])
+        .withColumns({f"_before_{name}": value for name, value in before.items()})
+        .withColumn("_n_earlier", F.count("*").over(earlier))
+        .filter(F.col("_n_earlier") > 0)
+        .drop(*inputs)
     )
-    # Only the first group of a range can have begun earlier: at most one row per range is left.
-    carried = F.broadcast(carried.filter(F.col("_n_earlier") > 0))
 
-    return lookup(local, carried, pieces).select(
+    so_far = Window.partitionBy(*pieces).orderBy("_position").rowsBetween(_START, 0)
+    # Only the first group of a range can have begun earlier, so one row per range is broadcast.
+    return lookup(ranged, F.broadcast(carried), pieces).select(
         *[name for name in rows.columns if name not in inputs],
-        *[combine(F.col(f"_before_{name}"), F.col(name)).alias(name) for name in inputs],
+        *[combine(F.col(f"_before_{n}"), in_range[n].over(so_far)).alias(n) for n in inputs],
     )

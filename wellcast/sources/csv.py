@@ -13,14 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellcast.functions.values import first_case
+from wellcast.functions.values import constant_array, first_case, let
 from wellcast.sources import files
 from wellcast.sources.tables import Schema, ddl
 
 # Fields that stand for a missing value, quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")
 
-# How a value of each type is written.
+# How a value of each type is written, from the narrowest type on.
 VALUE_PATTERNS = {
     "bigint": r"-?[0-9]+",
     "double": r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?",
@@ -28,7 +28,12 @@ VALUE_PATTERNS = {
 }
 
 # Two quotes stand for one, and a backslash is an ordinary character.
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # Possessive repetition keeps the match linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -45,12 +50,13 @@ def as_lines(text: DataFrame, *extra: Column) -> DataFrame:
 
     A folder ``file_name=<name>`` counts as one file of that name that was written in parts.
     """
-    name = F.col("file_name" if "file_name" in text.columns else "_metadata.file_name")
+    if "file_name" in text.columns:
+        name = F.coalesce("file_name", F.lit(""))
+    else:
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return text.select(
-        F.coalesce(name, F.lit("")).alias("file_name"), without_return.alias("line_text"), *extra
-    )
+    return text.select(name.alias("file_name"), without_return.alias("line_text"), *extra)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -85,7 +91,9 @@ def parse_value(field: Column, data_type: str) -> Column:
     if data_type == "string":
         return field
     value = F.when(field.rlike(rf"\A{VALUE_PATTERNS[data_type]}\z"), field.try_cast(data_type))
-    return F.when(F.abs(value) < float("inf"), value) if data_type == "double" else value
+    if data_type == "double":
+        return let(value, lambda number: F.when(F.abs(number) < float("inf"), number))
+    return value
 
 
 def parse_lines(lines: DataFrame, schema: Schema, key: str | None = None) -> DataFrame:
@@ -95,20 +103,28 @@ def parse_lines(lines: DataFrame, schema: Schema, key: str | None = None) -> Dat
     first of ``shape`` (broken quoting or a wrong number of fields), ``missing_id`` (no value for
     ``key``) and ``bad_value`` (a field that does not fit its type; the leftmost one is named).
     """
-    fields = {name: _field(name) for name in schema}
-    values = [parse_value(fields[name], kind).alias(name) for name, kind in schema.items()]
-    typed = _with_computed(_with_fields(lines, list(schema)), "record", F.struct(*values))
-
-    misshapen = F.col("_fields").isNull()
-    keyless = fields[key].isNull() if key else F.lit(False)
-    unfit = first_case(
-        (fields[name].isNotNull() & F.col("record")[name].isNull(), name)
-        for name, kind in schema.items()
-        if kind != "string"
-    ).cast("string")
-    faults = [(misshapen, "shape"), (keyless, "missing_id"), (unfit.isNotNull(), "bad_value")]
-    culprit = first_case([(misshapen, None), (keyless, key)], unfit)
-    return typed.withColumns({"reason": first_case(faults), "column_name": culprit}).drop("_fields")
+    names = list(schema)
+
+    def judge(fields: Column) -> Column:
+        values = [parse_value(fields[i], schema[name]).alias(name) for i, name in enumerate(names)]
+        return let(F.struct(*values), lambda record: verdict(fields, record))
+
+    def verdict(fields: Column, record: Column) -> Column:
+        keyless = fields[names.index(key)].isNull() if key else F.lit(False)
+        faults = [(fields.isNull(), "shape", None), (keyless, "missing_id", key)]
+        faults += [
+            (record[name].isNull() & fields[i].isNotNull(), "bad_value", name)
+            for i, name in enumerate(names)
+            if schema[name] != "string"
+        ]
+        fault = first_case((found, F.lit([reason, name])) for found, reason, name in faults)
+        return F.struct(record.alias("record"), fault.alias("_fault"))
+
+    # Catalyst would copy a projected expression into every later filter that uses it. It leaves
+    # the output of a generator alone, so each line is cut and converted only once.
+    judged = _unskipped(lines, names).select("*", F.inline(F.array(let(_fields(names), judge))))
+    fault = F.col("_fault")
+    return judged.withColumns({"reason": fault[0], "column_name": fault[1]}).drop("_fault")
 
 
 def good_records(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -130,27 +146,39 @@ def infer_types(
     Every line of the right shape counts. Only the columns in ``dates`` can be dates, and a column
     without values is ``empty``.
     """
-
-    def summary(name: str) -> Column:
-        n_filled = F.count(_field(name))
-        kinds = ["bigint", "double", *(["date"] if name in dates else [])]
-        fits = [(F.count(parse_value(_field(name), kind)) == n_filled, kind) for kind in kinds]
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            n_filled.alias("n_filled"),
-            first_case([(n_filled == 0, "empty"), *fits], "string").alias("inferred_type"),
-        )
-
-    shaped = _with_fields(lines, names).filter(F.col("_fields").isNotNull())
-    summaries = shaped.groupBy(*by).agg(F.array(*map(summary, names)).alias("_columns"))
-    return summaries.select(*by, F.inline("_columns"))
+    field, name = F.col("field"), constant_array(names, "string")[F.col("column_no")]
+    # Numbers and dates begin with a minus or a digit, and both sort before the colon.
+    obvious = [(field.isNull(), None), (field >= ":", "string")]
+    fitting = [(parse_value(field, kind).isNotNull(), kind) for kind in VALUE_PATTERNS]
+    narrowest = first_case([*obvious, *fitting], "string")
+    cells = _unskipped(lines, names).select(
+        *by, F.posexplode_outer(_fields(names)).alias("column_no", "field")
+    )
+    kinds = cells.dropna(subset=["column_no"]).select(*by, "column_no", narrowest.alias("kind"))
+
+    def all_are(*types: str) -> Column:
+        return F.bool_and(F.col("kind").isin(*types))
+
+    inferred = [
+        (F.count("kind") == 0, "empty"),
+        (all_are("bigint"), "bigint"),
+        (all_are("bigint", "double"), "double"),
+        (all_are("date") & name.isin(*dates), "date"),
+    ]
+    summary = kinds.groupBy(*by, "column_no").agg(
+        name.alias("column_name"),
+        F.count("kind").alias("n_filled"),
+        first_case(inferred, "string").alias("inferred_type"),
+    )
+    return summary.drop("column_no")
 
 
 def infer_schema(spark: SparkSession, path: str, dates: Sequence[str] = ()) -> dict[str, str]:
     """The schema of CSV files with headers, from a pass over all their lines."""
     names = spark.read.options(header=True, recursiveFileLookup=True, **DIALECT).csv(path).columns
     inferred = infer_types(read_lines(spark, path), names, dates).collect()
-    return {row.column_name: row.inferred_type.replace("empty", "string") for row in inferred}
+    types = {row.column_name: row.inferred_type for row in inferred if row.n_filled}
+    return {name: types.get(name, "string") for name in names}
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, key: str | None = None) -> DataFrame:
@@ -176,21 +204,14 @@ def read_written_csv(spark: SparkSession, path: str, schema: Schema) -> DataFram
     return spark.read.options(header=True, mode="FAILFAST", **DIALECT).csv(path, ddl(schema))
 
 
-def _with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Drop skipped lines and add ``_fields``, a struct of texts that is null for a bad shape."""
-    line = F.col("line_text")
-    has_shape = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(names) - 1}}}+\z")
-    fields = F.from_csv(line, ddl(dict.fromkeys(names, "string")), DIALECT)
-    unskipped = lines.filter(~line.isin("", ",".join(names)))
-    return _with_computed(unskipped, "_fields", F.when(has_shape, fields))
-
-
-def _field(name: str) -> Column:
-    text = F.col("_fields")[name]
-    return F.when(~text.isin(*NULL_TOKENS), text)
+def _unskipped(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    return lines.filter(~F.col("line_text").isin("", ",".join(names)))
 
 
-def _with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    # Catalyst would copy a projected expression into every later filter that uses it. It leaves
-    # the output of a generator alone, so the line is cut and converted only once.
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
+def _fields(names: Sequence[str]) -> Column:
+    """A line's unquoted fields, with null for a missing value. A line of bad shape has none."""
+    line = F.col("line_text")
+    has_shape = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(names) - 1}}}+\z")
+    cut = F.from_csv(line, ddl(dict.fromkeys(names, "string")), DIALECT)
+    texts = let(cut, lambda fields: F.array(*[fields[name] for name in names]))
+    return F.when(has_shape, F.transform(texts, lambda text: F.when(~text.isin(*NULL_TOKENS), text)))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellcast.functions.values import constant_array
+from wellcast.functions.values import look_up
 
 # Frequent keys, each with its number of lanes. Every other key has one lane.
 Lanes = Sequence[Sequence[int]]
@@ -50,5 +50,4 @@ def join_in_lanes(
 
 
 def _count_lanes(key: str, lanes: Lanes) -> Column:
-    place = F.array_position(constant_array([value for value, _ in lanes], "bigint"), F.col(key))
-    return constant_array([1, *[count for _, count in lanes]], "int")[place.cast("int")]
+    return F.coalesce(look_up(F.col(key), dict(lanes), "bigint", "int"), F.lit(1))
