@@ -72,7 +72,7 @@ def record(row_no, **values):
 
 
 def awkward_tables(seed=0, n_rows=240):
-    """Tables full of nulls, ties, repeats and edge values, in which one id has a third of all rows."""
+    """Tables full of nulls, ties, repeats and edge values. One id has a third of all rows."""
     chance = random.Random(seed)
 
     def some_id():
@@ -106,7 +106,7 @@ def awkward_tables(seed=0, n_rows=240):
             texts.append(",".join(fields[: -1 if chance.random() < 0.03 else None]))
         texts += ["", " ", ",".join(schema), ",".join(schema).upper(), "," * (len(schema) - 1)]
         names = ["z.csv", "a b+c%20=é.csv", "001", "_hidden", "sub/folder:1.csv"]
-        files = [{"file_name": name, "line_text": ",".join(schema)} for name in [*names, "bare.csv"]]
+        files = [{"file_name": n, "line_text": ",".join(schema)} for n in [*names, "bare.csv"]]
         body = [{"file_name": chance.choice(names), "line_text": text} for text in texts]
         return numbered(files + body, "line_no")
 
@@ -122,7 +122,7 @@ def awkward_tables(seed=0, n_rows=240):
         return {"run_id": chance.choice([1, 1, 2, 3, 5, 77]), "id": some_id(), **scores}
 
     reports = [report(number) for number in range(n_rows)]
-    families = ["neural NET", "tree", "Tree", "never scored", "tree"]
+    families = enumerate(["neural NET", "tree", "Tree", "never scored", "tree"], 1)
     return {
         "training_values": numbered(records(n_rows, TEXTS)),
         "training_labels": numbered(labels()),
@@ -131,7 +131,7 @@ def awkward_tables(seed=0, n_rows=240):
         "upload_label_lines": lines(labels(), wp.LABEL),
         "upload_test_lines": lines(records(n_rows // 4, TEXTS), wp.RECORD),
         "status_reports": reports + chance.choices(reports[:20], k=n_rows // 2),
-        "model_runs": [{"run_id": i, "family": f, "setting": i % 2 or None} for i, f in enumerate(families, 1)],
+        "model_runs": [{"run_id": i, "family": f, "setting": i % 2 or None} for i, f in families],
         "run_scores": numbered([score() for _ in range(n_rows)] + [{"run_id": 9, "id": -99}]),
     }
 

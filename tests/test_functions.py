@@ -62,7 +62,8 @@ def test_look_up_in_a_literal_table(evaluate):
 
 
 def test_only_the_first_letter_is_capitalized(evaluate):
-    capitals = evaluate("name string", ["neural NET", "é", "", None], text.capitalized(F.col("name")))
+    names = ["neural NET", "é", "", None]
+    capitals = evaluate("name string", names, text.capitalized(F.col("name")))
     assert capitals == ["Neural net", "É", "", None]
 
 
@@ -74,7 +75,8 @@ def test_ratios_round_half_to_even(evaluate):
 
 
 def test_spellings_fold_to_the_same_words(evaluate):
-    spellings = ["Hand-Pump ", "HAND  pump", "hánd pump", "hánd pump ☔️", '"hand", pump\\']
+    spellings = ["Hand-Pump ", "HAND\u00a0 pump", "h\u00e1nd pump", '"hand", pump\\']
+    spellings += ["ha\u0301nd pump \u2614\ufe0f"]
     assert set(evaluate("name string", spellings, text.folded(F.col("name")))) == {"hand pump"}
     assert evaluate("name string", ["Колодец 2"], text.folded(F.col("name"))) == ["колодец 2"]
 
@@ -100,7 +102,8 @@ def test_ways_to_pick_a_class(evaluate, scores, last, only, highest):
 def test_folds_follow_from_the_md5_of_the_key(evaluate):
     digests = [hashlib.md5(f"1:{key}".encode()).hexdigest() for key in range(-50, 500)]
     expected = [sum(b < digest for b in ("3333", "6666", "9999", "cccc")) for digest in digests]
-    assert evaluate("id bigint", range(-50, 500), hashing.stable_fold(F.col("id"), 5, 1)) == expected
+    fold = hashing.stable_fold(F.col("id"), n_folds=5, seed=1)
+    assert evaluate("id bigint", range(-50, 500), fold) == expected
 
 
 def test_shares_must_leave_a_rest(spark):

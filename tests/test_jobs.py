@@ -77,7 +77,8 @@ def test_each_run_gets_a_single_file_on_request(spark, awkward_dir, tmp_path):
 def test_merging_an_upload_twice_changes_no_record(spark, awkward_dir, tmp_path):
     table, lines = str(tmp_path / "table"), read_table(spark, awkward_dir, "upload_training_lines")
     merging.store_records(read_table(spark, awkward_dir, "training_values"), table)
-    once, twice = (merging.merge_upload(lines, "line_no", table, str(tmp_path / "up")) for _ in "12")
+    once = merging.merge_upload(lines, "line_no", table, str(tmp_path / "up"))
+    twice = merging.merge_upload(lines, "line_no", table, str(tmp_path / "up"))
     assert rows_of(once.drop("action")) == rows_of(twice.drop("action"))
     assert twice.filter("action = 'inserted'").isEmpty()
     assert not ingest.Upload(Output(spark, str(tmp_path / "up")).read()).bad_lines.isEmpty()
@@ -91,7 +92,8 @@ def test_a_failed_merge_or_an_older_report_undoes_nothing(spark, tmp_path):
     table = str(tmp_path)
     merging.store_labels(small_table(spark, [(1, 1, None)], ddl(wp.STORED_LABEL)), table)
     merging.merge_reports(report(1, "functional", 20), table)
-    broken = report(2, "non functional", 21).repartition(2).withColumn("id", F.expr("1 div (id - 1)"))
+    failing_id = F.expr("1 div (id - 1)")
+    broken = report(2, "non functional", 21).repartition(2).withColumn("id", failing_id)
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         merging.merge_reports(broken, table)
     merged = merging.merge_reports(report(3, "non functional", 19), table)
@@ -107,7 +109,8 @@ def test_labels_go_when_their_last_record_does(spark, tmp_path):
 
 
 def test_stored_feature_definitions_encode_new_records_alike(spark, study, tmp_path):
-    prepared = training.write_training_set(study, str(tmp_path / "set")).drop("id", "split", "label")
+    prepared = training.write_training_set(study, str(tmp_path / "set"))
+    prepared = prepared.drop("id", "split", "label")
     encoder = training.load_encoder(spark, str(tmp_path / "set"))
     assert encoder == study.problem.encoder
     assert rows_of(encoder.table(study.labelled, ["row_no"], scaled=True)) == rows_of(prepared)
@@ -135,7 +138,7 @@ def test_analysis_checks_its_input_before_it_writes(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_stopped_analysis_resumes_without_redoing_results(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_stopped_analysis_resumes_where_it_was(spark, awkward_dir, tmp_path, monkeypatch):
     def stop(_):
         raise InterruptedError
 
@@ -154,5 +157,5 @@ def test_a_stopped_analysis_resumes_without_redoing_results(spark, awkward_dir,
     expected = {"schema_profile": 24, "bbox_flag": 240, "compare_models": 5, "refit_and_score": 60}
     assert expected.items() <= sizes.items()
     assert Output(spark, f"{tmp_path}/model_trials").read().count() == 17
-    written = csv.read_written_csv(spark, Output(spark, f"{tmp_path}/submission").current(), wp.LABEL)
-    assert written.count() == 60
+    submitted = Output(spark, f"{tmp_path}/submission").current()
+    assert csv.read_written_csv(spark, submitted, wp.LABEL).count() == 60

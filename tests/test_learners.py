@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from wellcast import waterpoints as wp
-from wellcast.models import shards, tuning
+from wellcast.models import boosting, shards, tuning
 from wellcast.models.binned_trees import Growth, Slots
 from wellcast.models.boosting import Boosting
 from wellcast.models.neighbours import NearestNeighbours
@@ -35,7 +35,7 @@ def awkward(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("learner", LEARNERS.values(), ids=list(LEARNERS))
-def test_scores_depend_on_nothing_but_the_training_rows(spark, awkward, awkward_dir, tmp_path, learner):
+def test_scores_depend_on_the_training_rows_alone(spark, awkward, awkward_dir, tmp_path, learner):
     """Another layout of the same rows, and a trip through storage, give the very same scores."""
     records = read_table(spark, awkward_dir, "test_values")
     records = records.union(records.withColumn("row_no", F.col("row_no") + 10**7))
@@ -57,6 +57,17 @@ def test_a_single_training_row_still_gives_three_scores(study, name):
     assert model.score(study.holdout).dropna(subset=SCORES).count() == study.holdout.count()
 
 
+def test_boosting_survives_the_loss_of_all_cached_rows(spark, study, monkeypatch):
+    def after_a_loss(*arguments):
+        spark.catalog.clearCache()
+        return shards.sum_over_shards(*arguments)
+
+    expected = study.refit(LEARNERS["softmax boosting"]).trees
+    monkeypatch.setattr(boosting, "sum_over_shards", after_a_loss)
+    trees = study.refit(LEARNERS["softmax boosting"]).trees
+    assert np.array_equal(trees.leaf_values, expected.leaf_values)
+
+
 def test_without_training_rows_all_classes_score_alike(spark, study, tmp_path):
     save_model(spark, wp.FOREST.fit(study.examples.limit(0), study.problem), str(tmp_path))
     scored = load_model(spark, str(tmp_path)).score(study.holdout)
@@ -85,7 +96,8 @@ def test_shard_sums_pass_through_a_tree_of_tasks(spark, monkeypatch):
         return [np.array([len(rows), rows["id"].to_numpy().sum()]), np.eye(11)[shard_no]]
 
     monkeypatch.setattr(shards, "FAN_IN", 3)
-    totals, visited = shards.sum_over_shards(shards.in_shards(spark.range(1000), "id", 11), 11, measure)
+    numbers = shards.in_shards(spark.range(1000), "id", 11)
+    totals, visited = shards.sum_over_shards(numbers, 11, measure)
     assert totals.tolist() == [1000, 499_500] and visited.tolist() == [1] * 11
 
 
@@ -121,7 +133,8 @@ def test_a_stump_takes_the_best_of_all_tests(seed):
         sides = [derivatives[:, side].sum(axis=1) for side in (passes, ~passes)]
         return sum(gradient**2 / (hessian + 1) for gradient, hessian in sides)
 
-    tests = [x <= edge for x in numbers.T for edge in range(4)] + [codes[:, 0] == c for c in range(3)]
+    tests = [x <= edge for x in numbers.T for edge in range(4)]
+    tests += [codes[:, 0] == code for code in range(3)]
     shape = Growth(max_depth=1).shape(slots, rows, np.arange(3), derivatives)
     assert merit(slots.route(rows, shape) == 1) == pytest.approx(max(map(merit, tests)))
 

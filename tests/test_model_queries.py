@@ -11,6 +11,7 @@ from wellcast.sources.tables import read_table
 from wellcast.study import Study
 
 SCORES = ["score_0", "score_1", "score_2"]
+WITHOUT_SQL = [query for query in ready_made_queries().values() if not equivalent_sql(query)]
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,8 @@ def test_tree_nodes_count_the_rows_that_their_tests_send_there(spark, request, t
     study = Study.open(spark, request.getfixturevalue(tables))
     nodes = {row.node_no: row for row in study.tree_nodes().collect()}
     encoder = study.problem.encoder
-    labels, features = map(np.array, zip(*study.training.select("label", encoder.dense(False)).collect()))
+    training = study.training.select("label", encoder.unscaled_vector).collect()
+    labels, features = map(np.array, zip(*training))
 
     reaching = {1: np.ones(len(labels), bool)}
     for number, node in sorted(nodes.items()):
@@ -79,12 +81,13 @@ def test_the_network_converges(spark, medium_dir, shape):
     train = shape["train"]
     shares = np.array([train.n_0, train.n_1, train.n_2]) / train.n_rows
     uninformed = -(shares * np.log(shares) + (1 - shares) * np.log(1 - shares)).mean()
-    assert [(row.epoch, row.n_train) for row in history] == [(e, train.n_rows) for e in range(1, 36)]
+    assert [row[:2] for row in history] == [(epoch, train.n_rows) for epoch in range(1, 36)]
     assert history[-1].loss < min(history[0].loss, 0.8 * uninformed)
 
 
 def test_a_deep_tree_overfits(spark, medium_dir, guessing):
-    accuracy = {row.split: row.accuracy for row in modelling.train_accuracy(spark, medium_dir).collect()}
+    result = modelling.train_accuracy(spark, medium_dir)
+    accuracy = dict(result.select("split", "accuracy").collect())
     assert accuracy["train"] > accuracy["test"] + 0.1 > guessing + 0.2
 
 
@@ -134,7 +137,7 @@ def test_unlabelled_dry_points_are_predicted_broken(spark, medium_dir, query):
     assert result["status_group"][~is_dry].mode()[0] == "functional"
 
 
-@pytest.mark.parametrize("query", [q for q in ready_made_queries().values() if not equivalent_sql(q)])
+@pytest.mark.parametrize("query", WITHOUT_SQL)
 def test_empty_tables_break_no_query(spark, empty_dir, query):
     for row in query(spark, empty_dir).collect():
         assert row.asDict().get("accuracy") is None

@@ -16,7 +16,8 @@ from wellcast.study import Study
 
 
 def vectors(table, problem):
-    rows = sorted(table.select(problem.key, problem.encoder.dense(scaled=True)).collect())
+    vector = F.concat(problem.encoder.scaled_numbers, problem.encoder.vocabulary.indicators())
+    rows = sorted(table.select(problem.key, vector).collect())
     return np.array([row[0] for row in rows]), np.array([row[1] for row in rows])
 
 
@@ -89,7 +90,8 @@ def test_approximate_search_keeps_its_promise(spark, medium_dir):
     position = dict(zip(*vectors(study.examples, study.problem)))
 
     found = modelling.knn_approx(spark, medium_dir).collect()
-    assert len({(row.row_no, row.neighbour_row_no) for row in found}) == len(found) == 5 * len(fifth)
+    pairs = {(row.row_no, row.neighbour_row_no) for row in found}
+    assert len(pairs) == len(found) == 5 * len(fifth)
     assert np.mean([row.squared_distance <= fifth[row.row_no] + 1e-9 for row in found]) >= 0.9
     for row in found:
         true_distance = ((position[row.row_no] - position[row.neighbour_row_no]) ** 2).sum()

@@ -28,8 +28,8 @@ def skewed(spark, settings):
 
 
 def largest_task_share(table):
-    sizes = [row[1] for row in table.groupBy(F.spark_partition_id()).agg(F.count("row_no")).collect()]
-    return max(sizes) / N_ROWS
+    sizes = dict(table.groupBy(F.spark_partition_id()).agg(F.count("row_no")).collect())
+    return max(sizes.values()) / N_ROWS
 
 
 def test_a_hot_id_is_split_when_labels_are_looked_up(skewed):

@@ -63,7 +63,9 @@ def test_estimates_stay_within_their_bounds(spark, request, tables):
 def test_nulls_and_unseen_categories_set_no_indicator(spark):
     vocabulary = Vocabulary.fit(small_table(spark, [("b",), ("a.",), (None,)], "c string"), ["c"])
     table = small_table(spark, [("a.",), (None,), ("z",)], "c string")
-    encoded = table.select("c", vocabulary.indicators(), *vocabulary.codes(), vocabulary.count_unseen())
+    encoded = table.select(
+        "c", vocabulary.indicators(), *vocabulary.codes(), vocabulary.count_unseen()
+    )
     assert_rows(encoded, [("a.", [1, 0], 0, 0), (None, [0, 0], -1, 0), ("z", [0, 0], -1, 1)])
     wide = table.select(*vocabulary.named_indicators())
     assert wide.columns == vocabulary.names == ["c_a.", "c_b"]
@@ -107,7 +109,8 @@ def test_correlations_match_pandas_despite_nulls_and_large_offsets(spark):
     )
     frame["only_a"] = frame["x"].where(frame["kind"] == "a") ** 3
     rows = frame.astype(object).where(frame.notna(), None).to_numpy().tolist()
-    table = small_table(spark, rows, "x double, far double, fixed double, kind string, only_a double")
+    schema = "x double, far double, fixed double, kind string, only_a double"
+    table = small_table(spark, rows, schema)
     numbers = {name: F.col(name) for name in table.columns if name != "kind"}
 
     wide = pd.get_dummies(frame.assign(far=frame["far"] - 1e13), dtype=float)

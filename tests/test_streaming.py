@@ -1,4 +1,4 @@
-"""Streams that get their input shuffled and in pieces, and that crash before a batch is committed."""
+"""Streams that get their input shuffled and in pieces, and crash before a batch is committed."""
 
 import random
 from pathlib import Path
@@ -77,9 +77,10 @@ def test_validation(arrivals):
 
 @pytest.mark.parametrize("max_pending", [1, 16])
 def test_latest_status(arrivals, max_pending):
-    reports = arrivals.stream("status_reports")
-    result = arrivals.run(lambda: monitors.track_latest_status(reports, arrivals.output, max_pending))
-    assert_matches_sql(result.drop("reported_at"), arrivals.data_dir, streams_sql.STREAM_LATEST_STATUS)
+    reports, output = arrivals.stream("status_reports"), arrivals.output
+    latest = arrivals.run(lambda: monitors.track_latest_status(reports, output, max_pending))
+    result = latest.drop("reported_at")
+    assert_matches_sql(result, arrivals.data_dir, streams_sql.STREAM_LATEST_STATUS)
 
 
 def test_daily_status(arrivals):
@@ -99,9 +100,9 @@ def test_pairing_keeps_the_lanes_of_its_first_start(spark, arrivals):
     study = Study.open(spark, arrivals.data_dir)
     lanes = [plan_lanes(study.records, "id"), plan_lanes(study.labels, "id")]
     assert lanes == [[(made_up.HOT_ID, 2)]] * 2
-    plans = iter([lanes, [[], []]])
+    plan = iter([lanes, [[], []]]).__next__
     streams = arrivals.stream("training_values"), arrivals.stream("training_labels")
-    result = arrivals.run(lambda: records.pair_with_labels(*streams, arrivals.output, plans.__next__))
+    result = arrivals.run(lambda: records.pair_with_labels(*streams, arrivals.output, plan))
     assert_matches_sql(result, arrivals.data_dir, streams_sql.STREAM_ATTACH_LABELS)
 
 
@@ -110,7 +111,8 @@ def test_scoring_equals_a_batch_run(spark, arrivals, tmp_path):
     model = train_model(Study.open(spark, arrivals.data_dir), path, forest)
     stream = arrivals.stream("test_values")
     result = arrivals.run(lambda: records.score_arrivals(stream, path, arrivals.output))
-    assert_rows(result, rows_of(predict(model, read_table(spark, arrivals.data_dir, "test_values"))))
+    at_once = predict(model, read_table(spark, arrivals.data_dir, "test_values"))
+    assert_rows(result, rows_of(at_once))
 
 
 def test_each_csv_file_is_loaded_once(spark, tmp_path):
@@ -130,13 +132,26 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path):
     assert_rows(catch_up(), [("a.csv", 1, 0, None), ("b.csv", 2, 1, None)])
 
 
-def test_a_table_refuses_a_stream_that_lost_its_checkpoint(spark, tmp_path):
+def running_total(spark, folder, max_pending=0):
     def merge(rows):
         return rows.agg(F.sum("id").alias("id"))
 
-    table = RunningTable(spark, str(tmp_path), spark.range(1).schema, merge)
+    return RunningTable(spark, str(folder), spark.range(1).schema, merge, max_pending)
+
+
+def test_a_table_refuses_a_stream_that_lost_its_checkpoint(spark, tmp_path):
+    table = running_total(spark, tmp_path)
     for batch_id in (0, 1, 1):
         table.add(spark.range(5, 6), batch_id)
     assert_rows(table.read(), [(10,)])
     with pytest.raises(RuntimeError, match="ahead"):
         table.add(spark.range(1), 0)
+
+
+def test_a_table_removes_only_its_own_superseded_folders(spark, tmp_path):
+    running_total(spark, tmp_path).add(spark.range(1, 2), 0)
+    table = running_total(spark, tmp_path, max_pending=1)
+    for batch_id in range(1, 7):
+        table.add(spark.range(1, 2), batch_id)
+    assert_rows(table.read(), [(7,)])
+    assert sorted(int(folder.name[1:9]) for folder in tmp_path.glob("*/v*")) == [0, 4, 5, 6]

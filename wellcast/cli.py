@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -205,5 +204,5 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir")
     query.add_argument("--output", help="write the whole result there")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
-    query.epilog = "\n".join(f"{n}: {inspect.getdoc(q).splitlines()[0]}" for n, q in queries.items())
+    query.epilog = "\n".join(f"{name}: {q.__doc__.splitlines()[0]}" for name, q in queries.items())
     return parser

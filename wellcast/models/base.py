@@ -44,8 +44,8 @@ class Problem:
         """The rows in the short form that tasks read: ``key``, scaled ``numbers`` and ``codes``."""
         return rows.select(
             F.col(self.key).cast("bigint").alias("key"),
-            self.encoder.numbers(scaled=True).alias("numbers"),
-            self.encoder.codes().alias("codes"),
+            self.encoder.scaled_numbers.alias("numbers"),
+            self.encoder.codes.alias("codes"),
             *([F.col(self.label).cast("int").alias("label")] if labelled else []),
         )
 

@@ -109,8 +109,8 @@ class Growth:
         place[growing] = np.arange(len(growing))
         cells = (rows + (place * len(slots))[leaves]).ravel()
         size = (len(growing) + 1) * len(slots)
-        histograms = np.array([np.bincount(cells, np.tile(d, len(rows)), size) for d in derivatives])
-        histograms = histograms.reshape(2, -1, len(slots))[:, :-1]
+        sums = [np.bincount(cells, np.tile(each, len(rows)), size) for each in derivatives]
+        histograms = np.reshape(sums, (2, -1, len(slots)))[:, :-1]
 
         whole = histograms.sum(axis=2, keepdims=True) / len(rows)
         histograms[:, :, 0] = 0

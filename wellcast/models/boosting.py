@@ -14,6 +14,7 @@ between passes, and checkpointed now and then so that a lost executor costs litt
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -28,7 +29,6 @@ from wellcast.models.base import Learner, Model, Problem
 from wellcast.models.binned_trees import Growth, Slots
 from wellcast.models.network import sigmoid
 from wellcast.models.shards import count_shards, in_shards, sum_over_shards, to_lists, to_matrix
-from wellcast.operators.profile import SKETCH_ACCURACY
 from wellcast.session import MAX_PARTIAL_RESULTS, materialize
 from wellcast.sources import files
 
@@ -109,7 +109,7 @@ class Boosting(Learner):
     def _bin_edges(self, shards: DataFrame, problem: Problem) -> Sequence[Sequence[float]]:
         shares = F.lit([step / self.max_bins for step in range(1, self.max_bins)])
         sketches = [
-            F.percentile_approx(F.col("numbers")[number], shares, SKETCH_ACCURACY)
+            F.percentile_approx(F.col("numbers")[number], shares, 10 * self.max_bins)
             for number in range(len(problem.encoder.spec.numeric_names))
         ]
         return shards.coalesce(MAX_PARTIAL_RESULTS).agg(F.array(*sketches)).first()[0]
@@ -151,10 +151,11 @@ class Boosting(Learner):
         turn = (shard_no + pass_no * n_proposers) % n_shards
         stride = min(1.0, self.learning_rate * n_proposers)
         random = np.random.default_rng([self.seed, pass_no, shard_no])
+        n_columns = math.ceil(self.column_share * len(rows))
         proposed = np.zeros((n_wanted, *shapes.shape[1:]), shapes.dtype)
         for iteration in range(turn, n_wanted, n_proposers) if turn < n_proposers else ():
             for class_no, of_class in enumerate(derivatives()):
-                columns = random.permutation(len(rows))[: int(np.ceil(self.column_share * len(rows)))]
+                columns = random.permutation(len(rows))[:n_columns]
                 proposed[iteration, class_no] = growth.shape(slots, rows, columns, of_class)
                 step(class_no, proposed[iteration, class_no], of_class, stride)
         return [sums, proposed]
@@ -172,7 +173,7 @@ class BoostedModel(Model):
         def scores(numbers: pa.Array, codes: pa.Array) -> pa.Array:
             return to_lists(_chances(trees.margins(numbers, codes), one_vs_rest).T)
 
-        return rows.withColumn("_scores", scores(encoder.numbers(scaled=True), encoder.codes()))
+        return rows.withColumn("_scores", scores(encoder.scaled_numbers, encoder.codes))
 
     def write(self, spark: SparkSession, folder: str) -> None:
         saved = {

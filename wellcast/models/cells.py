@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from wellcast.functions.hashing import shuffle_key
 from wellcast.models.boxes import BoxTree
 from wellcast.models.shards import pack, to_dense, to_matrix, unpack
-from wellcast.operators.joins import lookup
+from wellcast.operators.joins import broadcast_if_small, lookup
 from wellcast.session import materialize
 
 # A task holds at most about this many feature values of each of its inputs: 128 MB of doubles.
@@ -115,6 +115,7 @@ def meet(
     visitors = materialize(visitors)
     n_lanes = F.col("_n_lanes")
     lanes = visitors.groupBy("cell").agg(F.ceil(F.count("*") / max_visitors).alias("_n_lanes"))
+    lanes = broadcast_if_small(lanes)
     own_lane = F.pmod(F.xxhash64("key"), n_lanes)
     every_lane = F.explode(F.sequence(F.lit(0).cast("bigint"), n_lanes - 1))
     # A stated number of partitions keeps Spark from merging these small but laborious ones.
@@ -148,7 +149,7 @@ def _learn_cuts(points: DataFrame, space: Space, cell_rows: int, seed: int) -> D
     rates = points.groupBy("cell").agg(rate.alias("_rate"), F.min("key").alias("_first"))
     draw = shuffle_key(F.col("key"), seed) / 2.0**64 + 0.5
     drawn = (draw < F.col("_rate")) | (F.col("key") == F.col("_first"))
-    sample = lookup(points, rates, ["cell"], "inner").filter(drawn).select(*points.columns)
+    sample = lookup(points, broadcast_if_small(rates), ["cell"], "inner").filter(drawn)
     return sample.groupBy("cell").applyInArrow(grow, "cell bigint, tree binary")
 
 
@@ -180,7 +181,9 @@ def _with_boxes(cuts: DataFrame, points: DataFrame, space: Space) -> DataFrame:
     return by_tree.applyInArrow(enclose, "cell bigint, tree binary, largest bigint")
 
 
-def _descend(rows: DataFrame, trees: DataFrame, depth: int, space: Space, route: Route) -> DataFrame:
+def _descend(
+    rows: DataFrame, trees: DataFrame, depth: int, space: Space, route: Route
+) -> DataFrame:
     """Move rows from their cells to the cells one level down that ``route`` picks."""
 
     def moved(tree: BoxTree, table: pa.Table) -> Iterator[pa.Table]:

@@ -7,7 +7,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wellcast.functions.labels import per_class
 from wellcast.models.base import Model

@@ -108,9 +108,10 @@ class NeighbourModel(Model):
 def _without_spare_copies(points: DataFrame, k: int) -> DataFrame:
     """Keep the ``k`` lowest keys of identical points; no query can prefer any of the others.
 
-    Spark applies this limit before the shuffle, so a point with very many copies is no burden.
+    Spark applies this limit before the shuffle, so a point with very many copies is no burden. The
+    hash only spares the sort from comparing arrays.
     """
-    copies = Window.partitionBy("codes", "numbers").orderBy("key")
+    copies = Window.partitionBy(F.xxhash64("codes", "numbers"), "codes", "numbers").orderBy("key")
     counted = points.withColumn("_copy", F.row_number().over(copies))
     return counted.filter(F.col("_copy") <= k).drop("_copy")
 
@@ -133,7 +134,7 @@ def _search(index: CellIndex, queries: DataFrame, k: int, exact_share: float) ->
 
 
 def _reach(radii: DataFrame, exact_share: float) -> Column:
-    """How far each query looks for other cells. One that still lacks neighbours is not held back."""
+    """How far each query looks for cells. One that still lacks neighbours looks everywhere."""
     radius = F.col("radius")
     if exact_share == 1:
         return radius

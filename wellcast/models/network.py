@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -57,10 +57,11 @@ class Layers:
         """Uniform weights whose variance suits ReLU units (He et al. 2015), and no bias."""
         random = np.random.default_rng(seed)
         layers = cls(sizes, np.zeros(sum((n_in + 1) * n_out for n_in, n_out in pairwise(sizes))))
-        for matrix, n_in in zip(layers.matrices(), sizes):
+        for matrix, n_in in zip(layers.matrices, sizes):
             matrix[:-1] = random.uniform(-1, 1, matrix[:-1].shape) * np.sqrt(6 / n_in)
         return layers
 
+    @cached_property
     def matrices(self) -> list[np.ndarray]:
         views, start = [], 0
         for n_in, n_out in pairwise(self.sizes):
@@ -72,7 +73,7 @@ class Layers:
         self, numbers: np.ndarray, codes: np.ndarray, product: Callable = np.matmul
     ) -> list[np.ndarray]:
         """What each layer puts out. The last entry holds the logits."""
-        first, *others = self.matrices()
+        first, *others = self.matrices
         looked_up = first[numbers.shape[1] + codes] * (codes >= 0)[:, :, None]
         outputs = [product(numbers, first[: numbers.shape[1]]) + looked_up.sum(axis=1) + first[-1]]
         for matrix in others:
@@ -86,7 +87,7 @@ class Layers:
         inputs = [to_dense(numbers, codes, self.sizes[0]), *hidden]
         error = (sigmoid(logits) - targets) / targets.size
         parts = []
-        for matrix, signal in zip(reversed(self.matrices()), reversed(inputs)):
+        for matrix, signal in zip(reversed(self.matrices), reversed(inputs)):
             parts += [error.sum(axis=0), (signal.T @ error).ravel()]
             error = (error @ matrix[:-1].T) * (signal > 0)
         return np.concatenate(parts[::-1])
@@ -111,7 +112,8 @@ class NeuralNet(Learner):
         with cached(in_shards(problem.points(rows), "key", n_shards)) as shards:
             # Each pass first measures what the epoch before it achieved; the last does only that.
             for epoch in range(self.n_epochs + 1):
-                totals = sum_over_shards(shards, n_shards, partial(self._pass, layers, moments, epoch))
+                visit = partial(self._pass, layers, moments, epoch)
+                totals = sum_over_shards(shards, n_shards, visit)
                 (loss, accuracy), weights, moments = (total / n_rows for total in totals)
                 history.append(Epoch(epoch, n_rows, float(loss), float(accuracy)))
                 layers = Layers(sizes, weights)
@@ -158,7 +160,7 @@ class NetworkModel(Model):
             logits = layers.forward(to_matrix(numbers), to_matrix(codes), product)[-1]
             return to_lists(sigmoid(logits))
 
-        return rows.withColumn("_scores", scores(encoder.numbers(scaled=True), encoder.codes()))
+        return rows.withColumn("_scores", scores(encoder.scaled_numbers, encoder.codes))
 
     def write(self, spark: SparkSession, folder: str) -> None:
         weights = self.layers.weights.tolist()

@@ -51,7 +51,8 @@ def sum_over_shards(
             yield from _partial(shard_no, arrays).to_batches()
 
     def add_group(group: pa.Table) -> pa.Table:
-        return _partial(group["parent"][0].as_py(), _add(group.sort_by("shard")["arrays"].to_pylist()))
+        total = _add(group.sort_by("shard")["arrays"].to_pylist())
+        return _partial(group["parent"][0].as_py(), total)
 
     partials = shards.mapInArrow(measure_shard, _PARTIAL)
     while n_shards > FAN_IN:

@@ -7,6 +7,7 @@ bounds its size: each leaf must hold at least one in that many of the training r
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wellcast.models.base import Learner, Model, Problem
 from wellcast.models.shards import count_shards, in_shards
-from wellcast.session import MAX_CONCURRENT_JOBS, cached, concurrently, shared_folder
+from wellcast.session import cached, concurrently, shared_folder
 from wellcast.sources import files
 
 _WORTHWHILE_SHARD_ROWS = 25_000
@@ -32,6 +33,7 @@ _WORTHWHILE_SHARD_ROWS = 25_000
 # Up to this many rows one MLlib fit leaves most cores idle, so a forest grows in several parts at
 # once. Above it, all trees share each pass over the rows.
 _MAX_ROWS_FOR_PARTS = 1_000_000
+_TREES_PER_PART = 13
 
 _MLLIB_SETTINGS = {
     "featuresCol": "_features",
@@ -74,7 +76,8 @@ class TreeModel(Model):
 
     def with_leaves(self, rows: DataFrame) -> DataFrame:
         """Add ``_leaf``: the leaf that each row reaches, counted from the left and from 0."""
-        return self._transform(rows, leafCol="_leaf").withColumn("_leaf", F.col("_leaf").cast("int"))
+        routed = self._transform(rows, leafCol="_leaf")
+        return routed.withColumn("_leaf", F.col("_leaf").cast("int"))
 
     def _transform(self, rows: DataFrame, **output: str) -> DataFrame:
         return _apply(self.tree, rows.select("*", _features(self.problem)), output)
@@ -101,7 +104,7 @@ class RandomForest(Learner):
     seed: int = 0
 
     def _fit(self, rows: DataFrame, problem: Problem, n_rows: int) -> ForestModel:
-        n_parts = min(MAX_CONCURRENT_JOBS, self.n_trees) if n_rows <= _MAX_ROWS_FOR_PARTS else 1
+        n_parts = math.ceil(self.n_trees / _TREES_PER_PART) if n_rows <= _MAX_ROWS_FOR_PARTS else 1
         seeds = np.random.SeedSequence(self.seed).generate_state(n_parts)
         classifiers = [
             RandomForestClassifier(
@@ -141,8 +144,11 @@ class ForestModel(Model):
         return scored.withColumn("_scores", F.array(*means))
 
     def write(self, spark: SparkSession, folder: str) -> None:
-        writers = [part.write().session(spark) for part in self.parts]
-        concurrently(spark, [partial(w.save, f"{folder}/part-{i}") for i, w in enumerate(writers)])
+        saves = [
+            partial(part.write().session(spark).save, f"{folder}/part-{number:05d}")
+            for number, part in enumerate(self.parts)
+        ]
+        concurrently(spark, saves)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, problem: Problem) -> ForestModel:
@@ -154,7 +160,7 @@ class ForestModel(Model):
 
 
 def _features(problem: Problem) -> Column:
-    vector = array_to_vector(problem.encoder.dense(scaled=False))
+    vector = array_to_vector(problem.encoder.unscaled_vector)
     return vector.alias("_features", metadata={"ml_attr": {"num_attrs": problem.n_features}})
 
 

@@ -126,7 +126,8 @@ def _number_moments(coded: DataFrame, width: int) -> tuple[int, np.ndarray, np.n
     aggregates = [F.count("*"), *[F.zeroifnull(statistic("y", "x")) for statistic in statistics]]
 
     n_rows, means, moments = 0, np.zeros(width), np.zeros((3, width, width))
-    for row in _column_pairs(coded, per_class("value", width)).groupBy("a", "b").agg(*aggregates).collect():
+    pairs = _column_pairs(coded, per_class("value", width))
+    for row in pairs.groupBy("a", "b").agg(*aggregates).collect():
         a, b, n_rows, n_both, mean, spread_a, spread_b, comoment = row
         moments[:, a, b] = n_both, spread_a, comoment
         moments[:, b, a] = n_both, spread_b, comoment

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellcast.functions.labels import class_counts
-from wellcast.operators.joins import lookup
+from wellcast.operators.joins import broadcast_if_small, lookup
 from wellcast.operators.reshape import category_cells, number_cells, rows_from
 from wellcast.operators.scaling import Ranges
+from wellcast.session import materialize, on_all_cores
 
 
 def class_balance(
@@ -67,21 +68,26 @@ def class_density(
     different values to have a density.
     """
     group = ["column_name", by]
-    cells = number_cells(rows, _named(columns), by)
-    shapes = cells.groupBy(*group).agg(
-        F.count("*").alias("n_values"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        (F.stddev_samp("value") * F.pow(F.count("*"), -1 / 5)).alias("bandwidth"),
+    cells = number_cells(rows, _named(columns), by).withColumn("number", F.col("value"))
+    summary = materialize(
+        cells.groupingSets([[*group, "value"], group], *group, "value").agg(
+            F.count("*").alias("n_values"),
+            F.min("number").alias("low"),
+            F.max("number").alias("high"),
+            (F.stddev_samp("number") * F.pow(F.count("*"), -1 / 5)).alias("bandwidth"),
+        )
     )
-    values = cells.groupBy(*group, "value").agg(F.count("*").alias("copies"))
+    values = on_all_cores(summary).dropna(subset=["value"])
+    values = values.select(*group, "value", F.col("n_values").alias("copies"))
+    # Only a whole group can have a spread.
+    shapes = broadcast_if_small(summary.filter("low < high AND bandwidth > 0").drop("value"))
 
     bandwidth = F.col("bandwidth")
     start, end = F.col("low") - margin * bandwidth, F.col("high") + margin * bandwidth
     distance = (F.col("x") - F.col("value")) / bandwidth
     kernel = F.exp(-0.5 * distance * distance) / (bandwidth * math.sqrt(2 * math.pi))
     return (
-        lookup(values, shapes.filter((F.col("low") < F.col("high")) & (bandwidth > 0)), group, "inner")
+        lookup(values, shapes, group, "inner")
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(n_points - 1))))
         .withColumn("x", start + (end - start) * F.col("point_no") / (n_points - 1))
         .groupBy(*group, "point_no")

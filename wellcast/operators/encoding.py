@@ -18,7 +18,7 @@ from wellcast.functions.values import constant_array, look_up
 from wellcast.operators.joins import lookup
 from wellcast.operators.ordering import number_rows
 from wellcast.operators.profile import value_counts
-from wellcast.operators.reshape import category_cells, stack
+from wellcast.operators.reshape import category_cells
 
 MAX_DENSE_INDICATORS = 65_536
 
@@ -134,8 +134,9 @@ def sparse_indicators(
     if wide:
         cells = category_cells(rows, wide, *keys).filter(F.col("category").isNotNull())
         found = lookup(cells, vocabulary, ["column_name", "category"], "inner")
-        numbers = [F.when(F.col("column_name") == name, F.col("indicator_no")) for name in wide]
-        per_row = found.groupBy(*keys).agg(*[F.max(n).alias(name) for name, n in zip(wide, numbers)])
+        column, number = F.col("column_name"), F.col("indicator_no")
+        numbers = [F.max(F.when(column == name, number)).alias(name) for name in wide]
+        per_row = found.groupBy(*keys).agg(*numbers)
         encoded = encoded.join(per_row, list(keys), "left")
     return encoded.select(
         *keys,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,31 +94,37 @@ class FeatureEncoder:
         """All feature names, in order."""
         return [*self.spec.numeric_names, *self.vocabulary.names]
 
-    def numeric(self, scaled: bool) -> dict[str, Column]:
-        return self.spec.scaled(self.ranges) if scaled else self.spec.unscaled()
-
     def table(self, rows: DataFrame, keep: Sequence[str], scaled: bool = False) -> DataFrame:
         """``keep``, one column per numeric feature with its nulls, and the ``indicators``.
 
         The table carries the names of its features; see :func:`feature_names`.
         """
-        numbers = [value.alias(name) for name, value in self.numeric(scaled).items()]
+        numeric = self.spec.scaled(self.ranges) if scaled else self.spec.unscaled()
+        numbers = [value.alias(name) for name, value in numeric.items()]
         indicators = self.vocabulary.indicators().alias("indicators", metadata={_NAMES: self.names})
         return rows.select(*keep, *numbers, indicators)
 
-    def numbers(self, scaled: bool) -> Column:
-        """The numeric features as an array of doubles, in which a missing one is 0."""
-        return F.array(*[F.zeroifnull(v.cast("double")) for v in self.numeric(scaled).values()])
+    @cached_property
+    def unscaled_vector(self) -> Column:
+        """All features as one array of doubles, in which a missing number is 0."""
+        indicators = self.vocabulary.indicators().cast("array<double>")
+        return F.concat(_filled(self.spec.unscaled()), indicators)
+
+    @cached_property
+    def scaled_numbers(self) -> Column:
+        """The scaled numeric features as an array, in which a missing one is 0."""
+        return _filled(self.spec.scaled(self.ranges))
 
+    @cached_property
     def codes(self) -> Column:
         """The indicators in short form: an array with one indicator number, or -1, per column."""
         return F.array(*self.vocabulary.codes()).cast("array<int>")
 
-    def dense(self, scaled: bool) -> Column:
-        """All features as one array of doubles."""
-        return F.concat(self.numbers(scaled), self.vocabulary.indicators().cast("array<double>"))
-
 
 def feature_names(table: DataFrame) -> list[str]:
     """The features of an encoder's table in order, also after it was written and read again."""
     return table.schema["indicators"].metadata[_NAMES]
+
+
+def _filled(numbers: dict[str, Column]) -> Column:
+    return F.array(*[F.zeroifnull(value.cast("double")) for value in numbers.values()])

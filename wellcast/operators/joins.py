@@ -44,6 +44,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """A narrow computed table, marked for broadcast if it turns out to have few enough rows.
+
+    Spark would find that out too, but only after it has shuffled the other side of the join.
+    """
+    rows = table.limit(max_rows + 1).toArrow()
+    if len(rows) > max_rows:
+        return table
+    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+
+
 def lookup_first(rows: DataFrame, table: DataFrame, key: str, order_by: str) -> DataFrame:
     """Give each row the columns of the first ``table`` row with its key, or nulls without one."""
     return lookup(rows, first_per_key(table, [key], order_by), [key])
@@ -55,12 +66,11 @@ def side_by_side(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     Each side gets one blank row for every key that only the other has. That leaves an inner join,
     in which Spark can split hot keys of both sides. A null key matches a null key.
     """
-    sides = stack(t.select(key, F.lit(t is left).alias("_is_left")) for t in (left, right))
-    keys = sides.groupBy(key).agg(
-        F.bool_and("_is_left").alias("_left_only"), F.bool_or("_is_left").alias("_on_left")
-    )
-    full_left = stack([left, keys.filter(~F.col("_on_left")).select(key)])
-    full_right = stack([right, keys.filter("_left_only").select(key)])
+    on_left, on_right = F.lit(0b01).alias("_side"), F.lit(0b10).alias("_side")
+    sides = stack([left.select(key, on_left), right.select(key, on_right)])
+    keys = sides.groupBy(key).agg(F.bit_or("_side").alias("_sides"))
+    full_left = stack([left, keys.filter(F.col("_sides") == on_right).select(key)])
+    full_right = stack([right, keys.filter(F.col("_sides") == on_left).select(key)])
     same_key = F.col(key).eqNullSafe(F.col("_key"))
     return full_left.join(full_right.withColumnRenamed(key, "_key"), same_key).drop("_key")
 

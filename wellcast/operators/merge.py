@@ -34,5 +34,6 @@ def upsert(
     before, change = F.col("before"), F.col("_change")
     old, new = (F.struct(*[row[name].alias(name) for name in recency]) for row in (before, change))
     wins = change.isNotNull() & (before.isNull() | (new >= old))
-    chosen = paired.withColumns({"_row": F.when(wins, change).otherwise(before), "from_changes": wins})
+    winner = F.when(wins, change).otherwise(before)
+    chosen = paired.withColumns({"_row": winner, "from_changes": wins})
     return chosen.select(key, "_row.*", "from_changes", "before")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellcast.functions.values import first_case
+from wellcast.functions.values import first_case, look_up
 from wellcast.operators.ordering import running_sums
 from wellcast.operators.reshape import category_cells, number_cells, summarize_columns
 from wellcast.session import MAX_PARTIAL_RESULTS, small_table
@@ -75,51 +76,64 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     first scan also brackets each quartile with a sketch. The second counts the values inside the
     brackets one by one and all others in bulk, and a running sum finds those at the wanted ranks.
     """
-    edges = [p + side * _BRACKET_MARGIN for p in QUARTILES.values() for side in (-1, 1)]
-
-    def moments(name: str) -> dict[str, Column]:
-        value = F.col(name).cast("double")
-        return {
-            "n_filled": F.count(value),
-            "mean": F.avg(value),
-            "std": F.stddev_samp(value),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-            "edges": _sketch(name, edges),
-        }
-
-    summary = summarize_columns(rows.coalesce(MAX_PARTIAL_RESULTS), columns, moments)
-    per_column = summary.collect()
-    summary = small_table(rows.sparkSession, per_column, summary.schema.toDDL())
-
-    cells = number_cells(rows, {column.column_name: _coarsened(column) for column in per_column})
-    counts = cells.groupBy("column_name", "value").agg(F.count("*").alias("n_rows"))
-    ranked = running_sums(counts, ["column_name"], ["value"], {"n_up_to": F.col("n_rows")})
-    quartiles = (
-        ranked.join(F.broadcast(summary.select("column_name", "n_filled")), "column_name")
-        .groupBy("column_name")
-        .agg(*[_interpolated(share).alias(name) for name, share in QUARTILES.items()])
+    cells = number_cells(rows, {name: F.col(name) for name in columns})
+    found = _moments(cells)
+
+    name = F.col("column_name")
+    brackets = {c: m.edges for c, m in found.items() if m.n_filled >= _MIN_VALUES_TO_BRACKET}
+    counts = (
+        cells.withColumn("edges", look_up(name, brackets, "string", "array<double>"))
+        .groupBy("column_name", _coarsened().alias("value"))
+        .agg(F.count("*").alias("n_rows"))
     )
-    return summary.join(F.broadcast(quartiles), "column_name", "left").select(
-        "column_name", "n_filled", "mean", "std", "min_value", *QUARTILES, "max_value"
+    sizes = {column: moments.n_filled for column, moments in found.items()}
+    quartiles = dict(
+        running_sums(counts, ["column_name"], ["value"], {"n_up_to": F.col("n_rows")})
+        .withColumn("n_filled", look_up(name, sizes, "string", "bigint"))
+        .groupBy("column_name")
+        .agg(F.array(*map(_interpolated, QUARTILES.values())))
+        .collect()
     )
 
+    def line(column: str) -> tuple:
+        n_filled, mean, std, low, high, _ = found.get(column, _Moments())
+        return column, n_filled, mean, std, low, *quartiles.get(column, [None] * 3), high
+
+    doubles = [f"{name} double" for name in ("mean", "std", "min_value", *QUARTILES, "max_value")]
+    schema = ", ".join(["column_name string", "n_filled bigint", *doubles])
+    return small_table(rows.sparkSession, map(line, columns), schema)
+
+
+class _Moments(NamedTuple):
+    n_filled: int = 0
+    mean: float | None = None
+    std: float | None = None
+    low: float | None = None
+    high: float | None = None
+    edges: Sequence[float] = ()
+
+
+def _moments(cells: DataFrame) -> dict[str, _Moments]:
+    """What one scan tells about each column that has values, with the edges of the brackets."""
+    edges = [share + side * _BRACKET_MARGIN for share in QUARTILES.values() for side in (-1, 1)]
+    exact = [statistic("value") for statistic in (F.count, F.avg, F.stddev_samp, F.min, F.max)]
+    by_column = cells.coalesce(MAX_PARTIAL_RESULTS).groupBy("column_name")
+    summary = by_column.agg(*exact, _sketch("value", edges)).collect()
+    return {column: _Moments(*values) for column, *values in summary}
+
 
 def _sketch(name: str, shares: list[float]) -> Column:
     return F.percentile_approx(F.col(name).cast("double"), shares, SKETCH_ACCURACY)
 
 
-def _coarsened(column: Row) -> Column:
-    """The column with each value outside the brackets moved to the edge of a bracket.
+def _coarsened() -> Column:
+    """The ``value``, moved to the edge of a bracket if it lies outside the column's brackets.
 
     No value passes another, so those at the ranks of the quartiles stay what they are.
     """
-    value = F.col(column.column_name).cast("double")
-    if column.n_filled < _MIN_VALUES_TO_BRACKET:
-        return value
-    brackets = zip(column.edges[::2], column.edges[1::2])
-    cases = [(value <= high, F.greatest(value, F.lit(low))) for low, high in brackets]
-    return first_case([*cases, (value.isNotNull(), column.edges[-1])])
+    value, edges = F.col("value"), [F.col("edges")[i] for i in range(2 * len(QUARTILES))]
+    cases = [(value <= high, F.greatest(value, low)) for low, high in zip(edges[::2], edges[1::2])]
+    return F.coalesce(first_case(cases, edges[-1]), value)
 
 
 def _interpolated(share: float) -> Column:

@@ -121,7 +121,9 @@ pairs AS (
     GROUP BY col_a, col_b
 )
 SELECT col_a, col_b, coalesce(n_rows, 0) AS n_rows, corr
-FROM (SELECT feature AS col_a, unnest((SELECT list(feature) FROM variables)) AS col_b FROM variables)
+FROM (
+    SELECT feature AS col_a, unnest((SELECT list(feature) FROM variables)) AS col_b FROM variables
+)
 LEFT JOIN pairs USING (col_a, col_b)
 """
 

@@ -9,7 +9,7 @@ from wellcast import waterpoints as wp
 from wellcast.functions.values import holds
 from wellcast.jobs import cleaning
 from wellcast.operators import joins, ordering, profile, quality, sampling
-from wellcast.session import scratch_path
+from wellcast.session import on_all_cores, scratch_path
 from wellcast.sources.tables import read_table
 from wellcast.study import Study, count_repeats, flag_positions, profile_columns, repeated_locations
 
@@ -106,8 +106,10 @@ def region_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_unlabelled": F.col("label").isNull(),
     }
     keys = {"n_duplicate_ids": ["id"], "n_duplicate_locations": wp.LOCATION}
-    records = Study.open(spark, data_dir).with_labels
-    report = quality.quality_report(records, ["region_code"], faults, keys, "row_no")
+    study = Study.open(spark, data_dir)
+    report = quality.quality_report(
+        study.records, ["region_code"], faults, keys, "row_no", enriched=study.with_labels
+    )
     coordinates, *other_faults = faults
     return report.select("region_code", "n_rows", coordinates, *keys, *other_faults)
 
@@ -150,7 +152,7 @@ def drop_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with repaired numbers, positions and spellings, and a note of each repair."""
-    return cleaning.clean_records(_records(spark, data_dir))
+    return cleaning.clean_records(on_all_cores(_records(spark, data_dir)))
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ FROM training_values
 
 TOP_K = f"""
 SELECT column_name,
-    row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category DESC)::INT AS place,
+    row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category DESC)::INT
+        AS place,
     category, count(*) AS n_rows
 FROM {cells("training_values", CATEGORICAL)}
 WHERE category IS NOT NULL
@@ -51,11 +52,13 @@ DESCRIBE = union_all(
     for name in NUMBER_COLUMNS
 )
 
+_KEYS = {"id": "id", "location": "longitude, latitude", "record": ", ".join(RECORD)}
+
 DUPLICATE_COUNT = union_all(
     f"""SELECT '{name}' AS key_name, count(*) AS n_rows, count(DISTINCT row({key})) AS n_keys,
         n_rows - n_keys AS n_duplicates
     FROM training_values"""
-    for name, key in [("id", "id"), ("location", "longitude, latitude"), ("record", ",".join(RECORD))]
+    for name, key in _KEYS.items()
 )
 
 DUPLICATE_ROWS = """

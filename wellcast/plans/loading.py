@@ -14,7 +14,7 @@ from wellcast import waterpoints as wp
 from wellcast.jobs import ingest, merging
 from wellcast.jobs.submission import write_submission
 from wellcast.operators.reshape import stack
-from wellcast.session import concurrently, scratch_path
+from wellcast.session import concurrently, on_all_cores, scratch_path
 from wellcast.sources import csv
 from wellcast.sources.outputs import Output
 from wellcast.sources.tables import read_table
@@ -37,7 +37,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good lines of the uploaded record files, typed and with the day of the visit as a date."""
+    """The good lines of the uploaded record files, typed, with the day of the visit as a date."""
     folder = unpack_upload(spark, data_dir, "upload_training_lines")
     return csv.read_csv(spark, folder, wp.RECORD, "id")
 
@@ -50,7 +50,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column would get if each uploaded file were loaded on its own."""
-    lines = read_table(spark, data_dir, "upload_training_lines")
+    lines = on_all_cores(read_table(spark, data_dir, "upload_training_lines"))
     return csv.infer_types(lines, list(wp.RECORD), dates=["date_recorded"], by=["file_name"])
 
 
@@ -58,8 +58,9 @@ def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every uploaded line that cannot be loaded, with the reason and the column."""
 
     def bad_lines(name: str) -> DataFrame:
-        lines = read_table(spark, data_dir, name).withColumn("table_name", F.lit(name))
-        return csv.bad_lines(csv.parse_lines(lines, UPLOADS[name], "id"), "table_name", "line_no")
+        lines = on_all_cores(read_table(spark, data_dir, name))
+        parsed = csv.parse_lines(lines, UPLOADS[name], "id").withColumn("table_name", F.lit(name))
+        return csv.bad_lines(parsed, "table_name", "line_no")
 
     return Output(spark, scratch_path(spark, "quarantine")).write(stack(map(bad_lines, UPLOADS)))
 
@@ -75,7 +76,7 @@ def record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per water point, after merging the upload into the stored records."""
     folder = scratch_path(spark, "records")
     merging.store_records(read_table(spark, data_dir, "training_values"), f"{folder}/current")
-    lines = read_table(spark, data_dir, "upload_training_lines")
+    lines = on_all_cores(read_table(spark, data_dir, "upload_training_lines"))
     return merging.merge_upload(lines, "line_no", f"{folder}/current", f"{folder}/upload")
 
 

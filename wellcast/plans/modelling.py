@@ -151,7 +151,8 @@ def train_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = {"train": study.training, "test": study.holdout}
     trials = concurrently(spark, [partial(tuning.judge, model, r, s) for s, r in sides.items()])
     rows = [(t.setting, t.n_rows, t.n_correct, t.accuracy) for t in trials]
-    return small_table(spark, rows, "split string, n_rows bigint, n_correct bigint, accuracy double")
+    schema = "split string, n_rows bigint, n_correct bigint, accuracy double"
+    return small_table(spark, rows, schema)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,17 +9,19 @@ from wellcast import waterpoints as wp
 from wellcast.functions import labels
 from wellcast.jobs.submission import write_run_submissions
 from wellcast.operators import evaluation, ordering
-from wellcast.operators.joins import lookup_first
+from wellcast.operators.joins import first_per_key, lookup
 from wellcast.session import scratch_path
 from wellcast.sources.tables import read_table
+from wellcast.study import Study
 
 _SCORE_KEYS = ("row_no", "run_id", "id")
 
 
 def score_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which classes score above a half in each row, and how many do."""
-    n_flags = labels.count_flags(_flags()).alias("n_flags")
-    return _scores(spark, data_dir).select(*_SCORE_KEYS, *labels.numbered("flag", _flags()), n_flags)
+    flags = _flags()
+    n_flags = labels.count_flags(flags).alias("n_flags")
+    return _scores(spark, data_dir).select(*_SCORE_KEYS, *labels.numbered("flag", flags), n_flags)
 
 
 def decode_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,23 +55,26 @@ def exact_match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted classes, for each run."""
-    return evaluation.confusion_matrix(_with_labels(spark, data_dir), "label", wp.CLASSES, ["run_id"])
+    scored = _with_labels(spark, data_dir)
+    return evaluation.confusion_matrix(scored, "label", wp.CLASSES, ["run_id"])
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best run of each model family, in the order in which the families were tried."""
     best = evaluation.leaderboard(exact_match_accuracy(spark, data_dir), "family", "run_id")
-    return best.select("family", "family_no", "run_id", "setting", "n_correct", "accuracy", "report")
+    details = ["run_id", "setting", "n_correct", "accuracy", "report"]
+    return best.select("family", "family_no", *details)
 
 
 def accuracy_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's accuracy per region, and how many broken water points it misses there."""
-    records = read_table(spark, data_dir, "training_values")
-    regions = records.select("id", F.col("row_no").alias("record_no"), "region_code")
-    judged = _with_labels(spark, data_dir).filter(F.col("label").isNotNull())
+    study = Study.open(spark, data_dir)
+    regions = first_per_key(study.records, ["id"], "row_no").select("id", "region_code")
+    # Both have one row per id. Joined first, they leave a single join for a frequent id to skew.
+    known = wp.first_labels(study.labels).select("id", "label").dropna().join(regions, "id", "left")
+    judged, by = lookup(_scores(spark, data_dir), known, ["id"], "inner"), ["run_id", "region_code"]
     missed = evaluation.count_missed("label", wp.BROKEN).alias("n_missed_failures")
-    located, by = lookup_first(judged, regions, "id", "record_no"), ["run_id", "region_code"]
-    accuracy = evaluation.exact_match_accuracy(located, "label", wp.N_CLASSES, by, missed)
+    accuracy = evaluation.exact_match_accuracy(judged, "label", wp.N_CLASSES, by, missed)
     return accuracy.select(*by, "n_judged", "n_correct", "accuracy", "n_missed_failures")
 
 

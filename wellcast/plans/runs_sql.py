@@ -18,7 +18,8 @@ ASOF LEFT JOIN (SELECT * FROM {FLAGGED} WHERE n_flags > 0) AS decided
 
 PREDICTION_TABLE = f"""
 SELECT run_id, id,
-    coalesce(decoded, if(best IS NULL, NULL, {CLASSES}[list_position(scores, best)])) AS status_group
+    coalesce(decoded, if(best IS NULL, NULL, {CLASSES}[list_position(scores, best)]))
+        AS status_group
 FROM (SELECT *, [score_0, score_1, score_2] AS scores, list_max(scores) AS best FROM {FLAGGED})
 """
 
@@ -55,7 +56,8 @@ FROM (
 
 ACCURACY_BY_REGION = f"""
 SELECT run_id, region_code, count(*) AS n_judged, count(*) FILTER (is_correct) AS n_correct,
-    n_correct / n_judged AS accuracy, count(*) FILTER (label = 2 AND flag_2 = 0) AS n_missed_failures
+    n_correct / n_judged AS accuracy,
+    count(*) FILTER (label = 2 AND flag_2 = 0) AS n_missed_failures
 FROM {JUDGED}
 LEFT JOIN (
     SELECT id, region_code FROM training_values

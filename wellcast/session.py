@@ -74,6 +74,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def on_all_cores(stored: DataFrame) -> DataFrame:
+    """Deal a stored table over all cores, ahead of costly work per row, if it has too few parts.
+
+    A large table has more parts than there are cores, and is left as it is.
+    """
+    n_cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if 2 * stored.rdd.getNumPartitions() > n_cores else stored.repartition(n_cores)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache for the length of a ``with`` block."""

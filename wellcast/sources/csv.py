@@ -214,4 +214,5 @@ def _fields(names: Sequence[str]) -> Column:
     has_shape = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(names) - 1}}}+\z")
     cut = F.from_csv(line, ddl(dict.fromkeys(names, "string")), DIALECT)
     texts = let(cut, lambda fields: F.array(*[fields[name] for name in names]))
-    return F.when(has_shape, F.transform(texts, lambda text: F.when(~text.isin(*NULL_TOKENS), text)))
+    with_nulls = F.transform(texts, lambda text: F.when(~text.isin(*NULL_TOKENS), text))
+    return F.when(has_shape, with_nulls)

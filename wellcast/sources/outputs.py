@@ -2,7 +2,7 @@
 
 Overwriting a folder destroys the old content before the new one exists. So every write goes to a
 new numbered subfolder and ends by placing a marker there, and readers take the highest marked
-number. Nothing is ever deleted; expiring old versions is left to the storage's retention rules.
+number. Expiring the versions of earlier runs is left to the storage's retention rules.
 """
 
 from __future__ import annotations
@@ -53,9 +53,9 @@ class Output:
         yield folder
         files.write_json(self.spark, f"{folder}/{MARKER}", {"version": number})
 
-    def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+    def write(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the new version, in Parquet, and return them as read from there."""
-        with self.new_version(number) as folder:
+        with self.new_version() as folder:
             write_table(rows, folder)
         return _read_table(self.spark, folder)
 
@@ -65,7 +65,7 @@ class Output:
 
 
 def write_table(rows: DataFrame, folder: str, folder_per: Sequence[str] = ()) -> None:
-    """Write Parquet with a note of its columns, so that even an empty table reads back as it was."""
+    """Write Parquet with a note of its columns, so that even an empty table can be read back."""
     rows.write.partitionBy(*folder_per).parquet(folder)
     files.write_json(rows.sparkSession, f"{folder}/{SCHEMA_FILE}", rows.schema.jsonValue())
 

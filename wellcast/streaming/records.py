@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellcast import waterpoints as wp
@@ -61,16 +61,16 @@ def validate_records(records: DataFrame, output: str) -> StreamJob:
     )
     repeats = {"n_duplicate_ids": "id", "n_duplicate_locations": "location"}
 
+    def new_keys(kind: str) -> Column:
+        return F.count_if(F.col("is_new") & (F.col("kind") == kind))
+
     def summarize(batch: DataFrame) -> DataFrame:
         # The region's own key holds its highest totals. Repeats are still too high by the keys of
         # earlier batches, which the merge takes off.
         return batch.groupBy("region_code").agg(
             F.max("n_seen").alias("n_rows"),
             F.max("n_invalid").alias("n_invalid_coordinates"),
-            *[
-                (F.max("n_seen") - F.count_if(F.col("is_new") & (F.col("kind") == kind))).alias(name)
-                for name, kind in repeats.items()
-            ],
+            *[(F.max("n_seen") - new_keys(kind)).alias(name) for name, kind in repeats.items()],
         )
 
     def merge(reports: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ class StreamJob:
         """Look for new input at an interval such as ``1 minute``; without one, stop when idle."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer.option("checkpointLocation", f"{self.output}/checkpoint")
-        # A query copies the session's settings as it starts, so the session itself can keep its own.
+        # A query copies the session's settings as it starts, so the session can keep its own.
         unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
         try:
             for name in unset:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellcast.session import small_table
-from wellcast.sources.outputs import Output
+from wellcast.sources import files
+from wellcast.sources.outputs import Output, write_table
 from wellcast.streaming.runner import StreamJob
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -35,7 +36,8 @@ class RunningTable:
     ``merge`` reduces rows of the table's schema to one per key, in whatever grouping they come.
     Rewriting a large table for every batch would cost more than the batch itself. So up to
     ``max_pending`` batches wait in ``changes``, where readers merge them in, before all are
-    written into a new version of ``table``.
+    written into a new version of ``table``. The version before it stays for readers that are
+    under way; older folders are removed if this object wrote them.
     """
 
     spark: SparkSession
@@ -43,6 +45,7 @@ class RunningTable:
     schema: StructType
     merge: Transform
     max_pending: int = 0
+    _written: dict[int, str] = field(default_factory=dict, init=False)
 
     @property
     def _table(self) -> Output:
@@ -60,11 +63,13 @@ class RunningTable:
         elif batch_id < max(parts, default=0):
             raise RuntimeError(f"{self.path} is ahead of the stream's checkpoint.")
         elif not parts:
-            self._table.write(changes, batch_id)
+            self._write(self._table, changes, batch_id)
         elif len(parts) <= self.max_pending:
-            self._changes.write(changes, batch_id)
+            self._write(self._changes, changes, batch_id)
         else:
-            self._table.write(self.merge(changes.unionByName(self._rows(parts))), batch_id)
+            self._write(self._table, self.merge(changes.unionByName(self._rows(parts))), batch_id)
+            for superseded in [batch for batch in self._written if batch < min(parts)]:
+                files.remove_folder(self.spark, self._written.pop(superseded))
 
     def read(self) -> DataFrame:
         parts = self._parts()
@@ -72,6 +77,11 @@ class RunningTable:
             return small_table(self.spark, [], self.schema.toDDL())
         return self.merge(self._rows(parts)) if len(parts) > 1 else self._rows(parts)
 
+    def _write(self, output: Output, rows: DataFrame, batch_id: int) -> None:
+        with output.new_version(batch_id) as folder:
+            write_table(rows, folder)
+        self._written[batch_id] = folder
+
     def _parts(self) -> dict[int, str]:
         """The folders of the table's latest version and of the batches since, by batch."""
         changes, versions = self._changes.versions(), self._table.versions()

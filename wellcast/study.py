@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from wellcast.operators import correlation, distributions, profile, quality
 from wellcast.operators.encoding import Vocabulary
 from wellcast.operators.features import FeatureEncoder
 from wellcast.operators.sampling import sample_n
-from wellcast.session import concurrently, materialize, small_table
+from wellcast.session import concurrently, materialize, on_all_cores, small_table
 from wellcast.sources.tables import read_table
 
 
@@ -52,16 +52,19 @@ class Study:
     """Records with a unique ``row_no``, and their labels.
 
     What several results need is worked out on first use and then shared: the join of records and
-    labels, the feature definitions, and the forest.
+    labels, the feature definitions, and the forest. Only models need that join stored; with
+    ``store_join`` the other results use the stored copy too, which pays if there are several.
     """
 
     records: DataFrame
     labels: DataFrame
     label_order: str = "row_no"
+    store_join: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Study:
-        return cls(*[read_table(spark, data_dir, t) for t in ("training_values", "training_labels")])
+        records = read_table(spark, data_dir, "training_values")
+        return cls(records, read_table(spark, data_dir, "training_labels"))
 
     @property
     def spark(self) -> SparkSession:
@@ -79,8 +82,14 @@ class Study:
 
     @cached_property
     def examples(self) -> DataFrame:
-        """The model inputs of the labelled records, stored because learners read them repeatedly."""
-        return materialize(self.labelled.select("row_no", "id", "label", *wp.FEATURES.inputs))
+        """The model inputs of the labelled records, stored since learners read them repeatedly."""
+        inputs = on_all_cores(self.records.select("row_no", "id", *wp.FEATURES.inputs))
+        return materialize(replace(self, records=inputs).labelled.select(*inputs.columns, "label"))
+
+    @property
+    def labelled_inputs(self) -> DataFrame:
+        """The labelled records, with at least the columns of the model inputs."""
+        return self.examples if self.store_join else self.labelled
 
     @property
     def training(self) -> DataFrame:
@@ -157,13 +166,13 @@ class Study:
     def trials(self) -> dict[str, list[tuning.Trial]]:
         """Every setting of every model family, judged on the same holdout."""
         training, holdout, problem = self.training, self.holdout, self.problem
-        split = training, holdout, problem
+        split, boosting = (training, holdout, problem), wp.DEEP_BOOSTING
         families = {
             "tree": lambda: tuning.sweep_depths(wp.TREE_DEPTHS, *split),
             "forest": lambda: [tuning.judge(self.forest, holdout, wp.FOREST.max_depth)],
             "knn": lambda: tuning.sweep_neighbours(wp.NEIGHBOUR_COUNTS, *split),
             "neural net": lambda: tuning.sweep({None: wp.NETWORK}, *split),
-            "boosting": lambda: tuning.sweep({wp.DEEP_BOOSTING.max_depth: wp.DEEP_BOOSTING}, *split),
+            "boosting": lambda: tuning.sweep({boosting.max_depth: boosting}, *split),
         }
         return dict(zip(families, concurrently(self.spark, families.values())))
 
@@ -191,4 +200,4 @@ class Study:
     @property
     def _named(self) -> DataFrame:
         # Deriving the name from the number keeps text out of the aggregate and shuffle of labels.
-        return self.labelled.withColumn("status_group", wp.label_name())
+        return self.labelled_inputs.withColumn("status_group", wp.label_name())

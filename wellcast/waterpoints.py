@@ -19,7 +19,7 @@ from wellcast.models.neighbours import NearestNeighbours
 from wellcast.models.network import NeuralNet
 from wellcast.models.trees import DecisionTree, RandomForest
 from wellcast.operators.features import FeatureSpec
-from wellcast.operators.joins import first_per_key, lookup
+from wellcast.operators.joins import first_per_key, lookup_first
 
 # The columns of a record: one visit to one water point.
 RECORD = {
@@ -138,7 +138,7 @@ GRID_DEPTHS = (5, 10, 20)
 GRID_LEAF_SIZES = (1, 20)
 
 # A lighter forest for scoring services, which send their model to the tasks of every small batch.
-SERVING_FOREST = RandomForest(n_trees=32, max_depth=10, seed=27)
+SERVING_FOREST = RandomForest(n_trees=24, max_depth=10, seed=27)
 
 
 def in_country() -> Column:
@@ -182,12 +182,14 @@ def first_labels(labels: DataFrame, order_by: str = "row_no") -> DataFrame:
 
     The first label counts even if it is no exact condition and a later one is.
     """
-    numbered = labels.select(
-        "id", F.col(order_by).alias("label_row_no"), "status_group", label_number().alias("label")
-    )
-    return first_per_key(numbered, ["id"], "label_row_no")
+    return first_per_key(_numbered(labels, order_by), ["id"], "label_row_no")
 
 
 def with_labels(rows: DataFrame, labels: DataFrame, order_by: str = "row_no") -> DataFrame:
     """Give every row the columns of :func:`first_labels`, which are null for an unknown id."""
-    return lookup(rows, first_labels(labels, order_by), ["id"])
+    return lookup_first(rows, _numbered(labels, order_by), "id", "label_row_no")
+
+
+def _numbered(labels: DataFrame, order_by: str) -> DataFrame:
+    position = F.col(order_by).alias("label_row_no")
+    return labels.select("id", position, "status_group", label_number().alias("label"))
