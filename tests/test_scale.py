@@ -3,26 +3,29 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan
+from tests.support import assert_matches_sql, final_plan
+from wellcast import study
 from wellcast import waterpoints as wp
-from wellcast.operators import joins, quality
-from wellcast.plans import exploration, inspection
+from wellcast.operators import joins, quality, skew
+from wellcast.plans import exploration, inspection, runs, streams
+from wellcast.plans.catalog import equivalent_sql
+from wellcast.sources.tables import read_table
 
 N_ROWS = 120_000
 
 
 @pytest.fixture
-def skewed(spark, settings):
-    """A third of the rows share one id, and the thresholds are scaled down with the data."""
+def skewed(spark, settings, monkeypatch):
+    """A third of the rows share one id, and neither a broadcast nor adaptive execution helps."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32KB",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32KB",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "64",
         }
     )
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 1000)
+    monkeypatch.setattr(skew, "HARMLESS_BYTES", 0)
     key = F.when(F.col("row_no") % 3 == 0, 0).otherwise(F.col("row_no"))
     return spark.range(0, N_ROWS, 1, 16).toDF("row_no").withColumn("id", key)
 
@@ -49,6 +52,34 @@ def test_a_hot_key_is_split_on_either_side_of_a_full_join(spark, skewed, hot_sid
     assert largest_task_share(joins.side_by_side(*sides, "id")) < 0.1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        inspection.attach_labels,
+        inspection.lookup_first,
+        inspection.duplicate_rows,
+        inspection.drop_invalid,
+        exploration.class_density,
+        runs.accuracy_by_region,
+        streams.stream_accuracy,
+    ],
+)
+def test_the_paths_for_large_tables_give_the_same_results(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 2)
+    monkeypatch.setattr(skew, "HARMLESS_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(study, "read_table", lambda *table: read_table(*table).repartition(5))
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, equivalent_sql(query))
+
+
+def test_salting_reads_no_further_columns(spark, awkward_dir, monkeypatch, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 20)
+    monkeypatch.setattr(skew, "HARMLESS_BYTES", 0)
+    plan = final_plan(exploration.status_summary(spark, awkward_dir))
+    assert "_left_lane" in plan and "funder" not in plan
+
+
 def test_filters_reach_the_scan(spark, small_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     plan = final_plan(inspection.filter_rows(spark, small_dir))

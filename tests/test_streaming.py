@@ -14,9 +14,9 @@ from wellcast.jobs.submission import predict
 from wellcast.jobs.training import train_model
 from wellcast.models.trees import RandomForest
 from wellcast.plans import streams_sql
+from wellcast.sources.outputs import Output
 from wellcast.sources.tables import read_table
 from wellcast.streaming import monitors, records
-from wellcast.streaming.pairing import plan_lanes
 from wellcast.streaming.runner import line_stream, table_stream
 from wellcast.streaming.running import RunningTable
 from wellcast.study import Study
@@ -98,11 +98,11 @@ def test_accuracy(spark, arrivals):
 
 def test_pairing_keeps_the_lanes_of_its_first_start(spark, arrivals):
     study = Study.open(spark, arrivals.data_dir)
-    lanes = [plan_lanes(study.records, "id"), plan_lanes(study.labels, "id")]
-    assert lanes == [[(made_up.HOT_ID, 2)]] * 2
-    plan = iter([lanes, [[], []]]).__next__
-    streams = arrivals.stream("training_values"), arrivals.stream("training_labels")
-    result = arrivals.run(lambda: records.pair_with_labels(*streams, arrivals.output, plan))
+    typical = iter([study, Study(study.records.limit(0), study.labels.limit(0))])
+    sides = arrivals.stream("training_values"), arrivals.stream("training_labels")
+    result = arrivals.run(lambda: records.pair_with_labels(*sides, next(typical), arrivals.output))
+    for side in ("records", "labels"):
+        assert Output(spark, f"{arrivals.output}/lanes/{side}").read().first().id == made_up.HOT_ID
     assert_matches_sql(result, arrivals.data_dir, streams_sql.STREAM_ATTACH_LABELS)
 
 

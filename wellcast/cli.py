@@ -14,9 +14,8 @@ from wellcast.plans.catalog import ready_made_queries
 from wellcast.session import build_session
 from wellcast.sources import csv
 from wellcast.sources.outputs import Output
-from wellcast.sources.tables import Schema, SchemaError, require_schema
+from wellcast.sources.tables import Schema, SchemaError, ddl, require_schema
 from wellcast.streaming import monitors, records
-from wellcast.streaming.pairing import plan_lanes
 from wellcast.streaming.runner import StreamJob, line_stream, table_stream
 from wellcast.study import Study
 
@@ -124,11 +123,9 @@ def _stream_validate(spark: SparkSession, given: Arguments) -> StreamJob:
 def _stream_pair(spark: SparkSession, given: Arguments) -> StreamJob:
     """Pair arriving records with arriving labels."""
     inputs = [(given.records, wp.STORED_RECORD), (given.labels, wp.STORED_LABEL)]
-
-    def plan() -> list:
-        return [plan_lanes(spark.read.schema("id bigint").parquet(p), "id") for p, _ in inputs]
-
-    return records.pair_with_labels(*[table_stream(spark, *i) for i in inputs], given.output, plan)
+    so_far = Study(*[spark.read.schema(ddl(schema)).parquet(path) for path, schema in inputs])
+    arrivals = [table_stream(spark, path, schema) for path, schema in inputs]
+    return records.pair_with_labels(*arrivals, so_far, given.output)
 
 
 def _stream_score(spark: SparkSession, given: Arguments) -> StreamJob:

@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 from wellcast.functions.hashing import shuffle_key
 from wellcast.models.boxes import BoxTree
 from wellcast.models.shards import pack, to_dense, to_matrix, unpack
-from wellcast.operators.joins import broadcast_if_small, lookup
-from wellcast.session import materialize
+from wellcast.operators.joins import lookup_summary
+from wellcast.session import materialize, shuffle_partitions
 
 # A task holds at most about this many feature values of each of its inputs: 128 MB of doubles.
 TASK_VALUES = 2**24
@@ -115,13 +115,14 @@ def meet(
     visitors = materialize(visitors)
     n_lanes = F.col("_n_lanes")
     lanes = visitors.groupBy("cell").agg(F.ceil(F.count("*") / max_visitors).alias("_n_lanes"))
-    lanes = broadcast_if_small(lanes)
+    lanes = materialize(lanes)
     own_lane = F.pmod(F.xxhash64("key"), n_lanes)
     every_lane = F.explode(F.sequence(F.lit(0).cast("bigint"), n_lanes - 1))
     # A stated number of partitions keeps Spark from merging these small but laborious ones.
-    n_partitions = int(visitors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_groups = lanes.agg(F.sum(n_lanes)).first()[0] or 1
+    n_partitions = min(n_groups, shuffle_partitions(visitors.sparkSession))
     visiting, residing = (
-        lookup(side, lanes, ["cell"], "inner")
+        lookup_summary(side, lanes, ["cell"], "inner")
         .select(*side.columns, lane.alias("_lane"))
         .repartition(n_partitions, "cell", "_lane")
         .groupBy("cell", "_lane")
@@ -149,7 +150,7 @@ def _learn_cuts(points: DataFrame, space: Space, cell_rows: int, seed: int) -> D
     rates = points.groupBy("cell").agg(rate.alias("_rate"), F.min("key").alias("_first"))
     draw = shuffle_key(F.col("key"), seed) / 2.0**64 + 0.5
     drawn = (draw < F.col("_rate")) | (F.col("key") == F.col("_first"))
-    sample = lookup(points, broadcast_if_small(rates), ["cell"], "inner").filter(drawn)
+    sample = lookup_summary(points, rates, ["cell"], "inner").filter(drawn)
     return sample.groupBy("cell").applyInArrow(grow, "cell bigint, tree binary")
 
 

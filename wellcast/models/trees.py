@@ -155,7 +155,7 @@ class ForestModel(Model):
         def load(path: str) -> RandomForestClassificationModel:
             return RandomForestClassificationModel.read().session(spark).load(path)
 
-        paths = sorted(files.matches(spark, f"{folder}/part-*"))
+        paths = sorted(files.matches(spark, folder, "part-*"))
         return cls(problem, concurrently(spark, [partial(load, path) for path in paths]))
 
 

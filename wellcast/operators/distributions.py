@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellcast.functions.labels import class_counts
-from wellcast.operators.joins import broadcast_if_small, lookup
+from wellcast.operators.joins import lookup_summary
 from wellcast.operators.reshape import category_cells, number_cells, rows_from
 from wellcast.operators.scaling import Ranges
 from wellcast.session import materialize, on_all_cores
@@ -80,14 +80,14 @@ def class_density(
     values = on_all_cores(summary).dropna(subset=["value"])
     values = values.select(*group, "value", F.col("n_values").alias("copies"))
     # Only a whole group can have a spread.
-    shapes = broadcast_if_small(summary.filter("low < high AND bandwidth > 0").drop("value"))
+    shapes = summary.filter("low < high AND bandwidth > 0").drop("value")
 
     bandwidth = F.col("bandwidth")
     start, end = F.col("low") - margin * bandwidth, F.col("high") + margin * bandwidth
     distance = (F.col("x") - F.col("value")) / bandwidth
     kernel = F.exp(-0.5 * distance * distance) / (bandwidth * math.sqrt(2 * math.pi))
     return (
-        lookup(values, shapes, group, "inner")
+        lookup_summary(values, shapes, group, "inner")
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(n_points - 1))))
         .withColumn("x", start + (end - start) * F.col("point_no") / (n_points - 1))
         .groupBy(*group, "point_no")

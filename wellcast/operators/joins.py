@@ -1,8 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits an oversized join partition over many tasks, but only if both inputs
-come straight from a shuffle, and never for a full outer join. These joins keep that shape. Whether
-a side is small enough to broadcast is left to Spark, which checks its size.
+Hot keys are found and salted here, because adaptive execution cannot split an aggregate's
+partitions or a full outer join, and may overlook skew in a shuffle with thousands of partitions.
 """
 
 from __future__ import annotations
@@ -14,6 +13,9 @@ from pyspark.sql import functions as F
 
 from wellcast.functions.values import first_case
 from wellcast.operators.reshape import stack
+from wellcast.operators.skew import find_hot_keys, join_in_lanes, join_null_safe
+
+MAX_BROADCAST_ROWS = 100_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
@@ -33,26 +35,22 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a table that has one row per key. A null key matches a null key.
-
-    ``table`` is usually an aggregate by the same keys. A plain equality would reuse that
-    aggregate's partitions, which stops Spark from splitting a hot key of ``rows``; the null-safe
-    one gives the join a shuffle of its own.
-    """
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    """Join a table that has one row per key. A null key matches a null key."""
+    return join_in_lanes(rows, table, keys, how, left_lanes=find_hot_keys(rows, keys))
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """A narrow computed table, marked for broadcast if it turns out to have few enough rows.
+def lookup_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """The same for a narrow aggregate, which is broadcast if it turns out to have few rows.
 
-    Spark would find that out too, but only after it has shuffled the other side of the join.
+    Spark would find that out too, but only after it has shuffled ``rows``.
     """
-    rows = table.limit(max_rows + 1).toArrow()
-    if len(rows) > max_rows:
-        return table
-    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+    listed = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if len(listed) > MAX_BROADCAST_ROWS:
+        return lookup(rows, summary, keys, how)
+    small = rows.sparkSession.createDataFrame(listed, summary.schema)
+    return join_null_safe(rows, F.broadcast(small), keys, how)
 
 
 def lookup_first(rows: DataFrame, table: DataFrame, key: str, order_by: str) -> DataFrame:
@@ -64,15 +62,15 @@ def side_by_side(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A full outer join on a key that may repeat, however often, on either side.
 
     Each side gets one blank row for every key that only the other has. That leaves an inner join,
-    in which Spark can split hot keys of both sides. A null key matches a null key.
+    in which the hot keys of both sides can be salted. A null key matches a null key.
     """
     on_left, on_right = F.lit(0b01).alias("_side"), F.lit(0b10).alias("_side")
     sides = stack([left.select(key, on_left), right.select(key, on_right)])
     keys = sides.groupBy(key).agg(F.bit_or("_side").alias("_sides"))
     full_left = stack([left, keys.filter(F.col("_sides") == on_right).select(key)])
     full_right = stack([right, keys.filter(F.col("_sides") == on_left).select(key)])
-    same_key = F.col(key).eqNullSafe(F.col("_key"))
-    return full_left.join(full_right.withColumnRenamed(key, "_key"), same_key).drop("_key")
+    lanes = find_hot_keys(left, [key]), find_hot_keys(right, [key])
+    return join_in_lanes(full_left, full_right, [key], "inner", *lanes)
 
 
 def align_by_position(values: DataFrame, labels: DataFrame, position: str, key: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellcast.functions.values import constant_array
-from wellcast.operators.joins import lookup
+from wellcast.operators.skew import join_null_safe
 from wellcast.session import MAX_PARTIAL_RESULTS, materialize
 
 Order = Sequence[Column | str]
@@ -113,7 +113,7 @@ def _running(
 
     so_far = Window.partitionBy(*pieces).orderBy("_position").rowsBetween(_START, 0)
     # Only the first group of a range can have begun earlier, so one row per range is broadcast.
-    return lookup(ranged, F.broadcast(carried), pieces).select(
+    return join_null_safe(ranged, F.broadcast(carried), pieces, "left").select(
         *[name for name in rows.columns if name not in inputs],
         *[combine(F.col(f"_before_{n}"), in_range[n].over(so_far)).alias(n) for n in inputs],
     )

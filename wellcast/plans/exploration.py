@@ -98,10 +98,9 @@ def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """All water points in the country for a map, as counts per colour in small grid cells."""
-    color = wp.status_color(wp.label_name())
+    study, color = Study.open(spark, data_dir), wp.status_color(wp.label_name())
     return (
-        Study.open(spark, data_dir)
-        .with_labels.filter(wp.in_country())
+        wp.with_labels(study.records.filter(wp.in_country()), study.labels)
         .groupBy(
             grid_cell(F.col("longitude"), CELLS_PER_DEGREE).alias("cell_x"),
             grid_cell(F.col("latitude"), CELLS_PER_DEGREE).alias("cell_y"),

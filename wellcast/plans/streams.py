@@ -10,7 +10,6 @@ from wellcast.plans.loading import unpack_upload
 from wellcast.session import scratch_path
 from wellcast.sources.tables import Schema, read_table, table_path
 from wellcast.streaming import monitors, records
-from wellcast.streaming.pairing import plan_lanes
 from wellcast.streaming.runner import line_stream, table_stream
 from wellcast.study import Study
 
@@ -29,12 +28,11 @@ def stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records paired with their labels as both arrive."""
-    known = Study.open(spark, data_dir)
     job = records.pair_with_labels(
         _stream(spark, data_dir, "training_values", wp.STORED_RECORD),
         _stream(spark, data_dir, "training_labels", wp.STORED_LABEL),
+        Study.open(spark, data_dir),
         scratch_path(spark, "pairs"),
-        lambda: [plan_lanes(known.records, "id"), plan_lanes(known.labels, "id")],
     )
     return job.catch_up()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,9 +19,10 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return len(system.globStatus(location) or ()) > 0
 
 
-def matches(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths that match a glob pattern within a folder, whose own name is taken literally."""
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    system, location = _locate(spark, f"{literal}/{pattern}")
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 

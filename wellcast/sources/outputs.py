@@ -30,7 +30,7 @@ class Output:
 
     def versions(self) -> dict[int, str]:
         """The folders of the complete versions, by rising number."""
-        markers = files.matches(self.spark, f"{self.path}/v[0-9]*-*/{MARKER}")
+        markers = files.matches(self.spark, self.path, f"v[0-9]*-*/{MARKER}")
         names = sorted(marker.split("/")[-2] for marker in markers)
         return {int(name[1:].split("-")[0]): f"{self.path}/{name}" for name in names}
 

@@ -67,7 +67,7 @@ def track_accuracy(scores: DataFrame, labels: DataFrame, output: str) -> StreamJ
         )
 
     def summarize(batch: DataFrame) -> DataFrame:
-        # Joining here, as a batch, lets adaptive execution split a frequent id.
+        # Joining here, as a batch, lets each batch salt the ids that are frequent in it.
         judged = lookup(batch, known, ["id"])
         accuracy = exact_match_accuracy(judged, "label", wp.N_CLASSES, ["run_id"])
         return accuracy.drop("n_no_flag", "n_many_flags")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +12,12 @@ from wellcast.jobs.ingest import Upload
 from wellcast.jobs.submission import predict
 from wellcast.models.store import load_model
 from wellcast.operators.reshape import rows_from
-from wellcast.sources import files
+from wellcast.operators.skew import join_in_lanes, plan_lanes
+from wellcast.session import shuffle_partitions
 from wellcast.sources.outputs import Output
-from wellcast.streaming.pairing import Lanes, join_in_lanes
 from wellcast.streaming.runner import StreamJob, append_to_table
 from wellcast.streaming.running import keep_table, track_keys
+from wellcast.study import Study
 
 
 def ingest_lines(lines: DataFrame, output: str) -> StreamJob:
@@ -84,25 +84,29 @@ def validate_records(records: DataFrame, output: str) -> StreamJob:
 
 
 def pair_with_labels(
-    records: DataFrame, labels: DataFrame, output: str, plan: Callable[[], Sequence[Lanes]]
+    records: DataFrame, labels: DataFrame, typical: Study, output: str
 ) -> StreamJob:
     """Append every pair of a record and an exact condition for its id, whichever comes first.
 
-    ``plan`` gives the lanes for the frequent ids of records and of labels; see ``plan_lanes``. It
-    is asked at the first start only, and its answer is stored with the stream.
+    Ids that would fill more than a partition in the ``typical`` records or labels are salted. Rows
+    in the state cannot move, so those ids are chosen at the first start and stored with the stream.
     """
     spark = records.sparkSession
-    lanes = Output(spark, f"{output}/lanes")
-    if not lanes.exists():
-        with lanes.new_version() as folder:
-            files.write_json(spark, f"{folder}/lanes.json", plan())
+
+    def lanes(side: str, rows: DataFrame) -> DataFrame | None:
+        stored = Output(spark, f"{output}/lanes/{side}")
+        if not stored.exists():
+            fair_share = max(rows.count() / shuffle_partitions(spark), 1)
+            stored.write(plan_lanes(rows, ["id"], fair_share))
+        return None if stored.read().isEmpty() else stored.read()
 
     exact = labels.filter(F.col("status_group").isin(*wp.CLASSES))
     pairs = join_in_lanes(
         records.select("row_no", "id", "date_recorded"),
         exact.select(F.col("row_no").alias("label_row_no"), *wp.LABEL),
-        "id",
-        *files.read_json(spark, f"{lanes.current()}/lanes.json"),
+        ["id"],
+        left_lanes=lanes("records", typical.records),
+        right_lanes=lanes("labels", typical.labels),
     )
     columns = ["row_no", "label_row_no", "id", "date_recorded", "status_group"]
     return append_to_table(pairs.select(*columns), output)

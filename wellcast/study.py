@@ -70,7 +70,7 @@ class Study:
     def spark(self) -> SparkSession:
         return self.records.sparkSession
 
-    @property
+    @cached_property
     def with_labels(self) -> DataFrame:
         """All records, each with its id's first label if there is one."""
         return wp.with_labels(self.records, self.labels, self.label_order)
