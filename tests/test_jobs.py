@@ -159,3 +159,5 @@ def test_a_stopped_analysis_resumes_where_it_was(spark, awkward_dir, tmp_path, m
     assert Output(spark, f"{tmp_path}/model_trials").read().count() == 17
     submitted = Output(spark, f"{tmp_path}/submission").current()
     assert csv.read_written_csv(spark, submitted, wp.LABEL).count() == 60
+    with pytest.raises(FileExistsError, match="holds the analysis of"):
+        analysis.run_analysis(spark, made_up.write_tables(tmp_path / "other", {}), str(tmp_path))

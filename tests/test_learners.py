@@ -108,17 +108,16 @@ def test_shards_stay_bounded_at_any_size():
 
 def test_network_gradient_matches_finite_differences():
     random = np.random.default_rng(0)
-    numbers, codes = random.random((6, 2)), random.integers(-1, 3, (6, 1))
-    targets = np.eye(3)[random.integers(0, 3, 6)]
+    features, targets = random.random((6, 5)), np.eye(3)[random.integers(0, 3, 6)]
     layers = Layers.random([5, 4, 4, 3], seed=1)
     layers.weights[:] += random.normal(0, 0.1, len(layers.weights))
 
     def loss(shift):
-        logits = replace(layers, weights=layers.weights + shift).forward(numbers, codes)[-1]
+        logits = replace(layers, weights=layers.weights + shift).forward(features)[-1]
         return (np.logaddexp(0, logits) - targets * logits).mean()
 
     slopes = [(loss(step) - loss(-step)) / 2e-6 for step in np.eye(len(layers.weights)) * 1e-6]
-    assert layers.gradient(numbers, codes, targets) == pytest.approx(slopes, abs=1e-8)
+    assert layers.gradient(features, targets) == pytest.approx(slopes, abs=1e-8)
 
 
 @pytest.mark.parametrize("seed", range(6))
@@ -135,7 +134,7 @@ def test_a_stump_takes_the_best_of_all_tests(seed):
 
     tests = [x <= edge for x in numbers.T for edge in range(4)]
     tests += [codes[:, 0] == code for code in range(3)]
-    shape = Growth(max_depth=1).shape(slots, rows, np.arange(3), derivatives)
+    shape = Growth(max_depth=1).shape(slots, rows, derivatives, random)
     assert merit(slots.route(rows, shape) == 1) == pytest.approx(max(map(merit, tests)))
 
 
@@ -145,7 +144,7 @@ def test_boosted_trees_respect_their_depth(max_depth):
     slots = Slots([np.linspace(0, 1, 31)] * 3, [])
     rows = slots.of(random.random((5000, 3)), np.zeros((5000, 0), int))
     derivatives = np.stack([random.normal(size=5000), np.ones(5000)])
-    shape = Growth(max_depth).shape(slots, rows, np.arange(3), derivatives)
+    shape = Growth(max_depth).shape(slots, rows, derivatives, random)
     depths = [0]
     for leaf, _ in shape[shape[:, 1] > 0]:
         depths[leaf] += 1

@@ -98,6 +98,13 @@ def test_a_middling_depth_wins_the_sweep(spark, medium_dir, guessing):
     assert 1 < best.max_depth < 25 and best.accuracy > guessing + 0.15
 
 
+def test_boosting_learns_at_every_depth(spark, medium_dir, guessing):
+    trials = modelling.boosting_sweep(spark, medium_dir).collect()
+    assert [trial.max_depth for trial in trials] == [2, 15, 30, 50]
+    assert sum(trial.is_best for trial in trials) == 1
+    assert all(trial.accuracy > guessing + 0.15 for trial in trials)
+
+
 def test_only_the_winner_of_the_grid_is_tested(spark, medium_dir, guessing):
     grid = modelling.grid_search(spark, medium_dir).collect()
     (best,) = [row for row in grid if row.test_accuracy is not None]

@@ -24,9 +24,16 @@ def test_a_failed_write_leaves_the_old_version_current(spark, tmp_path):
         spark.range(9).write.parquet(folder)
         raise KeyboardInterrupt
     assert_rows(output.read(), [(0,)])
+    assert len(list(tmp_path.iterdir())) == 1
     assert output.write(spark.range(3)).count() == output.read().count() == 3
 
 
+def test_what_a_killed_process_left_is_ignored(spark, tmp_path):
+    Output(spark, str(tmp_path)).write(spark.range(1))
+    spark.range(9).write.parquet(str(tmp_path / "v00000002-0a0a0a0a"))
+    assert_rows(Output(spark, str(tmp_path)).read(), [(0,)])
+
+
 def test_other_files_in_the_output_folder_are_left_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     Output(spark, str(tmp_path)).write(spark.range(1))

@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("wellcast").setLevel(logging.INFO)
     try:
         outcome = arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
-    except (SchemaError, FileNotFoundError) as error:
+    except (SchemaError, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"{error}\n")
 
     if isinstance(outcome, StreamJob) and arguments.every:

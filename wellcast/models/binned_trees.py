@@ -7,6 +7,7 @@ the slot's test to the new leaf n. Slot 0 means "no category", and pads shapes t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -59,6 +60,7 @@ class Growth:
     """How trees grow: level by level, by the second-order gain of Chen and Guestrin (2016)."""
 
     max_depth: int
+    column_share: float = 1.0
     l2: float = 1.0
     min_leaf_hessian: float = 1.0
 
@@ -74,14 +76,15 @@ class Growth:
         return -sums[..., 0, :] / (sums[..., 1, :] + self.l2)
 
     def shape(
-        self, slots: Slots, rows: np.ndarray, columns: np.ndarray, derivatives: np.ndarray
+        self, slots: Slots, rows: np.ndarray, derivatives: np.ndarray, random: np.random.Generator
     ) -> np.ndarray:
-        """The shape that best fits the rows' gradients and hessians, testing only ``columns``."""
+        """The shape that best fits the rows' gradients and hessians, on some random columns."""
+        tested = rows[random.permutation(len(rows))[: math.ceil(self.column_share * len(rows))]]
         shape = np.zeros((self.max_leaves - 1, 2), np.int32)
         leaves = np.zeros(rows.shape[1], np.uint8)
         growing, n_leaves = [0], 1
         for _ in range(self.max_depth):
-            gains = self._gains(slots, rows[columns], leaves, growing, derivatives)
+            gains = self._gains(slots, tested, leaves, growing, derivatives)
             best_gains, best_slots = gains.max(axis=1), gains.argmax(axis=1).tolist()
             ranking = np.argsort(-best_gains, kind="stable")[: self.max_leaves - n_leaves]
             splits = [(growing[i], best_slots[i]) for i in ranking if best_gains[i] > 1e-9]

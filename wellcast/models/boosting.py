@@ -14,11 +14,10 @@ between passes, and checkpointed now and then so that a lost executor costs litt
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
-from functools import partial
-from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +27,19 @@ from pyspark.sql import functions as F
 from wellcast.models.base import Learner, Model, Problem
 from wellcast.models.binned_trees import Growth, Slots
 from wellcast.models.network import sigmoid
-from wellcast.models.shards import count_shards, in_shards, sum_over_shards, to_lists, to_matrix
-from wellcast.session import MAX_PARTIAL_RESULTS, materialize
+from wellcast.models.shards import (
+    EvolvingRows,
+    count_shards,
+    in_shards,
+    sum_over_shards,
+    to_lists,
+    to_matrix,
+)
+from wellcast.session import MAX_PARTIAL_RESULTS
 from wellcast.sources import files
 
 _WORTHWHILE_SHARD_ROWS = 1_000
 _MAX_PROPOSERS = 8
-_PASSES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -55,6 +60,67 @@ class Ensemble:
         return margins
 
 
+class _Shard:
+    """A shard's rows and margins during one pass."""
+
+    def __init__(self, table: pa.Table, slots: Slots, growth: Growth, one_vs_rest: bool):
+        self.slots, self.growth, self.one_vs_rest = slots, growth, one_vs_rest
+        self.rows = slots.of(to_matrix(table["numbers"]), to_matrix(table["codes"]))
+        self.margins = to_matrix(table["margins"]).T.copy()
+        self.targets = np.arange(len(self.margins))[:, None] == table["label"].to_numpy()
+
+    def derivatives(self) -> np.ndarray:
+        """Per class, the gradient and the hessian of every row's loss."""
+        chances = _chances(self.margins, self.one_vs_rest)
+        return np.stack([chances - self.targets, chances * (1 - chances)], axis=1)
+
+    def step(self, shapes: np.ndarray, rate: float) -> list[np.ndarray]:
+        """Go through one iteration, and return the leaf sums of its trees.
+
+        The shard's own leaf values move the margins, standing in until those of all rows are known.
+        """
+        sums = []
+        for margin, shape, derivatives in zip(self.margins, shapes, self.derivatives()):
+            leaves = self.slots.route(self.rows, shape)
+            sums.append(self.growth.leaf_sums(leaves, derivatives))
+            margin += (rate * self.growth.newton_steps(sums[-1]))[leaves]
+        return sums
+
+
+class _Pass(NamedTuple):
+    """What every shard does in one pass: sum the leaves of ``shapes``, and propose new shapes."""
+
+    slots: Slots
+    growth: Growth
+    one_vs_rest: bool
+    learning_rate: float
+    seed: int
+    n_shards: int
+    pass_no: int
+    shapes: np.ndarray
+    n_wanted: int
+
+    def __call__(self, shard_no: int, table: pa.Table) -> list[np.ndarray]:
+        """The leaf sums, and the wanted shapes with zeros for those that other shards propose."""
+        shard = _Shard(table, self.slots, self.growth, self.one_vs_rest)
+        sums = np.zeros((*self.shapes.shape[:2], 2, self.growth.max_leaves))
+        for iteration, shapes in enumerate(self.shapes):
+            sums[iteration] = shard.step(shapes, self.learning_rate)
+
+        n_proposers = min(self.n_shards, _MAX_PROPOSERS)
+        turn = (shard_no + self.pass_no * n_proposers) % self.n_shards
+        random = np.random.default_rng([self.seed, self.pass_no, shard_no])
+        proposed = np.zeros((self.n_wanted, *self.shapes.shape[1:]), self.shapes.dtype)
+        for iteration in range(turn, self.n_wanted, n_proposers) if turn < n_proposers else ():
+            proposed[iteration] = [
+                self.growth.shape(self.slots, shard.rows, derivatives, random)
+                for derivatives in shard.derivatives()
+            ]
+            # Proposers take turns, so each steps as far as all will have until its next turn.
+            shard.step(proposed[iteration], min(1.0, self.learning_rate * n_proposers))
+        return [sums, proposed]
+
+
 @dataclass(frozen=True)
 class Boosting(Learner):
     """Learns on scaled features.
@@ -76,32 +142,9 @@ class Boosting(Learner):
         n_shards = count_shards(n_rows, _WORTHWHILE_SHARD_ROWS)
         no_margins = F.array_repeat(F.lit(0.0), problem.n_classes)
         shards = in_shards(problem.points(rows), "key", n_shards).withColumn("margins", no_margins)
-        in_cache = [shards.persist()]
-        try:
-            slots = Slots(self._bin_edges(shards, problem), _category_sizes(problem))
-            growth = Growth(self.max_depth)
-            shapes = np.zeros((0, problem.n_classes, growth.max_leaves - 1, 2), np.int32)
-            batches, n_open = [], self.n_iterations
-            for pass_no in count():
-                n_wanted = min(self.iterations_per_pass, n_open)
-                n_open -= n_wanted
-                visit = partial(self._pass, slots, shapes, n_wanted, pass_no, n_shards)
-                sums, proposed = sum_over_shards(shards, n_shards, visit)
-                leaf_values = self.learning_rate * growth.newton_steps(sums)
-                batches.append(Ensemble(slots, shapes, leaf_values))
-                if not n_wanted:
-                    break
-                if pass_no:
-                    shards = _advanced(shards, batches[-1])
-                    if pass_no % _PASSES_PER_CHECKPOINT == 0:
-                        shards = materialize(shards)
-                    in_cache.append(shards.persist())
-                while len(in_cache) > 2:
-                    in_cache.pop(0).unpersist()
-                shapes = proposed
-        finally:
-            for stale in reversed(in_cache):
-                stale.unpersist()
+        with closing(EvolvingRows(shards)) as state:
+            slots = Slots(self._bin_edges(state.rows, problem), _category_sizes(problem))
+            batches = list(self._batches(state, n_shards, slots, problem.n_classes))
         shapes = np.concatenate([batch.shapes for batch in batches])
         leaf_values = np.concatenate([batch.leaf_values for batch in batches])
         return BoostedModel(problem, Ensemble(slots, shapes, leaf_values), self.one_vs_rest)
@@ -114,51 +157,23 @@ class Boosting(Learner):
         ]
         return shards.coalesce(MAX_PARTIAL_RESULTS).agg(F.array(*sketches)).first()[0]
 
-    def _pass(
-        self,
-        slots: Slots,
-        shapes: np.ndarray,
-        n_wanted: int,
-        pass_no: int,
-        n_shards: int,
-        shard_no: int,
-        shard: pa.Table,
-    ) -> list[np.ndarray]:
-        """One shard's leaf sums for ``shapes``, and its share of the next batch's shapes."""
-        growth = Growth(self.max_depth)
-        rows = slots.of(to_matrix(shard["numbers"]), to_matrix(shard["codes"]))
-        margins = to_matrix(shard["margins"]).T.copy()
-        targets = np.arange(len(margins))[:, None] == shard["label"].to_numpy()
-
-        def derivatives() -> np.ndarray:
-            chances = _chances(margins, self.one_vs_rest)
-            return np.stack([chances - targets, chances * (1 - chances)], axis=1)
-
-        def step(class_no: int, shape: np.ndarray, of_class: np.ndarray, rate: float) -> np.ndarray:
-            # The shard's own leaf values stand in until those of all rows are known.
-            leaves = slots.route(rows, shape)
-            leaf_sums = growth.leaf_sums(leaves, of_class)
-            margins[class_no] += (rate * growth.newton_steps(leaf_sums))[leaves]
-            return leaf_sums
-
-        sums = np.zeros((*shapes.shape[:2], 2, growth.max_leaves))
-        for iteration, of_iteration in enumerate(shapes):
-            for class_no, (shape, of_class) in enumerate(zip(of_iteration, derivatives())):
-                sums[iteration, class_no] = step(class_no, shape, of_class, self.learning_rate)
-
-        # Proposers take turns, so each steps as far as all of them together will between its turns.
-        n_proposers = min(n_shards, _MAX_PROPOSERS)
-        turn = (shard_no + pass_no * n_proposers) % n_shards
-        stride = min(1.0, self.learning_rate * n_proposers)
-        random = np.random.default_rng([self.seed, pass_no, shard_no])
-        n_columns = math.ceil(self.column_share * len(rows))
-        proposed = np.zeros((n_wanted, *shapes.shape[1:]), shapes.dtype)
-        for iteration in range(turn, n_wanted, n_proposers) if turn < n_proposers else ():
-            for class_no, of_class in enumerate(derivatives()):
-                columns = random.permutation(len(rows))[:n_columns]
-                proposed[iteration, class_no] = growth.shape(slots, rows, columns, of_class)
-                step(class_no, proposed[iteration, class_no], of_class, stride)
-        return [sums, proposed]
+    def _batches(
+        self, state: EvolvingRows, n_shards: int, slots: Slots, n_classes: int
+    ) -> Iterator[Ensemble]:
+        """The finished trees of each pass. The first pass has none yet, and only proposes."""
+        growth = Growth(self.max_depth, self.column_share)
+        settings = slots, growth, self.one_vs_rest, self.learning_rate, self.seed, n_shards
+        shapes = np.zeros((0, n_classes, growth.max_leaves - 1, 2), np.int32)
+        starts = range(0, self.n_iterations, self.iterations_per_pass)
+        sizes = [min(self.iterations_per_pass, self.n_iterations - start) for start in starts]
+        for pass_no, n_wanted in enumerate([*sizes, 0]):
+            visit = _Pass(*settings, pass_no, shapes, n_wanted)
+            sums, proposed = sum_over_shards(state.rows, n_shards, visit)
+            finished = Ensemble(slots, shapes, self.learning_rate * growth.newton_steps(sums))
+            yield finished
+            if pass_no and n_wanted:
+                state.advance(_with_trees(state.rows, finished))
+            shapes = proposed
 
 
 @dataclass(frozen=True)
@@ -192,7 +207,7 @@ class BoostedModel(Model):
         return cls(problem, trees, saved["one_vs_rest"])
 
 
-def _advanced(shards: DataFrame, trees: Ensemble) -> DataFrame:
+def _with_trees(shards: DataFrame, trees: Ensemble) -> DataFrame:
     """The shards with the values of some more trees added to their margins."""
 
     @F.arrow_udf("array<double>")

@@ -14,6 +14,7 @@ from wellcast.models.trees import ForestModel, TreeModel
 from wellcast.operators.cuts import gini
 from wellcast.operators.ordering import top_k
 from wellcast.session import scratch_path, small_table
+from wellcast.sources import files
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,7 @@ def root_node(spark: SparkSession, model: TreeModel) -> Node:
         "id", "impurityStats", "leftChild", "rightChild", "split.*"
     )
     by_id = {row["id"]: row for row in saved.toArrow().to_pylist()}
+    files.remove_folder(spark, folder)
     names = model.problem.encoder.names
 
     def build(node_id: int) -> Node:

@@ -7,7 +7,8 @@ network, and an epoch that loses a task repeats just that task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
@@ -35,6 +36,12 @@ _WORTHWHILE_SHARD_ROWS = 4_000
 # Adam's usual decay rates for the mean and the square of the gradient, and its guard against zero.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
+# Keeps the moments of unused weights from decaying to subnormal numbers, which are very slow.
+_FLOOR = 1e-100
+
+# Rows that are dense at the same time.
+_CHUNK_ROWS = 512
+
 
 class Epoch(NamedTuple):
     """How well the network fitted its training rows at the end of an epoch."""
@@ -69,30 +76,73 @@ class Layers:
             start += views[-1].size
         return views
 
-    def forward(
-        self, numbers: np.ndarray, codes: np.ndarray, product: Callable = np.matmul
-    ) -> list[np.ndarray]:
-        """What each layer puts out. The last entry holds the logits."""
-        first, *others = self.matrices
-        looked_up = first[numbers.shape[1] + codes] * (codes >= 0)[:, :, None]
-        outputs = [product(numbers, first[: numbers.shape[1]]) + looked_up.sum(axis=1) + first[-1]]
-        for matrix in others:
-            outputs[-1] = np.maximum(outputs[-1], 0)
-            outputs.append(product(outputs[-1], matrix[:-1]) + matrix[-1])
-        return outputs
-
-    def gradient(self, numbers: np.ndarray, codes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def forward(self, features: np.ndarray, product: Callable = np.dot) -> list[np.ndarray]:
+        """What goes into each layer, and at last the logits that come out."""
+        *hidden, last = self.matrices
+        signals = [features]
+        for matrix in hidden:
+            signals.append(np.maximum(product(signals[-1], matrix[:-1]) + matrix[-1], 0))
+        return [*signals, product(signals[-1], last[:-1]) + last[-1]]
+
+    def gradient(self, features: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean binary cross-entropy, in the layout of ``weights``."""
-        *hidden, logits = self.forward(numbers, codes)
-        inputs = [to_dense(numbers, codes, self.sizes[0]), *hidden]
+        *signals, logits = self.forward(features)
         error = (sigmoid(logits) - targets) / targets.size
         parts = []
-        for matrix, signal in zip(reversed(self.matrices), reversed(inputs)):
-            parts += [error.sum(axis=0), (signal.T @ error).ravel()]
-            error = (error @ matrix[:-1].T) * (signal > 0)
+        for matrix, signal in zip(reversed(self.matrices), reversed(signals)):
+            parts += [error.sum(axis=0), signal.T.dot(error).ravel()]
+            if signal is not features:
+                error = error.dot(matrix[:-1].T) * (signal > 0)
         return np.concatenate(parts[::-1])
 
 
+class _Pass(NamedTuple):
+    """What every shard does in one pass: measure the network, then train it for an epoch."""
+
+    start: Layers
+    moments: np.ndarray
+    epochs_done: int
+    only_measure: bool
+    batch_rows: int
+    learning_rate: float
+    seed: int
+
+    def __call__(self, shard_no: int, shard: pa.Table) -> list[np.ndarray]:
+        """The shard's loss and accuracy, new weights and new moments, each times its row count."""
+        random = np.random.default_rng([self.seed, self.epochs_done, shard_no])
+        shard = shard.take(random.permutation(len(shard)))
+        weights, moments = self._train(shard[:0] if self.only_measure else shard)
+        return [self._measure(shard), weights * len(shard), moments * len(shard)]
+
+    def _batches(self, shard: pa.Table, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Dense features and 0/1 targets. They are made for several batches at a time."""
+        n_features, n_classes = self.start.sizes[0], self.start.sizes[-1]
+        for chunk in _slices(shard, size * math.ceil(_CHUNK_ROWS / size)):
+            features = to_dense(to_matrix(chunk["numbers"]), to_matrix(chunk["codes"]), n_features)
+            targets = np.eye(n_classes)[chunk["label"].to_numpy()]
+            yield from zip(_slices(features, size), _slices(targets, size))
+
+    def _measure(self, shard: pa.Table) -> np.ndarray:
+        totals = np.zeros(2)
+        for features, targets in self._batches(shard, _CHUNK_ROWS):
+            logits = self.start.forward(features)[-1]
+            loss = np.logaddexp(0, logits) - targets * logits
+            totals += loss.mean(axis=1).sum(), ((logits > 0) == targets).all(axis=1).sum()
+        return totals
+
+    def _train(self, shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        weights, (mean, square) = self.start.weights.copy(), self.moments
+        layers = Layers(self.start.sizes, weights)
+        steps_done = self.epochs_done * math.ceil(len(shard) / self.batch_rows)
+        for step, batch in enumerate(self._batches(shard, self.batch_rows), steps_done + 1):
+            gradient = layers.gradient(*batch) + _FLOOR
+            mean = _MEAN_DECAY * mean + (1 - _MEAN_DECAY) * gradient
+            square = _SQUARE_DECAY * square + (1 - _SQUARE_DECAY) * gradient**2
+            rate = self.learning_rate * (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
+            weights -= rate * mean / (np.sqrt(square) + _EPSILON)
+        return weights, np.stack([mean, square])
+
+
 @dataclass(frozen=True)
 class NeuralNet(Learner):
     """Learns on scaled features under binary cross-entropy. Scores need not add up to 1."""
@@ -108,42 +158,17 @@ class NeuralNet(Learner):
         layers = Layers.random(sizes, self.seed)
         moments = np.zeros((2, len(layers.weights)))
         n_shards = count_shards(n_rows, _WORTHWHILE_SHARD_ROWS)
+        settings = self.batch_rows, self.learning_rate, self.seed
         history = []
         with cached(in_shards(problem.points(rows), "key", n_shards)) as shards:
-            # Each pass first measures what the epoch before it achieved; the last does only that.
-            for epoch in range(self.n_epochs + 1):
-                visit = partial(self._pass, layers, moments, epoch)
+            for done in range(self.n_epochs + 1):
+                visit = _Pass(layers, moments, done, done == self.n_epochs, *settings)
                 totals = sum_over_shards(shards, n_shards, visit)
                 (loss, accuracy), weights, moments = (total / n_rows for total in totals)
-                history.append(Epoch(epoch, n_rows, float(loss), float(accuracy)))
+                history.append(Epoch(done, n_rows, float(loss), float(accuracy)))
                 layers = Layers(sizes, weights)
         return NetworkModel(problem, layers, history[1:])
 
-    def _pass(
-        self, start: Layers, moments: np.ndarray, epoch: int, shard_no: int, shard: pa.Table
-    ) -> list[np.ndarray]:
-        """One shard's measurements and new state, each weighted by its number of rows."""
-        numbers, codes = to_matrix(shard["numbers"]), to_matrix(shard["codes"])
-        targets = np.eye(start.sizes[-1])[shard["label"].to_numpy()]
-        order = np.random.default_rng([self.seed, epoch, shard_no]).permutation(len(shard))
-
-        quality = np.zeros(2)
-        for rows in _batches(order, 4096):
-            logits = start.forward(numbers[rows], codes[rows])[-1]
-            loss = np.logaddexp(0, logits) - targets[rows] * logits
-            quality += loss.mean(axis=1).sum(), ((logits > 0) == targets[rows]).all(axis=1).sum()
-
-        weights, (mean, square) = start.weights.copy(), moments
-        layers = Layers(start.sizes, weights)
-        batches = _batches(order, self.batch_rows) if epoch < self.n_epochs else []
-        for step, rows in enumerate(batches, epoch * len(batches) + 1):
-            gradient = layers.gradient(numbers[rows], codes[rows], targets[rows])
-            mean = _MEAN_DECAY * mean + (1 - _MEAN_DECAY) * gradient
-            square = _SQUARE_DECAY * square + (1 - _SQUARE_DECAY) * gradient**2
-            rate = self.learning_rate * (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
-            weights -= rate * mean / (np.sqrt(square) + _EPSILON)
-        return [quality, weights * len(shard), np.stack([mean, square]) * len(shard)]
-
 
 @dataclass(frozen=True)
 class NetworkModel(Model):
@@ -155,10 +180,11 @@ class NetworkModel(Model):
 
         @F.arrow_udf("array<double>")
         def scores(numbers: pa.Array, codes: pa.Array) -> pa.Array:
+            chunks = zip(*[_slices(to_matrix(part), _CHUNK_ROWS) for part in (numbers, codes)])
+            features = (to_dense(*chunk, layers.sizes[0]) for chunk in chunks)
             # Unlike BLAS, einsum treats a row the same wherever it stands in a batch.
-            product = partial(np.einsum, "ri,io->ro")
-            logits = layers.forward(to_matrix(numbers), to_matrix(codes), product)[-1]
-            return to_lists(sigmoid(logits))
+            logits = [layers.forward(x, partial(np.einsum, "ri,io->ro"))[-1] for x in features]
+            return to_lists(sigmoid(np.concatenate(logits)))
 
         return rows.withColumn("_scores", scores(encoder.scaled_numbers, encoder.codes))
 
@@ -184,5 +210,5 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
-def _batches(order: np.ndarray, size: int) -> list[np.ndarray]:
-    return [order[start : start + size] for start in range(0, len(order), size)]
+def _slices(rows: Sequence, size: int) -> Iterator:
+    return (rows[start : start + size] for start in range(0, len(rows), size))

@@ -53,9 +53,18 @@ def lookup_summary(
     return join_null_safe(rows, F.broadcast(small), keys, how)
 
 
-def lookup_first(rows: DataFrame, table: DataFrame, key: str, order_by: str) -> DataFrame:
-    """Give each row the columns of the first ``table`` row with its key, or nulls without one."""
-    return lookup(rows, first_per_key(table, [key], order_by), [key])
+def lookup_first(
+    rows: DataFrame, table: DataFrame, key: str, order_by: str, strict: bool = False
+) -> DataFrame:
+    """Give each row the columns of the first ``table`` row with its key.
+
+    A row without one gets nulls, or fails the job if ``strict``.
+    """
+    found = lookup(rows, first_per_key(table, [key], order_by), [key])
+    if not strict:
+        return found
+    complaint = F.format_string("No row has the %s %s.", F.lit(key), key)
+    return found.filter(F.assert_true(F.col(order_by).isNotNull(), complaint).isNull())
 
 
 def side_by_side(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

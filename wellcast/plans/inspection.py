@@ -58,7 +58,7 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every numeric column."""
-    return profile.describe(_records(spark, data_dir), wp.NUMBER_COLUMNS)
+    return profile.describe(on_all_cores(_records(spark, data_dir)), wp.NUMBER_COLUMNS)
 
 
 def describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:

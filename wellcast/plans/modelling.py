@@ -115,6 +115,14 @@ def knn_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sweep_table(spark, "k", tuning.sweep_neighbours(wp.NEIGHBOUR_COUNTS, *split))
 
 
+def boosting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout accuracy of one-against-the-rest boosting at several depths, best one marked."""
+    study = Study.open(spark, data_dir)
+    learners = {depth: replace(wp.DEEP_BOOSTING, max_depth=depth) for depth in wp.BOOSTING_DEPTHS}
+    trials = tuning.sweep(learners, study.training, study.holdout, study.problem)
+    return _sweep_table(spark, "max_depth", trials)
+
+
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune a tree's depth and leaf size on a validation set, and test only the winner."""
     study = Study.open(spark, data_dir)

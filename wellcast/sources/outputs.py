@@ -7,9 +7,10 @@ number. Expiring the versions of earlier runs is left to the storage's retention
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from wellcast.sources import files
 
+log = logging.getLogger(__name__)
+
 MARKER = "_COMPLETE"
 SCHEMA_FILE = "_schema.json"
 
@@ -46,12 +49,21 @@ class Output:
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[str]:
-        """Give an unused folder, which becomes the current version if the block succeeds."""
+        """Give a new folder, which becomes the current version if the block succeeds.
+
+        If the block fails, the folder is removed. If the process dies, it stays without a marker.
+        """
         if number is None:
             number = max(self.versions(), default=0) + 1
         folder = f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
-        yield folder
+        try:
+            yield folder
+        except BaseException:
+            with suppress(Exception):
+                files.remove_folder(self.spark, folder)
+            raise
         files.write_json(self.spark, f"{folder}/{MARKER}", {"version": number})
+        log.info("Wrote %s", folder)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the new version, in Parquet, and return them as read from there."""

@@ -134,6 +134,7 @@ DEEP_BOOSTING = Boosting(max_depth=30, n_iterations=100, learning_rate=0.1, one_
 LONG_BOOSTING = Boosting(max_depth=5, n_iterations=1000, learning_rate=0.02)
 TREE_DEPTHS = (1, 5, 10, 15, 20, 25)
 NEIGHBOUR_COUNTS = (1, 2, 3, 5, 10, 15, 20, 30)
+BOOSTING_DEPTHS = (2, 15, 30, 50)
 GRID_DEPTHS = (5, 10, 20)
 GRID_LEAF_SIZES = (1, 20)
 
