@@ -1,10 +1,13 @@
 """Every query whose result SQL can state gives what DuckDB gives."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import assert_matches_sql
 from wellcast.plans import exploration
 from wellcast.plans.catalog import equivalent_sql, ready_made_queries
+from wellcast.session import concurrently
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if equivalent_sql(query)}
 
@@ -12,13 +15,16 @@ QUERIES = {name: query for name, query in ready_made_queries().items() if equiva
 TOLERANCES = {exploration.corr_matrix: 1e-9, exploration.wide_target_correlation: 1e-9}
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("query", QUERIES.values(), ids=list(QUERIES))
-def test_query_matches_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
+def check(spark, query, data_dir):
     result = query(spark, data_dir)
     assert_matches_sql(result, data_dir, equivalent_sql(query), TOLERANCES.get(query, 1e-12))
 
     plan = result._jdf.queryExecution().executedPlan().toString()
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unwanted not in plan
+
+
+@pytest.mark.parametrize("query", QUERIES.values(), ids=list(QUERIES))
+def test_query_matches_sql(spark, medium_dir, awkward_dir, empty_dir, query):
+    folders = [medium_dir, awkward_dir, empty_dir]
+    concurrently(spark, [partial(check, spark, query, data_dir) for data_dir in folders])

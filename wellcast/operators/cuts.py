@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellcast.functions.labels import class_counts, numbered, per_class
+from wellcast.functions.labels import numbered, per_class
 from wellcast.operators.distributions import class_balance, class_balance_by_category
 from wellcast.operators.ordering import running_sums
 from wellcast.operators.reshape import number_cells
@@ -27,17 +27,14 @@ def best_number_cuts(
     """
     cells = number_cells(rows, numbers, label).withColumnRenamed("column_name", "feature")
     counts = materialize(class_balance(cells, ["feature", "value"], label, n_classes))
-    per_value = per_class("n", n_classes)
-    totals = counts.groupBy("feature").agg(*numbered("total", list(map(F.sum, per_value))))
-    lefts = {f"left_{number}": count for number, count in enumerate(per_value)}
-
-    # Both broadcast tables have one row per feature.
-    sides = running_sums(counts, ["feature"], ["value"], lefts).join(F.broadcast(totals), "feature")
+    lefts = {f"left_{number}": count for number, count in enumerate(per_class("n", n_classes))}
+    running = running_sums(counts, ["feature"], ["value"], lefts)
+    sides = _with_totals(running, counts, "feature", n_classes)
     cuts = _rate_cuts(
         sides, F.col("value"), per_class("left", n_classes), per_class("total", n_classes)
     )
-    best = cuts.groupBy("feature").agg(F.max("gain").alias("best_gain"))
-    winners = cuts.join(F.broadcast(best), "feature").filter(
+    one_per_feature = cuts.groupBy("feature").agg(F.max("gain").alias("best_gain"))
+    winners = cuts.join(F.broadcast(one_per_feature), "feature").filter(
         F.col("best_gain") - F.col("gain") < GAIN_TOLERANCE
     )
     details = ["threshold", "gain", "n_left", "n_right"]
@@ -48,11 +45,11 @@ def indicator_cuts(
     rows: DataFrame, categories: Sequence[str], label: str, n_classes: int
 ) -> DataFrame:
     """The same for each indicator ``<column>_<value>``, whose only cut is at 0."""
-    class_sizes = rows.agg(*class_counts(F.col(label), n_classes)).first()
-    totals = [F.lit(size).cast("bigint") for size in class_sizes]
-    lefts = [total - right for total, right in zip(totals, per_class("n", n_classes))]
+    balance = materialize(class_balance_by_category(rows, categories, label, n_classes))
+    rights, totals = per_class("n", n_classes), per_class("total", n_classes)
+    lefts = [total - right for total, right in zip(totals, rights)]
     indicators = (
-        class_balance_by_category(rows, categories, label, n_classes)
+        _with_totals(balance, balance, "column_name", n_classes)
         .filter(F.col("category").isNotNull())
         .withColumn("feature", F.concat("column_name", F.lit("_"), "category"))
     )
@@ -65,6 +62,12 @@ def gini(counts: Sequence[Column]) -> Column:
     return 1 - sum(share * share for share in shares)
 
 
+def _with_totals(rows: DataFrame, counts: DataFrame, column: str, n_classes: int) -> DataFrame:
+    """Add ``total_<i>``, the sum of each class's counts. Only a row per input column is sent."""
+    totals = numbered("total", [F.sum(count) for count in per_class("n", n_classes)])
+    return rows.join(F.broadcast(counts.groupBy(column).agg(*totals)), column)
+
+
 def _rate_cuts(
     cuts: DataFrame, threshold: Column, lefts: Sequence[Column], totals: Sequence[Column]
 ) -> DataFrame:

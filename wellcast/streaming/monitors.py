@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wellcast import waterpoints as wp
 from wellcast.operators.evaluation import exact_match_accuracy
-from wellcast.operators.joins import lookup
+from wellcast.operators.joins import lookup, lookup_summary
 from wellcast.session import materialize
 from wellcast.streaming.runner import StreamJob
 from wellcast.streaming.running import keep_table, track_keys
@@ -67,8 +67,9 @@ def track_accuracy(scores: DataFrame, labels: DataFrame, output: str) -> StreamJ
         )
 
     def summarize(batch: DataFrame) -> DataFrame:
-        # Joining here, as a batch, lets each batch salt the ids that are frequent in it.
-        judged = lookup(batch, known, ["id"])
+        # Joined here, a batch salts its own frequent ids, and a small one shuffles only its labels.
+        needed = lookup_summary(known, batch.select("id").distinct(), ["id"], "left_semi")
+        judged = lookup(batch, needed, ["id"])
         accuracy = exact_match_accuracy(judged, "label", wp.N_CLASSES, ["run_id"])
         return accuracy.drop("n_no_flag", "n_many_flags")
 
