@@ -6,6 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wellcast import waterpoints as wp
@@ -40,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("wellcast").setLevel(logging.INFO)
     try:
         outcome = arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
-    except (SchemaError, FileNotFoundError, FileExistsError) as error:
+    except (SchemaError, AnalysisException, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"{error}\n")
 
     if isinstance(outcome, StreamJob) and arguments.every:

@@ -9,9 +9,9 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
-    return system.exists(location)
+    return system.isFile(location)
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from wellcast.sources import csv
+from wellcast.sources import csv, files
 from wellcast.sources.tables import Schema, ddl
 
 # A backlog is worked off in batches of this size, so that a failure loses little.
@@ -29,8 +29,7 @@ def table_stream(
 ) -> DataFrame:
     """The rows of a Parquet file, or of all files that are or will be in a folder."""
     # Spark takes a plain path for a folder. A pattern may match a single file as well.
-    path = path.rstrip("/")
-    pattern = f"{path[:-1]}[{path[-1]}]" if path.endswith(".parquet") else path
+    pattern = f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path
     return _reader(spark, ddl(schema), files_per_batch).parquet(pattern)
 
 
