@@ -53,6 +53,12 @@ def test_training_and_scoring_are_separate_commands(spark, paths):
     run("score RECORDS MODEL OUT", paths)
     assert Output(spark, paths["OUT"]).read().count() == 600
 
+    loaded = f"{paths['OUT']}/loaded"
+    run("load CSV OUT", paths | {"OUT": loaded})
+    run("score RECORDS MODEL OUT", paths | {"RECORDS": f"{loaded}/upload"})
+    report = Output(spark, f"{loaded}/validation").read().first()
+    assert Output(spark, paths["OUT"]).read().count() == report.n_records and report.n_bad_lines
+
 
 def test_wrong_input_ends_with_a_message(paths, capsys):
     with pytest.raises(SystemExit):

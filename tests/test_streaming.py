@@ -106,11 +106,17 @@ def test_pairing_keeps_the_lanes_of_its_first_start(spark, arrivals):
     assert_matches_sql(result, arrivals.data_dir, streams_sql.STREAM_ATTACH_LABELS)
 
 
-def test_scoring_equals_a_batch_run(spark, arrivals, tmp_path):
-    path, forest = str(tmp_path / "model"), RandomForest(n_trees=2, max_depth=4)
-    model = train_model(Study.open(spark, arrivals.data_dir), path, forest)
-    stream = arrivals.stream("test_values")
-    result = arrivals.run(lambda: records.score_arrivals(stream, path, arrivals.output))
+def test_scoring_equals_a_batch_run_even_if_the_model_is_retrained(spark, arrivals, tmp_path):
+    study, path = Study.open(spark, arrivals.data_dir), str(tmp_path / "model")
+    model = train_model(study, path, RandomForest(n_trees=2, max_depth=4))
+
+    def start_then_retrain():
+        job = records.score_arrivals(arrivals.stream("test_values"), path, arrivals.output)
+        train_model(Study(study.records, study.labels.limit(0)), path)
+        return job
+
+    result = arrivals.run(start_then_retrain)
+    assert result.select("status_group").distinct().count() > 1
     at_once = predict(model, read_table(spark, arrivals.data_dir, "test_values"))
     assert_rows(result, rows_of(at_once))
 

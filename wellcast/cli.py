@@ -153,9 +153,11 @@ def _stream_accuracy(spark: SparkSession, given: Arguments) -> StreamJob:
 
 
 def _table(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
-    """A Parquet table, or the current version of what another command wrote."""
+    """A Parquet table, or what another command wrote. Of an upload, only the good records."""
     written = Output(spark, path)
     rows = written.read() if written.exists() else spark.read.parquet(path)
+    if {"table", "line_text"} <= set(rows.columns):
+        rows = ingest.Upload(rows).records
     return require_schema(rows, schema, f"rows of {path}") if schema else rows
 
 

@@ -39,7 +39,12 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
-    folder = Output(spark, path).current()
+    """The model that was saved last at ``path``."""
+    return load_version(spark, Output(spark, path).current())
+
+
+def load_version(spark: SparkSession, folder: str) -> Model:
+    """The model in the folder of one version."""
     saved = files.read_json(spark, f"{folder}/model.json")
     encoder = FeatureEncoder.from_dict(saved["features"])
     problem = Problem(encoder, tuple(saved["classes"]), saved["key"], saved["label"])

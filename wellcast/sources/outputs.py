@@ -12,11 +12,13 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wellcast.sources import files
+from wellcast.sources.tables import quoted
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +78,15 @@ class Output:
         return _read_table(self.spark, self.current())
 
 
+def settle(spark: SparkSession, path: str, value: Any) -> Any:
+    """The plain value that the first call for this path gave: a choice that restarts must keep."""
+    note = Output(spark, path)
+    if not note.exists():
+        with note.new_version() as folder:
+            files.write_json(spark, f"{folder}/value.json", value)
+    return files.read_json(spark, f"{note.current()}/value.json")
+
+
 def write_table(rows: DataFrame, folder: str, folder_per: Sequence[str] = ()) -> None:
     """Write Parquet with a note of its columns, so that even an empty table can be read back."""
     rows.write.partitionBy(*folder_per).parquet(folder)
@@ -84,4 +95,4 @@ def write_table(rows: DataFrame, folder: str, folder_per: Sequence[str] = ()) ->
 
 def _read_table(spark: SparkSession, folder: str) -> DataFrame:
     schema = StructType.fromJson(files.read_json(spark, f"{folder}/{SCHEMA_FILE}"))
-    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+    return spark.read.schema(schema).parquet(folder).select(*map(quoted, schema.names))

@@ -14,8 +14,13 @@ class SchemaError(ValueError):
     """A table lacks a column that the job needs, or holds it with another type."""
 
 
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, whatever dots or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(schema: Schema) -> str:
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in schema.items())
 
 
 def table_path(folder: str, name: str) -> str:

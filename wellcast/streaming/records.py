@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from wellcast import waterpoints as wp
 from wellcast.jobs.ingest import Upload
 from wellcast.jobs.submission import predict
-from wellcast.models.store import load_model
+from wellcast.models.store import load_version
 from wellcast.operators.reshape import rows_from
 from wellcast.operators.skew import join_in_lanes, plan_lanes
 from wellcast.session import shuffle_partitions
-from wellcast.sources.outputs import Output
+from wellcast.sources.outputs import Output, settle
 from wellcast.streaming.runner import StreamJob, append_to_table
 from wellcast.streaming.running import keep_table, track_keys
 from wellcast.study import Study
@@ -113,5 +113,11 @@ def pair_with_labels(
 
 
 def score_arrivals(records: DataFrame, model_path: str, output: str) -> StreamJob:
-    """Append the condition that a saved model predicts for each record."""
-    return append_to_table(predict(load_model(records.sparkSession, model_path), records), output)
+    """Append the condition that a saved model predicts for each record.
+
+    The stream keeps the version of the model that it first started with, so that all its rows are
+    scored alike. Any model will do but nearest neighbours, whose search is a batch job.
+    """
+    spark = records.sparkSession
+    version = settle(spark, f"{output}/model", Output(spark, model_path).current())
+    return append_to_table(predict(load_version(spark, version), records), output)

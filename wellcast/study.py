@@ -49,7 +49,7 @@ def repeated_locations(records: DataFrame) -> DataFrame:
 
 @dataclass
 class Study:
-    """Records with a unique ``row_no``, and their labels.
+    """Stored records with a unique ``row_no``, and their labels.
 
     What several results need is worked out on first use and then shared: the join of records and
     labels, the feature definitions, and the forest. Only models need that join stored; with
