@@ -48,7 +48,7 @@ DAMAGED_FIELDS = [
     *["", "NA", '"n/a"', "nan", '""', "+5", " 5", "5 ", "5.", ".5", "1e3", "1E+400", "0x1F", "1d"],
     *["-0", "007", '"12"', "9223372036854775807", "9223372036854775808", "٣", "Infinity"],
     *["2024-02-30", "2024-2-3", "2024-02-29", "0000-01-01", "0001-01-01", "2024-01-01 00:00"],
-    *['"open', 'mid"dle', '"a"b', '"a""', '""""', "a,b", '"a,NA,b"', "#x", "tab\there", "a\rb"],
+    *['"open', 'mid"dle', '"a"b', '"a""', '""""', "a,b", '"a,NA,b"', "#x", "\t", "a\rb\r"],
 ]
 
 

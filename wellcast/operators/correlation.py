@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,26 @@ from wellcast.session import concurrently, materialize
 MAX_MATRIX_WIDTH = 2048
 
 
+class _Numbers(NamedTuple):
+    """``moments`` holds three matrices with a cell per pair of numbers, over the rows with both.
+
+    They are the count of those rows, the sum of the first number's squared deviations, and the sum
+    of the products of both numbers' deviations.
+    """
+
+    n_rows: int
+    means: np.ndarray
+    moments: np.ndarray
+
+
+class _Indicators(NamedTuple):
+    """The rows that set each pair of indicators; per indicator, each number's count and sum."""
+
+    together: np.ndarray
+    filled: np.ndarray
+    sums: np.ndarray
+
+
 def corr_matrix(
     rows: DataFrame, numbers: Mapping[str, Column], vocabulary: Vocabulary
 ) -> DataFrame:
@@ -39,33 +60,11 @@ def corr_matrix(
     values = [value.cast("double").alias(f"value_{i}") for i, value in enumerate(numbers.values())]
     coded = materialize(rows.select(*values, *numbered("code", vocabulary.codes())))
     coded = _centred(coded, coded.columns[: len(numbers)])
-    (n_rows, means, numeric), (together, filled, sums) = concurrently(
-        rows.sparkSession,
-        [
-            lambda: _number_moments(coded, len(numbers)),
-            lambda: _indicator_totals(coded, len(numbers), vocabulary),
-        ],
-    )
-
-    # Per pair: its rows, the squared deviations of its first variable, and the co-moment.
-    pair_rows, pair_spread, pair_comoment = numeric
-    n_filled, spread = pair_rows.diagonal(), pair_spread.diagonal()
-    n_set = together.diagonal()[:, None]
-    mixed, square = np.ones_like(filled), np.ones_like(together)
-    mixed_comoment = sums - filled * means
-    counts = np.block([[pair_rows, (mixed * n_filled).T], [mixed * n_filled, square * n_rows]])
-    spreads = np.block(
-        [
-            [pair_spread, (mixed * spread).T],
-            [_binary_spread(filled, n_filled), square * _binary_spread(n_set, n_rows)],
-        ]
-    )
-    comoments = np.block(
-        [
-            [pair_comoment, mixed_comoment.T],
-            [mixed_comoment, together - n_set * n_set.T / max(n_rows, 1)],
-        ]
-    )
+    aggregations = [
+        lambda: _number_moments(coded, len(numbers)),
+        lambda: _indicator_totals(coded, len(numbers), vocabulary),
+    ]
+    counts, spreads, comoments = _all_moments(*concurrently(rows.sparkSession, aggregations))
     scale = np.sqrt(spreads) * np.sqrt(spreads.T)
     corr = np.clip(comoments / np.where(scale > 0, scale, 1), -1, 1)
 
@@ -105,6 +104,29 @@ def _centred(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.col(name) - mean for name, mean in zip(columns, means)})
 
 
+def _all_moments(numbers: _Numbers, indicators: _Indicators) -> np.ndarray:
+    """The numbers' three matrices, extended by a line and a column for every indicator."""
+    width = len(numbers.means)
+    numeric, binary = slice(None, width), slice(width, None)
+    n_filled, spread, _ = (matrix.diagonal() for matrix in numbers.moments)
+    n_set = indicators.together.diagonal()[:, None]
+    moments = np.pad(numbers.moments, [(0, 0), (0, len(n_set)), (0, len(n_set))])
+    counts, spreads, comoments = moments
+
+    counts[binary, numeric] = n_filled
+    spreads[binary, numeric] = _binary_spread(indicators.filled, n_filled)
+    comoments[binary, numeric] = indicators.sums - indicators.filled * numbers.means
+
+    counts[numeric, binary] = n_filled[:, None]
+    spreads[numeric, binary] = spread[:, None]
+    comoments[numeric, binary] = comoments[binary, numeric].T
+
+    counts[binary, binary] = numbers.n_rows
+    spreads[binary, binary] = _binary_spread(n_set, numbers.n_rows)
+    comoments[binary, binary] = indicators.together - n_set * n_set.T / max(numbers.n_rows, 1)
+    return moments
+
+
 def _binary_spread(n_set: np.ndarray, n_rows: np.ndarray | int) -> np.ndarray:
     return n_set * (n_rows - n_set) / np.maximum(n_rows, 1)
 
@@ -120,8 +142,7 @@ def _column_pairs(rows: DataFrame, columns: Sequence[Column]) -> DataFrame:
     )
 
 
-def _number_moments(coded: DataFrame, width: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """The row count, each number's mean, and per pair of numbers its rows, spread and co-moment."""
+def _number_moments(coded: DataFrame, width: int) -> _Numbers:
     statistics = [F.regr_count, F.regr_avgx, F.regr_sxx, F.regr_syy, F.regr_sxy]
     aggregates = [F.count("*"), *[F.zeroifnull(statistic("y", "x")) for statistic in statistics]]
 
@@ -133,29 +154,27 @@ def _number_moments(coded: DataFrame, width: int) -> tuple[int, np.ndarray, np.n
         moments[:, b, a] = n_both, spread_b, comoment
         if a == b:
             means[a] = mean
-    return n_rows, means, moments
+    return _Numbers(n_rows, means, moments)
 
 
-def _indicator_totals(
-    coded: DataFrame, width: int, vocabulary: Vocabulary
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows per pair of indicators, and per indicator the count and sum of each number."""
+def _indicator_totals(coded: DataFrame, width: int, vocabulary: Vocabulary) -> _Indicators:
     together = np.zeros((vocabulary.size, vocabulary.size))
     filled, sums = np.zeros((2, vocabulary.size, width))
     if not vocabulary.size:
-        return together, filled, sums
+        return _Indicators(together, filled, sums)
 
     codes, values = per_class("code", len(vocabulary.values)), per_class("value", width)
     totals = [F.count("*"), *map(F.count, values), *map(F.sum, values)]
     combinations = coded.groupBy(*codes).agg(*numbered("total", totals))
+    n_rows, *of_numbers = [F.zeroifnull(F.sum(total)) for total in per_class("total", len(totals))]
     per_pair = (
         _column_pairs(combinations, codes)
         .filter((F.col("x") >= 0) & (F.col("y") >= 0))
         .groupBy("x", "y")
-        .agg(*[F.zeroifnull(F.sum(total)) for total in per_class("total", len(totals))])
+        .agg(n_rows, F.when(F.col("x") == F.col("y"), F.array(*of_numbers)))
     )
-    for a, b, n_both, *of_numbers in per_pair.collect():
+    for a, b, n_both, own_totals in per_pair.collect():
         together[a, b] = together[b, a] = n_both
         if a == b:
-            filled[a], sums[a] = of_numbers[:width], of_numbers[width:]
-    return together, filled, sums
+            filled[a], sums[a] = own_totals[:width], own_totals[width:]
+    return _Indicators(together, filled, sums)

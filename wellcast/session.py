@@ -28,12 +28,17 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skew stays visible to adaptive execution in shuffles with thousands of partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Wide records need no sorting for a join whose other side has small partitions.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM does not compile longer methods, so Spark should not generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # MLlib shuffles and collects large objects.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.kryoserializer.buffer.max": "512m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each expression was built slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

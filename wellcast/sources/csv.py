@@ -35,6 +35,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Reading strips one line end of either kind. Written with this one, any line comes back unchanged.
+_LINE_END = "\r\n"
+
 # Possessive repetition keeps the match linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
@@ -76,13 +79,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_files(lines: DataFrame, path: str) -> str:
     """Unpack a table of lines into its files. Each is written in parts, so none needs one task."""
     ordered = lines.sortWithinPartitions("file_name", "line_no").select("file_name", "line_text")
-    ordered.write.partitionBy("file_name").text(path)
+    ordered.write.partitionBy("file_name").text(path, lineSep=_LINE_END)
     return path
 
 
 def write_in_order(lines: DataFrame, path: str) -> str:
     """Unpack a table of lines into files whose reading order is that of ``line_no``."""
-    lines.orderBy("line_no").select("line_text").write.text(path)
+    lines.orderBy("line_no").select("line_text").write.text(path, lineSep=_LINE_END)
     return path
 
 

@@ -131,15 +131,18 @@ class Study:
         )
 
     def pair_density(self) -> DataFrame:
+        """Per condition, a histogram of each pair of numerical columns."""
         return distributions.pair_density(self._named, wp.NUMERICAL, "status_group")
 
     def class_density(self) -> DataFrame:
+        """Per condition, the smoothed distribution of each numerical column."""
         return distributions.class_density(self._named, wp.NUMERICAL, "status_group")
 
     def map_points(self, n: int = wp.MAP_POINTS) -> DataFrame:
         """``n`` random records with their position, the colour of their condition and a text."""
         points = self.records.select("row_no", "id", "latitude", "longitude", "source")
         drawn = materialize(sample_n(points, n, "row_no", wp.SEED))
+        # The limit removes nothing. It tells Spark that these ids are few enough to broadcast.
         their_labels = self.labels.join(drawn.select("id").limit(n), "id", "left_semi")
         return wp.with_labels(drawn, their_labels, self.label_order).select(
             "row_no",
@@ -157,9 +160,11 @@ class Study:
         return correlation.corr_matrix(self._named, wp.FEATURES.doubles(), vocabulary)
 
     def tree_nodes(self) -> DataFrame:
+        """The nodes of a tree that is shallow enough to read."""
         return explain.tree_nodes(self.spark, self.fit(wp.TREE))
 
     def feature_importance(self) -> DataFrame:
+        """The features that the forest relies on most."""
         return explain.feature_importance(self.spark, self.forest, wp.TOP_PLACES)
 
     @cached_property
@@ -178,13 +183,12 @@ class Study:
 
     def model_trials(self) -> DataFrame:
         """One row per family and ``setting`` tried, with ``is_best`` marking each family's best."""
-        n_train = self.training.count()
-        rows = [
-            (family, number, t.setting, n_train, t.n_rows, t.n_correct, t.accuracy, t is best)
-            for number, (family, trials) in enumerate(self.trials.items(), 1)
-            for best in [tuning.best_trial(trials)]
-            for t in trials
-        ]
+        n_train, rows = self.training.count(), []
+        for family_no, (family, trials) in enumerate(self.trials.items(), 1):
+            best = tuning.best_trial(trials)
+            for trial in trials:
+                outcome = trial.n_rows, trial.n_correct, trial.accuracy, trial is best
+                rows.append((family, family_no, trial.setting, n_train, *outcome))
         return small_table(
             self.spark,
             rows,
