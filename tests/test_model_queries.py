@@ -7,6 +7,7 @@ from tests.support import run_sql
 from wellcast import waterpoints as wp
 from wellcast.plans import modelling, modelling_sql, preparation, streams
 from wellcast.plans.catalog import equivalent_sql, ready_made_queries
+from wellcast.sources import csv
 from wellcast.sources.tables import read_table
 from wellcast.study import Study
 
@@ -14,6 +15,12 @@ SCORES = ["score_0", "score_1", "score_2"]
 WITHOUT_SQL = [query for query in ready_made_queries().values() if not equivalent_sql(query)]
 
 
+def assert_dry_means_broken(predictions):
+    is_dry = predictions["quantity_group"] == "dry"
+    assert predictions["status_group"][is_dry].mode()[0] == "non functional"
+    assert predictions["status_group"][~is_dry].mode()[0] == "functional"
+
+
 @pytest.fixture(scope="module")
 def shape(spark, medium_dir):
     return {row.split: row for row in preparation.split_shape(spark, medium_dir).collect()}
@@ -139,9 +146,15 @@ def test_unlabelled_dry_points_are_predicted_broken(spark, medium_dir, query):
     result = query(spark, medium_dir).toPandas().merge(records, validate="1:1")
     assert len(result) == len(records) and result["status_group"].isin(wp.CLASSES).all()
     assert result["status_group"].equals(result.get("status_before_save", result["status_group"]))
-    is_dry = result["quantity_group"] == "dry"
-    assert result["status_group"][is_dry].mode()[0] == "non functional"
-    assert result["status_group"][~is_dry].mode()[0] == "functional"
+    assert_dry_means_broken(result)
+
+
+def test_uploaded_dry_points_are_submitted_as_broken(spark, medium_dir):
+    lines = read_table(spark, medium_dir, "upload_test_lines")
+    records = csv.good_records(csv.parse_lines(lines, wp.RECORD, "id")).toPandas()
+    submitted = modelling.csv_to_submission(spark, medium_dir).toPandas()
+    assert len(submitted) == len(records)
+    assert_dry_means_broken(submitted.merge(records))
 
 
 @pytest.mark.parametrize("query", WITHOUT_SQL)
