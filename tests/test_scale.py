@@ -1,5 +1,7 @@
 """Properties of the physical plans on which large inputs depend."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tests.support import assert_matches_sql, final_plan
 from wellcast import study
 from wellcast import waterpoints as wp
 from wellcast.operators import joins, quality, skew
+from wellcast.operators.merge import upsert
 from wellcast.plans import exploration, inspection, runs, streams
 from wellcast.plans.catalog import equivalent_sql
 from wellcast.sources.tables import read_table
@@ -80,6 +83,13 @@ def test_salting_reads_no_further_columns(spark, awkward_dir, monkeypatch, setti
     assert "_left_lane" in plan and "funder" not in plan
 
 
+def test_few_changes_are_merged_without_shuffling_whole_stored_rows(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10KB"})
+    stored, changes = (spark.range(n).withColumn("day", F.col("id") % 7) for n in (20_000, 5))
+    plan = final_plan(upsert(stored, changes, "id", ["day"]))
+    assert re.search("BroadcastHashJoin .*LeftOuter", plan)
+
+
 def test_filters_reach_the_scan(spark, small_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     plan = final_plan(inspection.filter_rows(spark, small_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellcast.operators.joins import last_per_key
+from wellcast.operators.reshape import stack
 
 
 def upsert(
@@ -28,9 +29,10 @@ def upsert(
     """
     values = F.struct(*[name for name in stored.columns if name != key])
     latest = last_per_key(changes, [key], [*recency, *tie_break])
-    paired = stored.select(key, values.alias("before")).join(
-        latest.select(key, values.alias("_change")), key, "full"
-    )
+    latest = latest.select(key, values.alias("_change"))
+    # Unlike a full outer join, this lets Spark broadcast few changes and leave the table in place.
+    known = stored.select(key, values.alias("before")).join(latest, key, "left")
+    paired = stack([known, latest.join(stored, key, "left_anti")])
     before, change = F.col("before"), F.col("_change")
     old, new = (F.struct(*[row[name].alias(name) for name in recency]) for row in (before, change))
     wins = change.isNotNull() & (before.isNull() | (new >= old))
