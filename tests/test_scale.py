@@ -28,7 +28,6 @@ def skewed(spark, settings, monkeypatch):
         }
     )
     monkeypatch.setattr(skew, "ROWS_PER_LANE", 1000)
-    monkeypatch.setattr(skew, "HARMLESS_BYTES", 0)
     key = F.when(F.col("row_no") % 3 == 0, 0).otherwise(F.col("row_no"))
     return spark.range(0, N_ROWS, 1, 16).toDF("row_no").withColumn("id", key)
 
@@ -69,7 +68,6 @@ def test_a_hot_key_is_split_on_either_side_of_a_full_join(spark, skewed, hot_sid
 )
 def test_the_paths_for_large_tables_give_the_same_results(spark, awkward_dir, monkeypatch, query):
     monkeypatch.setattr(skew, "ROWS_PER_LANE", 2)
-    monkeypatch.setattr(skew, "HARMLESS_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
     monkeypatch.setattr(study, "read_table", lambda *table: read_table(*table).repartition(5))
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, equivalent_sql(query))
@@ -78,7 +76,6 @@ def test_the_paths_for_large_tables_give_the_same_results(spark, awkward_dir, mo
 def test_salting_reads_no_further_columns(spark, awkward_dir, monkeypatch, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     monkeypatch.setattr(skew, "ROWS_PER_LANE", 20)
-    monkeypatch.setattr(skew, "HARMLESS_BYTES", 0)
     plan = final_plan(exploration.status_summary(spark, awkward_dir))
     assert "_left_lane" in plan and "funder" not in plan
 

@@ -7,7 +7,7 @@ nothing extra. Which keys count as hot affects only the balance of a join, never
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ ROWS_PER_LANE = 100_000
 MAX_HOT_KEYS = 10_000
 MAX_LANES = 65_536
 
-# If the keys of all rows together take less than this, none can be frequent enough to matter.
-HARMLESS_BYTES = 2**20
+# A table of a few narrow columns takes some tens of megabytes at this size.
+MAX_BROADCAST_ROWS = 500_000
 
 _SAMPLE_ROWS_PER_LANE = 100
 
@@ -41,9 +41,6 @@ def plan_lanes(rows: DataFrame, keys: Sequence[str], rows_per_lane: float) -> Da
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The lanes that a table needs, from a pass over its keys; ``None`` if it needs none."""
-    estimate = rows.select(*keys)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate < HARMLESS_BYTES:
-        return None
     lanes = plan_lanes(rows, keys, ROWS_PER_LANE)
     # Collecting the list makes sure that both sides of a join see the same one.
     listed = lanes.toArrow()
@@ -74,6 +71,34 @@ def join_in_lanes(
     return join_null_safe(left, right, [*keys, *lanes], how).drop(*lanes)
 
 
+def join_narrow(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a stored table of narrow rows: by broadcast if its count allows that, else in lanes."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return join_null_safe(rows, F.broadcast(table), keys, how)
+    return join_in_lanes(rows, table, keys, how, find_hot_keys(rows, keys))
+
+
+def join_totals(
+    rows: DataFrame,
+    key: str,
+    totals: Mapping[str, Column],
+    spread_by: str,
+    having: Column | None = None,
+) -> DataFrame:
+    """Add aggregates over each row's key, as a window would, without gathering a key in one task.
+
+    ``spread_by`` picks a row's lane, and a key's totals go to just the lanes that its rows use.
+    Rows are dropped if their key is null, or if its totals fail ``having``.
+    """
+    laned = rows.withColumn("_lane", F.pmod(F.hash(spread_by), F.lit(MAX_LANES)))
+    summary = laned.groupBy(key).agg(
+        F.collect_set("_lane").alias("_lane"), *[total.alias(n) for n, total in totals.items()]
+    )
+    if having is not None:
+        summary = summary.filter(having)
+    return laned.join(summary.withColumn("_lane", F.explode("_lane")), [key, "_lane"]).drop("_lane")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equal keys, where null equals null, and keep the keys of the left side."""
     aliases = {key: f"_right_{key}" for key in keys}

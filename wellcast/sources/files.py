@@ -14,6 +14,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, which names the same place on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     system, location = _locate(spark, pattern)
     return len(system.globStatus(location) or ()) > 0
