@@ -1,5 +1,5 @@
 """Classifiers with one interface: ``learner.fit(rows, problem)``, then ``model.score(rows)``.
 
-Trees and forests are MLlib's. MLlib has no multi-class boosting, no ReLU network and no nearest
-neighbour classifier, so those three are Spark jobs over Arrow batches.
+Trees, forests and boosting are MLlib's. MLlib has no ReLU network and no nearest neighbour
+classifier, so those two are Spark jobs over Arrow batches.
 """

@@ -1,228 +1,91 @@
-"""Gradient-boosted trees for several classes, with one tree per class in every iteration.
+"""Gradient-boosted trees for several classes, trained by MLlib on scaled features.
 
-Growing each tree level by level over all rows costs a pass per level: 5,000 passes for 1,000
-iterations of depth 5. Here one pass serves a whole batch of iterations.
-
-1. Every shard goes through the batch's trees in order, refreshing its gradients after each
-   iteration, and sums them per leaf. Spark adds up the sums, which give the leaf values.
-2. A few shards, others in every pass, then propose the shapes of the next batch from their own
-   rows. Shards are random subsets, so this is stochastic gradient boosting (Friedman 2002).
-
-Every leaf value therefore rests on all training rows. Each row's running margins are cached
-between passes, and checkpointed now and then so that a lost executor costs little.
+Each class has a logistic model of its own that tells it from the rest, and gets one tree in every
+iteration. Every split and leaf value comes from the current gradients of all rows, so an iteration
+takes one pass for each level of its trees. The classes' passes run side by side. For
+``max_fit_rows`` and ``max_bins`` see :mod:`wellcast.models.mllib`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import closing
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellcast.models import mllib
 from wellcast.models.base import Learner, Model, Problem
-from wellcast.models.binned_trees import Growth, Slots
-from wellcast.models.network import sigmoid
-from wellcast.models.shards import (
-    EvolvingRows,
-    count_shards,
-    in_shards,
-    sum_over_shards,
-    to_lists,
-    to_matrix,
-)
-from wellcast.session import MAX_PARTIAL_RESULTS
+from wellcast.session import cached, concurrently
 from wellcast.sources import files
 
-_WORTHWHILE_SHARD_ROWS = 1_000
-_MAX_PROPOSERS = 8
-
-
-@dataclass(frozen=True)
-class Ensemble:
-    """The ``shapes`` and ``leaf_values`` of some trees, by iteration and class."""
-
-    slots: Slots
-    shapes: np.ndarray
-    leaf_values: np.ndarray
-
-    def margins(self, numbers: pa.Array, codes: pa.Array) -> np.ndarray:
-        """The sum of the trees' values, with one line per class and one column per row."""
-        rows = self.slots.of(to_matrix(numbers), to_matrix(codes))
-        margins = np.zeros((self.shapes.shape[1], rows.shape[1]))
-        for shapes, leaf_values in zip(self.shapes, self.leaf_values):
-            for margin, shape, values in zip(margins, shapes, leaf_values):
-                margin += values[self.slots.route(rows, shape)]
-        return margins
-
-
-class _Shard:
-    """A shard's rows and margins during one pass."""
-
-    def __init__(self, table: pa.Table, slots: Slots, growth: Growth, one_vs_rest: bool):
-        self.slots, self.growth, self.one_vs_rest = slots, growth, one_vs_rest
-        self.rows = slots.of(to_matrix(table["numbers"]), to_matrix(table["codes"]))
-        self.margins = to_matrix(table["margins"]).T.copy()
-        self.targets = np.arange(len(self.margins))[:, None] == table["label"].to_numpy()
-
-    def derivatives(self) -> np.ndarray:
-        """Per class, the gradient and the hessian of every row's loss."""
-        chances = _chances(self.margins, self.one_vs_rest)
-        return np.stack([chances - self.targets, chances * (1 - chances)], axis=1)
-
-    def step(self, shapes: np.ndarray, rate: float) -> list[np.ndarray]:
-        """Go through one iteration, and return the leaf sums of its trees.
-
-        The shard's own leaf values move the margins, standing in until those of all rows are known.
-        """
-        sums = []
-        for margin, shape, derivatives in zip(self.margins, shapes, self.derivatives()):
-            leaves = self.slots.route(self.rows, shape)
-            sums.append(self.growth.leaf_sums(leaves, derivatives))
-            margin += (rate * self.growth.newton_steps(sums[-1]))[leaves]
-        return sums
-
-
-class _Pass(NamedTuple):
-    """What every shard does in one pass: sum the leaves of ``shapes``, and propose new shapes."""
-
-    slots: Slots
-    growth: Growth
-    one_vs_rest: bool
-    learning_rate: float
-    seed: int
-    n_shards: int
-    pass_no: int
-    shapes: np.ndarray
-    n_wanted: int
-
-    def __call__(self, shard_no: int, table: pa.Table) -> list[np.ndarray]:
-        """The leaf sums, and the wanted shapes with zeros for those that other shards propose."""
-        shard = _Shard(table, self.slots, self.growth, self.one_vs_rest)
-        sums = np.zeros((*self.shapes.shape[:2], 2, self.growth.max_leaves))
-        for iteration, shapes in enumerate(self.shapes):
-            sums[iteration] = shard.step(shapes, self.learning_rate)
-
-        n_proposers = min(self.n_shards, _MAX_PROPOSERS)
-        turn = (shard_no + self.pass_no * n_proposers) % self.n_shards
-        random = np.random.default_rng([self.seed, self.pass_no, shard_no])
-        proposed = np.zeros((self.n_wanted, *self.shapes.shape[1:]), self.shapes.dtype)
-        for iteration in range(turn, self.n_wanted, n_proposers) if turn < n_proposers else ():
-            proposed[iteration] = [
-                self.growth.shape(self.slots, shard.rows, derivatives, random)
-                for derivatives in shard.derivatives()
-            ]
-            # Proposers take turns, so each steps as far as all will have until its next turn.
-            shard.step(proposed[iteration], min(1.0, self.learning_rate * n_proposers))
-        return [sums, proposed]
-
 
 @dataclass(frozen=True)
 class Boosting(Learner):
-    """Learns on scaled features.
+    """With ``one_vs_rest`` a row's scores are the models' own probabilities, with any sum.
 
-    With ``one_vs_rest`` each class's trees are a logistic model of their own, and scores need not
-    add up to 1. Otherwise the classes compete through a softmax.
+    Otherwise the classes compete, and the scores are those probabilities scaled to add up to 1.
     """
 
     max_depth: int = 5
     n_iterations: int = 100
     learning_rate: float = 0.1
     one_vs_rest: bool = False
-    column_share: float = 0.7
+    min_leaf_rows: int = 1
+    column_share: float = 1.0
+    max_fit_rows: int | None = mllib.MAX_FIT_ROWS
     max_bins: int = 32
-    iterations_per_pass: int = 40
     seed: int = 0
 
     def _fit(self, rows: DataFrame, problem: Problem, n_rows: int) -> BoostedModel:
-        n_shards = count_shards(n_rows, _WORTHWHILE_SHARD_ROWS)
-        no_margins = F.array_repeat(F.lit(0.0), problem.n_classes)
-        shards = in_shards(problem.points(rows), "key", n_shards).withColumn("margins", no_margins)
-        with closing(EvolvingRows(shards)) as state:
-            slots = Slots(self._bin_edges(state.rows, problem), _category_sizes(problem))
-            batches = list(self._batches(state, n_shards, slots, problem.n_classes))
-        shapes = np.concatenate([batch.shapes for batch in batches])
-        leaf_values = np.concatenate([batch.leaf_values for batch in batches])
-        return BoostedModel(problem, Ensemble(slots, shapes, leaf_values), self.one_vs_rest)
-
-    def _bin_edges(self, shards: DataFrame, problem: Problem) -> Sequence[Sequence[float]]:
-        shares = F.lit([step / self.max_bins for step in range(1, self.max_bins)])
-        sketches = [
-            F.percentile_approx(F.col("numbers")[number], shares, 10 * self.max_bins)
-            for number in range(len(problem.encoder.spec.numeric_names))
-        ]
-        return shards.coalesce(MAX_PARTIAL_RESULTS).agg(F.array(*sketches)).first()[0]
-
-    def _batches(
-        self, state: EvolvingRows, n_shards: int, slots: Slots, n_classes: int
-    ) -> Iterator[Ensemble]:
-        """The finished trees of each pass. The first pass has none yet, and only proposes."""
-        growth = Growth(self.max_depth, self.column_share)
-        settings = slots, growth, self.one_vs_rest, self.learning_rate, self.seed, n_shards
-        shapes = np.zeros((0, n_classes, growth.max_leaves - 1, 2), np.int32)
-        starts = range(0, self.n_iterations, self.iterations_per_pass)
-        sizes = [min(self.iterations_per_pass, self.n_iterations - start) for start in starts]
-        for pass_no, n_wanted in enumerate([*sizes, 0]):
-            visit = _Pass(*settings, pass_no, shapes, n_wanted)
-            sums, proposed = sum_over_shards(state.rows, n_shards, visit)
-            finished = Ensemble(slots, shapes, self.learning_rate * growth.newton_steps(sums))
-            yield finished
-            if pass_no and n_wanted:
-                state.advance(_with_trees(state.rows, finished))
-            shapes = proposed
+        def fit(examples: DataFrame, class_no: int) -> GBTClassificationModel:
+            classifier = GBTClassifier(
+                maxDepth=self.max_depth,
+                maxIter=self.n_iterations,
+                stepSize=self.learning_rate,
+                minInstancesPerNode=self.min_leaf_rows,
+                featureSubsetStrategy=str(float(self.column_share)),
+                maxBins=self.max_bins,
+                seed=self.seed,
+                **mllib.SETTINGS,
+            )
+            is_own = mllib.label(F.col("_label") == class_no, 2)
+            return classifier.fit(examples.select(is_own, "_features"))
+
+        vector = problem.encoder.scaled_vector
+        with cached(mllib.examples(rows, problem, vector, n_rows, self.max_fit_rows)) as examples:
+            fits = [partial(fit, examples, class_no) for class_no in range(problem.n_classes)]
+            return BoostedModel(problem, concurrently(rows.sparkSession, fits), self.one_vs_rest)
 
 
 @dataclass(frozen=True)
 class BoostedModel(Model):
-    trees: Ensemble
+    per_class: Sequence[GBTClassificationModel]
     one_vs_rest: bool
 
     def _with_scores(self, rows: DataFrame) -> DataFrame:
-        trees, one_vs_rest, encoder = self.trees, self.one_vs_rest, self.problem.encoder
-
-        @F.arrow_udf("array<double>")
-        def scores(numbers: pa.Array, codes: pa.Array) -> pa.Array:
-            return to_lists(_chances(trees.margins(numbers, codes), one_vs_rest).T)
-
-        return rows.withColumn("_scores", scores(encoder.scaled_numbers, encoder.codes))
+        scored = rows.select("*", mllib.features(self.problem.encoder.scaled_vector, self.problem))
+        names = [f"_margins_{class_no}" for class_no in range(len(self.per_class))]
+        for name, model in zip(names, self.per_class):
+            scored = mllib.apply(model, scored, rawPredictionCol=name)
+        # MLlib's margin is half the logarithm of the odds.
+        chances = [1 / (1 + F.exp(-2 * vector_to_array(F.col(name))[1])) for name in names]
+        scored = scored.withColumn("_scores", F.array(*chances))
+        if self.one_vs_rest:
+            return scored
+        total = sum(F.col("_scores")[class_no] for class_no in range(len(names)))
+        return scored.withColumn("_scores", F.transform("_scores", lambda chance: chance / total))
 
     def write(self, spark: SparkSession, folder: str) -> None:
-        saved = {
-            "one_vs_rest": self.one_vs_rest,
-            "edges": self.trees.slots.edges,
-            "shapes": self.trees.shapes.tolist(),
-            "leaf_values": self.trees.leaf_values.tolist(),
-        }
-        files.write_json(spark, f"{folder}/trees.json", saved)
+        for class_no, model in enumerate(self.per_class):
+            model.write().session(spark).save(f"{folder}/class-{class_no}")
+        files.write_json(spark, f"{folder}/boosting.json", {"one_vs_rest": self.one_vs_rest})
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, problem: Problem) -> BoostedModel:
-        saved = files.read_json(spark, f"{folder}/trees.json")
-        slots = Slots(saved["edges"], _category_sizes(problem))
-        trees = Ensemble(slots, np.array(saved["shapes"]), np.array(saved["leaf_values"]))
-        return cls(problem, trees, saved["one_vs_rest"])
-
-
-def _with_trees(shards: DataFrame, trees: Ensemble) -> DataFrame:
-    """The shards with the values of some more trees added to their margins."""
-
-    @F.arrow_udf("array<double>")
-    def add(margins: pa.Array, numbers: pa.Array, codes: pa.Array) -> pa.Array:
-        return to_lists(to_matrix(margins) + trees.margins(numbers, codes).T)
-
-    return shards.withColumn("margins", add("margins", "numbers", "codes"))
-
-
-def _chances(margins: np.ndarray, one_vs_rest: bool) -> np.ndarray:
-    if one_vs_rest:
-        return sigmoid(margins)
-    odds = np.exp(margins - margins.max(axis=0))
-    return odds / odds.sum(axis=0)
-
-
-def _category_sizes(problem: Problem) -> list[int]:
-    return [len(known) for known in problem.encoder.vocabulary.values.values()]
+        reader = GBTClassificationModel.read().session(spark)
+        per_class = [reader.load(f"{folder}/class-{n}") for n in range(problem.n_classes)]
+        return cls(problem, per_class, **files.read_json(spark, f"{folder}/boosting.json"))

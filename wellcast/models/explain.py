@@ -50,7 +50,7 @@ class Node:
 
 
 def root_node(spark: SparkSession, model: TreeModel) -> Node:
-    """A tree's nodes, whose number its learner bounds, from the table that MLlib saves."""
+    """A tree's nodes, from the table that MLlib saves. Depth or ``max_fit_rows`` bounds them."""
     folder = scratch_path(spark, "tree")
     model.write(spark, folder)
     saved = spark.read.parquet(f"{folder}/data").select(

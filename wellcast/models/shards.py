@@ -16,8 +16,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellcast.session import materialize
-
 MAX_SHARD_ROWS = 250_000
 
 # A table too small to need them still gets up to this many shards, to keep several cores busy.
@@ -26,7 +24,6 @@ SPARE_SHARDS = 8
 # No task, and not the application either, adds up more results than this.
 FAN_IN = 64
 
-_CHANGES_PER_CHECKPOINT = 5
 _PARTIAL = "shard int, arrays binary"
 
 
@@ -39,31 +36,6 @@ def in_shards(rows: DataFrame, key: str, n_shards: int) -> DataFrame:
     return rows.repartition(n_shards, key).sortWithinPartitions(key)
 
 
-class EvolvingRows:
-    """Rows that change from pass to pass. They are cached, and checkpointed every few changes."""
-
-    def __init__(self, rows: DataFrame):
-        self._cached = [rows.persist()]
-        self._n_changes = 0
-
-    @property
-    def rows(self) -> DataFrame:
-        return self._cached[-1]
-
-    def advance(self, rows: DataFrame) -> None:
-        """Go on with rows derived from the current ones, which stay cached for one more pass."""
-        self._n_changes += 1
-        if self._n_changes % _CHANGES_PER_CHECKPOINT == 0:
-            rows = materialize(rows)
-        self._cached.append(rows.persist())
-        if len(self._cached) > 2:
-            self._cached.pop(0).unpersist()
-
-    def close(self) -> None:
-        while self._cached:
-            self._cached.pop().unpersist()
-
-
 def sum_over_shards(
     shards: DataFrame, n_shards: int, measure: Callable[[int, pa.Table], Sequence[np.ndarray]]
 ) -> list[np.ndarray]:

@@ -1,16 +1,12 @@
 """Gini trees and random forests, trained by MLlib on unscaled features.
 
-A missing number counts as 0. MLlib places cuts at ``max_bins`` quantiles, and merges two sibling
-leaves that favour the same class. A model is sent to every task that scores, so ``max_leaves``
-bounds its size: each leaf must hold at least one in that many of the training rows.
+MLlib merges two sibling leaves that favour the same class. For ``max_fit_rows`` and ``max_bins``
+see :mod:`wellcast.models.mllib`.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import (
@@ -19,28 +15,15 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellcast.models import mllib
 from wellcast.models.base import Learner, Model, Problem
-from wellcast.models.shards import count_shards, in_shards
-from wellcast.session import cached, concurrently, shared_folder
-from wellcast.sources import files
+from wellcast.session import cached
 
-_WORTHWHILE_SHARD_ROWS = 25_000
-
-# Up to this many rows one MLlib fit leaves most cores idle, so a forest grows in several parts at
-# once. Above it, all trees share each pass over the rows.
-_MAX_ROWS_FOR_PARTS = 1_000_000
-_TREES_PER_PART = 13
-
-_MLLIB_SETTINGS = {
-    "featuresCol": "_features",
-    "labelCol": "_label",
-    "impurity": "gini",
-    "cacheNodeIds": True,
-}
+_GINI = {**mllib.SETTINGS, "impurity": "gini", "cacheNodeIds": True}
 
 
 @dataclass(frozen=True)
@@ -49,7 +32,7 @@ class DecisionTree(Learner):
 
     max_depth: int = 5
     min_leaf_rows: int = 1
-    max_leaves: int = 100_000
+    max_fit_rows: int | None = mllib.MAX_FIT_ROWS
     max_bins: int = 32
     seed: int = 0
 
@@ -57,13 +40,11 @@ class DecisionTree(Learner):
         classifier = DecisionTreeClassifier(
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=1 / self.max_leaves,
             maxBins=self.max_bins,
             seed=self.seed,
-            **_MLLIB_SETTINGS,
+            **_GINI,
         )
-        with cached(_examples(rows, problem, n_rows)) as examples:
-            return TreeModel(problem, classifier.fit(examples))
+        return TreeModel(problem, _fit(classifier, rows, problem, n_rows, self.max_fit_rows))
 
 
 @dataclass(frozen=True)
@@ -71,17 +52,13 @@ class TreeModel(Model):
     tree: DecisionTreeClassificationModel
 
     def _with_scores(self, rows: DataFrame) -> DataFrame:
-        scored = self._transform(rows, probabilityCol="_shares")
-        return scored.withColumn("_scores", vector_to_array(F.col("_shares")))
+        return _with_shares(self.tree, rows, self.problem)
 
     def with_leaves(self, rows: DataFrame) -> DataFrame:
         """Add ``_leaf``: the leaf that each row reaches, counted from the left and from 0."""
-        routed = self._transform(rows, leafCol="_leaf")
+        routed = mllib.apply(self.tree, _with_features(rows, self.problem), leafCol="_leaf")
         return routed.withColumn("_leaf", F.col("_leaf").cast("int"))
 
-    def _transform(self, rows: DataFrame, **output: str) -> DataFrame:
-        return _apply(self.tree, rows.select("*", _features(self.problem)), output)
-
     def write(self, spark: SparkSession, folder: str) -> None:
         self.tree.write().session(spark).save(folder)
 
@@ -94,87 +71,57 @@ class TreeModel(Model):
 class RandomForest(Learner):
     """Bootstrapped trees whose splits each consider the square root of the number of features.
 
-    A row's scores are the trees' mean class shares.
+    A row's scores are the trees' mean class shares. All trees share each pass over the rows.
     """
 
     n_trees: int = 100
     max_depth: int = 20
-    max_leaves: int = 10_000
+    max_fit_rows: int | None = mllib.MAX_FIT_ROWS
     max_bins: int = 32
     seed: int = 0
 
     def _fit(self, rows: DataFrame, problem: Problem, n_rows: int) -> ForestModel:
-        n_parts = math.ceil(self.n_trees / _TREES_PER_PART) if n_rows <= _MAX_ROWS_FOR_PARTS else 1
-        seeds = np.random.SeedSequence(self.seed).generate_state(n_parts)
-        classifiers = [
-            RandomForestClassifier(
-                numTrees=len(range(part, self.n_trees, n_parts)),
-                maxDepth=self.max_depth,
-                minWeightFractionPerNode=1 / self.max_leaves,
-                maxBins=self.max_bins,
-                featureSubsetStrategy="sqrt",
-                bootstrap=True,
-                seed=int(seed),
-                **_MLLIB_SETTINGS,
-            )
-            for part, seed in enumerate(seeds)
-        ]
-        with cached(_examples(rows, problem, n_rows)) as examples:
-            fits = [partial(classifier.fit, examples) for classifier in classifiers]
-            return ForestModel(problem, concurrently(rows.sparkSession, fits))
+        classifier = RandomForestClassifier(
+            numTrees=self.n_trees,
+            maxDepth=self.max_depth,
+            maxBins=self.max_bins,
+            featureSubsetStrategy="sqrt",
+            bootstrap=True,
+            seed=self.seed,
+            **_GINI,
+        )
+        return ForestModel(problem, _fit(classifier, rows, problem, n_rows, self.max_fit_rows))
 
 
 @dataclass(frozen=True)
 class ForestModel(Model):
-    parts: Sequence[RandomForestClassificationModel]
+    forest: RandomForestClassificationModel
 
     def importances(self) -> np.ndarray:
         """Each feature's share of the impurity that a tree removes, averaged over the trees."""
-        shares = [part.featureImportances.toArray() for part in self.parts]
-        return np.average(shares, axis=0, weights=[part.getNumTrees for part in self.parts])
+        return self.forest.featureImportances.toArray()
 
     def _with_scores(self, rows: DataFrame) -> DataFrame:
-        scored = rows.select("*", _features(self.problem))
-        sums = [f"_sums_{number}" for number in range(len(self.parts))]
-        for name, part in zip(sums, self.parts):
-            scored = _apply(part, scored, {"rawPredictionCol": name})
-        scored = scored.withColumns({name: vector_to_array(F.col(name)) for name in sums})
-        n_trees = sum(part.getNumTrees for part in self.parts)
-        means = [sum(F.col(s)[i] for s in sums) / n_trees for i in range(self.problem.n_classes)]
-        return scored.withColumn("_scores", F.array(*means))
+        return _with_shares(self.forest, rows, self.problem)
 
     def write(self, spark: SparkSession, folder: str) -> None:
-        saves = [
-            partial(part.write().session(spark).save, f"{folder}/part-{number:05d}")
-            for number, part in enumerate(self.parts)
-        ]
-        concurrently(spark, saves)
+        self.forest.write().session(spark).save(folder)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, problem: Problem) -> ForestModel:
-        def load(path: str) -> RandomForestClassificationModel:
-            return RandomForestClassificationModel.read().session(spark).load(path)
-
-        paths = sorted(files.matches(spark, folder, "part-*"))
-        return cls(problem, concurrently(spark, [partial(load, path) for path in paths]))
+        return cls(problem, RandomForestClassificationModel.read().session(spark).load(folder))
 
 
-def _features(problem: Problem) -> Column:
-    vector = array_to_vector(problem.encoder.unscaled_vector)
-    return vector.alias("_features", metadata={"ml_attr": {"num_attrs": problem.n_features}})
+def _fit(classifier, rows: DataFrame, problem: Problem, n_rows: int, max_fit_rows: int | None):
+    vector = problem.encoder.unscaled_vector
+    with cached(mllib.examples(rows, problem, vector, n_rows, max_fit_rows)) as examples:
+        return classifier.fit(examples)
 
 
-def _examples(rows: DataFrame, problem: Problem, n_rows: int) -> DataFrame:
-    # MLlib cuts the lineage of its per-row state only if the session has a checkpoint folder.
-    shared_folder(rows.sparkSession)
-    # Stating the number of classes keeps a score for a class that no training row has.
-    classes = {"ml_attr": {"type": "nominal", "num_vals": problem.n_classes}}
-    label = F.col(problem.label).cast("double").alias("_label", metadata=classes)
-    shards = in_shards(rows, problem.key, count_shards(n_rows, _WORTHWHILE_SHARD_ROWS))
-    return shards.select(label, _features(problem))
+def _with_features(rows: DataFrame, problem: Problem) -> DataFrame:
+    return rows.select("*", mllib.features(problem.encoder.unscaled_vector, problem))
 
 
-def _apply(model, rows: DataFrame, output: dict[str, str]) -> DataFrame:
-    """Let an MLlib model add the columns in ``output`` and no others."""
-    kinds = ["predictionCol", "rawPredictionCol", "probabilityCol", "leafCol"]
-    return model.transform(rows, {model.getParam(kind): output.get(kind, "") for kind in kinds})
+def _with_shares(model, rows: DataFrame, problem: Problem) -> DataFrame:
+    scored = mllib.apply(model, _with_features(rows, problem), probabilityCol="_shares")
+    return scored.withColumn("_scores", vector_to_array(F.col("_shares")))

@@ -110,6 +110,11 @@ class FeatureEncoder:
         indicators = self.vocabulary.indicators().cast("array<double>")
         return F.concat(_filled(self.spec.unscaled()), indicators)
 
+    @cached_property
+    def scaled_vector(self) -> Column:
+        """The same with scaled numbers."""
+        return F.concat(self.scaled_numbers, self.vocabulary.indicators().cast("array<double>"))
+
     @cached_property
     def scaled_numbers(self) -> Column:
         """The scaled numeric features as an array, in which a missing one is 0."""

@@ -20,6 +20,14 @@ def sample_n(rows: DataFrame, n: int, key: str, seed: int) -> DataFrame:
     return first_rows(rows, n, shuffle_key(F.col(key), seed))
 
 
+def sample_at_most(rows: DataFrame, n: int, n_rows: int, key: str, seed: int) -> DataFrame:
+    """The rows of ``sample_n`` for a table of ``n_rows``, without a sort, so for any ``n``."""
+    if n >= n_rows:
+        return rows
+    draw = shuffle_key(F.col(key), seed)
+    return rows.filter(draw <= _last_draw(rows.select(draw.alias("draw")), Fraction(n, n_rows)))
+
+
 def exact_split(rows: DataFrame, test_share: float, key: str, seed: int) -> DataFrame:
     """Add ``split``: ``test`` for exactly that share of the rows, rounded up, else ``train``.
 

@@ -14,6 +14,7 @@ from wellcast.functions.hashing import stable_part
 from wellcast.functions.labels import class_name, class_number
 from wellcast.functions.text import prefixed
 from wellcast.functions.values import map_values
+from wellcast.models.base import Learner
 from wellcast.models.boosting import Boosting
 from wellcast.models.neighbours import NearestNeighbours
 from wellcast.models.network import NeuralNet
@@ -126,20 +127,28 @@ QUICK_RUN_ROWS = 5000
 TOP_PLACES = 50
 
 # The models, and the settings that are tried for them.
-TREE = DecisionTree(max_depth=5)
+TREE = DecisionTree(max_depth=5, max_fit_rows=None)
 FOREST = RandomForest(n_trees=100, max_depth=20, seed=27)
 NEIGHBOURS = NearestNeighbours(k=5)
 NETWORK = NeuralNet(hidden=(20, 10, 5), n_epochs=35)
-DEEP_BOOSTING = Boosting(max_depth=30, n_iterations=100, learning_rate=0.1, one_vs_rest=True)
-LONG_BOOSTING = Boosting(max_depth=5, n_iterations=1000, learning_rate=0.02)
+DEEP_BOOSTING = Boosting(
+    max_depth=30, n_iterations=10, one_vs_rest=True, min_leaf_rows=20, column_share=0.5
+)
+LONG_BOOSTING = Boosting(max_depth=5, n_iterations=1000, learning_rate=0.02, max_fit_rows=None)
 TREE_DEPTHS = (1, 5, 10, 15, 20, 25)
 NEIGHBOUR_COUNTS = (1, 2, 3, 5, 10, 15, 20, 30)
-BOOSTING_DEPTHS = (2, 15, 30, 50)
+BOOSTING_DEPTHS = (2, 5, 15, 30)
 GRID_DEPTHS = (5, 10, 20)
 GRID_LEAF_SIZES = (1, 20)
 
 # A lighter forest for scoring services, which send their model to the tasks of every small batch.
-SERVING_FOREST = RandomForest(n_trees=24, max_depth=10, seed=27)
+SERVING_FOREST = RandomForest(n_trees=24, max_depth=10, max_fit_rows=None, seed=27)
+
+
+def learner_for(family: str, setting: int | None) -> Learner:
+    """The learner behind one trial of the comparison of model families."""
+    fixed = {"forest": FOREST, "neural net": NETWORK, "boosting": DEEP_BOOSTING}
+    return fixed.get(family) or {"tree": DecisionTree, "knn": NearestNeighbours}[family](setting)
 
 
 def in_country() -> Column:
