@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from wellcast import waterpoints as wp
-from wellcast.models import boosting, shards, tuning
-from wellcast.models.binned_trees import Growth, Slots
+from wellcast.models import mllib, network, shards, tuning
+from wellcast.models.base import Problem
 from wellcast.models.boosting import Boosting
+from wellcast.models.explain import root_node
 from wellcast.models.neighbours import NearestNeighbours
 from wellcast.models.network import Layers, NeuralNet
 from wellcast.models.store import load_model, save_model
 from wellcast.models.trees import DecisionTree, RandomForest
+from wellcast.operators.features import FeatureEncoder, FeatureSpec
 from wellcast.sources.tables import SchemaError, read_table
 from wellcast.study import Study
 
@@ -23,12 +25,20 @@ LEARNERS = {
     "tree": DecisionTree(max_depth=4),
     "forest": RandomForest(n_trees=3, max_depth=4),
     "network": NeuralNet(n_epochs=2),
-    "softmax boosting": Boosting(n_iterations=7, iterations_per_pass=1),
+    "competing boosting": Boosting(n_iterations=7),
     "logistic boosting": Boosting(max_depth=30, n_iterations=3, one_vs_rest=True),
     "neighbours": NearestNeighbours(k=3),
 }
 
 
+def noisy_rows(spark, n_rows):
+    """Made-up rows whose class follows from two of five numbers, but for one row in twenty."""
+    numbers = {name: F.pmod(F.xxhash64("id", F.lit(name)), 1000) for name in "abcde"}
+    label = (F.col("a") > F.col("b")) != (F.pmod(F.hash("id"), 20) == 0)
+    rows = spark.range(n_rows).withColumns(numbers).withColumn("label", label.cast("int"))
+    return rows, Problem(FeatureEncoder.fit(rows, FeatureSpec(list(numbers))), ["no", "yes"], "id")
+
+
 @pytest.fixture(scope="module")
 def awkward(spark, awkward_dir):
     return Study.open(spark, awkward_dir)
@@ -57,15 +67,50 @@ def test_a_single_training_row_still_gives_three_scores(study, name):
     assert model.score(study.holdout).dropna(subset=SCORES).count() == study.holdout.count()
 
 
-def test_boosting_survives_the_loss_of_all_cached_rows(spark, study, monkeypatch):
+@pytest.mark.parametrize("learner", LEARNERS.values(), ids=list(LEARNERS))
+def test_holdout_labels_never_affect_scores(study, learner):
+    is_working, status = F.col("status_group") == "functional", F.col("status_group")
+    other = F.when(is_working, "non functional").when(status.isin(*wp.CLASSES), "functional")
+    flipped = F.when(wp.holdout_split() == "test", other).otherwise(status)
+    misled = Study(study.records, study.labels.withColumn("status_group", flipped))
+    before, after = (rows_of(each.predict_holdout(learner)) for each in (study, misled))
+    assert all(a[2] != b[2] and a[3:] == b[3:] for a, b in zip(before, after, strict=True))
+
+
+def test_the_network_survives_the_loss_of_all_cached_rows(spark, study, monkeypatch):
     def after_a_loss(*arguments):
         spark.catalog.clearCache()
         return shards.sum_over_shards(*arguments)
 
-    expected = study.refit(LEARNERS["softmax boosting"]).trees
-    monkeypatch.setattr(boosting, "sum_over_shards", after_a_loss)
-    trees = study.refit(LEARNERS["softmax boosting"]).trees
-    assert np.array_equal(trees.leaf_values, expected.leaf_values)
+    expected = study.refit(LEARNERS["network"]).layers
+    monkeypatch.setattr(network, "sum_over_shards", after_a_loss)
+    assert np.array_equal(study.refit(LEARNERS["network"]).layers.weights, expected.weights)
+
+
+def test_the_network_learns_alike_with_any_number_of_rows_and_tasks(spark, monkeypatch):
+    def final_loss(n_blocks, n_shards):
+        monkeypatch.setattr(network, "count_shards", lambda *_: n_shards)
+        return NeuralNet(n_epochs=4).fit(*noisy_rows(spark, 4096 * n_blocks)).history[-1].loss
+
+    expected = final_loss(32, 2)
+    assert expected < 0.5
+    assert final_loss(32, 32) == pytest.approx(expected, rel=1e-6)
+    assert final_loss(2, 2) == pytest.approx(expected, rel=0.06)
+
+
+def test_only_its_own_setting_limits_a_leaf_of_a_large_tree(spark):
+    rows, problem = noisy_rows(spark, 210_000)
+    for min_leaf_rows in (1, 20):
+        root = root_node(spark, DecisionTree(12, min_leaf_rows).fit(rows, problem))
+        assert sum(root.counts) == 210_000
+        assert min(sum(leaf.counts) for leaf in root.leaves()) == min_leaf_rows
+
+
+def test_a_bounded_fit_takes_exactly_so_many_rows_and_scores_all(spark):
+    rows, problem = noisy_rows(spark, 5000)
+    model = DecisionTree(max_fit_rows=777).fit(rows, problem)
+    assert sum(root_node(spark, model).counts) == 777
+    assert tuning.judge(model, rows).n_rows == 5000
 
 
 def test_without_training_rows_all_classes_score_alike(spark, study, tmp_path):
@@ -120,51 +165,29 @@ def test_network_gradient_matches_finite_differences():
     assert layers.gradient(features, targets) == pytest.approx(slopes, abs=1e-8)
 
 
-@pytest.mark.parametrize("seed", range(6))
-def test_a_stump_takes_the_best_of_all_tests(seed):
-    random = np.random.default_rng(seed)
-    numbers, codes = random.integers(0, 5, (200, 2)), random.integers(-1, 3, (200, 1))
-    derivatives = np.stack([random.normal(size=200), random.random(200)])
-    slots = Slots([range(4), range(4)], [3])
-    rows = slots.of(numbers, codes)
-
-    def merit(passes):
-        sides = [derivatives[:, side].sum(axis=1) for side in (passes, ~passes)]
-        return sum(gradient**2 / (hessian + 1) for gradient, hessian in sides)
-
-    tests = [x <= edge for x in numbers.T for edge in range(4)]
-    tests += [codes[:, 0] == code for code in range(3)]
-    shape = Growth(max_depth=1).shape(slots, rows, derivatives, random)
-    assert merit(slots.route(rows, shape) == 1) == pytest.approx(max(map(merit, tests)))
-
-
-@pytest.mark.parametrize("max_depth", [3, 30])
-def test_boosted_trees_respect_their_depth(max_depth):
-    random = np.random.default_rng(0)
-    slots = Slots([np.linspace(0, 1, 31)] * 3, [])
-    rows = slots.of(random.random((5000, 3)), np.zeros((5000, 0), int))
-    derivatives = np.stack([random.normal(size=5000), np.ones(5000)])
-    shape = Growth(max_depth).shape(slots, rows, derivatives, random)
-    depths = [0]
-    for leaf, _ in shape[shape[:, 1] > 0]:
-        depths[leaf] += 1
-        depths.append(depths[leaf])
-    assert 2 < max(depths) <= max_depth
-    assert len(np.unique(slots.route(rows, shape))) == len(depths)
-
-
-def test_boosted_leaves_are_newton_steps_on_all_rows(study):
-    """With one iteration per pass, the distributed fit equals the textbook sequence."""
-    learner = Boosting(n_iterations=8, iterations_per_pass=1, learning_rate=0.5)
-    trees = study.refit(learner).trees
-    points = study.problem.points(study.examples).toArrow()
-    rows = trees.slots.of(shards.to_matrix(points["numbers"]), shards.to_matrix(points["codes"]))
-    margins = np.zeros((3, len(points)))
-    assert len(trees.shapes) == 8
-    for shapes, leaf_values in zip(trees.shapes, trees.leaf_values):
-        for class_no, chance in enumerate(np.exp(margins) / np.exp(margins).sum(axis=0)):
-            leaves = trees.slots.route(rows, shapes[class_no])
-            gradient = np.bincount(leaves, chance - (points["label"].to_numpy() == class_no), 32)
-            steps = -0.5 * gradient / (np.bincount(leaves, chance * (1 - chance), 32) + 1)
-            assert leaf_values[class_no] == pytest.approx(steps)
-            margins[class_no] += steps[leaves]
+def test_boosted_trees_grow_as_deep_as_they_may(spark):
+    rows, problem = noisy_rows(spark, 30_000)
+    learners = [replace(wp.DEEP_BOOSTING, max_depth=d, n_iterations=1) for d in wp.BOOSTING_DEPTHS]
+    trees = [learner.fit(rows, problem).per_class[0].trees[0] for learner in learners]
+    n_leaves = [(tree.numNodes + 1) // 2 for tree in trees]
+    assert [tree.depth for tree in trees[:3]] == [2, 5, 15] and 15 < trees[3].depth <= 30
+    assert n_leaves == sorted(set(n_leaves)) and n_leaves[-1] > 256
+
+
+def test_boosting_equals_a_sequential_fit_on_all_rows(study):
+    """Each leaf is the mean gradient, under all earlier trees, of all the rows that reach it."""
+    model = study.refit(replace(wp.LONG_BOOSTING, n_iterations=12))
+    scored = model.score(study.examples).orderBy("row_no")
+    rows = scored.select("*", mllib.features(study.problem.encoder.scaled_vector, study.problem))
+    chances = []
+    for class_no, trees in enumerate(model.per_class):
+        routed = mllib.apply(trees, rows, leafCol="leaves").select("label", "leaves").collect()
+        signs = np.array([1.0 if row.label == class_no else -1.0 for row in routed])
+        margins, targets = np.zeros(len(signs)), signs
+        for iteration, leaves in enumerate(np.array([row.leaves for row in routed], int).T):
+            means = np.bincount(leaves, targets) / np.bincount(leaves)
+            margins += (wp.LONG_BOOSTING.learning_rate if iteration else 1) * means[leaves]
+            targets = 4 * signs / (1 + np.exp(2 * signs * margins))
+        chances.append(1 / (1 + np.exp(-2 * margins)))
+    expected = np.transpose(chances / np.sum(chances, axis=0))
+    assert np.array(scored.select(*SCORES).collect()) == pytest.approx(expected)

@@ -1,8 +1,10 @@
 """A small ReLU network with one independent sigmoid output per class.
 
-An epoch is one Spark job. Every shard starts from the same weights and runs mini-batch Adam over
-its own rows; the results are averaged by row count (McMahan et al. 2017). Only weights cross the
-network, and an epoch that loses a task repeats just that task.
+An epoch is one Spark job. The rows are dealt by key into *blocks* of ``steps_per_average``
+mini-batches. A copy of the network runs Adam through each block, all from the same weights, and the
+copies are averaged by row count (McMahan et al. 2017). More rows make more copies, never longer or
+shorter runs, so training behaves alike at every size and with any number of tasks. Only weights
+cross the network, and an epoch that loses a task repeats just that task.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,16 +24,17 @@ from pyspark.sql import functions as F
 from wellcast.models.base import Learner, Model, Problem
 from wellcast.models.shards import (
     count_shards,
-    in_shards,
+    pack,
     sum_over_shards,
     to_dense,
     to_lists,
     to_matrix,
+    unpack,
 )
 from wellcast.session import cached, small_table
 from wellcast.sources import files
 
-_WORTHWHILE_SHARD_ROWS = 4_000
+_WORTHWHILE_SHARD_ROWS = 10_000
 
 # Adam's usual decay rates for the mean and the square of the gradient, and its guard against zero.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
@@ -42,6 +45,9 @@ _FLOOR = 1e-100
 # Rows that are dense at the same time.
 _CHUNK_ROWS = 512
 
+# A task trains as many copies in step as have this many weights together.
+_WEIGHTS_AT_ONCE = 2**16
+
 
 class Epoch(NamedTuple):
     """How well the network fitted its training rows at the end of an epoch."""
@@ -54,7 +60,10 @@ class Epoch(NamedTuple):
 
 @dataclass(frozen=True)
 class Layers:
-    """A network's weights as one vector, with views of its layers. Their last row is the bias."""
+    """A network's weights as one vector, with views of its layers. Their last row is the bias.
+
+    A matrix of weights stands for several copies, each with a batch of its own.
+    """
 
     sizes: Sequence[int]
     weights: np.ndarray
@@ -72,75 +81,94 @@ class Layers:
     def matrices(self) -> list[np.ndarray]:
         views, start = [], 0
         for n_in, n_out in pairwise(self.sizes):
-            views.append(self.weights[start : start + (n_in + 1) * n_out].reshape(-1, n_out))
-            start += views[-1].size
+            layer = self.weights[..., start : start + (n_in + 1) * n_out]
+            views.append(layer.reshape(*layer.shape[:-1], -1, n_out))
+            start += layer.shape[-1]
         return views
 
-    def forward(self, features: np.ndarray, product: Callable = np.dot) -> list[np.ndarray]:
+    def forward(self, features: np.ndarray, product: Callable = np.matmul) -> list[np.ndarray]:
         """What goes into each layer, and at last the logits that come out."""
-        *hidden, last = self.matrices
         signals = [features]
-        for matrix in hidden:
-            signals.append(np.maximum(product(signals[-1], matrix[:-1]) + matrix[-1], 0))
-        return [*signals, product(signals[-1], last[:-1]) + last[-1]]
+        for matrix in self.matrices:
+            sums = product(signals[-1], matrix[..., :-1, :]) + matrix[..., -1:, :]
+            signals.append(sums if matrix is self.matrices[-1] else np.maximum(sums, 0))
+        return signals
 
     def gradient(self, features: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the mean binary cross-entropy, in the layout of ``weights``."""
+        """The gradient of the mean binary cross-entropy. A row without a class is only padding."""
         *signals, logits = self.forward(features)
-        error = (sigmoid(logits) - targets) / targets.size
+        is_real = targets.any(axis=-1, keepdims=True)
+        n_terms = np.maximum(is_real.sum(axis=-2, keepdims=True), 1) * targets.shape[-1]
+        error = (sigmoid(logits) - targets) * (is_real / n_terms)
         parts = []
         for matrix, signal in zip(reversed(self.matrices), reversed(signals)):
-            parts += [error.sum(axis=0), signal.T.dot(error).ravel()]
+            parts += [error.sum(axis=-2), (signal.mT @ error).reshape(*error.shape[:-2], -1)]
             if signal is not features:
-                error = error.dot(matrix[:-1].T) * (signal > 0)
-        return np.concatenate(parts[::-1])
+                error = error @ matrix[..., :-1, :].mT * (signal > 0)
+        return np.concatenate(parts[::-1], axis=-1)
+
+
+class _Block(NamedTuple):
+    keys: np.ndarray
+    numbers: np.ndarray
+    codes: np.ndarray
+    labels: np.ndarray
 
 
 class _Pass(NamedTuple):
-    """What every shard does in one pass: measure the network, then train it for an epoch."""
+    """What happens to every block in one pass: measure the network, then train a copy of it."""
 
     start: Layers
     moments: np.ndarray
     epochs_done: int
-    only_measure: bool
-    batch_rows: int
+    n_steps: int
     learning_rate: float
     seed: int
 
     def __call__(self, shard_no: int, shard: pa.Table) -> list[np.ndarray]:
-        """The shard's loss and accuracy, new weights and new moments, each times its row count."""
-        random = np.random.default_rng([self.seed, self.epochs_done, shard_no])
-        shard = shard.take(random.permutation(len(shard)))
-        weights, moments = self._train(shard[:0] if self.only_measure else shard)
-        return [self._measure(shard), weights * len(shard), moments * len(shard)]
-
-    def _batches(self, shard: pa.Table, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Dense features and 0/1 targets. They are made for several batches at a time."""
-        n_features, n_classes = self.start.sizes[0], self.start.sizes[-1]
-        for chunk in _slices(shard, size * math.ceil(_CHUNK_ROWS / size)):
-            features = to_dense(to_matrix(chunk["numbers"]), to_matrix(chunk["codes"]), n_features)
-            targets = np.eye(n_classes)[chunk["label"].to_numpy()]
-            yield from zip(_slices(features, size), _slices(targets, size))
-
-    def _measure(self, shard: pa.Table) -> np.ndarray:
+        """The loss and accuracy, new weights and new moments, each summed over the rows."""
+        blocks = [_Block(*unpack(packed)) for packed in shard["block"].to_pylist()]
+        groups = batched(blocks, _WEIGHTS_AT_ONCE // len(self.start.weights) + 1)
+        state = sum(map(self._train, groups))
+        return [sum(map(self._measure, blocks)), state[0], state[1:]]
+
+    def _measure(self, block: _Block) -> np.ndarray:
         totals = np.zeros(2)
-        for features, targets in self._batches(shard, _CHUNK_ROWS):
-            logits = self.start.forward(features)[-1]
+        for numbers, codes, labels in zip(*[_slices(part, _CHUNK_ROWS) for part in block[1:]]):
+            logits = self.start.forward(to_dense(numbers, codes, self.start.sizes[0]))[-1]
+            targets = labels[:, None] == np.arange(logits.shape[1])
             loss = np.logaddexp(0, logits) - targets * logits
             totals += loss.mean(axis=1).sum(), ((logits > 0) == targets).all(axis=1).sum()
         return totals
 
-    def _train(self, shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        weights, (mean, square) = self.start.weights.copy(), self.moments
-        layers = Layers(self.start.sizes, weights)
-        steps_done = self.epochs_done * math.ceil(len(shard) / self.batch_rows)
-        for step, batch in enumerate(self._batches(shard, self.batch_rows), steps_done + 1):
-            gradient = layers.gradient(*batch) + _FLOOR
-            mean = _MEAN_DECAY * mean + (1 - _MEAN_DECAY) * gradient
-            square = _SQUARE_DECAY * square + (1 - _SQUARE_DECAY) * gradient**2
+    def _train(self, blocks: Sequence[_Block]) -> np.ndarray:
+        state = np.repeat(np.vstack([self.start.weights, self.moments])[:, None], len(blocks), 1)
+        weights, mean, square = state
+        copies = Layers(self.start.sizes, weights)
+        for step, batch in enumerate(self._batches(blocks), self.epochs_done * self.n_steps + 1):
+            gradient = copies.gradient(*batch) + _FLOOR
+            mean += (1 - _MEAN_DECAY) * (gradient - mean)
+            square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
             rate = self.learning_rate * (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
             weights -= rate * mean / (np.sqrt(square) + _EPSILON)
-        return weights, np.stack([mean, square])
+        return np.array([len(block.keys) for block in blocks]) @ state
+
+    def _batches(self, blocks: Sequence[_Block]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per step, the dense features and 0/1 targets of each block's next random rows."""
+        if not self.n_steps:
+            return
+        _, numbers, codes, labels = map(np.concatenate, zip(*blocks))
+        batch_rows = math.ceil(max(len(block.keys) for block in blocks) / self.n_steps)
+        order, first = np.full((len(blocks), batch_rows * self.n_steps), -1), 0
+        for own, (keys, *_) in zip(order, blocks):
+            random = np.random.default_rng([self.seed, self.epochs_done, int(keys[0]) % 2**64])
+            own[: len(keys)] = first + random.permutation(len(keys))
+            first += len(keys)
+        for step in range(self.n_steps):
+            rows = order[:, step :: self.n_steps]
+            features = to_dense(numbers[rows.ravel()], codes[rows.ravel()], self.start.sizes[0])
+            classes = np.where(rows < 0, -1, labels[rows])[..., None]
+            yield features.reshape(*rows.shape, -1), classes == np.arange(self.start.sizes[-1])
 
 
 @dataclass(frozen=True)
@@ -150,6 +178,7 @@ class NeuralNet(Learner):
     hidden: Sequence[int] = (20, 10, 5)
     n_epochs: int = 35
     batch_rows: int = 32
+    steps_per_average: int = 128
     learning_rate: float = 0.001
     seed: int = 0
 
@@ -157,12 +186,13 @@ class NeuralNet(Learner):
         sizes = [problem.n_features, *self.hidden, problem.n_classes]
         layers = Layers.random(sizes, self.seed)
         moments = np.zeros((2, len(layers.weights)))
-        n_shards = count_shards(n_rows, _WORTHWHILE_SHARD_ROWS)
-        settings = self.batch_rows, self.learning_rate, self.seed
+        n_blocks = math.ceil(n_rows / (self.steps_per_average * self.batch_rows))
+        n_shards = min(count_shards(n_rows, _WORTHWHILE_SHARD_ROWS), n_blocks)
         history = []
-        with cached(in_shards(problem.points(rows), "key", n_shards)) as shards:
+        with cached(_in_blocks(problem.points(rows), n_blocks, n_shards)) as shards:
             for done in range(self.n_epochs + 1):
-                visit = _Pass(layers, moments, done, done == self.n_epochs, *settings)
+                n_steps = self.steps_per_average if done < self.n_epochs else 0
+                visit = _Pass(layers, moments, done, n_steps, self.learning_rate, self.seed)
                 totals = sum_over_shards(shards, n_shards, visit)
                 (loss, accuracy), weights, moments = (total / n_rows for total in totals)
                 history.append(Epoch(done, n_rows, float(loss), float(accuracy)))
@@ -210,5 +240,19 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
+def _in_blocks(points: DataFrame, n_blocks: int, n_shards: int) -> DataFrame:
+    """One row per ``block`` with its packed arrays, so that an epoch converts no single values."""
+
+    def packed(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("key")
+        features = to_matrix(rows["numbers"]), to_matrix(rows["codes"])
+        block = _Block(rows["key"].to_numpy(), *features, rows["label"].to_numpy())
+        return pa.table({"block": [pack(block)]})
+
+    numbered = points.withColumn("number", F.pmod(F.hash("key"), F.lit(n_blocks)))
+    blocks = numbered.repartitionById(n_shards, "number").groupBy("number")
+    return blocks.applyInArrow(packed, "block binary")
+
+
 def _slices(rows: Sequence, size: int) -> Iterator:
     return (rows[start : start + size] for start in range(0, len(rows), size))
