@@ -14,7 +14,6 @@ from wellcast.jobs.submission import predict
 from wellcast.jobs.training import train_model
 from wellcast.models.trees import RandomForest
 from wellcast.plans import streams_sql
-from wellcast.sources.outputs import Output
 from wellcast.sources.tables import read_table
 from wellcast.streaming import monitors, records
 from wellcast.streaming.runner import line_stream, table_stream
@@ -96,15 +95,17 @@ def test_accuracy(spark, arrivals):
     assert_matches_sql(result, arrivals.data_dir, streams_sql.STREAM_ACCURACY)
 
 
-def test_pairing_keeps_the_lanes_of_its_first_start(spark, arrivals):
-    study = Study.open(spark, arrivals.data_dir)
-    typical = iter([study, Study(study.records.limit(0), study.labels.limit(0))])
+def test_pairing_spreads_an_id_that_turns_hot_after_the_start(spark, arrivals):
     sides = arrivals.stream("training_values"), arrivals.stream("training_labels")
-    result = arrivals.run(lambda: records.pair_with_labels(*sides, next(typical), arrivals.output))
-    for side in ("records", "labels"):
-        assert Output(spark, f"{arrivals.output}/lanes/{side}").read().first().id == made_up.HOT_ID
+    assert records.pair_with_labels(*sides, arrivals.output).catch_up().isEmpty()
+    n_lanes = iter([2, 3])
+    result = arrivals.run(lambda: records.pair_with_labels(*sides, arrivals.output, next(n_lanes)))
     assert_matches_sql(result, arrivals.data_dir, streams_sql.STREAM_ATTACH_LABELS)
 
+    partition = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    sizes = dict(result.filter(F.col("id") == made_up.HOT_ID).groupBy(partition).count().collect())
+    assert len(sizes) == 4 and max(sizes.values()) < sum(sizes.values()) / 2
+
 
 def test_scoring_equals_a_batch_run_even_if_the_model_is_retrained(spark, arrivals, tmp_path):
     study, path = Study.open(spark, arrivals.data_dir), str(tmp_path / "model")

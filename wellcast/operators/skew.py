@@ -55,7 +55,7 @@ def join_in_lanes(
     left_lanes: DataFrame | None = None,
     right_lanes: DataFrame | None = None,
 ) -> DataFrame:
-    """Join two tables or streams, spreading the hot keys of either. Null keys match each other.
+    """Join two tables, spreading the hot keys of either. Null keys match each other.
 
     The keys come from the left. ``right_lanes`` copies left rows, so it needs an inner join.
     """
@@ -71,6 +71,23 @@ def join_in_lanes(
     return join_null_safe(left, right, [*keys, *lanes], how).drop(*lanes)
 
 
+def join_on_grid(left: DataFrame, right: DataFrame, key: str, n_lanes: int) -> DataFrame:
+    """An inner join for streams, whose hot keys are unknown and whose stored rows cannot move.
+
+    Every key has a square grid of lanes. A left row fills one line of it and a right row one
+    column, so a pair meets in just one cell. Each row is stored ``n_lanes`` times, and a cell has
+    one in ``n_lanes`` of a key's rows.
+    """
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)))
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        lane = F.pmod(F.hash(*rows.columns), F.lit(n_lanes))
+        return rows.select("*", lane.alias(own), every_lane.alias(other))
+
+    cell = ["_line", "_column"]
+    return spread(left, *cell).join(spread(right, *reversed(cell)), [key, *cell]).drop(*cell)
+
+
 def join_narrow(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join a stored table of narrow rows: by broadcast if its count allows that, else in lanes."""
     if table.count() <= MAX_BROADCAST_ROWS:
@@ -115,9 +132,8 @@ def _spread(
         listed = join_null_safe(rows, F.broadcast(lanes), keys, "left")
         return listed.select(*rows.columns, lane.alias(name))
 
-    # A table's partition number is the same when a task is repeated, tells identical rows apart
-    # and needs no column. A stream's batches can be too small to have many partitions.
-    salt = F.hash(*hot.columns) if hot.isStreaming else F.spark_partition_id()
+    # The partition number is the same when a task is repeated, and tells identical rows apart.
+    salt = F.spark_partition_id()
     n_lanes = F.coalesce("n_lanes", F.lit(1))
     every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
     return with_lane(hot, F.pmod(salt, n_lanes)), with_lane(partners, every_lane)

@@ -31,7 +31,6 @@ def stream_attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     job = records.pair_with_labels(
         _stream(spark, data_dir, "training_values", wp.STORED_RECORD),
         _stream(spark, data_dir, "training_labels", wp.STORED_LABEL),
-        Study.open(spark, data_dir),
         scratch_path(spark, "pairs"),
     )
     return job.catch_up()

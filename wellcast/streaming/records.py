@@ -12,12 +12,10 @@ from wellcast.jobs.ingest import Upload
 from wellcast.jobs.submission import predict
 from wellcast.models.store import load_version
 from wellcast.operators.reshape import rows_from
-from wellcast.operators.skew import join_in_lanes, plan_lanes
-from wellcast.session import shuffle_partitions
+from wellcast.operators.skew import join_on_grid
 from wellcast.sources.outputs import Output, settle
 from wellcast.streaming.runner import StreamJob, append_to_table
 from wellcast.streaming.running import keep_table, track_keys
-from wellcast.study import Study
 
 
 def ingest_lines(lines: DataFrame, output: str) -> StreamJob:
@@ -84,29 +82,19 @@ def validate_records(records: DataFrame, output: str) -> StreamJob:
 
 
 def pair_with_labels(
-    records: DataFrame, labels: DataFrame, typical: Study, output: str
+    records: DataFrame, labels: DataFrame, output: str, n_lanes: int = 4
 ) -> StreamJob:
     """Append every pair of a record and an exact condition for its id, whichever comes first.
 
-    Ids that would fill more than a partition in the ``typical`` records or labels are salted. Rows
-    in the state cannot move, so those ids are chosen at the first start and stored with the stream.
+    Every id is salted, so one that turns hot at any time spreads over ``n_lanes`` squared keys.
+    Rows in the state cannot move, so a stream keeps the number that it first started with.
     """
-    spark = records.sparkSession
-
-    def lanes(side: str, rows: DataFrame) -> DataFrame | None:
-        stored = Output(spark, f"{output}/lanes/{side}")
-        if not stored.exists():
-            fair_share = max(rows.count() / shuffle_partitions(spark), 1)
-            stored.write(plan_lanes(rows, ["id"], fair_share))
-        return None if stored.read().isEmpty() else stored.read()
-
     exact = labels.filter(F.col("status_group").isin(*wp.CLASSES))
-    pairs = join_in_lanes(
+    pairs = join_on_grid(
         records.select("row_no", "id", "date_recorded"),
         exact.select(F.col("row_no").alias("label_row_no"), *wp.LABEL),
-        ["id"],
-        left_lanes=lanes("records", typical.records),
-        right_lanes=lanes("labels", typical.labels),
+        "id",
+        settle(records.sparkSession, f"{output}/lanes", n_lanes),
     )
     columns = ["row_no", "label_row_no", "id", "date_recorded", "status_group"]
     return append_to_table(pairs.select(*columns), output)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wellcast.session import small_table
+from wellcast.session import cached, small_table
 from wellcast.sources import files
 from wellcast.sources.outputs import Output, write_table
 from wellcast.streaming.runner import StreamJob
@@ -101,7 +101,8 @@ def keep_table(
     table = RunningTable(spark, output, schema, merge, max_pending)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        table.add(summarize(batch), batch_id)
+        with cached(batch):
+            table.add(summarize(batch), batch_id)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(add_batch)
     return StreamJob(spark, writer, output, table.read)
