@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from wellcast.models import boxes
+from wellcast.models import boxes, neighbours
 from wellcast.models.base import Problem
-from wellcast.models.cells import CellIndex, Space
+from wellcast.models.cells import CellIndex, Space, meet
 from wellcast.models.neighbours import nearest_neighbours
 from wellcast.operators.features import FeatureEncoder, FeatureSpec
 from wellcast.plans import modelling
@@ -68,7 +68,7 @@ def test_cells_are_divided_until_they_fit_a_task_and_most_are_skipped(spark):
     index = CellIndex.build(points, Space(n_numbers=2, n_codes=0, n_features=2, task_rows=200))
     sizes = [row["count"] for row in index.points.groupBy("cell").count().collect()]
     assert len(index.levels) > 1 and max(sizes) <= 200 and sum(sizes) == 4000
-    assert index.reached_cells(points.withColumn("reach", F.lit(0.02**2))).count() < 2 * 4000
+    assert index.reached_cells(points.withColumn("radius", F.lit(0.02**2))).count() < 2 * 4000
 
 
 @pytest.mark.parametrize("k", [1, 7, 600])
@@ -83,6 +83,32 @@ def test_search_within_a_cell(k):
         assert list(point[query == number]) == list(best[distances[best] <= radius[number] + 1e-9])
 
 
+@pytest.fixture
+def visits(monkeypatch):
+    """Records, for each scan of cells, how many cells and points every query meets."""
+    scans = []
+
+    def counting(visitors, residents, *more):
+        met = visitors.join(residents.groupBy("cell").count(), "cell").groupBy("key")
+        scans.append([row[1:] for row in met.agg(F.count("*"), F.sum("count")).collect()])
+        return meet(visitors, residents, *more)
+
+    monkeypatch.setattr(neighbours, "meet", counting)
+    return scans
+
+
+def test_approximate_search_meets_far_fewer_points(spark, medium_dir, visits):
+    study = Study.open(spark, medium_dir)
+
+    def n_pairs(extra_cells):
+        visits.clear()
+        nearest_neighbours(study.holdout, study.training, study.problem, 5, extra_cells)
+        return sum(n_points for scan in visits for _, n_points in scan)
+
+    assert 0.7 * n_pairs(None) > n_pairs(modelling.EXTRA_CELLS)
+    assert max(n_cells for n_cells, _ in visits[-1]) <= modelling.EXTRA_CELLS
+
+
 def test_approximate_search_keeps_its_promise(spark, medium_dir):
     study = Study.open(spark, medium_dir)
     exact = brute_force(study.holdout, study.training, study.problem, 5)

@@ -13,6 +13,7 @@ DECIMALS = 9
 # Whatever could still tie with the radius at that precision counts as within it.
 SLACK = 2 * 10.0**-DECIMALS
 
+_CENTRE_WEIGHT = 1e-6
 _ROWS_PER_LEAF = 512
 _QUERIES_PER_PRODUCT = 2048
 
@@ -81,6 +82,28 @@ class BoxTree(NamedTuple):
             elif len(rows):
                 yield node, rows
 
+    def closest(
+        self, points: np.ndarray, radius: np.ndarray, n_leaves: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Like ``within``, but a point gets only its home and the ``n_leaves`` next nearest."""
+        home = np.zeros(len(points), np.intp)
+        for leaf, rows in self.homes(points):
+            home[rows] = leaf
+        best = np.full((len(points), n_leaves + 1), -1)
+        best_gaps = np.full(best.shape, np.inf)
+        for leaf, rows in self.within(points, radius):
+            inside, low, high = points[rows], self.low[leaf], self.high[leaf]
+            # Of two boxes that are equally near, the one with the nearer centre is more promising.
+            gaps = ((inside - inside.clip(low, high)) ** 2).sum(axis=1)
+            gaps += _CENTRE_WEIGHT * ((inside - (low + high) / 2) ** 2).sum(axis=1)
+            gaps[home[rows] == leaf] = -1
+            worst = best_gaps[rows].argmax(axis=1)
+            better = gaps < best_gaps[rows, worst]
+            best[rows[better], worst[better]] = leaf
+            best_gaps[rows[better], worst[better]] = gaps[better]
+        for leaf in np.unique(best[best >= 0]):
+            yield leaf, np.flatnonzero((best == leaf).any(axis=1))
+
 
 def nearest(
     points: np.ndarray, keys: np.ndarray, queries: np.ndarray, radius: np.ndarray, k: int

@@ -56,7 +56,12 @@ class Space:
         return tree.homes(self.vectors(points))
 
     def to_reached(self, tree: BoxTree, points: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-        return tree.within(self.vectors(points), points["reach"].to_numpy())
+        return tree.within(self.vectors(points), points["radius"].to_numpy())
+
+    def to_closest(
+        self, n_cells: int, tree: BoxTree, points: pa.Table
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        return tree.closest(self.vectors(points), points["radius"].to_numpy(), n_cells)
 
 
 @dataclass(frozen=True)
@@ -85,9 +90,14 @@ class CellIndex:
         """Add the ``cell`` that each query lies in."""
         return self._route(queries, self.space.to_home)
 
-    def reached_cells(self, queries: DataFrame) -> DataFrame:
-        """One row for each query and ``cell`` whose box lies within its squared ``reach``."""
-        return self._route(queries, self.space.to_reached)
+    def reached_cells(self, queries: DataFrame, n_cells: int | None = None) -> DataFrame:
+        """One row for each query and ``cell`` whose box lies within its squared ``radius``.
+
+        With ``n_cells``, each level passes a query on to only its home and so many more.
+        """
+        space = self.space
+        route = space.to_reached if n_cells is None else partial(space.to_closest, n_cells)
+        return self._route(queries, route)
 
     def _route(self, queries: DataFrame, route: Route) -> DataFrame:
         queries = _at_top(queries)

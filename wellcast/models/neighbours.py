@@ -18,8 +18,7 @@ from wellcast.functions.labels import numbered, per_class
 from wellcast.models.base import Learner, Model, Problem
 from wellcast.models.boxes import DECIMALS, nearest
 from wellcast.models.cells import TASK_VALUES, CellIndex, Space, meet
-from wellcast.operators.profile import SKETCH_ACCURACY
-from wellcast.session import MAX_PARTIAL_RESULTS, materialize, small_table
+from wellcast.session import materialize, small_table
 
 _PAIRS = "key bigint, cell bigint, neighbour bigint, neighbour_label int, squared_distance double"
 
@@ -29,7 +28,7 @@ def nearest_neighbours(
     training: DataFrame,
     problem: Problem,
     k: int,
-    exact_share: float = 1.0,
+    extra_cells: int | None = None,
     task_values: int = TASK_VALUES,
 ) -> DataFrame:
     """Each query's ``k`` nearest training rows, or all if there are fewer.
@@ -37,21 +36,20 @@ def nearest_neighbours(
     The result has the query's key, ``place``, the key of the ``neighbour``, ``neighbour_label``
     and ``squared_distance``. Distances are compared at nine decimals; the lower key wins a tie.
 
-    Isolated queries cause most of the work, since they reach the most cells. An ``exact_share``
-    below 1 limits the reach of the most isolated ones. At least that share of the queries still
-    gets its true neighbours, and the others get the nearest within their reach.
+    With ``extra_cells`` the search is approximate: besides its own cell, a query visits only so
+    many of the nearest, on each level of the index. It still gets ``k`` rows and true distances.
     """
     spec = problem.encoder.spec
     task_rows = task_values // problem.n_features
     space = Space(len(spec.numeric_names), len(spec.categories), problem.n_features, task_rows)
-    if not 0 < k <= task_rows or not 0 < exact_share <= 1:
-        raise ValueError(f"Need 1 to {task_rows} neighbours and an exact share above 0, up to 1.")
+    if not 0 < k <= task_rows:
+        raise ValueError(f"There must be 1 to {task_rows} neighbours, not {k}.")
 
     if training.isEmpty():
         pairs = small_table(training.sparkSession, [], _PAIRS)
     else:
         index = CellIndex.build(_without_spare_copies(problem.points(training), k), space)
-        pairs = _search(index, problem.points(queries, labelled=False), k, exact_share)
+        pairs = _search(index, problem.points(queries, labelled=False), k, extra_cells)
 
     nearness = Window.partitionBy("key").orderBy(
         F.rint(F.col("squared_distance") * 10**DECIMALS), "neighbour"
@@ -116,7 +114,7 @@ def _without_spare_copies(points: DataFrame, k: int) -> DataFrame:
     return counted.filter(F.col("_copy") <= k).drop("_copy")
 
 
-def _search(index: CellIndex, queries: DataFrame, k: int, exact_share: float) -> DataFrame:
+def _search(index: CellIndex, queries: DataFrame, k: int, extra_cells: int | None) -> DataFrame:
     """Pairs among which are every query's ``k`` nearest: up to ``k`` from each cell it visits."""
 
     def scan(visits: DataFrame) -> DataFrame:
@@ -124,24 +122,22 @@ def _search(index: CellIndex, queries: DataFrame, k: int, exact_share: float) ->
         work = partial(_scan_cell, index.space, k)
         return meet(visitors, index.points, index.space.task_rows // 4, work, _PAIRS)
 
+    def with_radii(found: DataFrame) -> DataFrame:
+        radius = F.get(F.sort_array(F.collect_list("squared_distance")), k - 1)
+        known = [F.coalesce(radius, anywhere).alias("radius"), F.collect_set("cell").alias("seen")]
+        return queries.join(found.groupBy("key").agg(*known), "key")
+
+    def scan_further(seekers: DataFrame, n_cells: int | None) -> DataFrame:
+        visits = index.reached_cells(seekers, n_cells)
+        return scan(visits.filter(~F.array_contains("seen", F.col("cell"))))
+
     anywhere = F.lit(float("inf"))
-    at_home = materialize(scan(index.home_cells(queries).withColumn("radius", anywhere)))
-    radius = F.when(F.count("*") == k, F.max("squared_distance")).otherwise(anywhere)
-    radii = at_home.groupBy("key").agg(radius.alias("radius"), F.max("cell").alias("home"))
-    reaching = queries.join(radii, "key").withColumn("reach", _reach(radii, exact_share))
-    elsewhere = index.reached_cells(reaching).filter(F.col("cell") != F.col("home"))
-    return at_home.unionByName(scan(elsewhere))
-
-
-def _reach(radii: DataFrame, exact_share: float) -> Column:
-    """How far each query looks for cells. One that still lacks neighbours looks everywhere."""
-    radius = F.col("radius")
-    if exact_share == 1:
-        return radius
-    safe_share = min(1.0, exact_share + 2 / SKETCH_ACCURACY)
-    quantile = F.percentile_approx(radius, safe_share, SKETCH_ACCURACY)
-    limit = radii.coalesce(MAX_PARTIAL_RESULTS).agg(quantile).first()[0]
-    return F.when(radius == float("inf"), radius).otherwise(F.least(radius, F.lit(limit)))
+    found = materialize(scan(index.home_cells(queries).withColumn("radius", anywhere)))
+    if not found.groupBy("key").count().filter(F.col("count") < k).isEmpty():
+        # A home with too few points bounds nothing. No cell is empty, so k more of them will.
+        lacking = with_radii(found).filter(F.col("radius") == anywhere)
+        found = materialize(found.unionByName(scan_further(lacking, k)))
+    return found.unionByName(scan_further(with_radii(found), extra_cells))
 
 
 def _scan_cell(space: Space, k: int, queries: pa.Table, points: pa.Table) -> pa.Table:
