@@ -105,3 +105,20 @@ def test_top_values_are_limited_before_the_shuffle(spark, small_dir):
 
 def test_numbering_all_rows_needs_no_single_partition(spark, small_dir):
     assert "SinglePartition" not in final_plan(inspection.sort_rows(spark, small_dir))
+
+
+def test_whole_records_are_counted_by_a_digest(spark, small_dir):
+    exchanges = re.findall("Exchange .*", final_plan(inspection.duplicate_count(spark, small_dir)))
+    assert exchanges and not any("funder" in exchange for exchange in exchanges)
+
+
+@pytest.mark.parametrize(
+    "query", [exploration.pair_density, exploration.wide_target_correlation, exploration.best_splits]
+)
+def test_labels_are_not_joined_a_second_time(spark, small_dir, query):
+    assert "FileScan" not in final_plan(query(spark, small_dir))
+
+
+@pytest.mark.parametrize("query", [inspection.head, inspection.distinct_counts_approx])
+def test_scans_keep_all_their_tasks(spark, small_dir, query):
+    assert "Coalesce " not in final_plan(query(spark, small_dir))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellcast.functions.labels import class_counts, numbered, per_class
+from wellcast.functions.labels import numbered, per_class
 from wellcast.functions.values import constant_array
 from wellcast.operators.distributions import class_balance_by_category
 from wellcast.operators.encoding import TooManyCategories, Vocabulary
@@ -84,7 +84,10 @@ def category_correlations(
 
     This is one aggregate, so the columns may have any number of values.
     """
-    n_rows, *class_sizes = rows.agg(F.count("*"), *class_counts(F.col(label), n_classes)).first()
+    balance = materialize(class_balance_by_category(rows, columns, label, n_classes))
+    # With null as a category, those of any one column cover every row once.
+    totals = [F.zeroifnull(F.sum(count)) for count in ["n_rows", *per_class("n", n_classes)]]
+    n_rows, *class_sizes = balance.filter(F.col("column_name") == columns[0]).agg(*totals).first()
     size = F.col("n_rows").cast("double")
 
     def correlation(n_both: Column, class_size: int) -> Column:
@@ -92,7 +95,6 @@ def category_correlations(
         return F.try_divide(n_both * float(n_rows) - size * class_size, F.sqrt(spread))
 
     correlations = list(map(correlation, per_class("n", n_classes), class_sizes))
-    balance = class_balance_by_category(rows, columns, label, n_classes)
     return balance.filter(F.col("category").isNotNull()).select(
         "column_name", "category", "n_rows", *numbered("corr", correlations)
     )

@@ -7,7 +7,7 @@ Beyond that size the vocabulary stays a table, and :func:`sparse_indicators` enc
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -79,13 +79,17 @@ class Vocabulary:
 
         return F.concat(constant_array([], "int"), *map(matches, self.values))
 
-    def named_indicators(self) -> list[Column]:
-        """The same indicators as one named column each."""
-        return [
-            F.col(column).eqNullSafe(value).cast("int").alias(f"{column}_{value}")
-            for column, known in self.values.items()
-            for value in known
-        ]
+    def named_indicators(self, taken: Iterable[str] = ()) -> list[Column]:
+        """The same indicators as one named column each. A name in use gets underscores added."""
+        used, indicators = set(taken), []
+        for column, known in self.values.items():
+            for value in known:
+                name = f"{column}_{value}"
+                while name in used:
+                    name += "_"
+                used.add(name)
+                indicators.append(F.col(column).eqNullSafe(value).cast("int").alias(name))
+        return indicators
 
     def codes(self) -> list[Column]:
         """Per column, the number of the indicator that is set, or -1 if none is."""

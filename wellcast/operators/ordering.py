@@ -12,9 +12,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellcast.functions.values import constant_array
+from wellcast.functions.values import constant_array, holds
 from wellcast.operators.skew import join_null_safe
-from wellcast.session import MAX_PARTIAL_RESULTS, materialize
+from wellcast.session import materialize
 
 Order = Sequence[Column | str]
 
@@ -65,10 +65,14 @@ def carry_forward(
 def first_rows(rows: DataFrame, n: int, rank: Column) -> DataFrame:
     """The ``n`` rows with the lowest ``rank``, a unique value that is never null.
 
-    The cut-off is found on the rank alone, so no task sends whole rows that will not be kept.
+    The cut-off is found on the rank alone, so no task sends whole rows that will not be kept. It is
+    no higher than the ``n``-th lowest of the tasks' minima, so only ``n`` tasks send ranks at all.
     """
-    ranks = rows.select(rank.alias("_rank")).coalesce(MAX_PARTIAL_RESULTS)
-    cutoff = ranks.orderBy("_rank").limit(n).agg(F.max("_rank")).scalar()
+    ranks = rows.select(rank.alias("_rank"), F.spark_partition_id().alias("_task"))
+    minima, highest = ranks.groupBy("_task").agg(F.min("_rank").alias("_rank")), F.max("_rank")
+    bound = minima.orderBy("_rank").limit(n).agg(F.when(F.count("*") == n, highest)).scalar()
+    hopeful = rows.select(rank.alias("_rank")).filter(~holds(F.col("_rank") > bound))
+    cutoff = hopeful.orderBy("_rank").limit(n).agg(highest).scalar()
     return rows.filter(rank <= cutoff).orderBy(rank).limit(n)
 
 

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from wellcast.functions.values import first_case, look_up
 from wellcast.operators.ordering import running_sums
 from wellcast.operators.reshape import category_cells, number_cells, summarize_columns
-from wellcast.session import MAX_PARTIAL_RESULTS, small_table
+from wellcast.operators.sketches import in_lanes, merge_quantiles, quantile_steps
+from wellcast.session import small_table
+from wellcast.sources.tables import quoted
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 # The quantile sketch is off by at most one part in this many, measured in rank.
-SKETCH_ACCURACY = 4000
+SKETCH_ACCURACY = 2000
 
 # Estimates this far to either side of a quartile enclose it, in a column this long or longer.
 _BRACKET_MARGIN = 0.002
@@ -41,6 +48,31 @@ def schema_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def column_summary(rows: DataFrame) -> DataFrame:
+    """The schema profile, with the extremes and mean of numbers and the extremes of the rest."""
+    if not rows.columns:
+        return column_summary(rows.sparkSession.range(0)).limit(0)
+
+    def summary(name: str) -> dict[str, Column]:
+        value, kind = F.col(quoted(name)), rows.schema[name].dataType
+        is_number = isinstance(kind, NumericType)
+        number = (value if is_number else F.lit(None)).cast("double")
+        text = (F.lit(None) if is_number else value).cast("string")
+        return {
+            "column_no": F.lit(rows.columns.index(name)),
+            "data_type": F.lit(kind.simpleString()),
+            "n_rows": F.count("*"),
+            "n_filled": F.count(value),
+            "min_value": F.min(number),
+            "mean": F.avg(number),
+            "max_value": F.max(number),
+            "min_text": F.min(text),
+            "max_text": F.max(text),
+        }
+
+    return summarize_columns(rows, rows.columns, summary)
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_rows`` for every ``column_name`` and non-null ``category``."""
     cells = category_cells(rows, columns).filter(F.col("category").isNotNull())
@@ -50,23 +82,29 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def distinct_counts_approx(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's exact ``n_filled``, and ``n_distinct`` from a sketch of fixed size."""
 
-    def summary(name: str) -> dict[str, Column]:
+    def per_lane(name: str) -> Column:
         # The sketch ignores empty text, but not its hash.
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         sketch = F.hll_sketch_agg(hashed, _DISTINCT_SKETCH_BITS)
-        return {"n_filled": F.count(name), "n_distinct": F.hll_sketch_estimate(sketch)}
+        return F.struct(F.count(name).alias("n_filled"), sketch.alias("sketch")).alias(name)
+
+    def summary(name: str) -> dict[str, Column]:
+        n_distinct = F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["sketch"]))
+        return {"n_filled": F.zeroifnull(F.sum(F.col(name)["n_filled"])), "n_distinct": n_distinct}
 
-    return summarize_columns(rows.coalesce(MAX_PARTIAL_RESULTS), columns, summary)
+    return summarize_columns(in_lanes(rows).agg(*map(per_lane, columns)), columns, summary)
 
 
 def describe_approx(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's exact ``n_filled`` and estimated quartiles, from one scan."""
+    found = _moments(number_cells(rows, {n: F.col(n) for n in columns}), list(QUARTILES.values()))
 
-    def summary(name: str) -> dict[str, Column]:
-        estimates = _sketch(name, list(QUARTILES.values()))
-        return {"n_filled": F.count(name), **{q: estimates[i] for i, q in enumerate(QUARTILES)}}
+    def line(column: str) -> tuple:
+        moments = found.get(column, _Moments(quantiles=[None] * len(QUARTILES)))
+        return column, moments.n_filled, *moments.quantiles
 
-    return summarize_columns(rows.coalesce(MAX_PARTIAL_RESULTS), columns, summary)
+    schema = ", ".join(["column_name string, n_filled bigint", *[f"{q} double" for q in QUARTILES]])
+    return small_table(rows.sparkSession, map(line, columns), schema)
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -77,10 +115,11 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     brackets one by one and all others in bulk, and a running sum finds those at the wanted ranks.
     """
     cells = number_cells(rows, {name: F.col(name) for name in columns})
-    found = _moments(cells)
+    edges = [share + side * _BRACKET_MARGIN for share in QUARTILES.values() for side in (-1, 1)]
+    found = _moments(cells, edges)
 
     name = F.col("column_name")
-    brackets = {c: m.edges for c, m in found.items() if m.n_filled >= _MIN_VALUES_TO_BRACKET}
+    brackets = {c: m.quantiles for c, m in found.items() if m.n_filled >= _MIN_VALUES_TO_BRACKET}
     counts = (
         cells.withColumn("edges", look_up(name, brackets, "string", "array<double>"))
         .groupBy("column_name", _coarsened().alias("value"))
@@ -110,20 +149,26 @@ class _Moments(NamedTuple):
     std: float | None = None
     low: float | None = None
     high: float | None = None
-    edges: Sequence[float] = ()
-
+    quantiles: Sequence[float | None] = ()
 
-def _moments(cells: DataFrame) -> dict[str, _Moments]:
-    """What one scan tells about each column that has values, with the edges of the brackets."""
-    edges = [share + side * _BRACKET_MARGIN for share in QUARTILES.values() for side in (-1, 1)]
-    exact = [statistic("value") for statistic in (F.count, F.avg, F.stddev_samp, F.min, F.max)]
-    by_column = cells.coalesce(MAX_PARTIAL_RESULTS).groupBy("column_name")
-    summary = by_column.agg(*exact, _sketch("value", edges)).collect()
-    return {column: _Moments(*values) for column, *values in summary}
 
+def _moments(cells: DataFrame, shares: Sequence[float]) -> dict[str, _Moments]:
+    """What one scan tells about each column that has values.
 
-def _sketch(name: str, shares: list[float]) -> Column:
-    return F.percentile_approx(F.col(name).cast("double"), shares, SKETCH_ACCURACY)
+    The lanes' results are collected, which takes four megabytes per column at most.
+    """
+    exact = [statistic("value") for statistic in (F.avg, F.var_pop, F.min, F.max)]
+    lanes = in_lanes(cells, ["column_name"]).agg(*exact, *quantile_steps("value", SKETCH_ACCURACY))
+    found = {}
+    for column, own in groupby(sorted(lanes.collect()), itemgetter(0)):
+        _, _, means, variances, lows, highs, sizes, steps = map(np.array, zip(*own))
+        n_filled, mean = int(sizes.sum()), float(np.average(means, weights=sizes))
+        squares = sizes @ (variances + (means - mean) ** 2)
+        weights = np.broadcast_to(sizes[:, None], steps.shape)
+        quantiles = np.quantile(steps, shares, weights=weights, method="inverted_cdf").tolist()
+        std = math.sqrt(squares / (n_filled - 1)) if n_filled > 1 else None
+        found[column] = _Moments(n_filled, mean, std, lows.min(), highs.max(), quantiles)
+    return found
 
 
 def _coarsened() -> Column:

@@ -83,7 +83,7 @@ def wide_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's best Gini cut, which shows how well it alone separates the conditions."""
-    rows, target = Study.open(spark, data_dir).labelled, ("label", wp.N_CLASSES)
+    rows, target = Study.open(spark, data_dir).examples, ("label", wp.N_CLASSES)
     searches = [
         lambda: cuts.best_number_cuts(rows, wp.FEATURES.doubles(), *target),
         lambda: cuts.indicator_cuts(rows, wp.FEATURES.categories, *target),

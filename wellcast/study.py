@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wellcast import waterpoints as wp
 from wellcast.models import explain, tuning
 from wellcast.models.base import Learner, Model, Problem
-from wellcast.operators import correlation, distributions, profile, quality
+from wellcast.operators import correlation, distributions, ordering, profile, quality
 from wellcast.operators.encoding import Vocabulary
 from wellcast.operators.features import FeatureEncoder
 from wellcast.operators.sampling import sample_n
@@ -54,12 +54,17 @@ class Study:
     What several results need is worked out on first use and then shared: the join of records and
     labels, the feature definitions, and the forest. Only models need that join stored; with
     ``store_join`` the other results use the stored copy too, which pays if there are several.
+
+    A ``validating`` study judges models on a validation set, and keeps the test set out of both
+    learning and judging. For a quick run, ``first_rows`` lets models learn from only so many rows.
     """
 
     records: DataFrame
     labels: DataFrame
     label_order: str = "row_no"
     store_join: bool = False
+    validating: bool = False
+    first_rows: int | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Study:
@@ -91,13 +96,15 @@ class Study:
         """The labelled records, with at least the columns of the model inputs."""
         return self.examples if self.store_join else self.labelled
 
-    @property
+    @cached_property
     def training(self) -> DataFrame:
-        return self.examples.filter(wp.holdout_split() == "train")
+        split = wp.tuning_split() if self.validating else wp.holdout_split()
+        return self._shortened(self.examples.filter(split == "train"))
 
     @property
     def holdout(self) -> DataFrame:
-        return self.examples.filter(wp.holdout_split() == "test")
+        judged = "validation" if self.validating else "test"
+        return self.examples.filter(wp.tuning_split() == judged)
 
     @cached_property
     def problem(self) -> Problem:
@@ -114,7 +121,7 @@ class Study:
 
     def refit(self, learner: Learner) -> Model:
         """A model that has learned from every labelled record, for scoring new ones."""
-        return learner.fit(self.examples, self.problem)
+        return learner.fit(self._shortened(self.examples), self.problem)
 
     def predict_holdout(self, learner: Learner, always_decide: bool = False) -> DataFrame:
         """Each holdout record's ``actual`` class, its scores and the ``predicted`` class.
@@ -132,7 +139,8 @@ class Study:
 
     def pair_density(self) -> DataFrame:
         """Per condition, a histogram of each pair of numerical columns."""
-        return distributions.pair_density(self._named, wp.NUMERICAL, "status_group")
+        narrow = materialize(self._named.select(*wp.NUMERICAL, "status_group"))
+        return distributions.pair_density(narrow, wp.NUMERICAL, "status_group")
 
     def class_density(self) -> DataFrame:
         """Per condition, the smoothed distribution of each numerical column."""
@@ -201,6 +209,11 @@ class Study:
         best = self.model_trials().filter("is_best").drop("is_best")
         return best.withColumnRenamed("setting", "best_setting")
 
+    def _shortened(self, rows: DataFrame) -> DataFrame:
+        if self.first_rows is None:
+            return rows
+        return materialize(ordering.first_rows(rows, self.first_rows, F.col("row_no")))
+
     @property
     def _named(self) -> DataFrame:
         # Deriving the name from the number keeps text out of the aggregate and shuffle of labels.
