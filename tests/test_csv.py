@@ -5,10 +5,15 @@ from datetime import date
 from itertools import product
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tests.made_up import LINE
 from tests.support import assert_rows, rows_of
+from wellcast.jobs import ingest
 from wellcast.session import small_table
 from wellcast.sources import csv
+from wellcast.sources.headers import infer_schema
+from wellcast.sources.outputs import Output
 from wellcast.sources.tables import ddl, read_table
 
 SCHEMA = {"id": "bigint", "day": "date", "amount": "double", "name": "string"}
@@ -78,6 +83,45 @@ def test_all_short_lines_match_a_reading_by_hand(spark):
             assert list(row.record) == [None if f in csv.NULL_TOKENS else f for f in fields], line
 
 
+def test_lines_of_any_width_split_as_by_hand(spark):
+    lines = ["".join(line) for length in range(7) for line in product('",a\r', repeat=length)]
+    table = small_table(spark, zip(lines), "line string")
+    for line, fields in table.select("line", csv.split_line(F.col("line"))).collect():
+        assert fields == split_by_hand(line), line
+
+
+def test_columns_are_matched_by_header_name(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"})
+    files = {
+        "plain.csv": "id,day,amount,name\n1,,1.5,a",
+        "reversed.csv": "name,amount,day,id\n" * 2 + '"b,""",2.5,NA,2\n' * 200,
+        "extra.csv": '\nnote,"id",name,amount,day,id\nx,3,c,3.5,2024-01-01,9\n3,c,3.5,\nx,3,c,?,,',
+        "lacking.csv": "name,id,Day\nd,4,",
+        "bare.csv": "id,day,name",
+        "headless.csv": "5,,5.5,e",
+    }
+    (tmp_path / "in").mkdir()
+    for name, content in files.items():
+        (tmp_path / "in" / name).write_text(content)
+    upload = ingest.load_upload(spark, str(tmp_path / "in"), SCHEMA, str(tmp_path / "out"))
+
+    good = [(1, None, 1.5, "a"), (3, date(2024, 1, 1), 3.5, "c"), (5, None, 5.5, "e")]
+    assert_rows(upload.records.select(*SCHEMA), good + [(2, None, 2.5, 'b,"')] * 200)
+    bad = [("3,c,3.5,", "shape", None), ("x,3,c,?,,", "bad_value", "amount")]
+    assert_rows(upload.bad_lines.drop("file_name"), [*bad, ("d,4,", "missing_column", "day")])
+    rejected = Output(spark, f"{tmp_path}/out/rejected_files").read()
+    assert_rows(rejected, [("lacking.csv", ["day", "amount"]), ("bare.csv", ["amount"])])
+
+
+def test_loading_without_a_schema_turns_no_value_into_null(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,big,day,none\n1,1,2024-01-01,\nNA,2,2024-02-30,\n1,2")
+    (tmp_path / "b.csv").write_text("none,day,big,n\n,,9223372036854775808,-3")
+    table = ingest.load_inferred(spark, f"{tmp_path}/*.csv", str(tmp_path / "out"), ["day"])
+    assert table.schema.simpleString() == "struct<n:bigint,big:double,day:string,none:double>"
+    expected = [(1, 1.0, "2024-01-01"), (None, 2.0, "2024-02-30"), (-3, 2.0**63, None)]
+    assert_rows(table.drop("none"), expected)
+
+
 def test_files_with_windows_line_ends_a_byte_order_mark_or_compression(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfid,day,amount,name\r\n1,,2,x\r\n\r\n")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"id,day,amount,name\n2,,,y"))
@@ -110,8 +154,8 @@ def test_unpacked_lines_keep_their_order_across_files(spark, awkward_dir, tmp_pa
 def test_schema_is_inferred_from_all_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,day,amount,name\n1,2024-01-01,5,NA\n")
     (tmp_path / "b.csv").write_text("id,day,amount,name\n2,,5.5,\n")
-    assert list(csv.infer_schema(spark, str(tmp_path), ["day"]).items()) == list(SCHEMA.items())
-    assert csv.infer_schema(spark, str(tmp_path))["day"] == "string"
+    assert list(infer_schema(spark, str(tmp_path), ["day"]).items()) == list(SCHEMA.items())
+    assert infer_schema(spark, str(tmp_path))["day"] == "string"
 
 
 def test_written_csv_reads_back_exactly(spark, tmp_path):

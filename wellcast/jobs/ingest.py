@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +13,7 @@ from wellcast import waterpoints as wp
 from wellcast.operators.quality import quality_report
 from wellcast.operators.reshape import stack
 from wellcast.session import concurrently
-from wellcast.sources import csv
+from wellcast.sources import csv, headers
 from wellcast.sources.outputs import Output, write_table
 from wellcast.sources.tables import Schema
 
@@ -60,10 +60,27 @@ def store_upload(lines: DataFrame, schema: Schema, output: str) -> Upload:
 def load_upload(spark: SparkSession, path: str, schema: Schema, output: str) -> Upload:
     """Load the CSV files at ``path`` in place of the earlier load at ``output``.
 
-    Records get a unique ``row_no``, and a ``position`` that sorts them in reading order.
+    Columns are matched by header name. A file that lacks one goes to the quarantine whole, and is
+    listed in ``<output>/rejected_files``. Records get a unique ``row_no``, and a ``position`` that
+    sorts them in reading order.
     """
-    lines = csv.read_lines(spark, path).withColumn("row_no", F.col("position.line"))
-    return store_upload(lines, schema, output)
+    lines, rejected = headers.read_by_header(spark, path, list(schema))
+    Output(spark, f"{output}/rejected_files").write(rejected)
+    return store_upload(lines.withColumn("row_no", F.col("position.line")), schema, output)
+
+
+def load_inferred(
+    spark: SparkSession, path: str, output: str, dates: Sequence[str] = ()
+) -> DataFrame | None:
+    """Write CSV files as one table whose names come from the header and types from the values.
+
+    Only the columns in ``dates`` can be dates, and a column without values is a double. Every line
+    of the right shape is loaded. Without any header there is no table.
+    """
+    if not (schema := headers.infer_schema(spark, path, dates, empty_type="double")):
+        return None
+    lines, _ = headers.read_by_header(spark, path, list(schema))
+    return Output(spark, output).write(csv.good_records(csv.parse_lines(lines, schema)))
 
 
 def validation_report(uploads: Mapping[str, Upload]) -> DataFrame:

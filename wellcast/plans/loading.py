@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wellcast import waterpoints as wp
 from wellcast.jobs import ingest, merging
 from wellcast.jobs.submission import write_submission
+from wellcast.operators.profile import column_summary
 from wellcast.operators.reshape import stack
 from wellcast.session import concurrently, on_all_cores, scratch_path
 from wellcast.sources import csv
@@ -54,6 +55,21 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv.infer_types(lines, list(wp.RECORD), dates=["date_recorded"], by=["file_name"])
 
 
+def csv_load_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the three uploads without a schema, and sum up each column of the typed tables."""
+    folder = scratch_path(spark, "inferred")
+
+    def load(name: str) -> DataFrame:
+        # Sorted, each file's header comes to lie in its first part.
+        lines = read_table(spark, data_dir, name).orderBy("line_no")
+        files = csv.write_files(lines, f"{folder}/{name}-files")
+        table = ingest.load_inferred(spark, files, f"{folder}/{name}", dates=["date_recorded"])
+        summary = column_summary(table or spark.range(0).select())
+        return summary.select(F.lit(name).alias("table_name"), "*")
+
+    return stack(concurrently(spark, [partial(load, name) for name in UPLOADS]))
+
+
 def csv_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every uploaded line that cannot be loaded, with the reason and the column."""
 

@@ -89,6 +89,22 @@ def write_in_order(lines: DataFrame, path: str) -> str:
     return path
 
 
+def raw_fields(line: Column) -> Column:
+    """However many fields a line has, still in their quotes; null if its quoting is broken."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), fields)
+
+
+def split_line(line: Column) -> Column:
+    """The same fields without their quotes."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inside).otherwise(field)
+
+    return F.transform(raw_fields(line), unquoted)
+
+
 def parse_value(field: Column, data_type: str) -> Column:
     """The field as a value of the type, or null if it does not fit."""
     if data_type == "string":
@@ -105,6 +121,9 @@ def parse_lines(lines: DataFrame, schema: Schema, key: str | None = None) -> Dat
     Empty lines and headers are dropped. The reason is null for a good line; otherwise it is the
     first of ``shape`` (broken quoting or a wrong number of fields), ``missing_id`` (no value for
     ``key``) and ``bad_value`` (a field that does not fit its type; the leftmost one is named).
+
+    Lines that have a ``layout``, from :mod:`wellcast.sources.headers`, are read by it. If it lacks
+    a column, their reason is ``missing_column``.
     """
     names = list(schema)
 
@@ -115,18 +134,21 @@ def parse_lines(lines: DataFrame, schema: Schema, key: str | None = None) -> Dat
     def verdict(fields: Column, record: Column) -> Column:
         keyless = fields[names.index(key)].isNull() if key else F.lit(False)
         faults = [(fields.isNull(), "shape", None), (keyless, "missing_id", key)]
+        if "layout" in lines.columns:
+            missing = F.get("layout.missing_columns", 0)
+            faults.insert(0, (missing.isNotNull(), "missing_column", missing))
         faults += [
             (record[name].isNull() & fields[i].isNotNull(), "bad_value", name)
             for i, name in enumerate(names)
             if schema[name] != "string"
         ]
-        fault = first_case((found, F.lit([reason, name])) for found, reason, name in faults)
+        fault = first_case((found, F.array(*map(F.lit, details))) for found, *details in faults)
         return F.struct(record.alias("record"), fault.alias("_fault"))
 
     # Catalyst would copy a projected expression into every later filter that uses it. It leaves
     # the output of a generator alone, so each line is cut and converted only once.
-    judged = _unskipped(lines, names).select("*", F.inline(F.array(let(_fields(names), judge))))
-    fault = F.col("_fault")
+    verdicts = F.inline(F.array(let(_fields(lines, names), judge)))
+    judged, fault = _unskipped(lines, names).select("*", verdicts).drop("layout"), F.col("_fault")
     return judged.withColumns({"reason": fault[0], "column_name": fault[1]}).drop("_fault")
 
 
@@ -155,7 +177,7 @@ def infer_types(
     fitting = [(parse_value(field, kind).isNotNull(), kind) for kind in VALUE_PATTERNS]
     narrowest = first_case([*obvious, *fitting], "string")
     cells = _unskipped(lines, names).select(
-        *by, F.posexplode_outer(_fields(names)).alias("column_no", "field")
+        *by, F.posexplode_outer(_fields(lines, names)).alias("column_no", "field")
     )
     kinds = cells.dropna(subset=["column_no"]).select(*by, "column_no", narrowest.alias("kind"))
 
@@ -176,16 +198,8 @@ def infer_types(
     return summary.drop("column_no")
 
 
-def infer_schema(spark: SparkSession, path: str, dates: Sequence[str] = ()) -> dict[str, str]:
-    """The schema of CSV files with headers, from a pass over all their lines."""
-    names = spark.read.options(header=True, recursiveFileLookup=True, **DIALECT).csv(path).columns
-    inferred = infer_types(read_lines(spark, path), names, dates).collect()
-    types = {row.column_name: row.inferred_type for row in inferred if row.n_filled}
-    return {name: types.get(name, "string") for name in names}
-
-
 def read_csv(spark: SparkSession, path: str, schema: Schema, key: str | None = None) -> DataFrame:
-    """``file_name`` and the typed columns of every good line of CSV files with headers."""
+    """``file_name`` and the typed columns of every good line of files in the schema's order."""
     return good_records(parse_lines(read_lines(spark, path), schema, key), "file_name")
 
 
@@ -208,14 +222,23 @@ def read_written_csv(spark: SparkSession, path: str, schema: Schema) -> DataFram
 
 
 def _unskipped(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    return lines.filter(~F.col("line_text").isin("", ",".join(names)))
+    header = F.lit(",".join(names))
+    if "layout" in lines.columns:
+        header = F.coalesce("layout.header", header)
+    return lines.filter(~F.col("line_text").isin("", header))
 
 
-def _fields(names: Sequence[str]) -> Column:
+def _fields(lines: DataFrame, names: Sequence[str]) -> Column:
     """A line's unquoted fields, with null for a missing value. A line of bad shape has none."""
     line = F.col("line_text")
     has_shape = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(names) - 1}}}+\z")
     cut = F.from_csv(line, ddl(dict.fromkeys(names, "string")), DIALECT)
-    texts = let(cut, lambda fields: F.array(*[fields[name] for name in names]))
-    with_nulls = F.transform(texts, lambda text: F.when(~text.isin(*NULL_TOKENS), text))
-    return F.when(has_shape, with_nulls)
+    texts = F.when(has_shape, let(cut, lambda fields: F.array(*[fields[name] for name in names])))
+
+    def by_layout(fields: Column) -> Column:
+        picked = F.transform("layout.places", lambda place: F.get(fields, place.cast("int")))
+        return F.when(F.size(fields) == F.col("layout.n_fields"), picked)
+
+    if "layout" in lines.columns:
+        texts = F.when(F.col("layout").isNull(), texts).otherwise(let(split_line(line), by_layout))
+    return F.transform(texts, lambda text: F.when(~text.isin(*NULL_TOKENS), text))
