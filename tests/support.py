@@ -1,6 +1,7 @@
 """Helpers for comparing results."""
 
 import math
+from pathlib import Path
 
 import duckdb
 
@@ -50,6 +51,13 @@ def assert_matches_sql(table, data_dir, sql, tolerance=1e-12):
     assert_rows(table, expected, tolerance)
 
 
+def assert_declared_columns(query, table):
+    """A ready-made query's columns have the names and types that its users rely on."""
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    declared = dict(line.split(": ") for line in lines).get(query.__name__)
+    assert declared in (None, ", ".join(f"{name} {kind}" for name, kind in table.dtypes))
+
+
 def final_plan(table):
     """Run a DataFrame, and return the physical plan that adaptive execution settled on."""
     table.collect()

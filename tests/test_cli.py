@@ -30,6 +30,7 @@ def run(command, paths):
     ("command", "shown"),
     [
         ("load CSV OUT", "n_bad_lines"),
+        ("load-inferred LABEL_CSV OUT", "non functional"),
         ("clean RECORDS OUT", "estimated"),
         ("submit CSV LABEL_CSV CSV OUT --learner tree --single-file", "non functional"),
         ("merge-upload CSV OUT --start-from RECORDS", "kept"),
@@ -49,7 +50,7 @@ def test_command_shows_its_result(paths, capsys, command, shown):
 
 
 def test_training_and_scoring_are_separate_commands(spark, paths):
-    run("train RECORDS LABELS MODEL --learner tree", paths)
+    run("train RECORDS LABELS MODEL --learner tree --first-rows 500", paths)
     run("score RECORDS MODEL OUT", paths)
     assert Output(spark, paths["OUT"]).read().count() == 600
 

@@ -1,9 +1,11 @@
 """The model queries with their real settings, judged on records that they have not seen."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from tests.support import run_sql
+from tests.support import assert_declared_columns, run_sql
 from wellcast import waterpoints as wp
 from wellcast.plans import modelling, modelling_sql, preparation, streams
 from wellcast.plans.catalog import equivalent_sql, ready_made_queries
@@ -92,6 +94,12 @@ def test_the_network_converges(spark, medium_dir, shape):
     assert history[-1].loss < min(history[0].loss, 0.8 * uninformed)
 
 
+def test_a_quick_run_learns_from_the_first_rows_and_predicts_all(spark, study, medium_dir, shape):
+    first = sorted(study.training.select("row_no").collect())[:100]
+    assert sorted(replace(study, first_rows=100).training.select("row_no").collect()) == first
+    assert modelling.quick_run(spark, medium_dir).count() == shape["test"].n_rows
+
+
 def test_a_deep_tree_overfits(spark, medium_dir, guessing):
     result = modelling.train_accuracy(spark, medium_dir)
     accuracy = dict(result.select("split", "accuracy").collect())
@@ -107,7 +115,7 @@ def test_a_middling_depth_wins_the_sweep(spark, medium_dir, guessing):
 
 def test_boosting_learns_at_every_depth(spark, medium_dir, guessing):
     trials = modelling.boosting_sweep(spark, medium_dir).collect()
-    assert [trial.max_depth for trial in trials] == [2, 15, 30, 50]
+    assert [trial.max_depth for trial in trials] == [2, 5, 15, 30]
     assert sum(trial.is_best for trial in trials) == 1
     assert all(trial.accuracy > guessing + 0.15 for trial in trials)
 
@@ -159,5 +167,7 @@ def test_uploaded_dry_points_are_submitted_as_broken(spark, medium_dir):
 
 @pytest.mark.parametrize("query", WITHOUT_SQL)
 def test_empty_tables_break_no_query(spark, empty_dir, query):
-    for row in query(spark, empty_dir).collect():
+    result = query(spark, empty_dir)
+    assert_declared_columns(query, result)
+    for row in result.collect():
         assert row.asDict().get("accuracy") is None

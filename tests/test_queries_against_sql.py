@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_declared_columns, assert_matches_sql
 from wellcast.plans import exploration
 from wellcast.plans.catalog import equivalent_sql, ready_made_queries
 from wellcast.session import concurrently
@@ -17,6 +17,7 @@ TOLERANCES = {exploration.corr_matrix: 1e-9, exploration.wide_target_correlation
 
 def check(spark, query, data_dir):
     result = query(spark, data_dir)
+    assert_declared_columns(query, result)
     assert_matches_sql(result, data_dir, equivalent_sql(query), TOLERANCES.get(query, 1e-12))
 
     plan = result._jdf.queryExecution().executedPlan().toString()

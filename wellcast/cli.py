@@ -5,17 +5,18 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wellcast import waterpoints as wp
-from wellcast.jobs import analysis, cleaning, ingest, merging, submission, training
+from wellcast.jobs import analysis, cleaning, ingest, merging, selection, submission, training
 from wellcast.plans.catalog import ready_made_queries
 from wellcast.session import build_session
-from wellcast.sources import csv
+from wellcast.sources import headers
 from wellcast.sources.outputs import Output
-from wellcast.sources.tables import Schema, SchemaError, ddl, require_schema
+from wellcast.sources.tables import Schema, SchemaError, require_schema
 from wellcast.streaming import monitors, records
 from wellcast.streaming.runner import StreamJob, line_stream, table_stream
 from wellcast.study import Study
@@ -68,6 +69,11 @@ def _load(spark: SparkSession, given: Arguments) -> DataFrame:
     return ingest.load_and_validate(spark, {"upload": given.records_csv}, given.output)
 
 
+def _load_inferred(spark: SparkSession, given: Arguments) -> DataFrame | None:
+    """Load any CSV files into a table, with names from the header and types from the values."""
+    return ingest.load_inferred(spark, given.csv, given.output, given.dates)
+
+
 def _clean(spark: SparkSession, given: Arguments) -> DataFrame:
     """Write repaired records, and show what was repaired."""
     cleaned = cleaning.clean_records(_table(spark, given.records, wp.STORED_RECORD))
@@ -76,12 +82,21 @@ def _clean(spark: SparkSession, given: Arguments) -> DataFrame:
 
 def _train(spark: SparkSession, given: Arguments) -> None:
     """Learn from all labelled records and save the model."""
-    study = Study(
-        _table(spark, given.records, wp.STORED_RECORD), _table(spark, given.labels, wp.STORED_LABEL)
-    )
+    study = replace(_study(spark, given), first_rows=given.first_rows)
     training.train_model(study, given.model, LEARNERS[given.learner])
 
 
+def _compare(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Show the best holdout accuracy of each model family."""
+    return replace(_study(spark, given), first_rows=given.first_rows).compare_models()
+
+
+def _submit_best(spark: SparkSession, given: Arguments) -> DataFrame:
+    """Clean, choose the best model on a validation set, and write its submission."""
+    study, unlabelled = _study(spark, given), _table(spark, given.unlabelled, wp.STORED_RECORD)
+    return selection.submit_best_model(study.records, study.labels, unlabelled, given.output)
+
+
 def _score(spark: SparkSession, given: Arguments) -> DataFrame:
     """Write a saved model's predictions for a table of records."""
     return training.score_records(_table(spark, given.records), given.model, given.output)
@@ -91,7 +106,7 @@ def _merge_upload(spark: SparkSession, given: Arguments) -> DataFrame:
     """Merge CSV records into a table with one current record per water point."""
     if given.start_from and not Output(spark, given.table).exists():
         merging.store_records(_table(spark, given.start_from, wp.STORED_RECORD), given.table)
-    lines = csv.read_lines(spark, given.records_csv)
+    lines, _ = headers.read_by_header(spark, given.records_csv, list(wp.RECORD))
     merged = merging.merge_upload(lines, "position", given.table, f"{given.table}/uploads")
     return merged.groupBy("action").count()
 
@@ -124,9 +139,8 @@ def _stream_validate(spark: SparkSession, given: Arguments) -> StreamJob:
 def _stream_pair(spark: SparkSession, given: Arguments) -> StreamJob:
     """Pair arriving records with arriving labels."""
     inputs = [(given.records, wp.STORED_RECORD), (given.labels, wp.STORED_LABEL)]
-    so_far = Study(*[spark.read.schema(ddl(schema)).parquet(path) for path, schema in inputs])
     arrivals = [table_stream(spark, path, schema) for path, schema in inputs]
-    return records.pair_with_labels(*arrivals, so_far, given.output)
+    return records.pair_with_labels(*arrivals, given.output)
 
 
 def _stream_score(spark: SparkSession, given: Arguments) -> StreamJob:
@@ -152,6 +166,12 @@ def _stream_accuracy(spark: SparkSession, given: Arguments) -> StreamJob:
     return monitors.track_accuracy(scores, labels, given.output)
 
 
+def _study(spark: SparkSession, given: Arguments) -> Study:
+    return Study(
+        _table(spark, given.records, wp.STORED_RECORD), _table(spark, given.labels, wp.STORED_LABEL)
+    )
+
+
 def _table(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
     """A Parquet table, or what another command wrote. Of an upload, only the good records."""
     written = Output(spark, path)
@@ -174,11 +194,17 @@ def _parser() -> argparse.ArgumentParser:
 
     add("analyse", _analyse, "data_dir", "output")
     add("load", _load, "records_csv", "output")
+    inferred = add("load-inferred", _load_inferred, "csv", "output")
+    inferred.add_argument("--dates", nargs="*", default=(), help="the columns that hold dates")
     add("clean", _clean, "records", "output")
     submit = add("submit", _submit, "training_csv", "labels_csv", "test_csv", "output")
     submit.add_argument("--single-file", action="store_true", help="write one file, not parts")
-    for command in (submit, add("train", _train, "records", "labels", "model")):
+    train = add("train", _train, "records", "labels", "model")
+    for command in (submit, train):
         command.add_argument("--learner", choices=LEARNERS, default="forest")
+    for command in (train, add("compare", _compare, "records", "labels")):
+        command.add_argument("--first-rows", type=int, help="a quick run: learn from so many rows")
+    add("submit-best", _submit_best, "records", "labels", "unlabelled", "output")
     add("score", _score, "records", "model", "output")
 
     for command in (

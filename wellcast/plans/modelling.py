@@ -15,18 +15,20 @@ from pyspark.sql import functions as F
 from wellcast import waterpoints as wp
 from wellcast.functions.hashing import stable_fold
 from wellcast.functions.labels import class_name, only_flag, per_class, threshold_scores
-from wellcast.jobs import analysis, submission, training
+from wellcast.jobs import analysis, selection, submission, training
 from wellcast.models import neighbours, tuning
 from wellcast.models.network import training_history
+from wellcast.models.store import save_model
+from wellcast.models.trees import DecisionTree
 from wellcast.plans.loading import unpack_upload
-from wellcast.session import concurrently, scratch_path, small_table
+from wellcast.session import concurrently, on_all_cores, scratch_path, small_table
 from wellcast.sources import csv
 from wellcast.sources.outputs import Output
 from wellcast.sources.tables import read_table
 from wellcast.study import Study
 
-# The share of the records for which the cheaper neighbour search must be exact.
-EXACT_SHARE = 0.9
+# The cells besides its own that the cheaper neighbour search visits for a record.
+EXTRA_CELLS = 2
 
 
 def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +36,12 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study.open(spark, data_dir).predict_holdout(wp.TREE)
 
 
+def quick_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the whole holdout with a shallow tree that has seen only the first training rows."""
+    study = replace(Study.open(spark, data_dir), first_rows=wp.QUICK_RUN_ROWS)
+    return study.predict_holdout(wp.TREE)
+
+
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the holdout with the random forest."""
     return Study.open(spark, data_dir).predict_holdout(wp.FOREST)
@@ -75,7 +83,7 @@ def knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the nearest training records of each holdout record, for less than the exact cost."""
     study = Study.open(spark, data_dir)
     found = neighbours.nearest_neighbours(
-        study.holdout, study.training, study.problem, wp.NEIGHBOURS.k, EXACT_SHARE
+        study.holdout, study.training, study.problem, wp.NEIGHBOURS.k, EXTRA_CELLS
     )
     return found.select(
         "row_no",
@@ -155,7 +163,7 @@ def kfold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """A deep tree's accuracy on its own training rows and on the holdout: its overfitting."""
     study = Study.open(spark, data_dir)
-    model = study.fit(replace(wp.TREE, max_depth=max(wp.TREE_DEPTHS)))
+    model = study.fit(DecisionTree(max(wp.TREE_DEPTHS)))
     sides = {"train": study.training, "test": study.holdout}
     trials = concurrently(spark, [partial(tuning.judge, model, r, s) for s, r in sides.items()])
     rows = [(t.setting, t.n_rows, t.n_correct, t.accuracy) for t in trials]
@@ -203,6 +211,26 @@ def csv_to_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return submission.csv_to_submission(spark, *paths, scratch_path(spark, "submission"))
 
 
+def best_model_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the records, choose the best model on a validation set, and submit its predictions."""
+    names = "training_values", "training_labels", "test_values"
+    tables = [read_table(spark, data_dir, name) for name in names]
+    return selection.submit_best_model(*tables, scratch_path(spark, "best-model"))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the uploads and reports, retrain the forest, and put it to use if it does better."""
+    folder, stored = scratch_path(spark, "retraining"), Study.open(spark, data_dir)
+    names = "upload_training_lines", "upload_label_lines", "status_reports"
+    arrivals = [on_all_cores(read_table(spark, data_dir, name)) for name in names]
+    steps = [
+        lambda: save_model(spark, stored.forest, f"{folder}/model"),
+        lambda: selection.merge_new_data(stored, *arrivals, folder),
+    ]
+    _, current = concurrently(spark, steps)
+    return selection.retrain_and_promote(current, f"{folder}/model", folder)
+
+
 def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis, and list the results that it wrote."""
     return analysis.run_analysis(spark, data_dir, scratch_path(spark, "analysis"))

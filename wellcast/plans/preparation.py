@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wellcast import waterpoints as wp
 from wellcast.functions import dates
 from wellcast.functions.labels import class_flags, numbered
-from wellcast.jobs import training
+from wellcast.jobs import export, training
 from wellcast.operators.encoding import Vocabulary, sparse_indicators, vocabulary_table
 from wellcast.operators.features import FeatureEncoder
 from wellcast.operators.profile import value_counts
@@ -69,6 +69,13 @@ def one_hot_all_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return sparse_indicators(records, vocabulary, wp.TEXT_COLUMNS, ["row_no", "id"])
 
 
+def named_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write training and scoring features with a named 0/1 column for each category value."""
+    tables = {n: read_table(spark, data_dir, n) for n in ("training_values", "test_values")}
+    vocabulary = Vocabulary.fit(tables["training_values"], wp.FEATURES.categories)
+    return export.export_features(tables, vocabulary, scratch_path(spark, "features"))
+
+
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features of the records to score, scaled by the training records' ranges."""
     scaled = wp.FEATURES.scaled(Ranges.fit(_records(spark, data_dir), wp.FEATURES.doubles()))
