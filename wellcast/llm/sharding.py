@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellcast.functions.hashing import shuffle_key
-from wellcast.functions.values import look_up
 from wellcast.llm.arrays import offsets_of
 from wellcast.llm.storage import store
 from wellcast.session import scratch_path
@@ -66,17 +65,17 @@ def shuffle_table(
     def route(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         dealt = lru_cache(2)(lambda number: deal(number, part_starts, piece_sizes, seed))
         for batch in batches:
-            numbers, positions = (column.to_numpy() for column in batch)
-            pieces = np.zeros(len(numbers), np.int64)
-            for number in np.unique(numbers).tolist():
-                pieces[numbers == number] = dealt(number)[positions[numbers == number]]
-            fields = [shards[pieces], first_slots[pieces], part_starts[numbers] + positions]
+            keys, positions = (column.to_numpy() for column in batch)
+            pieces, origins = np.zeros((2, len(keys)), np.int64)
+            for key in np.unique(keys).tolist():
+                number, own = part_numbers[key], keys == key
+                pieces[own] = dealt(number)[positions[own]]
+                origins[own] = part_starts[number] + positions[own]
+            fields = [shards[pieces], first_slots[pieces], origins]
             yield pa.StructArray.from_arrays(fields, ["shard", "first_slot", "origin"])
 
-    number = look_up(F.xxhash64(part), part_numbers, "bigint", "int")
-    routed = rows.select(
-        F.struct("*").alias("row"), route(number, place["row_index"] % part_rows).alias("route")
-    ).select("row", "route.*")
+    routes = route(F.xxhash64(part), place["row_index"] % part_rows)
+    routed = rows.select(F.struct("*").alias("row"), routes.alias("route")).select("row", "route.*")
     arrival = Window.partitionBy("shard", "first_slot").orderBy(shuffle_key(F.col("origin"), seed))
     slot = F.col("first_slot") + F.row_number().over(arrival) - 1
     placed = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))

@@ -11,13 +11,13 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from wellcast.session import scratch_path
+from wellcast.session import changed_settings, scratch_path
 from wellcast.sources import files
 
 # Computes a table once, and returns it as read back from shared storage.
 Keep = Callable[[DataFrame], DataFrame]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -26,12 +26,8 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     The table takes the place of its lineage, so the shuffle files behind it are released at once.
     """
     spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with changed_settings(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellcast.functions.values import look_up
+from wellcast.functions.values import constant_array
 from wellcast.llm.arrays import offsets_of, rows_in, text_slices
 from wellcast.llm.storage import create_file, fresh_name, open_file, store, workspace
 from wellcast.llm.token_files import ShardReader, format_shard
@@ -69,9 +69,9 @@ class TokenStore:
         with workspace(spark, "token-store") as keep:
             written = keep(texts.mapInArrow(write_shards, _WRITTEN))
             # Each task has counted its own tokens from 0. There is one total for each task.
-            totals = dict(sorted(written.groupBy("task").sum("n_tokens").collect()))
-            before = dict(zip(totals, offsets_of(list(totals.values())).tolist()))
-            start = F.col("start") + look_up(F.col("task"), before, "int", "bigint")
+            totals = dict(written.groupBy("task").sum("n_tokens").collect())
+            before = offsets_of([totals.get(task, 0) for task in range(max(totals, default=0))])
+            start = F.col("start") + constant_array(before.tolist(), "bigint")[F.col("task")]
             store(written.withColumn("start", start).drop("task"), f"{folder}/manifest")
         return cls(spark, folder)
 
