@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from wellcast.functions.hashing import shuffle_key
 from wellcast.llm.arrays import offsets_of, utf8_bytes
+from wellcast.operators.sampling import sample_at_most
 from wellcast.operators.skew import MAX_BROADCAST_ROWS
+from wellcast.session import materialize
 
 CHUNK_BYTES = 128
 # Chunks overlap by more than a filter's width, so every run of that many bytes lies within one.
@@ -62,15 +64,14 @@ class QualityModel:
         """
         if not 0 < max_rows <= MAX_BROADCAST_ROWS:
             raise ValueError(f"The sample must have between 1 and {MAX_BROADCAST_ROWS} rows.")
-        draw = shuffle_key(F.col("doc_id"), seed)
-        chosen = (
+        labelled = materialize(
             labels.filter(F.col(label).isin(0, 1))
             .groupBy("doc_id")
             .agg(F.avg(label).alias("target"))
-            .join(docs.select("doc_id"), "doc_id", "left_semi")
-            .orderBy(draw)
-            .limit(max_rows)
+            .join(docs.select("doc_id").distinct(), "doc_id")
         )
+        chosen = sample_at_most(labelled, max_rows, labelled.count(), "doc_id", seed)
+        draw = shuffle_key(F.col("doc_id"), seed)
 
         @F.arrow_udf("binary")
         def spread_chunks(texts: pa.Array) -> pa.Array:
