@@ -39,7 +39,7 @@ def guessing(shape):
     [
         (modelling.decision_tree, True),
         (modelling.random_forest, True),
-        (modelling.boosted_multiclass, True),
+        pytest.param(modelling.boosted_multiclass, True, marks=pytest.mark.slow),
         (modelling.boosted_ovr, False),
         (modelling.neural_net, False),
     ],
@@ -56,6 +56,12 @@ def test_holdout_predictions_beat_guessing(spark, medium_dir, shape, guessing, q
     assert result["predicted"].tolist() == expected.tolist()
 
 
+def test_long_boosting_beats_guessing_early_on(spark, medium_dir, shape, guessing, monkeypatch):
+    monkeypatch.setattr(wp, "LONG_BOOSTING", replace(wp.LONG_BOOSTING, n_iterations=30))
+    query = modelling.boosted_multiclass
+    test_holdout_predictions_beat_guessing(spark, medium_dir, shape, guessing, query, True)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "medium_dir", "awkward_dir"])
 def test_tree_nodes_count_the_rows_that_their_tests_send_there(spark, request, tables):
     study = Study.open(spark, request.getfixturevalue(tables))
