@@ -4,6 +4,9 @@
 
 ``DATA_DIR`` holds the tables ``documents`` and ``benchmark``. Every stage is written as Parquet and
 read again by the next, so no stage is computed twice and a lost executor costs only its own tasks.
+
+In every stage, texts of any length count whole, an empty table gives an empty one, and other
+columns play no part. All but the last stage return rows unchanged, with all their columns.
 """
 
 from __future__ import annotations
@@ -27,30 +30,47 @@ MIN_LANGUAGE_SCORE = 0.066
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that resemble none of the languages that ``lang`` names in the corpus."""
+    """Drop the texts that resemble none of the languages that ``lang`` names in the corpus.
+
+    Null texts and those without a letter go. A row with a null ``lang`` teaches nothing but is
+    judged like any other, so if no row has one, all go. Repeated rows share their fate.
+    """
     docs = on_all_cores(docs)
     return LanguageModel.fit(docs).keep_identified(docs, MIN_LANGUAGE_SCORE)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents that share four fifths of their five-word shingles."""
+    """Keep the first of the documents that share four fifths of their five-word shingles.
+
+    Exactly four fifths is enough. Repeated rows become one, a null id comes last, and texts without
+    words are no copies of anything.
+    """
     return drop_near_copies(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark.
+
+    Null and empty texts or items match nothing. Repeated rows share their fate.
+    """
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources reach their weights; shuffled."""
+    """Take each document up to three times, so that the sources reach their weights; shuffled.
+
+    Null is a source of its own. Texts without words are not taken, and repeated rows go together.
+    """
     return Mix.plan(docs, cycling_weights(docs)).documents(with_places=False)
 
 
 def write_token_ids(
     spark: SparkSession, docs: DataFrame, sf_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Write the ids in the shuffled order of the mix, and list every copy that the files hold."""
+    """Write the ids in the shuffled order of the mix, and list every copy that the files hold.
+
+    A null or empty text is the end id alone. Repeated rows and null ids are written like others.
+    """
     return write_and_list_tokens(docs, sort=False, folder=folder)
 
 
