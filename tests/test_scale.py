@@ -113,7 +113,8 @@ def test_whole_records_are_counted_by_a_digest(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [exploration.pair_density, exploration.wide_target_correlation, exploration.best_splits]
+    "query",
+    [exploration.pair_density, exploration.wide_target_correlation, exploration.best_splits],
 )
 def test_labels_are_not_joined_a_second_time(spark, small_dir, query):
     assert "FileScan" not in final_plan(query(spark, small_dir))

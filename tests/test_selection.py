@@ -39,13 +39,13 @@ def test_the_winner_on_the_validation_set_is_submitted(spark, study, small_dir,
 
 def test_reports_beat_uploaded_labels_which_beat_stored_ones(spark, tmp_path):
     working, repair, broken = wp.CLASSES
-    uploaded = enumerate(["2,non functional", "2,functional", "3,non functional", "4,NA", "1,a,b"])
+    lines = enumerate(["2,non functional", "2,functional", "3,non functional", "4,NA", "1,a,b"])
     report = {"report_id": 1, "id": 3, "status_group": repair, "reported_at": 0}
     tables = {
         "training_values": [made_up.record(n) for n in range(1, 5)],
         "training_labels": [{"row_no": -n, "id": n, "status_group": working} for n in range(1, 6)],
         "upload_training_lines": [{"line_no": 1, "file_name": "a", "line_text": "5" + "," * 23}],
-        "upload_label_lines": [{"line_no": n, "file_name": "b", "line_text": t} for n, t in uploaded],
+        "upload_label_lines": [{"line_no": n, "file_name": "b", "line_text": t} for n, t in lines],
         "status_reports": [report],
     }
     folder = made_up.write_tables(tmp_path, tables)

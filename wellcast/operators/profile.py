@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType
 from wellcast.functions.values import first_case, look_up
 from wellcast.operators.ordering import running_sums
 from wellcast.operators.reshape import category_cells, number_cells, summarize_columns
-from wellcast.operators.sketches import in_lanes, merge_quantiles, quantile_steps
+from wellcast.operators.sketches import in_lanes, quantile_steps
 from wellcast.session import small_table
 from wellcast.sources.tables import quoted
 
