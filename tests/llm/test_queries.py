@@ -7,7 +7,14 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, edited, prose, read_rows, with_clashing_columns, write_tables
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    edited,
+    prose,
+    read_rows,
+    with_clashing_columns,
+    write_tables,
+)
 from tests.support import assert_rows
 from wellcast.llm import queries, queries_sql
 from wellcast.llm.tokenizing import vocabulary_path

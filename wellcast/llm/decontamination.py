@@ -3,8 +3,8 @@
 A window is a run of as many shingles as an item has. Its SimHash (Charikar, 2002) is looked up in a
 multi-index of the items of that size (Norouzi et al., 2012), which is sure to return every item
 within the Hamming radius. A candidate counts if its exact weighted Jaccard similarity reaches the
-threshold. A shingle weighs the bytes of its words each time it occurs, so that runs of short, common
-words count for little.
+threshold. A shingle weighs the bytes of its words each time it occurs, so that runs of short,
+common words count for little.
 
 A window in which too little weight occurs anywhere in the benchmark would fail that last test with
 any item. Such windows are not fingerprinted, which saves most of the work and changes no result.
@@ -186,7 +186,7 @@ class BenchmarkIndex:
     def _candidates(
         self, hashes: np.ndarray, weights: np.ndarray, known: np.ndarray
     ) -> Iterator[tuple[int, int, int]]:
-        """The windows of one text, from its start on, each with an item that its SimHash is near."""
+        """The windows of one text in order, each with an item that its SimHash is near."""
         weight_before, known_before = offsets_of(weights), offsets_of(weights * known)
         ahead = np.minimum(np.arange(len(hashes)) + self._window_sizes[-1], len(hashes))
         hopeful = np.flatnonzero(known_before[ahead] > known_before[:-1])
