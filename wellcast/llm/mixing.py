@@ -107,7 +107,7 @@ class Mix:
         )
 
     def usage(self) -> DataFrame:
-        """Per row of ``docs``: its ``size``, its source's figures, and the words ``taken`` of it."""
+        """Per row of ``docs``: its ``size``, its source's figures, and the words ``taken``."""
         copies = self.placements.groupBy("source", "draw").agg(
             F.count("*").alias("n_copies"), F.sort_array(F.collect_list("shard")).alias("shards")
         )
