@@ -24,6 +24,7 @@ from wellcast.llm.arrays import batches_of, rows_in
 from wellcast.llm.capture_index import CAPTURE, CaptureIndex, escape_url, url_key
 from wellcast.llm.storage import create_file, fresh_name, open_file, store_scratch, workspace
 from wellcast.operators.skew import join_narrow
+from wellcast.session import shuffle_partitions
 from wellcast.sources import files
 
 RECORD = pa.schema(
@@ -112,9 +113,10 @@ class WebArchive:
                     yield from batches_of(map(_parse_record, map(gzip.decompress, members)), RECORD)
 
         run = F.shiftright("offset", _RUN_BITS).alias("run")
+        # Without a stated number, Spark would merge these small rows that each cause a large read.
         return (
             captures.select("file", run, "offset", "length")
-            .repartition("file", "run")
+            .repartition(shuffle_partitions(self.spark), "file", "run")
             .sortWithinPartitions("file", "offset")
             .mapInArrow(read_ranges, from_arrow_schema(RECORD))
         )
