@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+from array import array
 from collections.abc import Callable
 from itertools import batched, pairwise
 from pathlib import Path
@@ -38,8 +39,11 @@ _WORD_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 
-# These bound what a worker remembers, to about 200 MB.
-_MAX_KNOWN_WORDS = 2**20
+# Latin-1 letters, which have one plain lower case each, and perhaps a closing mark.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+
+# These bound what a worker remembers, to about 130 MB.
+_MAX_KNOWN_WORDS = 690_000
 _MAX_KNOWN_LENGTH = 32
 
 
@@ -114,20 +118,16 @@ class _PipelineEncoder:
         self._tokenizer = Tokenizer.from_str(source)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_by_word = _works_word_by_word(json.loads(source))
+        settings = json.loads(source)
+        self._word_by_word = _works_word_by_word(settings)
+        self._ignores_form = _ignores_case_and_closing_marks(settings)
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where it cannot change the ids, each different word goes through the tokenizer once."""
         if not self._word_by_word:
             return _encode_each(texts, lambda text: self._encoding(text).ids)
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        packed, which = self._ids_of_words(coded.dictionary.to_pylist()), coded.indices.to_numpy()
-        n_ids = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        places = ranges(offsets_of(n_ids)[which], n_ids[which])
-        offsets = offsets_of(n_ids[which])[offsets_of(words.value_lengths().to_numpy())]
-        return np.frombuffer(b"".join(packed), np.uint32)[places], offsets
+        return _through_words(texts, self._encode_forms if self._ignores_form else self._recall)
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         return tuple(np.array(self._encoding(text).offsets, np.int64).reshape(-1, 2).T)
@@ -136,35 +136,77 @@ class _PipelineEncoder:
         split = isinstance(text, list)
         return self._tokenizer.encode(text, is_pretokenized=split, add_special_tokens=False)
 
-    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+    def _encode_forms(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode ``Word,`` as ``word ,``, so that all forms of a word share its ids."""
+        bare = pc.utf8_lower(words)
+        for mark in ".,":
+            bare = pc.replace_substring(bare, mark, f" {mark}")
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        return _through_words(pc.if_else(is_plain, bare, words), self._recall)
+
+    def _recall(self, different_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = different_words.to_pylist()
         packed = list(map(self._known.get, words))
+        unknown = [place for place, ids in enumerate(packed) if ids is None]
+        for place, ids in zip(unknown, self._encode_words([words[place] for place in unknown])):
+            packed[place] = ids
+            if len(self._known) < _MAX_KNOWN_WORDS and len(words[place]) <= _MAX_KNOWN_LENGTH:
+                self._known[words[place]] = ids
+        offsets = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed))) // 4
+        return np.frombuffer(b"".join(packed), np.uint32), offsets
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The packed ids of each word. The steps before the model leave a bare word as it is."""
+        merge, packed = self._tokenizer.model.tokenize, [None] * len(words)
+        if self._ignores_form:
+            for place, word in enumerate(words):
+                if word.isascii() and word.isalpha() and word.islower():
+                    packed[place] = array("I", [token.id for token in merge(word)]).tobytes()
         for places in batched([place for place, ids in enumerate(packed) if ids is None], 512):
             encoding = self._encoding([words[place] for place in places])
-            ids = np.array(encoding.ids, np.uint32).tobytes()
+            ids = array("I", encoding.ids).tobytes()
             bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(places) + 1))
             for place, (start, stop) in zip(places, pairwise(bounds.tolist())):
                 packed[place] = ids[start:stop]
-                if len(self._known) < _MAX_KNOWN_WORDS and len(words[place]) <= _MAX_KNOWN_LENGTH:
-                    self._known[words[place]] = packed[place]
         return packed
 
 
-def _works_word_by_word(settings: dict) -> bool:
-    """Whether a text's ids are known to be those of its runs between white space, end to end."""
+def _steps(settings: dict, name: str, nested: str) -> list[dict]:
+    return step.get(nested, [step]) if (step := settings.get(name)) else []
 
-    def steps(name: str, nested: str) -> list[dict]:
-        return step.get(nested, [step]) if (step := settings.get(name)) else []
 
-    first, *later = steps("pre_tokenizer", "pretokenizers") or [None]
+def _works_word_by_word(settings: dict) -> bool:
+    """Whether a text's ids are known to be those of its runs between white space, end to end."""
+    first, *later = _steps(settings, "pre_tokenizer", "pretokenizers") or [None]
     return (
         first in _WORD_SPLITTERS
         and all(step["type"] == "ByteLevel" for step in later)
-        and all(step in _WORD_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        and all(step in _WORD_NORMALIZERS for step in _steps(settings, "normalizer", "normalizers"))
         and not any(regex.search(r"\s", token["content"]) for token in settings["added_tokens"])
         and not settings["model"].get("dropout")
     )
 
 
+def _ignores_case_and_closing_marks(settings: dict) -> bool:
+    """Whether a tokenizer that works word by word also lowers case and splits off punctuation."""
+    splitters = _steps(settings, "pre_tokenizer", "pretokenizers")
+    return (
+        {"type": "Lowercase"} in _steps(settings, "normalizer", "normalizers")
+        and {"type": "WhitespaceSplit"} not in splitters
+        and not any(step.get("add_prefix_space") for step in splitters)
+        and all(regex.search(r"[^\p{L}.,]", token["content"]) for token in settings["added_tokens"])
+    )
+
+
+def _through_words(texts: pa.Array, encode: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and offsets of the texts, from those that ``encode`` gives their different words."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    (ids, offsets), which = encode(coded.dictionary), coded.indices.to_numpy()
+    n_ids, word_offsets = np.diff(offsets)[which], offsets_of(words.value_lengths().to_numpy())
+    return ids[ranges(offsets[which], n_ids)], offsets_of(n_ids)[word_offsets]
+
+
 def _encode_each(texts: pa.Array, ids_of: Callable) -> tuple[np.ndarray, np.ndarray]:
     lists = [np.asarray(ids_of(text), np.uint32) for text in texts.to_pylist()]
     return np.concatenate([np.zeros(0, np.uint32), *lists]), offsets_of(list(map(len, lists)))
