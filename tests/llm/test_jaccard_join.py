@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import assert_rows
-from wellcast.llm import jaccard_join
+from wellcast.llm import jaccard_join, rarest_first
 from wellcast.llm.components import connected_components
 from wellcast.llm.jaccard_join import drop_near_copies, jaccard_classes
 from wellcast.llm.rarest_first import ordered_sets
@@ -65,6 +65,50 @@ def test_classes_and_link_counts_equal_brute_force(spark, width, threshold, bloc
     assert_rows(found, brute_force(texts, width, threshold))
 
 
+@pytest.mark.parametrize(("width", "threshold", "block_members"), [(3, 0.9, 8), (5, 0.8, 24)])
+def test_classes_without_link_counts_equal_brute_force(spark, width, threshold, block_members):
+    texts = tangled_texts()
+    found = jaccard_classes(documents(spark, texts), width, threshold, 2**20, block_members, False)
+    assert_rows(found, [row[:3] for row in brute_force(texts, width, threshold)])
+
+
+def test_a_crowd_of_near_copies_is_joined_in_linear_work(spark, monkeypatch):
+    def counting(tiles, limit):
+        sizes.extend(row["count"] for row in tiles.count().collect())
+        return links(tiles, limit)
+
+    sizes, links = [], jaccard_join._links
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    texts = [edited(prose(0, 400), 2, seed) for seed in range(1500)]
+    found = jaccard_classes(documents(spark, texts), block_members=20, count_links=False)
+    assert_rows(found.select("component_id").distinct(), [(0,)])
+    # With every pair of the 75 blocks, each text would travel 75 times to each of its leaders.
+    assert sum(sizes) < 12 * len(texts) and max(sizes) <= 70
+
+
+def test_texts_that_differ_only_in_their_own_words_share_a_member(spark):
+    def variants(name, n_shared, n_own):
+        shared = [f"{name}{n}" for n in range(n_shared)]
+        return [" ".join(shared + [f"{name}{v}-{n}" for n in range(n_own)]) for v in range(30)]
+
+    # The first kind link with each other, the second not at all, the third only through a core.
+    texts = [*variants("a", 20, 1), *variants("b", 9, 2), *variants("c", 9, 2)]
+    texts.append(variants("c", 9, 0)[0])
+    docs, limit = documents(spark, texts), Fraction(4, 5)
+    assert jaccard_join._members(ordered_sets(docs, 1, limit, 2**20), limit).count() == 4
+    assert_rows(jaccard_classes(docs, 1, 0.8), brute_force(texts, 1, 0.8))
+
+
+def test_relays_give_the_same_order_of_shingles(spark, monkeypatch):
+    def ordered():
+        return ordered_sets(docs, 3, Fraction(4, 5), 2**17).orderBy("doc_id").collect()
+
+    docs = documents(spark, tangled_texts())
+    direct = ordered()
+    monkeypatch.setattr(rarest_first, "MAX_DIRECT_CHUNKS", 4)
+    assert ordered() == direct
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = ["a b c d e f g h i j", "a b c d e f g h i", "k l m n o p q r s", "k l m n o p q r"]
     found = jaccard_classes(documents(spark, texts), shingle_words=1, threshold=0.9)

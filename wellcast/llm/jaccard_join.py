@@ -1,24 +1,28 @@
 """Exact Jaccard self-join on word shingles, by the grouped prefix join of Bouros et al. (2012).
 
 1. Shingles are ordered rarest first. Two similar sets must share a token of their *prefixes*.
-2. Equal sets become one *member*, and members with equal prefix and size one *group*.
+2. Sets of one size that differ only in shingles that no other set has become one *member*, and
+   members with equal prefix and size one *group*.
 3. Groups, not documents, are matched on prefix tokens. Each token is *led* by the lowest group
    that has it, and a group's members travel once to each of its leaders, which are few.
 4. There, pairs of groups are filtered by size and position, then expanded to members and verified.
    A crowd around one leader is cut into tiles of bounded size, which spread over the cluster.
 5. A tile reports one row per member, never pairs, and connected components finish the classes.
 
-Exact copies cost linear work however many there are. Different sets that do share a prefix token
-must be compared in order to count their links, so that work grows with the square of a crowd.
+The rows of one member cost linear work however many there are. To count the links between different
+members, all that share a prefix token must be compared, which grows with the square of a crowd.
+The classes alone need far less. A crowd's blocks are first compared along a tree, which joins near
+copies in linear work. Then only the members outside its largest class are compared with all others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wellcast.llm.arrays import mix, offsets_of, ranges
@@ -37,13 +41,14 @@ def jaccard_classes(
     threshold: float = 0.8,
     chunk_bytes: int = 2**23,
     block_members: int = 256,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     Words are the runs between ASCII white space, with A to Z in lower case. A text of fewer than
     ``shingle_words`` words is one shingle. Returns per input row ``doc_id``, ``n_shingles``,
-    ``component_id`` (the lowest id that links lead to, its own included) and ``n_links`` (the other
-    rows that it links with directly). Shingles are compared by 57-bit hashes.
+    ``component_id`` (the lowest id that links lead to, its own included) and, with ``count_links``,
+    ``n_links`` (the other rows that it links with directly). Shingles compare by 57-bit hashes.
 
     A null, empty or blank text has no shingles and no links. A similarity of exactly the threshold
     links. Repeated rows are copies of each other. A row without an id links like any other, but
@@ -58,17 +63,15 @@ def jaccard_classes(
         sets = keep(ordered_sets(docs, shingle_words, limit, chunk_bytes))
         members = keep(_members(sets, limit))
         meetings = keep(_meetings(members, limit, block_members))
-        links = _tiles(members, meetings).applyInArrow(
-            lambda tile: _verify(tile, limit), "node long, root long, n_links long"
-        )
-        classes = keep(_classes(members, keep(links), keep))
-        placed = join_narrow(sets.drop("tokens"), classes, ["digest"], "left").select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.coalesce("component_id", "doc_id").alias("component_id"),
-            F.zeroifnull("n_links").alias("n_links"),
-        )
-        return store_scratch(placed, "jaccard-classes")
+        if count_links:
+            links = keep(_links(_tiles(members, meetings), limit))
+            roots = connected_components(links.select("node", "root"), keep)
+            classes = _with_link_counts(_classes(members, roots, limit), links)
+        else:
+            roots = _roots_alone(members, meetings, limit, block_members, keep)
+            classes = _classes(members, roots, limit)
+        placed = _placed(sets, keep(classes.drop("node")))
+        return store_scratch(placed if count_links else placed.drop("n_links"), "jaccard-classes")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -79,7 +82,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float =
     """
     leads = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id")))
     ids = (
-        jaccard_classes(docs, shingle_words, threshold)
+        jaccard_classes(docs, shingle_words, threshold, count_links=False)
         .groupBy("doc_id")
         .agg(leads.alias("leads"), F.count("*").alias("n_rows"))
     )
@@ -94,7 +97,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float =
 
 
 def _members(sets: DataFrame, limit: Fraction) -> DataFrame:
-    """The distinct sets that may have a partner, each with a ``node`` number and its ``group``."""
+    """The members that may have a partner, each with a ``node`` number and its ``group``."""
     spare = F.expr(f"size * {limit.denominator - limit.numerator} DIV {limit.denominator}")
     n_unique = F.col("size") - F.size("tokens")
     return (
@@ -113,12 +116,11 @@ def _members(sets: DataFrame, limit: Fraction) -> DataFrame:
 
 def _meetings(members: DataFrame, limit: Fraction, block_members: int) -> DataFrame:
     """Each ``group`` with each ``leader``, the tokens ``led`` by it, and its ``load`` in blocks."""
-    share = F.greatest(F.size("tokens") / _BLOCK_TOKENS, F.lit(1 / block_members))
     postings = (
         members.groupBy("group", "size", "prefix")
         .agg(
             F.count("*").alias("n_members"),
-            F.sum(F.least(share, F.lit(1))).alias("load"),
+            F.sum(_load(block_members)).alias("load"),
             F.max(F.size("tokens")).cast("long").alias("n_shared"),
         )
         .select("*", F.posexplode("prefix").alias("place", "token"))
@@ -137,37 +139,129 @@ def _meetings(members: DataFrame, limit: Fraction, block_members: int) -> DataFr
     )
 
 
-def _tiles(members: DataFrame, meetings: DataFrame) -> GroupedData:
-    """Deal the members around a leader into blocks, and group them by every pair of blocks."""
+def _load(block_members: int) -> Column:
+    """The share of a block that a member fills."""
+    share = F.greatest(F.size("tokens") / _BLOCK_TOKENS, F.lit(1 / block_members))
     # Decimals add up the same in any order, so a repeated task finds the same number of blocks.
-    n_blocks = F.ceil(F.sum(F.col("load").cast("decimal(20, 6)"))).cast("int")
-    crowds = join_totals(meetings, "leader", {"n_blocks": n_blocks}, spread_by="group")
+    return F.least(share, F.lit(1)).cast("decimal(18, 9)")
+
+
+def _crowds(meetings: DataFrame) -> DataFrame:
+    """The meetings, with the ``n_blocks`` that all members around their leader fill."""
+    n_blocks = F.ceil(F.sum("load")).cast("int")
+    return join_totals(meetings, "leader", {"n_blocks": n_blocks}, spread_by="group")
+
+
+def _every_block(block: Column, n_blocks: Column) -> Column:
+    return F.sequence(F.lit(0), n_blocks - 1)
+
+
+def _parent_and_children(block: Column, n_blocks: Column) -> Column:
+    """A block's neighbours in a binary tree whose root, block 0, is its own parent."""
+    around = F.array_distinct(F.array(F.shiftright(block, 1), 2 * block, 2 * block + 1))
+    return F.filter(around, lambda other: other < n_blocks)
+
+
+def _tiles(
+    members: DataFrame,
+    meetings: DataFrame,
+    partners: Callable[[Column, Column], Column] = _every_block,
+) -> GroupedData:
+    """Deal the members around a leader into blocks, and pair each block with its ``partners``."""
+    n_blocks = F.col("n_blocks")
+    block = F.pmod(F.hash("node"), n_blocks)
+    return _in_tiles(members.join(_crowds(meetings), "group"), block, partners(block, n_blocks))
+
+
+def _undecided_tiles(
+    members: DataFrame, meetings: DataFrame, roots: DataFrame, block_members: int, keep: Keep
+) -> GroupedData | None:
+    """All pairs of the crowds with several blocks, but for those within a crowd's largest class."""
+    rooted = _rooted(members, roots)
+    large = _crowds(meetings).filter("n_blocks > 1").select("group", "leader")
+    divided = keep(
+        rooted.select("group", "root", _load(block_members).alias("load"))
+        .join(large, "group")
+        .groupBy("leader", "root")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("leader")
+        .agg(
+            F.max(F.struct("load", "root"))["root"].alias("largest"),
+            F.ceil(F.max("load")).cast("int").alias("n_inner"),
+            F.ceil(F.sum("load") - F.max("load")).cast("int").alias("n_outer"),
+        )
+        .filter("n_outer > 0")
+    )
+    if divided.isEmpty():
+        return None
+    # The blocks of the largest class come last, and meet only those before them.
+    is_inner, n_outer = F.col("root") == F.col("largest"), F.col("n_outer")
+    inner_block = n_outer + F.pmod(F.hash("node"), "n_inner")
+    block = F.when(is_inner, inner_block).otherwise(F.pmod(F.hash("node"), n_outer))
+    n_partners = F.when(is_inner, n_outer).otherwise(n_outer + F.col("n_inner"))
+    present = rooted.join(join_narrow(meetings, divided, ["leader"], "inner"), "group")
+    return _in_tiles(present, block, _every_block(block, n_partners))
+
+
+def _in_tiles(present: DataFrame, block: Column, partners: Column) -> GroupedData:
     return (
-        members.join(crowds, "group")
-        .withColumn("block", F.pmod(F.hash("node"), F.col("n_blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        present.withColumn("block", block)
+        .withColumn("other", F.explode(partners))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select("leader", "low", "high", "block", "node", "size", "n_copies", "tokens", "led")
         .groupBy("leader", "low", "high")
     )
 
 
-def _classes(members: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
-    """The ``component_id`` and ``n_links`` of the documents with each member's ``digest``."""
+def _links(tiles: GroupedData, limit: Fraction) -> DataFrame:
+    schema = "node long, root long, n_links long"
+    return tiles.applyInArrow(lambda tile: _verify(tile, limit), schema)
+
+
+def _roots_alone(
+    members: DataFrame, meetings: DataFrame, limit: Fraction, block_members: int, keep: Keep
+) -> DataFrame:
+    """The components of all links. A pair is skipped only if it is known to be connected."""
+    links = _links(_tiles(members, meetings, _parent_and_children), limit)
     roots = connected_components(links.select("node", "root"), keep)
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    rooted = (
-        members.join(roots, "node", "left")
-        .join(degrees, "node", "left")
-        .select(
-            "digest",
-            "first_id",
-            F.coalesce("root", "node").alias("root"),
-            (F.zeroifnull("n_links") + F.col("n_copies") - 1).alias("n_links"),
-        )
+    if (tiles := _undecided_tiles(members, meetings, roots, block_members, keep)) is None:
+        return roots
+    return connected_components(roots.union(_links(tiles, limit).select("node", "root")), keep)
+
+
+def _rooted(members: DataFrame, roots: DataFrame) -> DataFrame:
+    return members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _classes(members: DataFrame, roots: DataFrame, limit: Fraction) -> DataFrame:
+    """Per member whose rows have any link: their ``component_id``, and ``n_links`` among them."""
+    alike = _suffices(F.size("tokens").cast("long"), 2 * F.col("size"), limit)
+    n_links = F.when(alike, F.col("n_copies") - 1).otherwise(0).alias("n_links")
+    rooted = _rooted(members.select("node", "digest", "first_id", n_links), roots)
+    totals = {"component_id": F.min("first_id"), "n_members": F.count("*")}
+    return (
+        join_totals(rooted, "root", totals, spread_by="digest")
+        .filter("n_members > 1 OR n_links > 0")
+        .select("node", "digest", "component_id", "n_links")
+    )
+
+
+def _with_link_counts(classes: DataFrame, links: DataFrame) -> DataFrame:
+    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_outside"))
+    n_links = F.col("n_links") + F.zeroifnull("n_outside")
+    return classes.join(degrees, "node", "left").withColumn("n_links", n_links).drop("n_outside")
+
+
+def _placed(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Every row with its class. Those that can have no partner stay out of the join."""
+    rows, is_member = sets.drop("tokens"), F.col("digest").isNotNull()
+    joined = join_narrow(rows.filter(is_member), classes, ["digest"], "left")
+    return joined.unionByName(rows.filter(~is_member), allowMissingColumns=True).select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.zeroifnull("n_links").alias("n_links"),
     )
-    named = join_totals(rooted, "root", {"component_id": F.min("first_id")}, spread_by="digest")
-    return named.select("digest", "component_id", "n_links")
 
 
 def _suffices(overlap, both_sizes, limit: Fraction):

@@ -4,6 +4,10 @@ A row per shingle would be several times the size of the corpus, and a common sh
 hot key. Instead the documents are dealt into chunks. Each chunk counts its own shingles and sends
 the counts, packed, to the *tallies* that they hash to. A tally adds them up and answers each chunk
 with one byte per shingle.
+
+With very many chunks, each would have next to nothing for any one tally. Then chunks and tallies
+form teams, and a *relay* for each pair of teams merges the counts on their way. No task then writes
+to more than the square root of the number of chunks, and the totals are the same.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wellcast.llm.arrays import offsets_of, ranges
@@ -25,8 +29,17 @@ from wellcast.session import shuffle_partitions
 # A token is a shingle's hash with its commonness above it, so that tokens sort rarest first.
 HASH_BITS = 57
 
+# Beyond this many chunks, the counts go through relays.
+MAX_DIRECT_CHUNKS = 2**14
+
 _BYTES_PER_ROW = 64
 
+# A counter is its tally's number above 32 bits of the hash. The tally needs only the latter.
+_WHOLE, _LOW_HALF = "<i8", "<u4"
+
+_COUNTS = "sender long, receiver long, counters binary, repeats binary"
+_ANSWERS = "sender long, receiver long, commonness binary"
+
 
 def prefix_length(size: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Two sets that reach the threshold share one of their first so many tokens."""
@@ -34,10 +47,11 @@ def prefix_length(size: np.ndarray, threshold: Fraction) -> np.ndarray:
 
 
 def ordered_sets(docs: DataFrame, width: int, threshold: Fraction, chunk_bytes: int) -> DataFrame:
-    """Per row: ``doc_id``, the ``size`` and ``digest`` of its set, and its ``tokens`` in order.
+    """Per row: ``doc_id``, the ``size`` of its set, its ordered ``tokens``, and their ``digest``.
 
     Tokens that only this document has can match nothing, and are left out. If they fill the whole
-    prefix, the document can have no partner and gets no tokens at all. That holds for most.
+    prefix, the document can have no partner and gets neither tokens nor digest. That holds for
+    most. Rows with one digest have the same size and the same overlap with every other row.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     load = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0]
@@ -50,32 +64,27 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction, chunk_bytes:
         hashes, offsets = shingle_sets(rows["text"].combine_chunks(), width, HASH_BITS)
         return hashes, offsets, ((hashes >> 32) % n_chunks << 32) | (hashes & 0xFFFFFFFF)
 
+    team = math.isqrt(n_chunks - 1) + 1 if n_chunks > MAX_DIRECT_CHUNKS else None
+
     def count(rows: pa.Table) -> pa.Table:
         counters, counts = np.unique(sets_and_counters(rows)[2], return_counts=True)
-        tallies, lengths = np.unique(counters >> 32, return_counts=True)
-        # Nearly all counts are 1, so only the others are sent, each with its place in the row.
-        repeated = np.flatnonzero(counts > 1)
-        repeats = np.column_stack([ranges(0, lengths)[repeated], counts[repeated]])
-        n_repeated = np.diff(np.searchsorted(repeated, offsets_of(lengths)))
-        return pa.table(
-            {
-                "chunk": np.full(len(tallies), rows["chunk"][0].as_py()),
-                "tally": tallies,
-                "counters": _packed(counters.astype("<u4"), lengths),
-                "repeats": _packed(repeats.astype("<u4").ravel(), 2 * n_repeated),
-            }
-        )
+        sender, tallies = rows["chunk"][0].as_py(), counters >> 32
+        if team:
+            return _send(sender, sender // team * team + tallies // team, counters, counts, _WHOLE)
+        return _send(sender, tallies, counters, counts, _LOW_HALF)
 
     def order(rows: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, offsets, counters = sets_and_counters(rows)
-        commonness, _ = _unpacked(answers.sort_by("tally")["commonness"], "u1")
-        commonness = commonness[np.unique(counters, return_inverse=True)[1]]
+        commonness = _answered(counters, answers)
         tokens = commonness.astype(np.int64) << HASH_BITS | hashes
         sort_each(tokens, offsets)
         sizes, n_shared = np.diff(offsets), np.diff(offsets_of(commonness > 0)[offsets])
         n_shared[sizes - n_shared >= prefix_length(sizes, threshold)] = 0
         shared = tokens[ranges(offsets[1:] - n_shared, n_shared)]
-        digests = [hashlib.sha256(hashes[a:b]).digest()[:16] for a, b in pairwise(offsets)]
+        digests = [
+            hashlib.sha256(np.append(shared[a:b], size)).digest()[:16] if a < b else None
+            for size, (a, b) in zip(sizes, pairwise(offsets_of(n_shared)))
+        ]
         return pa.table(
             {
                 "doc_id": rows["doc_id"],
@@ -85,22 +94,73 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction, chunk_bytes:
             }
         )
 
-    counts = chunks.applyInArrow(count, "chunk long, tally long, counters binary, repeats binary")
-    totals = counts.groupBy("tally").applyInArrow(_add, "chunk long, tally long, commonness binary")
-    return chunks.cogroup(totals.groupBy("chunk")).applyInArrow(
+    received = chunks.applyInArrow(count, _COUNTS).groupBy("receiver")
+    answers = _through_relays(received) if team else received.applyInArrow(_add, _ANSWERS)
+    return chunks.cogroup(answers.groupBy("sender")).applyInArrow(
         order, "doc_id long, size long, digest binary, tokens array<long>"
     )
 
 
+def _through_relays(relays: GroupedData) -> DataFrame:
+    """Answer the counts at each relay by asking the tallies about their sums."""
+
+    def forward(rows: pa.Table) -> pa.Table:
+        counters, sums, _, _ = _receive(rows, _WHOLE)
+        return _send(rows["receiver"][0].as_py(), counters >> 32, counters, sums, _LOW_HALF)
+
+    def hand_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        counters, lengths = _unpacked(rows["counters"], _WHOLE)
+        return _answer(rows, _answered(counters, answers), lengths)
+
+    tallies = relays.applyInArrow(forward, _COUNTS).groupBy("receiver")
+    answers = tallies.applyInArrow(_add, _ANSWERS)
+    return relays.cogroup(answers.groupBy("sender")).applyInArrow(hand_back, _ANSWERS)
+
+
 def _add(rows: pa.Table) -> pa.Table:
     """Answer each count with the binary logarithm of its total, rounded up: 0 only for 1."""
-    counters, lengths = _unpacked(rows["counters"], "<u4")
+    _, totals, which, lengths = _receive(rows, _LOW_HALF)
+    return _answer(rows, np.ceil(np.log2(totals)).astype(np.uint8)[which], lengths)
+
+
+def _send(
+    sender: int, receivers: np.ndarray, counters: np.ndarray, counts: np.ndarray, kind: str
+) -> pa.Table:
+    """A row for each receiver of some rising counters."""
+    receivers, lengths = np.unique(receivers, return_counts=True)
+    # Nearly all counts are 1, so only the others are sent, each with its place in the row.
+    repeated = np.flatnonzero(counts > 1)
+    repeats = np.column_stack([ranges(0, lengths)[repeated], counts[repeated]])
+    n_repeated = np.diff(np.searchsorted(repeated, offsets_of(lengths)))
+    return pa.table(
+        {
+            "sender": np.full(len(receivers), sender),
+            "receiver": receivers,
+            "counters": _packed(counters.astype(kind), lengths),
+            "repeats": _packed(repeats.astype("<u4").ravel(), 2 * n_repeated),
+        }
+    )
+
+
+def _receive(rows: pa.Table, kind: str) -> tuple[np.ndarray, ...]:
+    """The distinct counters, their sums, which of them each count is for, and each row's length."""
+    counters, lengths = _unpacked(rows["counters"], kind)
     repeats, n_repeats = _unpacked(rows["repeats"], "<u4")
     counts = np.ones(len(counters))
     counts[np.repeat(offsets_of(lengths)[:-1], n_repeats // 2) + repeats[::2]] = repeats[1::2]
-    which = np.unique(counters, return_inverse=True)[1]
-    commonness = np.ceil(np.log2(np.bincount(which, counts))).astype(np.uint8)[which]
-    return rows.select(["chunk", "tally"]).append_column("commonness", _packed(commonness, lengths))
+    distinct, which = np.unique(counters, return_inverse=True)
+    return distinct, np.bincount(which, counts), which, lengths
+
+
+def _answer(rows: pa.Table, commonness: np.ndarray, lengths: np.ndarray) -> pa.Table:
+    addresses = rows.select(["sender", "receiver"])
+    return addresses.append_column("commonness", _packed(commonness, lengths))
+
+
+def _answered(counters: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """The commonness of each counter, from the answers about the distinct ones."""
+    commonness, _ = _unpacked(answers.sort_by("receiver")["commonness"], "u1")
+    return commonness[np.unique(counters, return_inverse=True)[1]]
 
 
 def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
