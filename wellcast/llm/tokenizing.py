@@ -39,8 +39,9 @@ _WORD_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 
-# Latin-1 letters, which have one plain lower case each, and perhaps a closing mark.
-_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+# The Latin-1 letters that have one plain lower case each, and punctuation that never joins them.
+_LETTERS = "".join(regex.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1")))
+_CLOSING_MARKS = '!"#$%&()*+,-./:;=?@[]{}'
 
 # These bound what a worker remembers, to about 130 MB.
 _MAX_KNOWN_WORDS = 690_000
@@ -121,6 +122,7 @@ class _PipelineEncoder:
         settings = json.loads(source)
         self._word_by_word = _works_word_by_word(settings)
         self._ignores_form = _ignores_case_and_closing_marks(settings)
+        self._spelling = _spelling(self._tokenizer) if self._ignores_form else {}
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -138,14 +140,14 @@ class _PipelineEncoder:
 
     def _encode_forms(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode ``Word,`` as ``word ,``, so that all forms of a word share its ids."""
-        bare = pc.utf8_lower(words)
-        for mark in ".,":
-            bare = pc.replace_substring(bare, mark, f" {mark}")
-        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        stems, marks = pc.ascii_rtrim(words, _CLOSING_MARKS), pc.utf8_ltrim(words, _LETTERS)
+        in_both = pc.add(pc.binary_length(stems), pc.binary_length(marks))
+        is_plain = pc.equal(in_both, pc.binary_length(words))
+        bare = pc.binary_join_element_wise(pc.utf8_lower(stems), marks, pa.scalar(" ", words.type))
         return _through_words(pc.if_else(is_plain, bare, words), self._recall)
 
     def _recall(self, different_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = different_words.to_pylist()
+        words = different_words.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, words))
         unknown = [place for place, ids in enumerate(packed) if ids is None]
         for place, ids in zip(unknown, self._encode_words([words[place] for place in unknown])):
@@ -156,12 +158,13 @@ class _PipelineEncoder:
         return np.frombuffer(b"".join(packed), np.uint32), offsets
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """The packed ids of each word. The steps before the model leave a bare word as it is."""
+        """The packed ids of each word. The steps before the model only respell a bare word."""
         merge, packed = self._tokenizer.model.tokenize, [None] * len(words)
-        if self._ignores_form:
-            for place, word in enumerate(words):
-                if word.isascii() and word.isalpha() and word.islower():
-                    packed[place] = array("I", [token.id for token in merge(word)]).tobytes()
+        is_bare = frozenset(map(chr, self._spelling)).issuperset
+        for place, word in enumerate(words):
+            if word and is_bare(word):
+                tokens = merge(word.translate(self._spelling))
+                packed[place] = array("I", [token.id for token in tokens]).tobytes()
         for places in batched([place for place, ids in enumerate(packed) if ids is None], 512):
             encoding = self._encoding([words[place] for place in places])
             ids = array("I", encoding.ids).tobytes()
@@ -189,15 +192,27 @@ def _works_word_by_word(settings: dict) -> bool:
 
 def _ignores_case_and_closing_marks(settings: dict) -> bool:
     """Whether a tokenizer that works word by word also lowers case and splits off punctuation."""
-    splitters = _steps(settings, "pre_tokenizer", "pretokenizers")
+    splitters, plain = _steps(settings, "pre_tokenizer", "pretokenizers"), _LETTERS + _CLOSING_MARKS
+    normalizers = _steps(settings, "normalizer", "normalizers")
     return (
-        {"type": "Lowercase"} in _steps(settings, "normalizer", "normalizers")
+        {"type": "Lowercase"} in normalizers
+        # An accent that is parted from its letter may join the punctuation after it.
+        and {"type": "NFD"} not in normalizers
         and {"type": "WhitespaceSplit"} not in splitters
         and not any(step.get("add_prefix_space") for step in splitters)
-        and all(regex.search(r"[^\p{L}.,]", token["content"]) for token in settings["added_tokens"])
+        and all(token["content"].strip(plain) for token in settings["added_tokens"])
     )
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model sees each small Latin-1 letter that normalising leaves as it is."""
+    return {
+        ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0]
+        for letter in _LETTERS
+        if tokenizer.normalizer.normalize_str(letter) == letter
+    }
+
+
 def _through_words(texts: pa.Array, encode: Callable) -> tuple[np.ndarray, np.ndarray]:
     """The ids and offsets of the texts, from those that ``encode`` gives their different words."""
     words = pc.ascii_split_whitespace(texts)
