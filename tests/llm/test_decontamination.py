@@ -7,13 +7,15 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import assert_rows, final_plan
+from wellcast.llm import decontamination
 from wellcast.llm.decontamination import BenchmarkIndex, HammingIndex, drop_leaks, find_leaks
 
 ITEMS = [prose(f"item {n}", 15 + 12 * n) for n in range(12)]
 
 
 def index_of(items):
-    return BenchmarkIndex(pa.table({"item_id": range(len(items)), "text": items}), 0.8, 5, 15)
+    benchmark = pa.table({"item_id": range(len(items)), "text": items})
+    return BenchmarkIndex(benchmark, 0.8, 5, decontamination.RADIUS)
 
 
 def best_similarity(text, item):
@@ -47,7 +49,7 @@ def test_the_multi_index_returns_exactly_what_is_within_the_radius(radius):
     assert HammingIndex(entries, groups, radius).near(asked, groups) == list(zip(*close.nonzero()))
 
 
-def test_matches_are_exact_and_nearly_all_that_brute_force_finds():
+def test_matches_are_exact_and_all_that_brute_force_finds():
     texts, n_found, n_true = leaky_texts(), 0, 0
     for text, matches in zip(texts, index_of(ITEMS).search(pa.array(texts))):
         true = {n: s for n, item in enumerate(ITEMS) if (s := best_similarity(text, item)) >= 0.8}
@@ -58,7 +60,7 @@ def test_matches_are_exact_and_nearly_all_that_brute_force_finds():
             assert matches[0][1] == 1
         else:
             n_found, n_true = n_found + len(matches), n_true + len(true)
-    assert n_true > 50 and n_found >= 0.95 * n_true
+    assert n_true > 50 and n_found == n_true
 
 
 def test_skipping_hopeless_windows_changes_nothing():

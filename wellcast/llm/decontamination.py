@@ -41,6 +41,10 @@ MATCHES = pa.list_(
     )
 )
 
+# Windows at a similarity of 0.8 differ from their item in about 10 of 64 bits, and unrelated ones
+# in 32. This radius lies three standard deviations from either.
+RADIUS = 20
+
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]"
 
@@ -52,14 +56,14 @@ def find_leaks(
     benchmark: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    radius: int = 15,
+    radius: int = RADIUS,
     index_bytes: int = 2**23,
 ) -> DataFrame:
     """Add ``matches``: the best window for each ``item_id`` of the benchmark that the text holds.
 
     Words are runs of letters and digits; case, punctuation and Unicode form do not matter. An item
     that a text holds word for word is always found. An edited one is found if it also stays within
-    the ``radius``, which at the default threshold about 19 in 20 do, and closer ones more often.
+    the ``radius``, which at the default threshold over 99 in 100 do, and closer ones more often.
 
     A text shorter than an item is one window. An item of fewer words than a shingle matches only a
     text of just these words. Null and empty texts and items match nothing, ties go to the earliest
@@ -78,7 +82,7 @@ def drop_leaks(
     benchmark: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    radius: int = 15,
+    radius: int = RADIUS,
     index_bytes: int = 2**23,
 ) -> DataFrame:
     """The rows, unchanged, for which ``find_leaks`` finds nothing."""
@@ -107,14 +111,15 @@ class HammingIndex:
         self._fingerprints, self._radius = fingerprints, radius
         flips = np.flatnonzero(np.bitwise_count(np.arange(256)) <= radius // 8)
         keys = (self._keys(fingerprints, groups)[:, None] ^ flips).ravel()
-        order = np.argsort(keys)
-        self._filed, self._entries = keys[order], (order // (8 * len(flips))).astype(np.int32)
+        self._entries = (np.argsort(keys) // (8 * len(flips))).astype(np.int32)
+        self._filed, counts = np.unique(keys, return_counts=True)
+        self._offsets = offsets_of(counts)
 
     def near(self, fingerprints: np.ndarray, groups: np.ndarray) -> list[tuple[int, int]]:
         """The pairs of a given fingerprint's position and an entry's, in order."""
         keys = self._keys(fingerprints, groups)
-        firsts = np.searchsorted(self._filed, keys)
-        counts = np.searchsorted(self._filed, keys, "right") - firsts
+        firsts = self._offsets[np.searchsorted(self._filed, keys)]
+        counts = self._offsets[np.searchsorted(self._filed, keys, "right")] - firsts
         pairs = set()
         for some in np.array_split(np.flatnonzero(counts), counts.sum() // 2**20 + 1):
             asked = np.repeat(some // 8, counts[some])
