@@ -22,7 +22,10 @@ def test_encoding_each_word_once_gives_the_ids_of_whole_texts(changes, kind):
     source, chance = json.dumps(settings | changes), random.Random(0)
     # Made-up strings in which every Latin-1 character meets letters, marks and special tokens.
     texts = ["".join(chance.choices(PIECES, k=chance.randrange(9))) for _ in range(8000)]
-    ids, offsets = _PipelineEncoder(source).encode(pa.array(texts, kind))
+    encoder = _PipelineEncoder(source)
+    for earlier in ([], [""], texts[::3], texts[::3]):
+        encoder.encode(pa.array(earlier, kind))
+    ids, offsets = encoder.encode(pa.array(texts, kind))
     whole = Tokenizer.from_str(source)
     expected = [whole.encode(text, add_special_tokens=False).ids for text in texts]
     assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == expected

@@ -50,6 +50,16 @@ def text_slices(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*cuts, len(texts)]))
 
 
+def releasing[T](result: T) -> T:
+    """Pass on a step's result, after handing the memory that it has freed back to the system.
+
+    Spark keeps idle Python workers for later stages, and each would otherwise stay at its peak.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return result
+
+
 def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of a task as tuples, converted a few at a time."""
     for batch in batches:

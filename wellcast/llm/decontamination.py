@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from wellcast.llm.arrays import offsets_of, ranges, text_slices
+from wellcast.llm.arrays import offsets_of, ranges, releasing, text_slices
 from wellcast.llm.shingles import Runs, hash_shingles, hash_words
 from wellcast.llm.storage import store_scratch
 
@@ -253,6 +253,6 @@ def _with_matches(
 def _search(index: BenchmarkIndex, text: Column) -> Column:
     @F.arrow_udf(from_arrow_type(MATCHES))
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array(index.search(texts), MATCHES)
+        return releasing(pa.array(index.search(texts), MATCHES))
 
     return search(text)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellcast.llm.arrays import GOLDEN, mix, offsets_of, text_slices
+from wellcast.llm.arrays import GOLDEN, mix, offsets_of, releasing, text_slices
 
 UNDETERMINED = "und"
 
@@ -113,7 +113,7 @@ class LanguageModel:
         @F.arrow_udf("struct<language: string, score: double>")
         def judge(texts: pa.Array) -> pa.Array:
             kind = pa.struct({"language": pa.string(), "score": pa.float64()})
-            return pa.array(list(self.identify(texts)), kind)
+            return releasing(pa.array(list(self.identify(texts)), kind))
 
         return judge
 

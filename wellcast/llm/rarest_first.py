@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wellcast.llm.arrays import offsets_of, ranges
+from wellcast.llm.arrays import offsets_of, ranges, releasing
 from wellcast.llm.shingles import shingle_sets, sort_each
 from wellcast.session import shuffle_partitions
 
@@ -94,10 +94,11 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction, chunk_bytes:
             }
         )
 
-    received = chunks.applyInArrow(count, _COUNTS).groupBy("receiver")
+    received = chunks.applyInArrow(lambda rows: releasing(count(rows)), _COUNTS).groupBy("receiver")
     answers = _through_relays(received) if team else received.applyInArrow(_add, _ANSWERS)
     return chunks.cogroup(answers.groupBy("sender")).applyInArrow(
-        order, "doc_id long, size long, digest binary, tokens array<long>"
+        lambda rows, own_answers: releasing(order(rows, own_answers)),
+        "doc_id long, size long, digest binary, tokens array<long>",
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.functions.values import constant_array
-from wellcast.llm.arrays import offsets_of, rows_in, text_slices
+from wellcast.llm.arrays import offsets_of, releasing, rows_in, text_slices
 from wellcast.llm.storage import create_file, fresh_name, open_file, store, workspace
 from wellcast.llm.token_files import ShardReader, format_shard
 from wellcast.llm.tokenizing import SharedTokenizer
@@ -53,12 +53,12 @@ class TokenStore:
         def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             task, start = pa.scalar(TaskContext.get().partitionId(), pa.int32()), 0
             for shard in _regroup(batches, shard_bytes):
-                ids, offsets = tokenizer.encode(shard["text"].combine_chunks())
+                ids, offsets = releasing(tokenizer.encode(shard["text"].combine_chunks()))
                 ids = np.insert(ids, offsets[1:], end_id)
                 content = format_shard(shard["doc_id"].combine_chunks(), np.diff(offsets) + 1, ids)
                 name = f"{fresh_name()}.repair"
                 with create_file(f"{uri}/{name}") as out:
-                    out.write(content)
+                    out.write(releasing(content))
                 sizes = {"n_tokens": [len(ids)], "n_docs": [len(shard)], "n_bytes": [len(content)]}
                 yield pa.record_batch({"file": [name], "task": [task], "start": [start], **sizes})
                 start += len(ids)

@@ -43,7 +43,7 @@ _WORD_NORMALIZERS = [
 _LETTERS = "".join(regex.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1")))
 _CLOSING_MARKS = '!"#$%&()*+,-./:;=?@[]{}'
 
-# These bound what a worker remembers, to about 130 MB.
+# These bound what a worker remembers, to some tens of megabytes.
 _MAX_KNOWN_WORDS = 690_000
 _MAX_KNOWN_LENGTH = 32
 
@@ -123,7 +123,8 @@ class _PipelineEncoder:
         self._word_by_word = _works_word_by_word(settings)
         self._ignores_form = _ignores_case_and_closing_marks(settings)
         self._spelling = _spelling(self._tokenizer) if self._ignores_form else {}
-        self._known: dict[str, bytes] = {}
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where it cannot change the ids, each different word goes through the tokenizer once."""
@@ -147,15 +148,25 @@ class _PipelineEncoder:
         return _through_words(pc.if_else(is_plain, bare, words), self._recall)
 
     def _recall(self, different_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = different_words.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unknown, self._encode_words([words[place] for place in unknown])):
-            packed[place] = ids
-            if len(self._known) < _MAX_KNOWN_WORDS and len(words[place]) <= _MAX_KNOWN_LENGTH:
-                self._known[words[place]] = ids
-        offsets = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed))) // 4
-        return np.frombuffer(b"".join(packed), np.uint32), offsets
+        """Encode only the unknown words. Arrays hold the others in a fifth of a dict's memory."""
+        words = different_words.cast(pa.large_string())
+        places = pc.index_in(self._known_words, words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new_words = words.take(unknown)
+        new_ids = self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist())
+        new_ids = pa.array(new_ids, pa.large_binary())
+        packed = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        packed = packed.take(np.argsort(np.r_[known, unknown]))
+
+        if room := _MAX_KNOWN_WORDS - len(self._known_words):
+            short = pc.less_equal(pc.utf8_length(new_words), _MAX_KNOWN_LENGTH)
+            self._known_words, self._known_ids = (
+                pa.concat_arrays([old, new.filter(short)[:room]])
+                for old, new in [(self._known_words, new_words), (self._known_ids, new_ids)]
+            )
+        offsets = offsets_of(pc.binary_length(packed).to_numpy()) // 4
+        return np.frombuffer(packed.buffers()[2], np.uint32, offsets[-1]), offsets
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """The packed ids of each word. The steps before the model only respell a bare word."""
