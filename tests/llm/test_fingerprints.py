@@ -54,6 +54,23 @@ def test_empty_sketches(spark):
     assert compare(spark, "", prose(0, 200), fp.containment) is None
 
 
+def test_fingerprints_tell_short_texts_apart_and_lead_back_to_the_sketch(spark):
+    short = [prose(seed, 3 + seed % 9) for seed in range(100)]
+    text = F.col("text")
+    printed = documents(spark, [*short, *ODD_TEXTS, prose(0, 20_000)]).select(
+        text,
+        fp.fingerprint(text).alias("fingerprint"),
+        fp.coarsen(fp.fingerprint(text), fp.SCALE).alias("coarsened"),
+        fp.sketch(text).alias("kept"),
+        fp.sketch(text, scale=1).alias("every"),
+    )
+    rows = {row.text: row for row in printed.collect()}
+    for row in rows.values():
+        assert row.fingerprint == (row.kept or row.every[:1]) and row.coarsened == row.kept
+    assert sum(not rows[text].kept for text in short) > 50
+    assert len({tuple(rows[text].fingerprint) for text in short}) == len(short)
+
+
 def test_containment_in_a_corpus_runs_without_python(spark):
     corpus = documents(spark, [prose(0, 900), prose(1, 900), prose(1, 900), None])
     docs = documents(spark, [prose(0, 300), prose(2, 300), None])

@@ -26,19 +26,22 @@ def sketch(text: Column, scale: int = SCALE, shingle_words: int = 5) -> Column:
     Words are the runs between ASCII white space, in lower case. Fewer than ``shingle_words`` words
     make one shingle. A null, empty or blank text has an empty sketch, and equal texts equal ones.
     """
-    if shingle_words < 1:
-        raise ValueError("A shingle needs a word at least.")
+    return F.sort_array(F.array_distinct(coarsen(_shingle_hashes(text, shingle_words), scale)))
 
-    def shingles(words: Column) -> Column:
-        def hashed(start: Column) -> Column:
-            shingle = [F.get(words, start + step) for step in range(shingle_words)]
-            return F.shiftrightunsigned(F.xxhash64(*shingle), 1)
 
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-        return F.when(F.size(words) > 0, F.transform(starts, hashed)).otherwise(F.array())
+def fingerprint(text: Column, scale: int = SCALE, shingle_words: int = 5) -> Column:
+    """The sketch or, for a text that keeps no hash, its lowest one. Use this for ``resemblance``.
+
+    Short texts would otherwise all look alike. Two texts have the same lowest hash with the chance
+    of their Jaccard similarity. Only a text without words has an empty fingerprint, and ``coarsen``
+    to the same scale gives the sketch back, for merging and containment.
+    """
+
+    def with_lowest(hashes: Column) -> Column:
+        kept = F.array_union(coarsen(hashes, scale), F.array(F.array_min(hashes)))
+        return F.when(F.size(hashes) > 0, F.sort_array(kept)).otherwise(hashes)
 
-    words = F.array_remove(F.split(F.lower(text), r"\s+"), "")
-    return F.sort_array(F.array_distinct(coarsen(let(words, shingles), scale)))
+    return let(_shingle_hashes(text, shingle_words), with_lowest)
 
 
 def coarsen(hashes: Column, scale: int) -> Column:
@@ -104,3 +107,19 @@ def containment_in_corpus(docs: DataFrame, corpus: DataFrame, scale: int = SCALE
             F.try_divide(F.count("known"), F.count("hash")).alias("containment"),
         )
     )
+
+
+def _shingle_hashes(text: Column, shingle_words: int) -> Column:
+    """A hash of 63 bits for every shingle, in reading order."""
+    if shingle_words < 1:
+        raise ValueError("A shingle needs a word at least.")
+
+    def shingles(words: Column) -> Column:
+        def hashed(start: Column) -> Column:
+            shingle = [F.get(words, start + step) for step in range(shingle_words)]
+            return F.shiftrightunsigned(F.xxhash64(*shingle), 1)
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
+        return F.when(F.size(words) > 0, F.transform(starts, hashed)).otherwise(F.array())
+
+    return let(F.array_remove(F.split(F.lower(text), r"\s+"), ""), shingles)
