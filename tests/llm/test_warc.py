@@ -9,6 +9,7 @@ from tests.support import assert_rows
 from wellcast.llm import capture_index
 from wellcast.llm.capture_index import url_key
 from wellcast.llm.warc import WebArchive, resolve_revisits
+from wellcast.operators import skew
 
 # The pages are made up, among them one whose URL and body imitate parts of a record.
 PAGES = [
@@ -68,6 +69,16 @@ def test_every_page_comes_back_through_the_index(archive, pages):
     assert_rows(records.select("page_id", "payload", "record_type", "refers_to"), expected)
 
 
+@pytest.mark.parametrize("rows_per_lane", [5, skew.ROWS_PER_LANE])
+def test_revisits_are_fetched_with_their_payloads(spark, archive, monkeypatch, rows_per_lane):
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", rows_per_lane)
+    # The first one's response is stored twice, and under a URL that is not asked for.
+    urls = ["http://no-id.test/", "https://busy.example.com/", "http://example.org/small"]
+    found = archive.index.find_urls(spark.createDataFrame(zip(urls), "url string"))
+    expected = [(n, url, html.encode()) for n, url, html in PAGES if url in urls]
+    assert_rows(archive.fetch(found).select("page_id", "url", "payload"), expected)
+
+
 def test_the_files_read_as_plain_warc_from_start_to_end(archive, folder):
     blocks, paths = [], list(folder.glob("records/*.warc.gz"))
     for path in paths:

@@ -42,6 +42,9 @@ _DEFAULT_PORTS = {"http": "80", "https": "443"}
 # Keys are printable ASCII, so this sorts after all of their characters.
 _BEYOND = "\x7f"
 
+# No host holds this character, so no search by URL or domain meets a key that starts with it.
+_RECORD_MARK = "#"
+
 
 def escape_url(url: str | None) -> str:
     """The URL in printable ASCII without spaces. A null or blank one becomes ``about:blank``."""
@@ -58,6 +61,11 @@ def url_key(url: str | None) -> str:
     return f"{host}){parts['path'] or '/'}{query}"
 
 
+def record_key(record_id: str) -> str:
+    """The key under which a record is found by its id."""
+    return _RECORD_MARK + record_id
+
+
 @dataclass(frozen=True)
 class CaptureIndex:
     spark: SparkSession
@@ -90,6 +98,11 @@ class CaptureIndex:
         keys = domains.select(starts.alias("low"))
         return self._find(keys.withColumn("high", F.concat("low", F.lit(_BEYOND)))).distinct()
 
+    def find_records(self, ids: DataFrame) -> DataFrame:
+        """Every capture that was indexed under the ``record_key`` of some ``record_id``, once."""
+        key = F.concat(F.lit(_RECORD_MARK), "record_id")
+        return self._find(ids.select(key.alias("low"), key.alias("high")).dropna())
+
     def _find(self, wanted: DataFrame) -> DataFrame:
         """The captures with keys from ``low`` to ``high``."""
         uri = files.qualified(self.spark, self.folder)

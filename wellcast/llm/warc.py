@@ -1,7 +1,8 @@
 """Web pages as WARC 1.1 archives that can be read by URL, without scanning them.
 
 Each record is a gzip member of its own, so a byte range from the capture index decompresses alone.
-A payload that several pages have is stored once, and the other pages get ``revisit`` records.
+A payload that several pages have is stored once, and the other pages get ``revisit`` records. The
+index lists such a payload's record under its id as well, which leads from a revisit straight to it.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wellcast.llm.arrays import batches_of, rows_in
-from wellcast.llm.capture_index import CAPTURE, CaptureIndex, escape_url, url_key
+from wellcast.llm.capture_index import CAPTURE, CaptureIndex, escape_url, record_key, url_key
 from wellcast.llm.storage import create_file, fresh_name, open_file, store_scratch, workspace
+from wellcast.operators.joins import lookup
 from wellcast.operators.skew import join_narrow
 from wellcast.session import shuffle_partitions
 from wellcast.sources import files
@@ -121,12 +123,26 @@ class WebArchive:
             .mapInArrow(read_ranges, from_arrow_schema(RECORD))
         )
 
+    def fetch(self, captures: DataFrame) -> DataFrame:
+        """``read``, with each revisit given its payload from wherever in the archive that lies.
+
+        A payload is read once however many revisits want it, and a frequent one joins in lanes.
+        """
+        records = store_scratch(self.read(captures), "records")
+        is_revisit = F.col("record_type") == "revisit"
+        revisits = records.filter(is_revisit).drop("payload")
+        wanted = revisits.select(F.col("refers_to_record").alias("record_id"))
+        responses = self.read(self.index.find_records(wanted).dropDuplicates(["url_key"]))
+        payloads = responses.select(F.col("record_id").alias("refers_to_record"), "payload")
+        filled = lookup(revisits, payloads, ["refers_to_record"])
+        return records.filter(~is_revisit).unionByName(filled)
+
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each revisit the ``columns`` of its response, and that one's page id as ``refers_to``.
 
     These are null if the response is not among the records. Values are broadcast if they are few,
-    so the columns should be short facts about a payload rather than the payload itself.
+    so the columns should be short facts about a payload. ``WebArchive.fetch`` gives payloads.
     """
     records = store_scratch(records, "records")
     wanted = records.select(F.col("refers_to_record").alias("record_id")).distinct()
@@ -147,7 +163,11 @@ def _write_files(pages: Iterator[tuple], uri: str, date: str, file_bytes: int) -
         with create_file(f"{uri}/{name}") as out:
             for page in chain([first], pages):
                 member = gzip.compress(_format_record(*page, date), 6, mtime=0)
-                yield url_key(page[1]), name, out.tell(), len(member)
+                page_id, url, _, digest, original_id = page
+                place = name, out.tell(), len(member)
+                yield url_key(url), *place
+                if original_id is not None and original_id == page_id:
+                    yield record_key(_record_id(page_id, digest)), *place
                 out.write(member)
                 if out.tell() >= file_bytes:
                     break
