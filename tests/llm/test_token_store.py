@@ -5,7 +5,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import DOCUMENT, ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.support import assert_rows
+from wellcast.llm import token_store
 from wellcast.llm.grammar import compress
 from wellcast.llm.token_files import ShardReader, format_shard
 from wellcast.llm.token_store import TokenStore
@@ -87,3 +89,17 @@ def test_documents_come_back_from_the_files_in_order(spark, tmp_path, sort):
     assert list(map(tuple, store.documents().orderBy("start").collect())) == expected
     assert store.manifest.count() > 10
     assert store.tokens(1234, 23_456).tolist() == stream[1234:23_456]
+
+
+@pytest.mark.parametrize(("n_docs", "cell_bits"), [(0, 20), (40, 7), (40, 20)])
+def test_tasks_decode_any_stretches_of_the_stream(spark, tmp_path, monkeypatch, n_docs, cell_bits):
+    monkeypatch.setattr(token_store, "_CELL_BITS", cell_bits)
+    texts, plain = [prose(seed, 5 * seed) for seed in range(n_docs)], Tokenizer.from_file(WORDS)
+    store = TokenStore.write(documents(spark, texts), f"{tmp_path}/ids", WORDS, 2, shard_bytes=2000)
+    stream = [n for text in texts for n in [*plain.encode(text, add_special_tokens=False).ids, 2]]
+
+    bounds = [(start, start + 512) for start in range(0, 20_000, 256)] + [(-9, 1), (0, 2**62)]
+    hollow = [(None, 5), (5, None), (7, 7), (9, 3), (-5, 0), (len(stream), 2**40)]
+    wanted = spark.createDataFrame(bounds * 2 + hollow, "start long, stop long")
+    expected = [(a, b, np.array(stream[max(a, 0) : b], "<u4").tobytes()) for a, b in bounds]
+    assert_rows(store.stretches(with_clashing_columns(wanted)), [row for row in expected if row[2]])

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wellcast.functions.values import constant_array
-from wellcast.llm.arrays import offsets_of, releasing, rows_in, text_slices
+from wellcast.llm.arrays import batches_of, offsets_of, releasing, rows_in, text_slices
 from wellcast.llm.storage import create_file, fresh_name, open_file, store, workspace
 from wellcast.llm.token_files import ShardReader, format_shard
 from wellcast.llm.tokenizing import SharedTokenizer
@@ -21,6 +24,14 @@ from wellcast.sources import files
 
 _WRITTEN = "file string, task int, start long, n_tokens long, n_docs long, n_bytes long"
 
+# The part of a stretch that lies in the shard that starts at ``first``.
+_PIECE = pa.schema(
+    {"start": pa.int64(), "stop": pa.int64(), "first": pa.int64(), "ids": pa.binary()}
+)
+
+# Stretches meet their shards in cells of a million tokens, which is about one shard.
+_CELL_BITS = 20
+
 
 @dataclass(frozen=True)
 class TokenStore:
@@ -99,6 +110,46 @@ class TokenStore:
         shards = self.manifest.select("file", "start").repartition(shuffle_partitions(self.spark))
         return shards.mapInArrow(read_shards, "doc_id long, start long, ids binary")
 
+    def stretches(self, bounds: DataFrame) -> DataFrame:
+        """For each different ``start`` and ``stop``, the packed ``ids`` from one up to the other.
+
+        Tasks decode just these stretches, such as the sequences of a training run, which may cross
+        documents and shards. Bounds that are null, or have no token between them, give no row.
+        """
+        uri = files.qualified(self.spark, f"{self.folder}/shards")
+
+        def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for (name, first), wanted in groupby(rows_in(batches), itemgetter(0, 1)):
+                with open_file(f"{uri}/{name}") as source:
+                    shard = ShardReader(source)
+                    for *_, start, stop in wanted:
+                        ids = shard.tokens(start - first, stop - first)
+                        yield start, stop, first, ids.astype("<u4", copy=False).tobytes()
+
+        end = F.col("start") + F.col("n_tokens")
+        shards = self.manifest.select("file", F.col("start").alias("first"), end.alias("end"))
+        total = shards.agg(F.max("end")).first()[0] or 0
+        low, high = F.greatest("start", F.lit(0)), F.least("stop", F.lit(total))
+        common = F.greatest("start", "first")
+        in_order = F.sort_array(F.collect_list(F.struct("first", "ids")))["ids"]
+        return (
+            bounds.select(F.col("start").cast("long"), F.col("stop").cast("long"))
+            .dropna()
+            .filter(low < high)
+            .distinct()
+            .withColumn("cell", _cells(low, high))
+            .join(shards.withColumn("cell", _cells(F.col("first"), F.col("end"))), "cell")
+            .filter(common < F.least("stop", "end"))
+            # A stretch and a shard count only in the cell of their first common token.
+            .filter(F.shiftright(common, _CELL_BITS) == F.col("cell"))
+            .select("file", "first", "start", "stop")
+            .repartitionByRange(shuffle_partitions(self.spark), "first", "start", "stop")
+            .sortWithinPartitions("first", "start")
+            .mapInArrow(lambda own: batches_of(read_pieces(own), _PIECE), from_arrow_schema(_PIECE))
+            .groupBy("start", "stop")
+            .agg(F.aggregate(in_order, F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"))
+        )
+
     def tokens(self, start: int, stop: int) -> np.ndarray:
         """A stretch of the stream, such as one training sequence, decoding nothing around it."""
         uri = files.qualified(self.spark, f"{self.folder}/shards")
@@ -110,6 +161,11 @@ class TokenStore:
         return np.concatenate(parts)
 
 
+def _cells(start: Column, stop: Column) -> Column:
+    first, last = (F.shiftright(token, _CELL_BITS) for token in (start, stop - 1))
+    return F.explode(F.sequence(first, last))
+
+
 def _regroup(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.Table]:
     pending, n_bytes = [], 0
     for batch in batches:
