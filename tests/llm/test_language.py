@@ -71,3 +71,10 @@ def test_ties_go_to_the_first_language_and_nothing_learned_is_undetermined(spark
     docs = spark.createDataFrame([("same", "b"), ("same", "a")], "text string, lang string")
     assert LanguageModel.fit(docs).predict(docs).first().lang_pred == "a"
     assert LanguageModel.fit(docs.limit(0)).predict(docs).first().lang_pred == "und"
+
+
+def test_a_stored_model_gives_the_same_verdicts(spark, model, tmp_path):
+    texts = pa.array([*ODD_TEXTS, *[prose(99, 30, language) for language in SYLLABLES]])
+    for number, own in enumerate([model, LanguageModel((), np.zeros((0, DIMENSIONS)))]):
+        own.write(spark, path := f"{tmp_path}/{number}.json")
+        assert list(LanguageModel.read(spark, path).identify(texts)) == list(own.identify(texts))

@@ -91,3 +91,10 @@ def test_without_labels_every_text_scores_a_half(examples):
     docs, labels = examples
     scored = QualityModel.fit(docs, labels.limit(0)).score(docs)
     assert {row.score for row in scored.collect()} == {0.5}
+
+
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
+    texts = pa.array([*ODD_TEXTS, prose(99, 300), shouting(99, 300)])
+    model.write(spark, path := f"{tmp_path}/quality.json")
+    again = QualityModel.read(spark, path)
+    assert np.array_equal(again.probabilities(texts), model.probabilities(texts))

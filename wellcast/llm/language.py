@@ -19,10 +19,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.llm.arrays import GOLDEN, mix, offsets_of, releasing, text_slices
+from wellcast.sources import files
 
 UNDETERMINED = "und"
 
@@ -78,6 +79,17 @@ class LanguageModel:
         sums = totals["sum"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
         return cls(tuple(totals["language"].to_pylist()), sums.astype(np.float64))
 
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new file, for corpora that have no labels of their own."""
+        saved = {"languages": self.languages, "dimensions": self.prototypes.shape[1]}
+        files.write_json(spark, path, {**saved, "prototypes": self.prototypes.tolist()})
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> LanguageModel:
+        saved = files.read_json(spark, path)
+        prototypes = np.reshape(saved["prototypes"], (-1, saved["dimensions"]))
+        return cls(tuple(saved["languages"]), prototypes)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and ``score``, the cosine to its prototype but not less than 0.
 

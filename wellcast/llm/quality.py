@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.functions.hashing import shuffle_key
@@ -20,6 +20,7 @@ from wellcast.llm.arrays import offsets_of, utf8_bytes
 from wellcast.operators.sampling import sample_at_most
 from wellcast.operators.skew import MAX_BROADCAST_ROWS
 from wellcast.session import materialize
+from wellcast.sources import files
 
 CHUNK_BYTES = 128
 # Chunks overlap by more than a filter's width, so every run of that many bytes lies within one.
@@ -93,6 +94,15 @@ class QualityModel:
         chunks = chunks.reshape(-1, chunks_per_row, CHUNK_BYTES)
         return _train(chunks, sample["target"].to_numpy(), n_steps, np.random.default_rng(seed))
 
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new file, for corpora that have no labels of their own."""
+        files.write_json(spark, path, {name: part.tolist() for name, part in vars(self).items()})
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> QualityModel:
+        weights = {name: np.array(part) for name, part in files.read_json(spark, path).items()}
+        return cls(weights.pop("filters").astype(np.float32), **weights)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1, from every byte of the text and nothing else.
 
