@@ -1,6 +1,7 @@
 """Streams that get their input shuffled and in pieces, and crash before a batch is committed."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -88,6 +89,25 @@ def test_daily_status(arrivals):
     assert_matches_sql(result, arrivals.data_dir, streams_sql.STREAM_DAILY_STATUS)
 
 
+def test_a_repeat_is_no_new_report_even_if_the_clock_stands_still(arrivals):
+    def catch_up():
+        return monitors.count_daily_status(reports, arrivals.output).catch_up()
+
+    reports, inbox = arrivals.stream("status_reports"), arrivals.folder / "status_reports"
+    arrivals.deliver(0)
+    once = rows_of(catch_up())
+    (inbox / "again.parquet").write_bytes((inbox / "0.parquet").read_bytes())
+    # A made-up entry in the checkpoint, which plans the next batch for the very same millisecond.
+    offsets = Path(arrivals.output, "checkpoint", "offsets")
+    planned = (offsets / "0").read_text()
+    (offsets / "1").write_text(planned.replace('"logOffset":0', '"logOffset":1'))
+    listed = Path(arrivals.output, "checkpoint", "sources", "0")
+    again = (listed / "0").read_text().replace("/0.parquet", "/again.parquet")
+    (listed / "1").write_text(again.replace('"batchId":0', '"batchId":1'))
+    assert once and rows_of(catch_up()) == once
+    assert Path(arrivals.output, "checkpoint", "commits", "1").exists()
+
+
 def test_accuracy(spark, arrivals):
     scores = arrivals.stream("run_scores")
     labels = read_table(spark, arrivals.data_dir, "training_labels")
@@ -139,6 +159,22 @@ def test_each_csv_file_is_loaded_once(spark, tmp_path):
     assert_rows(catch_up(), [("a.csv", 1, 0, None), ("b.csv", 2, 1, None)])
 
 
+def test_arriving_csv_files_are_read_by_their_own_headers(spark, tmp_path):
+    values = {"id": "1", "date_recorded": "2024-03-05", "note": "made up for the test"}
+    layouts = {
+        "plain.csv": list(wp.RECORD),
+        "reversed.csv": ["note", *reversed(wp.RECORD)],
+        "lacking.csv": [name for name in wp.RECORD if name != "latitude"],
+    }
+    (tmp_path / "in").mkdir()
+    for file_name, names in layouts.items():
+        line = ",".join(values.get(name, "") for name in names)
+        (tmp_path / "in" / file_name).write_text("\n".join([",".join(names), line, line]))
+    job = records.ingest_lines(line_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"))
+    loaded = [(name, 2, 0, date(2024, 3, 5)) for name in ("plain.csv", "reversed.csv")]
+    assert_rows(job.catch_up().drop("first_date"), [*loaded, ("lacking.csv", 0, 2, None)])
+
+
 def running_total(spark, folder, max_pending=0):
     def merge(rows):
         return rows.agg(F.sum("id").alias("id"))

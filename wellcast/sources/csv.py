@@ -48,8 +48,8 @@ def text_schema(spark: SparkSession, path: str) -> str:
     return "value string, file_name string" if in_parts else "value string"
 
 
-def as_lines(text: DataFrame, *extra: Column) -> DataFrame:
-    """``file_name`` and ``line_text`` of a batch or stream of text files.
+def as_lines(text: DataFrame) -> DataFrame:
+    """``file_name``, ``line_text`` and the block's ``position`` for a batch or stream of files.
 
     A folder ``file_name=<name>`` counts as one file of that name that was written in parts.
     """
@@ -59,7 +59,15 @@ def as_lines(text: DataFrame, *extra: Column) -> DataFrame:
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return text.select(name.alias("file_name"), without_return.alias("line_text"), *extra)
+    path, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    position = F.struct(path.alias("path"), block.alias("block")).alias("position")
+    return text.select(name.alias("file_name"), without_return.alias("line_text"), position)
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Extend the ``position`` of unshuffled lines by a unique ``line`` that rises in each block."""
+    line = F.monotonically_increasing_id().alias("line")
+    return lines.withColumn("position", F.struct("position.path", "position.block", line))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -67,13 +75,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Reading order is by path, then by place in the file.
     """
-    text = spark.read.schema(text_schema(spark, path)).text(path, lineSep="\n")
-    position = F.struct(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-    )
-    return as_lines(text, position.alias("position"))
+    return numbered(as_lines(spark.read.schema(text_schema(spark, path)).text(path, lineSep="\n")))
 
 
 def write_files(lines: DataFrame, path: str) -> str:

@@ -17,10 +17,10 @@ from wellcast.session import materialize
 from wellcast.sources import csv
 
 
-def first_lines(spark: SparkSession, path: str) -> DataFrame:
+def first_lines(lines: DataFrame) -> DataFrame:
     """Per ``path`` of a file or of a part of one: its ``file_name``, and that file's ``header``."""
-    lines = csv.read_lines(spark, path).filter("position.block = 0 AND line_text != ''")
-    firsts = lines.groupBy("position.path", "file_name").agg(
+    early = lines.filter("position.block = 0 AND line_text != ''")
+    firsts = early.groupBy("position.path", "file_name").agg(
         F.min_by("line_text", "position.line").alias("header")
     )
     parts = Window.partitionBy(F.regexp_replace("path", "[^/]*$", ""), "file_name")
@@ -30,6 +30,11 @@ def first_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_by_header(
     spark: SparkSession, path: str, names: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
+    """``match_headers`` for a file, a folder or a glob."""
+    return match_headers(csv.read_lines(spark, path), names)
+
+
+def match_headers(lines: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Lines that ``parse_lines`` reads by header name, and the files that lack a column.
 
     Columns may come in any order, others are ignored, and of two with one name the first counts.
@@ -39,7 +44,7 @@ def read_by_header(
     wanted, own = constant_array(names, "string"), F.col("own")
     loosely = [F.transform(each, lambda name: F.lower(F.trim(name))) for each in (wanted, own)]
     layouts = materialize(
-        first_lines(spark, path)
+        first_lines(lines)
         .filter(F.col("header") != ",".join(names))
         .withColumn("own", csv.split_line(F.col("header")))
         .filter(2 * F.size(F.array_intersect(*loosely)) >= len(names))
@@ -54,7 +59,6 @@ def read_by_header(
             ).alias("layout"),
         )
     )
-    lines = csv.read_lines(spark, path)
     if not layouts.isEmpty():
         located = lines.withColumn("path", F.col("position.path"))
         lines = lookup_summary(located, layouts.drop("file_name"), ["path"]).drop("path")
@@ -66,7 +70,8 @@ def infer_schema(
     spark: SparkSession, path: str, dates: Sequence[str] = (), empty_type: str = "string"
 ) -> dict[str, str]:
     """The columns of the commonest header, each with the narrowest type that fits all files."""
-    headers = first_lines(spark, path).groupBy("header").count().orderBy(F.desc("count"), "header")
+    firsts = first_lines(csv.read_lines(spark, path))
+    headers = firsts.groupBy("header").count().orderBy(F.desc("count"), "header")
     commonest = headers.limit(1).select(csv.split_line(F.col("header"))).first()
     if not (names := list(dict.fromkeys(commonest and commonest[0] or ()))):
         return {}

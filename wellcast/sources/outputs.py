@@ -42,6 +42,9 @@ class Output:
     def exists(self) -> bool:
         return bool(self.versions())
 
+    def has_version(self, number: int) -> bool:
+        return bool(files.matches(self.spark, self.path, f"v{number:08d}-*/{MARKER}"))
+
     def current(self) -> str:
         """The folder of the latest complete version."""
         versions = self.versions()

@@ -1,4 +1,7 @@
-"""Streams of field reports and model scores, summed up as they arrive."""
+"""Streams of field reports and model scores, summed up as they arrive.
+
+A report may be delivered several times, each time equal in all columns, and counts once.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,7 @@ from wellcast.operators.evaluation import exact_match_accuracy
 from wellcast.operators.joins import lookup, lookup_summary
 from wellcast.session import materialize
 from wellcast.streaming.runner import StreamJob
-from wellcast.streaming.running import keep_table, track_keys
+from wellcast.streaming.running import first_arrivals, keep_table
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -32,7 +35,7 @@ def track_latest_status(reports: DataFrame, output: str, max_pending: int = 16)
     def summarize(batch: DataFrame) -> DataFrame:
         return merge(batch.withColumn("n_reports", F.lit(1)))
 
-    new_reports = _first_deliveries(reports.filter(wp.is_usable_report()).select("id", *details))
+    new_reports = first_arrivals(reports.filter(wp.is_usable_report()).select("id", *details))
     return keep_table(new_reports, summarize, merge, output, max_pending)
 
 
@@ -53,7 +56,7 @@ def count_daily_status(reports: DataFrame, output: str) -> StreamJob:
     def summarize(batch: DataFrame) -> DataFrame:
         return merge(batch.withColumn("n_reports", F.lit(1)))
 
-    return keep_table(_first_deliveries(dated), summarize, merge, output)
+    return keep_table(first_arrivals(dated), summarize, merge, output)
 
 
 def track_accuracy(scores: DataFrame, labels: DataFrame, output: str) -> StreamJob:
@@ -74,8 +77,3 @@ def track_accuracy(scores: DataFrame, labels: DataFrame, output: str) -> StreamJ
         return accuracy.drop("n_no_flag", "n_many_flags")
 
     return keep_table(scores, summarize, merge, output)
-
-
-def _first_deliveries(reports: DataFrame) -> DataFrame:
-    """Each report once. Deliveries of the same report are equal in all columns."""
-    return track_keys(reports, reports.columns).filter("is_new").drop("is_new")

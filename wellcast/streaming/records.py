@@ -13,17 +13,27 @@ from wellcast.jobs.submission import predict
 from wellcast.models.store import load_version
 from wellcast.operators.reshape import rows_from
 from wellcast.operators.skew import join_on_grid
+from wellcast.sources import csv, headers
 from wellcast.sources.outputs import Output, settle
-from wellcast.streaming.runner import StreamJob, append_to_table
-from wellcast.streaming.running import keep_table, track_keys
+from wellcast.streaming.runner import StreamJob, append_converted, append_to_table
+from wellcast.streaming.running import first_arrivals, keep_table
 
 
 def ingest_lines(lines: DataFrame, output: str) -> StreamJob:
     """Append good CSV lines to a typed table and bad ones to a quarantine.
 
-    The result sums up both per file: its records, its bad lines, and the span of its dates.
+    Columns are matched by each file's header, and a file that lacks one goes to the quarantine
+    whole. If a file comes in parts, its header applies to those that arrive in the same batch.
+    The result sums up both tables per file: its records, its bad lines, and the span of its dates.
     """
-    job = append_to_table(Upload.sort(lines, wp.RECORD).lines, output, "table")
+
+    def sort(rows: DataFrame) -> DataFrame:
+        return Upload.sort(rows.drop("position"), wp.RECORD).lines
+
+    def sort_by_header(batch: DataFrame) -> DataFrame:
+        return sort(headers.match_headers(csv.numbered(batch), list(wp.RECORD))[0])
+
+    job = append_converted(lines, sort_by_header, sort(lines).schema, output, "table")
 
     def summary() -> DataFrame:
         return job.result().groupBy("file_name").agg(
@@ -40,45 +50,25 @@ def validate_records(records: DataFrame, output: str) -> StreamJob:
     """Keep a report per region of its rows, invalid coordinates, and repeated ids and locations."""
     no_id, no_degrees = F.lit(None).cast("bigint"), F.lit(None).cast("double")
     blank = {"id": no_id, "longitude": no_degrees, "latitude": no_degrees}
-    sightings = records.select(
-        "region_code",
-        (~wp.in_country()).alias("is_invalid"),
-        rows_from(
-            [
-                {"kind": F.lit("region"), **blank},
-                {"kind": F.lit("id"), **blank, "id": F.col("id")},
-                {"kind": F.lit("location"), **blank, **{n: F.col(n) for n in wp.LOCATION}},
-            ]
-        ),
-    )
-    tracked = track_keys(
-        sightings,
-        ["region_code", "kind", *blank],
-        F.count("*").alias("n_seen"),
-        F.count_if("is_invalid").alias("n_invalid"),
-    )
-    repeats = {"n_duplicate_ids": "id", "n_duplicate_locations": "location"}
-
-    def new_keys(kind: str) -> Column:
-        return F.count_if(F.col("is_new") & (F.col("kind") == kind))
-
-    def summarize(batch: DataFrame) -> DataFrame:
-        # The region's own key holds its highest totals. Repeats are still too high by the keys of
-        # earlier batches, which the merge takes off.
-        return batch.groupBy("region_code").agg(
-            F.max("n_seen").alias("n_rows"),
-            F.max("n_invalid").alias("n_invalid_coordinates"),
-            *[(F.max("n_seen") - new_keys(kind)).alias(name) for name, kind in repeats.items()],
-        )
-
-    def merge(reports: DataFrame) -> DataFrame:
-        return reports.groupBy("region_code").agg(
-            F.max("n_rows").alias("n_rows"),
-            F.max("n_invalid_coordinates").alias("n_invalid_coordinates"),
-            *[(F.max("n_rows") - F.sum(F.col("n_rows") - F.col(n))).alias(n) for n in repeats],
-        )
-
-    return keep_table(tracked, summarize, merge, output)
+    # The state compares keys bit by bit. Adding zero turns -0.0 into 0.0.
+    location = {name: F.col(name) + 0.0 for name in wp.LOCATION}
+    keys = [
+        {"is_id": F.lit(1), **blank, "id": F.col("id")},
+        {"is_id": F.lit(0), **blank, **location},
+    ]
+    counts = ["n_rows", "n_invalid_coordinates", "n_duplicate_ids", "n_duplicate_locations"]
+
+    def counting(rows: DataFrame, *changes: Column | int) -> DataFrame:
+        return rows.select("region_code", *[F.lit(c).alias(n) for c, n in zip(changes, counts)])
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("region_code").agg(*[F.sum(name).alias(name) for name in counts])
+
+    # Every row counts as a repeat of both kinds, and the first arrival of a key takes one back.
+    arrived = counting(records, 1, (~wp.in_country()).cast("int"), 1, 1)
+    new_keys = first_arrivals(records.select("region_code", rows_from(keys)))
+    taken_back = counting(new_keys, 0, 0, -F.col("is_id"), F.col("is_id") - 1)
+    return keep_table(arrived.union(taken_back), merge, merge, output)
 
 
 def pair_with_labels(

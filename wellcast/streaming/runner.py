@@ -6,9 +6,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from wellcast.sources import csv, files
+from wellcast.sources.outputs import Output
 from wellcast.sources.tables import Schema, ddl
 
 # A backlog is worked off in batches of this size, so that a failure loses little.
@@ -34,7 +37,7 @@ def table_stream(
 
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``file_name`` and ``line_text`` of all text files that are or will be in a folder."""
+    """The lines of all text files that are or will be in a folder, as ``as_lines`` gives them."""
     reader = _reader(spark, csv.text_schema(spark, folder), files_per_batch)
     return csv.as_lines(reader.text(folder, lineSep="\n"))
 
@@ -82,6 +85,33 @@ def append_to_table(rows: DataFrame, output: str, *folder_per: str) -> StreamJob
     return StreamJob(spark, writer, output, lambda: spark.read.schema(rows.schema).parquet(table))
 
 
+def append_converted(
+    rows: DataFrame,
+    convert: Callable[[DataFrame], DataFrame],
+    schema: StructType,
+    output: str,
+    folder_per: str,
+) -> StreamJob:
+    """Append what a batch job makes of each batch, for steps that a stream cannot express.
+
+    Each batch becomes a version of ``<output>/batches``, with a ``part`` for each value of
+    ``folder_per``. All complete versions together are the table, and a repeated batch adds nothing.
+    """
+    spark, batches = rows.sparkSession, Output(rows.sparkSession, f"{output}/batches")
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        if not batches.has_version(batch_id):
+            converted = convert(batch).withColumn("part", F.col(folder_per))
+            with batches.new_version(batch_id) as folder:
+                converted.write.partitionBy("part").parquet(folder)
+
+    def read() -> DataFrame:
+        folders = batches.versions().values()
+        return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    return StreamJob(spark, rows.writeStream.foreachBatch(add_batch), output, read)
+
+
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
     # By default Spark ignores a file that is a week older than the newest one.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,17 +16,18 @@ from wellcast.streaming.runner import StreamJob
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# The copies of a row that one batch holds are spread over up to this many tasks.
+N_LANES = 256
 
-def track_keys(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
-    """Per batch, one row for each key in it: its ``totals`` so far, and whether it ``is_new``.
 
-    ``dropDuplicates`` would shuffle every copy of a key to one task. An aggregate merges the copies
-    first. All rows of a batch share its timestamp, also when the batch is repeated, so a key is new
-    if it has only ever seen one.
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each different row of a stream once, in the batch in which it first arrives.
+
+    The state alone decides what is new. Dropping duplicates in one step would shuffle every copy
+    of a row to one task, so they are first dropped within the lane of the task that read them.
     """
-    stamped = rows.withColumn("_batch", F.current_timestamp())
-    is_new = F.min("_batch") == F.max("_batch")
-    return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *totals)
+    laned = rows.withColumn("_lane", F.spark_partition_id() % N_LANES)
+    return laned.dropDuplicates().drop("_lane").dropDuplicates()
 
 
 @dataclass(frozen=True)
