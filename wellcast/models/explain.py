@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellcast.functions.labels import per_class
 from wellcast.models.base import Model
+from wellcast.models.deep_forest import DeepForestModel
 from wellcast.models.trees import ForestModel, TreeModel
 from wellcast.operators.cuts import gini
 from wellcast.operators.ordering import top_k
@@ -92,7 +93,8 @@ def feature_importance(spark: SparkSession, model: Model, k: int) -> DataFrame:
     A forest without any split relies on all features equally little.
     """
     names = model.problem.encoder.names
-    weights = model.importances() if isinstance(model, ForestModel) else np.zeros(len(names))
+    is_forest = isinstance(model, ForestModel | DeepForestModel)
+    weights = model.importances() if is_forest else np.zeros(len(names))
     shares = weights / weights.sum() if weights.any() else np.full(len(names), 1 / len(names))
     table = small_table(spark, zip(names, shares), "feature string, importance double")
     return top_k(table, k, "importance", "feature").select("place", "feature", "importance")

@@ -37,14 +37,21 @@ def label(number: Column, n_classes: int) -> Column:
     return number.cast("double").alias("_label", metadata=described)
 
 
+def rows_to_fit(
+    rows: DataFrame, problem: Problem, n_rows: int, max_fit_rows: int | None
+) -> tuple[DataFrame, int]:
+    """The rows that a learner with this bound takes, and their number."""
+    n_used = min(n_rows, max_fit_rows or n_rows)
+    return sample_at_most(rows, n_used, n_rows, problem.key, seed=0), n_used
+
+
 def examples(
     rows: DataFrame, problem: Problem, vector: Column, n_rows: int, max_fit_rows: int | None
 ) -> DataFrame:
     """The labels and features to learn from, laid out by key alone so that a fit repeats."""
     # MLlib cuts the lineage of its per-row state only if the session has a checkpoint folder.
     shared_folder(rows.sparkSession)
-    n_used = min(n_rows, max_fit_rows or n_rows)
-    drawn = sample_at_most(rows, n_used, n_rows, problem.key, seed=0)
+    drawn, n_used = rows_to_fit(rows, problem, n_rows, max_fit_rows)
     shards = in_shards(drawn, problem.key, count_shards(n_used, _WORTHWHILE_SHARD_ROWS))
     return shards.select(label(F.col(problem.label), problem.n_classes), features(vector, problem))
 

@@ -1,7 +1,8 @@
-"""Gini trees and random forests, trained by MLlib on unscaled features.
+"""Gini trees and random forests, trained on unscaled features.
 
-MLlib merges two sibling leaves that favour the same class. For ``max_fit_rows`` and ``max_bins``
-see :mod:`wellcast.models.mllib`.
+MLlib trains single trees and small forests; for the others see :mod:`wellcast.models.deep_forest`.
+Two sibling leaves that favour the same class are merged. For ``max_fit_rows`` and ``max_bins`` see
+:mod:`wellcast.models.mllib`.
 """
 
 from __future__ import annotations
@@ -21,8 +22,12 @@ from pyspark.sql import functions as F
 
 from wellcast.models import mllib
 from wellcast.models.base import Learner, Model, Problem
+from wellcast.models.deep_forest import grow_forest
 from wellcast.session import cached
 
+# MLlib holds a whole forest in the application, so it gets none that could have more leaves.
+_MAX_LEAVES_IN_MEMORY = 2**17
+
 _GINI = {**mllib.SETTINGS, "impurity": "gini", "cacheNodeIds": True}
 
 
@@ -71,16 +76,22 @@ class TreeModel(Model):
 class RandomForest(Learner):
     """Bootstrapped trees whose splits each consider the square root of the number of features.
 
-    A row's scores are the trees' mean class shares. All trees share each pass over the rows.
+    A row's scores are the trees' mean class shares. All trees share each pass over the rows. The
+    settings alone, never the number of rows, decide whether the trees stay in memory or in files.
     """
 
     n_trees: int = 100
     max_depth: int = 20
-    max_fit_rows: int | None = mllib.MAX_FIT_ROWS
+    max_fit_rows: int | None = None
     max_bins: int = 32
     seed: int = 0
 
-    def _fit(self, rows: DataFrame, problem: Problem, n_rows: int) -> ForestModel:
+    def _fit(self, rows: DataFrame, problem: Problem, n_rows: int) -> Model:
+        if self.n_trees * 2**self.max_depth > _MAX_LEAVES_IN_MEMORY:
+            used, n_used = mllib.rows_to_fit(rows, problem, n_rows, self.max_fit_rows)
+            settings = self.n_trees, self.max_depth, self.max_bins, self.seed
+            return grow_forest(used, problem, n_used, *settings)
+
         classifier = RandomForestClassifier(
             numTrees=self.n_trees,
             maxDepth=self.max_depth,

@@ -108,13 +108,18 @@ class FeatureEncoder:
     def unscaled_vector(self) -> Column:
         """All features as one array of doubles, in which a missing number is 0."""
         indicators = self.vocabulary.indicators().cast("array<double>")
-        return F.concat(_filled(self.spec.unscaled()), indicators)
+        return F.concat(self.unscaled_numbers, indicators)
 
     @cached_property
     def scaled_vector(self) -> Column:
         """The same with scaled numbers."""
         return F.concat(self.scaled_numbers, self.vocabulary.indicators().cast("array<double>"))
 
+    @cached_property
+    def unscaled_numbers(self) -> Column:
+        """The numeric features as an array, in which a missing one is 0."""
+        return _filled(self.spec.unscaled())
+
     @cached_property
     def scaled_numbers(self) -> Column:
         """The scaled numeric features as an array, in which a missing one is 0."""
