@@ -1,9 +1,10 @@
-"""Gradient-boosted trees for several classes, trained by MLlib on scaled features.
+"""Gradient-boosted trees for several classes, trained on scaled features.
 
 Each class has a logistic model of its own that tells it from the rest, and gets one tree in every
-iteration. Every split and leaf value comes from the current gradients of all rows, so an iteration
-takes one pass for each level of its trees. The classes' passes run side by side. For
-``max_fit_rows`` and ``max_bins`` see :mod:`wellcast.models.mllib`.
+iteration. Every split and leaf value comes from the current gradients of all rows, and the classes
+share their passes; see
+:mod:`wellcast.models.deep_boosting`. For ``max_fit_rows`` and ``max_bins`` see
+:mod:`wellcast.models.mllib`.
 """
 
 from __future__ import annotations
@@ -11,15 +12,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellcast.models import mllib
+from wellcast.models import deep_boosting, mllib
 from wellcast.models.base import Learner, Model, Problem
-from wellcast.session import cached, concurrently
+from wellcast.models.bins import Bins
+from wellcast.models.deep_trees import copy_trees, tree_scores
+from wellcast.session import scratch_path
 from wellcast.sources import files
 
 
@@ -36,29 +40,22 @@ class Boosting(Learner):
     one_vs_rest: bool = False
     min_leaf_rows: int = 1
     column_share: float = 1.0
-    max_fit_rows: int | None = mllib.MAX_FIT_ROWS
+    max_fit_rows: int | None = None
     max_bins: int = 32
     seed: int = 0
 
-    def _fit(self, rows: DataFrame, problem: Problem, n_rows: int) -> BoostedModel:
-        def fit(examples: DataFrame, class_no: int) -> GBTClassificationModel:
-            classifier = GBTClassifier(
-                maxDepth=self.max_depth,
-                maxIter=self.n_iterations,
-                stepSize=self.learning_rate,
-                minInstancesPerNode=self.min_leaf_rows,
-                featureSubsetStrategy=str(float(self.column_share)),
-                maxBins=self.max_bins,
-                seed=self.seed,
-                **mllib.SETTINGS,
-            )
-            is_own = mllib.label(F.col("_label") == class_no, 2)
-            return classifier.fit(examples.select(is_own, "_features"))
-
-        vector = problem.encoder.scaled_vector
-        with cached(mllib.examples(rows, problem, vector, n_rows, self.max_fit_rows)) as examples:
-            fits = [partial(fit, examples, class_no) for class_no in range(problem.n_classes)]
-            return BoostedModel(problem, concurrently(rows.sparkSession, fits), self.one_vs_rest)
+    def _fit(self, rows: DataFrame, problem: Problem, n_rows: int) -> Model:
+        if not (0 < self.learning_rate <= 1 and 0 < self.column_share <= 1):
+            raise ValueError("The learning rate and the column share must be above 0, up to 1.")
+        if not 0 <= self.max_depth <= 30 or min(self.n_iterations, self.min_leaf_rows) < 1:
+            raise ValueError("The depth must be 0 to 30, and iterations and leaf rows 1 or more.")
+        rows, n_rows = mllib.rows_to_fit(rows, problem, n_rows, self.max_fit_rows)
+        bins = Bins.fit(rows, problem, problem.encoder.scaled_numbers, n_rows, self.max_bins)
+        weights = [1.0, *[float(self.learning_rate)] * (self.n_iterations - 1)]
+        task = rows, problem, n_rows, bins, weights, self.max_depth, self.min_leaf_rows
+        folder = scratch_path(rows.sparkSession, "boosting")
+        shapes = deep_boosting.boost(*task, self.column_share, self.seed, folder).tolist()
+        return DeepBoostedModel(problem, bins, folder, weights, shapes, self.one_vs_rest)
 
 
 @dataclass(frozen=True)
@@ -71,13 +68,8 @@ class BoostedModel(Model):
         names = [f"_margins_{class_no}" for class_no in range(len(self.per_class))]
         for name, model in zip(names, self.per_class):
             scored = mllib.apply(model, scored, rawPredictionCol=name)
-        # MLlib's margin is half the logarithm of the odds.
-        chances = [1 / (1 + F.exp(-2 * vector_to_array(F.col(name))[1])) for name in names]
-        scored = scored.withColumn("_scores", F.array(*chances))
-        if self.one_vs_rest:
-            return scored
-        total = sum(F.col("_scores")[class_no] for class_no in range(len(names)))
-        return scored.withColumn("_scores", F.transform("_scores", lambda chance: chance / total))
+        margins = [vector_to_array(F.col(name))[1] for name in names]
+        return _with_chances(scored, margins, self.one_vs_rest)
 
     def write(self, spark: SparkSession, folder: str) -> None:
         for class_no, model in enumerate(self.per_class):
@@ -89,3 +81,60 @@ class BoostedModel(Model):
         reader = GBTClassificationModel.read().session(spark)
         per_class = [reader.load(f"{folder}/class-{n}") for n in range(problem.n_classes)]
         return cls(problem, per_class, **files.read_json(spark, f"{folder}/boosting.json"))
+
+
+class TreeShape(NamedTuple):
+    """The size of a stored tree, under the names that MLlib's trees have for it."""
+
+    numNodes: int
+    depth: int
+
+
+class ClassTrees(NamedTuple):
+    trees: Sequence[TreeShape]
+
+
+@dataclass(frozen=True)
+class DeepBoostedModel(Model):
+    """The trees are in ``folder``. Save a new model to keep it longer than the shared folder."""
+
+    bins: Bins
+    folder: str
+    weights: Sequence[float]
+    shapes: Sequence[Sequence[Sequence[int]]]
+    one_vs_rest: bool
+
+    @property
+    def per_class(self) -> list[ClassTrees]:
+        return [ClassTrees([TreeShape(*shape) for shape in own]) for own in zip(*self.shapes)]
+
+    def _with_scores(self, rows: DataFrame) -> DataFrame:
+        spark, encoder, n_classes = rows.sparkSession, self.problem.encoder, self.problem.n_classes
+        trees = [
+            deep_boosting.iteration_files(spark, self.folder, iteration, n_classes)
+            for iteration in range(len(self.weights))
+        ]
+        score = partial(deep_boosting.margins, trees, self.weights)
+        margins = tree_scores(self.bins, encoder.scaled_numbers, encoder.codes, score)
+        each = [F.col("_margins")[class_no] for class_no in range(n_classes)]
+        return _with_chances(rows.withColumn("_margins", margins), each, self.one_vs_rest)
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        copy_trees(spark, self.folder, f"{folder}/trees", by=["iteration"])
+        saved = {"weights": self.weights, "shapes": self.shapes, "one_vs_rest": self.one_vs_rest}
+        files.write_json(spark, f"{folder}/boosting.json", {"bins": self.bins.to_dict(), **saved})
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, problem: Problem) -> DeepBoostedModel:
+        saved = files.read_json(spark, f"{folder}/boosting.json")
+        bins = Bins.from_dict(saved.pop("bins"))
+        return cls(problem, bins, f"{folder}/trees", **saved)
+
+
+def _with_chances(rows: DataFrame, margins: Sequence[Column], one_vs_rest: bool) -> DataFrame:
+    # A margin is half the logarithm of the odds.
+    scored = rows.withColumn("_scores", F.array(*[1 / (1 + F.exp(-2 * own)) for own in margins]))
+    if one_vs_rest:
+        return scored
+    total = sum(F.col("_scores")[class_no] for class_no in range(len(margins)))
+    return scored.withColumn("_scores", F.transform("_scores", lambda chance: chance / total))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from wellcast.models.base import Model, Problem, UninformedModel
-from wellcast.models.boosting import BoostedModel
+from wellcast.models.boosting import BoostedModel, DeepBoostedModel
 from wellcast.models.deep_forest import DeepForestModel
 from wellcast.models.neighbours import NeighbourModel
 from wellcast.models.network import NetworkModel
@@ -21,6 +21,7 @@ _KINDS = {
     "neighbours": NeighbourModel,
     "network": NetworkModel,
     "boosting": BoostedModel,
+    "deep boosting": DeepBoostedModel,
     "uninformed": UninformedModel,
 }
 
