@@ -17,6 +17,9 @@ _CENTRE_WEIGHT = 1e-6
 _ROWS_PER_LEAF = 512
 _QUERIES_PER_PRODUCT = 2048
 
+# Vectors are copied for a calculation only so many at a time, however large a cell is.
+_ROWS_PER_COPY = 4096
+
 
 class BoxTree(NamedTuple):
     """Per node: points up to ``cut`` on ``axis`` go to ``child``, the others to the node after it.
@@ -35,14 +38,17 @@ class BoxTree(NamedTuple):
         """Halve at the mean of the most varied axis until no leaf has more than ``leaf_rows``."""
         nodes, members = [], [np.arange(len(points))]
         for rows in members:
-            inside = points[rows]
-            low, high = inside.min(axis=0), inside.max(axis=0)
+            extents = [(own.min(axis=0), own.max(axis=0)) for own in _copies(points, rows)]
+            low, high = np.min(extents, axis=(0, 1)), np.max(extents, axis=(0, 1))
             axis, cut, child = 0, 0.0, 0
             if len(rows) > leaf_rows and (low < high).any():
-                axis = int(np.where(low < high, inside.var(axis=0), -1).argmax())
-                cut = np.clip(inside[:, axis].mean(), low[axis], np.nextafter(high[axis], -np.inf))
+                mean = sum(own.sum(axis=0) for own in _copies(points, rows)) / len(rows)
+                squares = sum(((own - mean) ** 2).sum(axis=0) for own in _copies(points, rows))
+                axis = int(np.where(low < high, squares / len(rows), -1).argmax())
+                values = points[rows, axis]
+                cut = np.clip(values.mean(), low[axis], np.nextafter(high[axis], -np.inf))
                 child = len(members)
-                members += [rows[inside[:, axis] <= cut], rows[inside[:, axis] > cut]]
+                members += [rows[values <= cut], rows[values > cut]]
             nodes.append((axis, cut, child, low, high))
         return cls(*map(np.array, zip(*nodes)))
 
@@ -74,9 +80,11 @@ class BoxTree(NamedTuple):
         pending = [(0, np.arange(len(points)))]
         while pending:
             node, rows = pending.pop()
-            gaps = points[rows]
-            gaps -= np.minimum(np.maximum(gaps, self.low[node]), self.high[node])
-            rows = rows[np.einsum("ri,ri->r", gaps, gaps) <= radius[rows] + SLACK]
+            distances = []
+            for gaps in _copies(points, rows):
+                gaps -= np.minimum(np.maximum(gaps, self.low[node]), self.high[node])
+                distances.append(np.einsum("ri,ri->r", gaps, gaps))
+            rows = rows[np.concatenate(distances) <= radius[rows] + SLACK]
             if len(rows) and self.child[node]:
                 pending += [(self.child[node], rows), (self.child[node] + 1, rows)]
             elif len(rows):
@@ -127,7 +135,8 @@ def nearest(
 
     def keep_best(query: np.ndarray, point: np.ndarray) -> None:
         touched = np.unique(query)
-        distance = ((queries[query] - points[point]) ** 2).sum(axis=1)
+        pairs = zip(_copies(queries, query), _copies(points, point))
+        distance = np.concatenate([((ours - theirs) ** 2).sum(axis=1) for ours, theirs in pairs])
         query = np.concatenate([query, np.repeat(touched, k)])
         point = np.concatenate([point, best_points[touched].ravel()])
         distance = np.concatenate([distance, best_distances[touched].ravel()])
@@ -146,6 +155,12 @@ def nearest(
     return np.nonzero(found)[0], best_points[found], best_distances[found]
 
 
+def _copies(vectors: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """``vectors[rows]`` in one or more parts."""
+    for start in range(0, max(len(rows), 1), _ROWS_PER_COPY):
+        yield vectors[rows[start : start + _ROWS_PER_COPY]]
+
+
 def _candidates(
     queries: np.ndarray, points: np.ndarray, radius: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
