@@ -10,6 +10,9 @@ the hash of their key. ``None`` takes all rows, which suits shallow trees at any
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from wellcast.models.base import Problem
 from wellcast.models.shards import count_shards, in_shards
 from wellcast.operators.sampling import sample_at_most
-from wellcast.session import shared_folder
+from wellcast.session import cached, shared_folder
 
 MAX_FIT_ROWS = 1_000_000
 
@@ -45,18 +48,43 @@ def rows_to_fit(
     return sample_at_most(rows, n_used, n_rows, problem.key, seed=0), n_used
 
 
+@contextmanager
 def examples(
-    rows: DataFrame, problem: Problem, vector: Column, n_rows: int, max_fit_rows: int | None
-) -> DataFrame:
-    """The labels and features to learn from, laid out by key alone so that a fit repeats."""
+    rows: DataFrame, problem: Problem, n_rows: int, max_fit_rows: int | None
+) -> Iterator[DataFrame]:
+    """The labels and unscaled features to learn from, laid out by key alone so that a fit repeats.
+
+    Only their short form is shuffled and cached. The indicators are spelled out as MLlib reads.
+    """
     # MLlib cuts the lineage of its per-row state only if the session has a checkpoint folder.
     shared_folder(rows.sparkSession)
     drawn, n_used = rows_to_fit(rows, problem, n_rows, max_fit_rows)
-    shards = in_shards(drawn, problem.key, count_shards(n_used, _WORTHWHILE_SHARD_ROWS))
-    return shards.select(label(F.col(problem.label), problem.n_classes), features(vector, problem))
+    spec, vocabulary = problem.encoder.spec, problem.encoder.vocabulary
+    numbers = {f"_number_{n}": value for n, value in enumerate(spec.unscaled().values())}
+    codes = {f"_code_{n}": code for n, code in enumerate(vocabulary.codes())}
+    short = drawn.withColumns(numbers | codes).select(problem.key, problem.label, *numbers, *codes)
+    vector = F.concat(
+        F.array(*[F.zeroifnull(F.col(name).cast("double")) for name in numbers]),
+        *map(_indicators, codes, vocabulary.offsets.values(), map(len, vocabulary.values.values())),
+    )
+    with cached(in_shards(short, problem.key, count_tasks(n_used)).drop(problem.key)) as kept:
+        yield kept.select(label(F.col(problem.label), problem.n_classes), features(vector, problem))
+
+
+def count_tasks(n_rows: int) -> int:
+    """How many tasks share each pass of a fit."""
+    return count_shards(n_rows, _WORTHWHILE_SHARD_ROWS)
 
 
 def apply(model, rows: DataFrame, **output: str) -> DataFrame:
     """Let a model add the columns in ``output`` and no others."""
     kinds = ["predictionCol", "rawPredictionCol", "probabilityCol", "leafCol"]
     return model.transform(rows, {model.getParam(kind): output.get(kind, "") for kind in kinds})
+
+
+def _indicators(code: str, first: int, size: int) -> Column:
+    """The indicators of one column, of which code -1 sets none."""
+    place, zero = F.col(code) - first, F.lit(0.0)
+    before, after = F.array_repeat(zero, place), F.array_repeat(zero, size - 1 - place)
+    one_set = F.concat(before, F.array(F.lit(1.0)), after)
+    return F.when(F.col(code) < 0, F.array_repeat(zero, size)).otherwise(one_set)

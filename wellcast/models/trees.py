@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from wellcast.models import mllib
 from wellcast.models.base import Learner, Model, Problem
 from wellcast.models.deep_forest import grow_forest
-from wellcast.session import cached
 
 # MLlib holds a whole forest in the application, so it gets none that could have more leaves.
 _MAX_LEAVES_IN_MEMORY = 2**17
@@ -124,8 +123,7 @@ class ForestModel(Model):
 
 
 def _fit(classifier, rows: DataFrame, problem: Problem, n_rows: int, max_fit_rows: int | None):
-    vector = problem.encoder.unscaled_vector
-    with cached(mllib.examples(rows, problem, vector, n_rows, max_fit_rows)) as examples:
+    with mllib.examples(rows, problem, n_rows, max_fit_rows) as examples:
         return classifier.fit(examples)
 
 

@@ -6,9 +6,11 @@ expensive step: all depths come from one tree, and all neighbour counts from one
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 from typing import Any
 
 import numpy as np
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wellcast.models.base import Learner, Model, Problem
 from wellcast.models.explain import root_node
+from wellcast.models.mllib import count_tasks
 from wellcast.models.neighbours import nearest_neighbours
 from wellcast.models.trees import DecisionTree, TreeModel
 from wellcast.operators.distributions import class_balance
@@ -135,10 +138,15 @@ def search_tree_grid(
 def cross_validate(
     learner: Learner, rows: DataFrame, fold: Column, n_folds: int, problem: Problem
 ) -> list[Trial]:
-    """Judge each fold, numbered from 0, by a model that learned from all the others."""
+    """Judge each fold, numbered from 0, by a model that learned from all the others.
+
+    Every fit caches its own rows, so only as many run side by side as it takes to fill the cores.
+    """
 
     def trial(number: int) -> Trial:
         model = learner.fit(rows.filter(fold != number), problem)
         return judge(model, rows.filter(fold == number), number)
 
-    return concurrently(rows.sparkSession, [partial(trial, number) for number in range(n_folds)])
+    spark, folds = rows.sparkSession, [partial(trial, number) for number in range(n_folds)]
+    at_once = math.ceil(spark.sparkContext.defaultParallelism / count_tasks(rows.count()))
+    return [done for some in batched(folds, at_once) for done in concurrently(spark, some)]
