@@ -1,5 +1,6 @@
 """Classifiers with one interface: ``learner.fit(rows, problem)``, then ``model.score(rows)``.
 
-Trees, forests and boosting are MLlib's. MLlib has no ReLU network and no nearest neighbour
-classifier, so those two are Spark jobs over Arrow batches.
+Single trees and small forests are MLlib's. MLlib holds a whole forest in the application, boosts
+one class at a time, and has no ReLU network and no nearest neighbour classifier. So the others are
+Spark jobs with NumPy in their tasks.
 """
