@@ -120,3 +120,14 @@ def test_only_the_seed_changes_the_mix(spark, mix, docs):
 def test_a_very_long_text_is_counted_and_taken_whole(spark):
     docs = spark.sql("SELECT 1L AS doc_id, repeat('word ', 1000000) AS text, 'big' AS source")
     assert [len(row.text) for row in plan(spark, docs, share=2).documents().collect()] == [5e6] * 2
+
+
+def test_usage_finds_each_copy_in_the_shuffled_shards(mix):
+    filled, slots = Counter(), {}
+    for row in mix.documents().collect():
+        slots.setdefault((row.doc_id, row.epoch), (row.doc_id, row.shard, filled[row.shard]))
+        filled[row.shard] += 1
+    usage = mix.usage().collect()
+    listed = [(row.doc_id, *place) for row in usage for place in zip(row.shards, row.slots)]
+    assert set(listed) == set(slots.values())
+    assert all(row.taken == row.size * len(row.slots) for row in usage)

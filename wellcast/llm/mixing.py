@@ -64,8 +64,7 @@ class Mix:
         table gives an empty mix. By default there is a shard for each shuffle partition.
         """
         n_shards = n_shards or shuffle_partitions(docs.sparkSession)
-        size = F.zeroifnull(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
-        sizes = docs.select("doc_id", "source", _draw(seed), size.alias("size"))
+        sizes = docs.select("doc_id", "source", _draw(seed), _size())
         sizes = store_scratch(sizes, "mix-sizes")
         sources = _targets(sizes, weights, share, max_epochs).withColumns(
             {
@@ -107,9 +106,21 @@ class Mix:
         )
 
     def usage(self) -> DataFrame:
-        """Per row of ``docs``: its ``size``, its source's figures, and the words ``taken``."""
-        copies = self.placements.groupBy("source", "draw").agg(
-            F.count("*").alias("n_copies"), F.sort_array(F.collect_list("shard")).alias("shards")
+        """Per row of ``docs``: its ``size``, its source's figures, and the words ``taken``.
+
+        The words are counted in the shuffled shards of :meth:`documents`. ``shards`` and ``slots``
+        say where each copy stands there, from 0. Repeated rows report the first of their slots.
+        """
+        # A shard is a partition, and the lower 33 bits of this number count its rows.
+        slot = F.monotonically_increasing_id().bitwiseAND(2**33 - 1).alias("slot")
+        mixed = self.documents().select("source", _draw(self.seed), "epoch", "shard", slot, _size())
+        places = F.sort_array(F.collect_list(F.struct("shard", "slot")))
+        copies = (
+            store_scratch(mixed, "mix-contents")
+            .groupBy("source", "draw", "epoch", "shard")
+            .agg(F.min("slot").alias("slot"), F.max("size").alias("size"))
+            .groupBy("source", "draw")
+            .agg(F.sum("size").alias("taken"), places.alias("places"))
         )
         used = join_null_safe(self.sizes, copies, ["source", "draw"], "left")
         return join_null_safe(used, F.broadcast(self.sources), ["source"], "inner").select(
@@ -117,9 +128,10 @@ class Mix:
             "size",
             "source_size",
             "target",
-            (F.col("size") * F.zeroifnull("n_copies")).alias("taken"),
+            F.zeroifnull("taken").alias("taken"),
             "source",
-            F.coalesce("shards", F.array()).alias("shards"),
+            F.coalesce("places.shard", F.array()).alias("shards"),
+            F.coalesce("places.slot", F.array()).alias("slots"),
         )
 
 
@@ -127,6 +139,11 @@ def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
 
 
+def _size() -> Column:
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    return F.zeroifnull(words).cast("long").alias("size")
+
+
 def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Fill the sources to a common level of words per weight, each up to its cap."""
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))

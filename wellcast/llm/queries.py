@@ -84,7 +84,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document go into a mix as large as the corpus."""
+    """Mix as many words as the corpus has into shuffled shards, and find each document there."""
     docs = read_table(spark, data_dir, "documents")
     return Mix.plan(docs, cycling_weights(docs), n_shards=N_SHARDS).usage()
 
