@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +12,12 @@ from wellcast.models.splits import ALL_ROWS, LEAF, OPEN, Nodes, random_features,
 
 _POISSON_STEPS = np.cumsum([2**64 / math.e / math.factorial(n) for n in range(12)]).astype("uint64")
 
+# A node with this many rows is counted on its own, in joint histograms of at most so many cells.
+_JOINT_ROWS, _JOINT_CELLS = 4000, 2048
+
+# Smaller nodes are counted together, so many values at a time, which fit a processor's cache.
+_AT_ONCE = 16_000
+
 
 class GiniSplitter(NamedTuple):
     """The rules of one bootstrapped tree, whose ``totals`` are the drawn rows of each class.
@@ -43,9 +49,9 @@ class GiniSplitter(NamedTuple):
         return random_features(nodes, self.node_seed, n_features, math.ceil(math.sqrt(n_features)))
 
     def cells(self, columns: np.ndarray, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """Per feature, where each row falls in a histogram of bins by classes."""
+        """Per row and feature, where it falls in a histogram of bins by classes."""
         kind = np.min_scalar_type(self.widths.max() * self.n_classes)
-        return np.ascontiguousarray(features, kind) * self.n_classes + labels.astype(kind)
+        return (features.astype(kind, copy=False) * self.n_classes + labels.astype(kind)).T.copy()
 
     def count(
         self,
@@ -56,34 +62,84 @@ class GiniSplitter(NamedTuple):
         amounts: np.ndarray,
     ) -> np.ndarray:
         """The histograms of all candidates, end to end."""
-        histograms, weights = [], amounts.take(rows).astype(float)
-        for features in candidates:
-            sizes = self.widths[features] * self.n_classes
-            where = (features * cells.shape[1]).take(places)
-            where += rows
-            entries = (sizes.cumsum() - sizes).take(places)
+        if (places[:-1] > places[1:]).any():
+            rows, places = rows[places.argsort()], np.sort(places)
+        sizes = self.widths[candidates] * self.n_classes
+        starts = sizes.cumsum().reshape(sizes.shape) - sizes
+        histograms = np.zeros(sizes.sum(), np.int32)
+        bounds = np.searchsorted(places, np.arange(candidates.shape[1] + 1))
+        is_large = np.diff(bounds) >= _JOINT_ROWS
+        for place in np.flatnonzero(is_large):
+            own = rows[bounds[place] : bounds[place + 1]]
+            counted = self._count_node(candidates[:, place], cells.take(own, 0), amounts.take(own))
+            for start, counts in zip(starts[:, place].tolist(), counted):
+                histograms[start : start + counts.size] = counts.ravel()
+
+        small = np.repeat(~is_large, np.diff(bounds))
+        rows, places, n_drawn = rows[small], places[small], len(candidates)
+        features, starts, step = candidates.T.copy(), starts.T.copy(), _AT_ONCE // n_drawn + 1
+        for first in range(0, len(rows), step):
+            own, at = rows[first : first + step], places[first : first + step]
+            where, entries = features.take(at, 0).ravel(), starts.take(at, 0).ravel()
+            where += (own * cells.shape[1]).repeat(n_drawn)
             entries += cells.take(where)
-            histograms.append(np.bincount(entries, weights, sizes.sum()))
-        return np.concatenate(histograms).astype(np.int64).reshape(-1, self.n_classes)
+            np.add.at(histograms, entries, amounts.take(own).astype(np.int32).repeat(n_drawn))
+        return histograms.astype(np.int64).reshape(-1, self.n_classes)
+
+    def _count_node(
+        self, features: np.ndarray, cells: np.ndarray, weights: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Most features have two bins, so several are counted at once and then summed apart."""
+        waiting = list(zip(features.tolist(), self.widths[features].tolist()))[::-1]
+        while waiting:
+            feature, width = waiting.pop()
+            entries = cells[:, feature].astype(np.promote_types(cells.dtype, np.uint16))
+            labels = entries - entries // self.n_classes * self.n_classes
+            widths, size = [width], width * self.n_classes
+            while waiting and size * waiting[-1][1] <= _JOINT_CELLS:
+                feature, width = waiting.pop()
+                entries += (cells[:, feature] - labels) * (size // self.n_classes)
+                widths.append(width)
+                size *= width
+            joint, each = np.bincount(entries, weights, size).reshape(-1, self.n_classes).T, []
+            for width in reversed(widths):
+                joint = np.ascontiguousarray(joint).reshape(self.n_classes, width, -1)
+                each.append(joint.sum(axis=2).T)
+                joint = joint.sum(axis=1)
+            yield from reversed(each)
+
+    def merits(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How good the cuts are that give these counts to their sides."""
+        return _purity(left) + _purity(right)
+
+    def least_merits(self, totals: np.ndarray) -> np.ndarray:
+        """What a cut must exceed. Rounding must not pass for a gain."""
+        return _purity(totals) * (1 + 1e-14)
 
     def split(
         self, nodes: Nodes, candidates: np.ndarray, histograms: np.ndarray
     ) -> tuple[Nodes, Nodes]:
         n_nodes, widths = len(nodes.number), self.widths[candidates].ravel()
-        starts, owner = widths.cumsum() - widths, np.repeat(np.arange(len(widths)), widths)
-        running = np.cumulative_sum(histograms, axis=0, include_initial=True)
-        left, place = running[1:] - running[starts].repeat(widths, axis=0), owner % n_nodes
-        totals = left[(starts + widths - 1)[:n_nodes]]
-        right = totals.take(place, axis=0) - left
-
-        purity, highest = _purity(left) + _purity(right), np.zeros(n_nodes)
-        np.maximum.at(highest, place, purity)
-        tied = np.flatnonzero(purity == highest[place])
+        starts = np.cumulative_sum(widths, include_initial=True)
+        # A cut after an empty bin repeats the one before it. Every node keeps one cut at least.
+        is_tried = sum(histograms.T) > 0
+        is_tried[starts[:n_nodes]] = True
+        tried = np.flatnonzero(is_tried)
+        owner = np.repeat(np.arange(len(widths)), widths).take(tried)
+        bounds = np.cumulative_sum(np.bincount(owner, minlength=len(widths)), include_initial=True)
+        running = np.zeros((self.n_classes, len(tried) + 1), np.int64)
+        np.cumsum(histograms.take(tried, 0).T, axis=1, out=running[:, 1:])
+        left, place = (running[:, 1:] - running.take(bounds.take(owner), 1)).T, owner % n_nodes
+        totals = np.diff(running.take(bounds[: n_nodes + 1], 1)).T
+        right = totals.T.take(place, 1).T - left
+
+        merits, highest = self.merits(left, right), np.zeros(n_nodes)
+        np.maximum.at(highest, place, merits)
+        tied = np.flatnonzero(merits == highest[place])
         best = tied[np.unique(place[tied], return_index=True)[1]]
-        # Rounding must not pass for a gain.
-        gains = highest > _purity(totals) * (1 + 1e-14)
+        gains = highest > self.least_merits(totals)
         feature = np.where(gains, candidates.ravel()[owner[best]], LEAF)
-        decided = Nodes(nodes.number, feature, best - starts[owner[best]], totals)
+        decided = Nodes(nodes.number, feature, tried[best] - starts[owner[best]], totals)
 
         number = (2 * nodes.number[gains, None] + [0, 1]).ravel()
         counts = np.stack([left[best[gains]], right[best[gains]]], 1).reshape(-1, self.n_classes)
