@@ -93,10 +93,28 @@ def tree_scores(
 
 def find_leaves(uri: str, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The totals of all leaves of a stored tree, and the leaf that each row reaches."""
-    system, path = FileSystem.from_uri(uri)
-    with system.open_input_file(path) as file:
-        stored = pq.ParquetFile(file).read(["nodes"], use_threads=False)
-    tested, cuts, totals = _expand(stored["nodes"][0].as_py())
+    tested, cuts, totals = _stored(uri)
+    return totals, descend(tested, cuts, features)
+
+
+def read_tree(uri: str) -> Nodes:
+    """All nodes of a stored tree. The totals of an inner node are those of the leaves below it."""
+    tested, cuts, leaf_totals = _stored(uri)
+    inner, (number, cut) = tested >= 0, np.zeros((2, len(tested)), np.int64)
+    totals = np.zeros((len(tested), leaf_totals.shape[1]), np.int64)
+    number[0], cut[inner], totals[~inner] = 1, cuts, leaf_totals
+    levels, start, end = [], 0, 1
+    while len(parents := start + np.flatnonzero(inner[start:end])):
+        start, end = end, end + 2 * len(parents)
+        number[start:end] = (2 * number[parents, None] + [0, 1]).ravel()
+        levels.append((parents, totals[start:end]))
+    for parents, children in reversed(levels):
+        totals[parents] = children[::2] + children[1::2]
+    return Nodes(number, tested, cut, totals)
+
+
+def descend(tested: np.ndarray, cuts: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The leaf that each row reaches, given the feature of every node and the inner nodes' cuts."""
     n_rows, inner = features.shape[1], tested >= 0
     # Inner nodes are counted from 0 upwards, and leaves from -1 downwards.
     ranks = np.where(inner, inner.cumsum() - 1, -(~inner).cumsum())
@@ -107,7 +125,7 @@ def find_leaves(uri: str, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]
             leaves[rows[arrived]] = ~at[arrived]
             rows, at = rows[~arrived], at[~arrived]
         at = ranks[1:].take(2 * at + (features.take(starts.take(at) + rows) > cuts.take(at)))
-    return totals, leaves
+    return leaves
 
 
 def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -115,6 +133,13 @@ def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     return (unpack(block.as_py()) for batch in batches for block in batch["block"])
 
 
+def _stored(uri: str) -> list[np.ndarray]:
+    system, path = FileSystem.from_uri(uri)
+    with system.open_input_file(path) as file:
+        stored = pq.ParquetFile(file).read(["nodes"], use_threads=False)
+    return _expand(stored["nodes"][0].as_py())
+
+
 def _task_rows(bins: Bins) -> int:
     return min(TASK_VALUES // len(bins.feature_widths), _MAX_TASK_ROWS)
 

@@ -148,13 +148,13 @@ class GiniSplitter(NamedTuple):
 
     def complete(self, tree: Nodes) -> tuple[Nodes, np.ndarray]:
         """The figures are each feature's share of the impurity that the tree removes."""
-        tree = _merged(tree)
+        tree = merged(tree)
         inner, purity = tree.feature >= 0, _purity(tree.totals)
         gains = purity[1::2] + purity[2::2] - purity[inner]
         return tree, np.bincount(tree.feature[inner], gains, len(self.widths)) / (gains.sum() or 1)
 
 
-def _merged(tree: Nodes) -> Nodes:
+def merged(tree: Nodes) -> Nodes:
     """The tree after merging the sibling leaves that favour the same class."""
     feature, favourite = tree.feature.copy(), tree.totals.argmax(axis=1)
     parents, kept = np.flatnonzero(feature >= 0), np.ones(len(feature), bool)

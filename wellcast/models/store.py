@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from wellcast.models.base import Model, Problem, UninformedModel
 from wellcast.models.boosting import BoostedModel, DeepBoostedModel
 from wellcast.models.deep_forest import DeepForestModel
+from wellcast.models.deep_single_tree import DeepTreeModel
 from wellcast.models.neighbours import NeighbourModel
 from wellcast.models.network import NetworkModel
 from wellcast.models.trees import ForestModel, TreeModel
@@ -16,6 +17,7 @@ from wellcast.sources.outputs import Output
 
 _KINDS = {
     "tree": TreeModel,
+    "deep tree": DeepTreeModel,
     "forest": ForestModel,
     "deep forest": DeepForestModel,
     "neighbours": NeighbourModel,

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellcast.models.base import Learner, Model, Problem
+from wellcast.models.deep_single_tree import DeepTree, DeepTreeModel
 from wellcast.models.explain import root_node
 from wellcast.models.mllib import count_tasks
 from wellcast.models.neighbours import nearest_neighbours
@@ -65,8 +66,10 @@ def sweep(
 def judge_depths(model: Model, rows: DataFrame, depths: Sequence[int]) -> list[Trial]:
     """Judge the trees that fits with these maximum depths give, from one at least as deep.
 
-    One pass counts the rows per leaf and class, a table no larger than the tree itself.
+    For MLlib's tree, one pass counts the rows per leaf and class, a table no larger than the tree.
     """
+    if isinstance(model, DeepTreeModel):
+        return _judge_stored_depths(model, rows, depths)
     if not isinstance(model, TreeModel):
         trial = judge(model, rows)
         return [replace(trial, setting=depth) for depth in depths]
@@ -91,8 +94,8 @@ def judge_depths(model: Model, rows: DataFrame, depths: Sequence[int]) -> list[T
 def sweep_depths(
     depths: Sequence[int], training: DataFrame, holdout: DataFrame, problem: Problem
 ) -> list[Trial]:
-    """Judge a decision tree at each maximum depth."""
-    return judge_depths(DecisionTree(max(depths)).fit(training, problem), holdout, depths)
+    """Judge a decision tree of all the training rows at each maximum depth."""
+    return judge_depths(DeepTree(max(depths)).fit(training, problem), holdout, depths)
 
 
 def sweep_neighbours(
@@ -150,3 +153,14 @@ def cross_validate(
     spark, folds = rows.sparkSession, [partial(trial, number) for number in range(n_folds)]
     at_once = math.ceil(spark.sparkContext.defaultParallelism / count_tasks(rows.count()))
     return [done for some in batched(folds, at_once) for done in concurrently(spark, some)]
+
+
+def _judge_stored_depths(
+    model: DeepTreeModel, rows: DataFrame, depths: Sequence[int]
+) -> list[Trial]:
+    label, n_classes = F.col(model.problem.label).cast("int"), model.problem.n_classes
+    known = rows.filter(label.between(0, n_classes - 1))
+    scored = known.withColumn("_scores", model.scores_at(rows.sparkSession, depths))
+    own = [F.get("_scores", label + place * n_classes) for place in range(len(depths))]
+    n_rows, *n_correct = scored.agg(F.count("*"), *[F.count_if(s > 0.5) for s in own]).first()
+    return [Trial(depth, n_rows, correct) for depth, correct in zip(depths, n_correct)]

@@ -99,6 +99,18 @@ class Vocabulary:
             for column, offset in self.offsets.items()
         ]
 
+    def code_array(self) -> Column:
+        """The same codes as one array.
+
+        One loop serves all columns. Spelled out for each, next to the numeric features, they make
+        Spark generate a method that is too long for the JVM to compile.
+        """
+        places = F.array(*map(self._place, self.values)).cast("array<int>")
+        offsets = constant_array(list(self.offsets.values()), "int")
+        return F.zip_with(
+            places, offsets, lambda place, first: F.when(place > 0, first + place - 1).otherwise(-1)
+        )
+
     def count_unseen(self) -> Column:
         """How many of the row's non-null values the vocabulary lacks."""
         unseen = [F.col(name).isNotNull() & (self._place(name) == 0) for name in self.values]

@@ -128,7 +128,7 @@ class FeatureEncoder:
     @cached_property
     def codes(self) -> Column:
         """The indicators in short form: an array with one indicator number, or -1, per column."""
-        return F.array(*self.vocabulary.codes()).cast("array<int>")
+        return self.vocabulary.code_array()
 
 
 def feature_names(table: DataFrame) -> list[str]:
