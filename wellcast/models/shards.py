@@ -7,6 +7,7 @@ large, a lost shard is rebuilt exactly, and a model does not depend on how its i
 from __future__ import annotations
 
 import io
+import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -26,6 +27,8 @@ FAN_IN = 64
 
 _PARTIAL = "shard int, arrays binary"
 
+_ALIGNMENT = 16
+
 
 def count_shards(n_rows: int, worthwhile_rows: int) -> int:
     """How many shards to make, given the number of rows that pays for a task of its own."""
@@ -63,14 +66,23 @@ def sum_over_shards(
 
 
 def pack(arrays: Iterable[np.ndarray]) -> bytes:
-    """Arrays as the value of a binary column."""
-    buffer = io.BytesIO()
-    np.savez(buffer, *arrays)
-    return buffer.getvalue()
+    """Arrays as the value of a binary column: a line of types and shapes, then their bytes."""
+    arrays = [np.asarray(array) for array in arrays]
+    header = json.dumps([(array.dtype.str, array.shape) for array in arrays])
+    parts = [f"{header}\n".encode(), *[array.tobytes() for array in arrays]]
+    return b"".join(own for part in parts for own in (part, bytes(-len(part) % _ALIGNMENT)))
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:
-    return list(np.load(io.BytesIO(packed)).values())
+    """Read-only views of packed arrays. Older saved models hold a NumPy archive instead."""
+    if packed.startswith(b"PK"):
+        return list(np.load(io.BytesIO(packed)).values())
+    end, arrays = packed.index(b"\n") + 1, []
+    for kind, shape in json.loads(packed[:end]):
+        start = end + -end % _ALIGNMENT
+        arrays.append(np.frombuffer(packed, kind, math.prod(shape), start).reshape(shape))
+        end = start + arrays[-1].nbytes
+    return arrays
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
